@@ -18,6 +18,11 @@ def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:
     return f"OVER ({partition_by} {order_by} {frame})"
 
 
+def named(columns: Mapping[str, str]) -> list[str]:
+    """The expressions with their aliases, for ``selectExpr``."""
+    return [f"{sql} AS `{name}`" for name, sql in columns.items()]
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns in one projection."""
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -25,12 +30,10 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
     """One row per distinct ``keys`` with the named aggregates."""
-    return frame.groupBy(*map(F.expr, keys)).agg(
-        *(F.expr(f"{sql} AS `{name}`") for name, sql in columns.items())
-    )
+    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(columns)))
 
 
 def stack(frame: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """Unpivot: each input row becomes one row per mapping of column names to expressions."""
-    structs = (", ".join(f"{sql} AS `{name}`" for name, sql in row.items()) for row in rows)
-    return frame.selectExpr(*keep, f"inline(array({', '.join(f'struct({s})' for s in structs)}))")
+    structs = (f"struct({', '.join(named(row))})" for row in rows)
+    return frame.selectExpr(*keep, f"inline(array({', '.join(structs)}))")

@@ -10,7 +10,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from formtrace.functions import EARLIER, SO_FAR, WHOLE, aggregate, derive, over
+from formtrace.functions import EARLIER, SO_FAR, WHOLE, aggregate, derive, named, over
 from formtrace.operators.series import chunked
 from formtrace.schema import CHANNELS, RUN_KEY
 
@@ -25,51 +25,63 @@ ESTIMATES = {
     "nearest": "IF(ts - {ta} <= {tb} - ts, {a}, {b})",
 }
 
-# What a policy may ask about a cell: where to search from its row, and what to take from there.
-_LOOKUPS = {
-    "held": ("back", "nanvl({cell}, NULL)"),
-    "held_ts": ("back", "IF({cell} IS NULL, NULL, ts)"),
-    "coming": ("ahead", "{cell}"),
-    "coming_ts": ("ahead", "IF({cell} IS NULL, NULL, ts)"),
-    "first": ("start", "nanvl({cell}, NULL)"),
-    "first_ts": ("start", "IF(nanvl({cell}, NULL) IS NULL, NULL, ts)"),
-}
-
-
-def _between(estimate: str) -> str:
-    return ESTIMATES[estimate].format(
-        a="{held}", ta="{held_ts}", b="nanvl({coming}, {held})", tb="{coming_ts}"
-    )
-
-
-def _by_place(between: str, leading: str = "{first}", trailing: str = "{held}") -> str:
-    """Keep reported cells, and fill gaps before, between and after the channel's values."""
-    return (
-        f"CASE WHEN {{held}} IS NULL THEN {leading} WHEN {{cell}} IS NOT NULL THEN {{held}} "
-        f"WHEN {{coming}} IS NULL THEN {trailing} ELSE {between} END"
-    )
-
-
-def _within_reach(away: str, value: str) -> str:
-    return f"IF({away} <= {NEAREST_REACH_MS}, {value}, NULL)"
-
-
+# A policy is a formula over what surrounds a cell, the cell itself included:
+#   a, ta   the latest value and the time of the latest report; before the channel's first value,
+#           that value and its time, which then lies ahead
+#   b, tb   the next report and its time; b is NaN for a blank and null after the last report
+#   first   the channel's first value in the run
 POLICIES = {
-    "keep_gaps": "IF({cell} IS NULL, NULL, {held})",
-    "carry_forward": "coalesce({held}, {first})",
-    "backward": _by_place(_between("backward"), trailing="NULL"),
-    "midpoint": _by_place(_between("midpoint")),
-    "linear": _by_place(_between("linear")),
-    "nearest": _by_place(
-        _within_reach("least(ts - {held_ts}, {coming_ts} - ts)", _between("nearest")),
-        leading=_within_reach("{first_ts} - ts", "{first}"),
-        trailing=_within_reach("ts - {held_ts}", "{held}"),
-    ),
+    "keep_gaps": "IF(ts = {ta}, {a}, NULL)",
+    "carry_forward": "{a}",
+    "backward": "nanvl({b}, {a})",
+    "midpoint": "IF(nanvl({b}, {a}) != {a}, " + ESTIMATES["midpoint"] + ", {a})",
+    "linear": "IF(nanvl({b}, {a}) != {a}, " + ESTIMATES["linear"] + ", {a})",
+    "nearest": f"""
+        CASE WHEN {{tb}} - ts <= least(ts - {{ta}} - 1, {NEAREST_REACH_MS}) THEN nanvl({{b}}, {{a}})
+             WHEN abs(ts - {{ta}}) <= {NEAREST_REACH_MS} THEN {{a}} END""",
     # Halves every movement, reported cells included. Only for comparing with tables made this way.
-    "first_value_mean": "coalesce(({held} + {first}) / 2, {first})",
+    "first_value_mean": "({a} + {first}) / 2",
 }
 
 _IN_CHUNK = [*RUN_KEY, "chunk"]
+_REPORTED_AT = "IF({cell} IS NULL, NULL, ts)"
+_OBSERVED_AT = "IF({cell} < double('NaN'), ts, NULL)"
+
+# How a term is found within a chunk. Looking ahead is looking back in reverse order, because a
+# frame that is open at its end takes quadratic time.
+_BACK, _AHEAD = over(_IN_CHUNK, "ts", SO_FAR), over(_IN_CHUNK, "ts DESC", SO_FAR)
+_WITHIN = {
+    "b": f"last({{cell}}, true) {_AHEAD}",
+    "tb": f"min({_REPORTED_AT}) {_AHEAD}",
+    "a": f"last(nanvl({{cell}}, NULL), true) {_BACK}",
+    "ta": f"max({_REPORTED_AT}) {_BACK}",
+    "first": "NULL",
+}
+
+# What a term finds once it leaves the chunk, from the edges of the run's other chunks.
+_EARLIER, _LATER = over(RUN_KEY, "chunk", EARLIER), over(RUN_KEY, "chunk DESC", EARLIER)
+_ALL = over(RUN_KEY, "chunk", WHOLE)
+_OUTSIDE = {
+    "b": f"""last(CASE WHEN {{first_report_ts}} = {{first_value_ts}} THEN {{first_value}}
+                       WHEN {{first_report_ts}} IS NOT NULL THEN double('NaN')
+                  END, true) {_LATER}""",
+    "tb": f"min({{first_report_ts}}) {_LATER}",
+    "a": f"coalesce(last({{last_value}}, true) {_EARLIER}, first({{first_value}}, true) {_ALL})",
+    "ta": f"greatest(max({{last_report_ts}}) {_EARLIER}, min({{first_value_ts}}) {_ALL})",
+    "first": f"first({{first_value}}, true) {_ALL}",
+}
+_EDGES = {
+    "first_value": f"min_by({{cell}}, {_OBSERVED_AT})",
+    "last_value": f"max_by({{cell}}, {_OBSERVED_AT})",
+    "first_value_ts": f"min({_OBSERVED_AT})",
+    "first_report_ts": f"min({_REPORTED_AT})",
+    "last_report_ts": f"max({_REPORTED_AT})",
+}
+
+
+def _columns_in(template: str, channel: str) -> dict[str, str]:
+    """The placeholders of a template, each with the column that holds it for one channel."""
+    return {name: f"{name}_{channel}" for _, name, _, _ in Formatter().parse(template) if name}
 
 
 class GapFiller:
@@ -80,17 +92,30 @@ class GapFiller:
     """
 
     def __init__(self, outputs: Mapping[str, tuple[str, str]]):
-        self._formulas = {}
-        self._lookups: dict[str, dict[str, str]] = {"back": {}, "ahead": {}, "start": {}}
+        self._formulas: dict[str, str] = {}
+        self._edges: dict[str, str] = {}
+        self._outside: dict[str, str] = {}
+        self._within: dict[str, str] = {}
+        self._terms: dict[str, str] = {}
+        used = []
         for output, (policy, channel) in outputs.items():
             if policy not in POLICIES:
                 raise ValueError(f"Unknown fill policy {policy!r}; choose from {sorted(POLICIES)}")
-            asked = {term for _, term, _, _ in Formatter().parse(POLICIES[policy])}
-            columns = {term: f"{term}_{channel}" for term in _LOOKUPS if term in asked}
-            for term, column in columns.items():
-                direction, source = _LOOKUPS[term]
-                self._lookups[direction][column] = source.format(cell=channel)
-            self._formulas[output] = POLICIES[policy].format(cell=channel, **columns)
+            terms = _columns_in(POLICIES[policy], channel)
+            self._formulas[output] = POLICIES[policy].format(**terms)
+            used += [(term, channel) for term in terms]
+        # The reversed windows come first, which leaves the rows in time order.
+        for term, channel in sorted(used, key=lambda use: list(_WITHIN).index(use[0])):
+            self._provide(term, channel)
+
+    def _provide(self, term: str, channel: str) -> None:
+        column, edges = f"{term}_{channel}", _columns_in(_OUTSIDE[term], channel)
+        self._edges |= {name: _EDGES[edge].format(cell=channel) for edge, name in edges.items()}
+        self._outside[f"outside_{column}"] = _OUTSIDE[term].format(**edges)
+        self._within[f"within_{column}"] = _WITHIN[term].format(cell=channel)
+        # Blanks before the first value are no reports, so its time prevails over theirs.
+        prefer = "greatest" if term == "ta" else "coalesce"
+        self._terms[column] = f"{prefer}(within_{column}, outside_{column})"
 
     @classmethod
     def uniform(cls, policy: str, channels: Sequence[str] = CHANNELS) -> "GapFiller":
@@ -104,43 +129,20 @@ class GapFiller:
 
     def edges(self, chunks: DataFrame) -> DataFrame:
         """Per chunk, the first and last values that other chunks may need."""
-        picks = {"back": "max_by", "ahead": "min_by", "start": "min_by"}
-        found = {
-            column: f"{picks[direction]}({source}, IF({source} IS NULL, NULL, ts))"
-            for direction, lookups in self._lookups.items()
-            for column, source in lookups.items()
-        }
-        return aggregate(chunks, _IN_CHUNK, **found)
+        return aggregate(chunks, _IN_CHUNK, **self._edges)
 
     def carry(self, edges: DataFrame) -> DataFrame:
-        """Per chunk, what each lookup finds once it leaves the chunk. Needs whole runs."""
-        searches = {
-            "back": f"last({{}}, true) {over(RUN_KEY, 'chunk', EARLIER)}",
-            "ahead": f"last({{}}, true) {over(RUN_KEY, 'chunk DESC', EARLIER)}",
-            "start": f"first({{}}, true) {over(RUN_KEY, 'chunk', WHOLE)}",
-        }
-        found = (
-            f"{searches[direction].format(column)} AS outer_{column}"
-            for direction, lookups in self._lookups.items()
-            for column in lookups
-        )
-        return edges.selectExpr(*_IN_CHUNK, *found)
+        """Per chunk, what each term finds once it leaves the chunk. Needs whole runs."""
+        return edges.selectExpr(*_IN_CHUNK, *named(self._outside))
 
     def apply(self, chunks: DataFrame, carry: DataFrame) -> DataFrame:
         """Fill whole chunks, given their carry."""
-        # Looking ahead is looking back in reverse order; a frame open at its end is quadratic.
-        for direction, order in (("ahead", "ts DESC"), ("back", "ts")):
-            window = over(_IN_CHUNK, order, SO_FAR)
-            lookups = self._lookups[direction].items()
-            chunks = derive(chunks, **{c: f"last({sql}, true) {window}" for c, sql in lookups})
-        inner = [*self._lookups["back"], *self._lookups["ahead"]]
-        known = derive(
-            chunks.join(carry, _IN_CHUNK, "left"),
-            **{column: f"coalesce({column}, outer_{column})" for column in inner},
-            **{column: f"outer_{column}" for column in self._lookups["start"]},
+        return (
+            derive(chunks, **self._within)
+            .join(carry, _IN_CHUNK, "left")
+            .selectExpr("run_uuid", "ts", *named(self._terms))
+            .selectExpr("run_uuid", "ts", *named(self._formulas))
         )
-        filled = (f"{sql} AS {name}" for name, sql in self._formulas.items())
-        return known.selectExpr("run_uuid", "ts", *filled)
 
 
 def fill_gaps(wide: DataFrame, policy: str, channels: Sequence[str] = CHANNELS) -> DataFrame:

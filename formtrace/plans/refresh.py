@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from formtrace.plans.publish import publish
-from formtrace.plans.stages import LANDING, RAW, WIDE, Stage, waves
+from formtrace.plans.stages import LANDING, RAW, WIDE, Stage, all_stages, run_downstream
 from formtrace.schema import SENSOR_READINGS
 from formtrace.session import side_by_side
 from formtrace.sources.files import Location
@@ -36,10 +36,7 @@ class Refresh:
 
     def run(self) -> dict[str, bool]:
         """Run all stages and say for each table whether it was reused."""
-        reused = {}
-        for wave in waves(self.fill_policy):
-            reused |= self.run_stages(*wave)
-        return reused
+        return run_downstream(self.spark, all_stages(self.fill_policy), LANDING, self._run_stage)
 
     def run_stages(self, *stages: Stage) -> dict[str, bool]:
         """Run independent stages side by side, given that their sources are complete."""
@@ -51,7 +48,8 @@ class Refresh:
         origin = self._origin(stage)
         if self.resume and table.is_complete() and table.note().built_from == origin:
             return True
-        table.overwrite(stage.build(self._read_source(stage)), built_from=origin)
+        arranged = Table(self.root, stage.source).note().layout if stage.row_wise else None
+        table.overwrite(stage.build(self._read_source(stage)), origin, arranged)
         return False
 
     def _origin(self, stage: Stage) -> str:

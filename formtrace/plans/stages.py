@@ -1,9 +1,9 @@
 """The tables of the daily refresh and how each is built from the one before it.
 
-To add a table, add a ``Stage`` to a wave after that of its source.
+To add a table, add a ``Stage`` that names its source.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtrace.operators import motion, pivot, readings, runs
 from formtrace.schema import SENSOR_READINGS
+from formtrace.session import side_by_side
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import conform
 from formtrace.sources.tables import Layout, Table, by_run, by_time
@@ -34,12 +35,16 @@ TOTALS = {"velocity": VELOCITY, "acceleration": ACCELERATION, "force": FORCE}
 
 @dataclass(frozen=True)
 class Stage:
-    """Table ``name`` is ``build`` applied to table ``source``."""
+    """Table ``name`` is ``build`` applied to table ``source``.
+
+    A ``row_wise`` stage makes each row from one source row, so it needs no shuffle at all.
+    """
 
     name: str
     source: str
     build: Callable[[DataFrame], DataFrame]
     layout: Callable[[SparkSession], Layout] | None = None
+    row_wise: bool = False
 
     def table(self, root: Location) -> Table:
         return Table(root, self.name, self.layout and self.layout(root.spark))
@@ -49,28 +54,41 @@ def _clean(raw: DataFrame) -> DataFrame:
     return readings.clean_readings(readings.valid_readings(conform(raw, SENSOR_READINGS, RAW)))
 
 
-def waves(fill_policy: str = "midpoint") -> list[list[Stage]]:
-    """All stages in dependency order. Those of one wave do not depend on each other."""
+def all_stages(fill_policy: str = "midpoint") -> list[Stage]:
+    """Every stage, each after its source."""
     timed = partial(by_time, order=("run_uuid", "ts"))
+
+    def total(quantity: str, source: str) -> Stage:
+        build = partial(motion.totals, quantity=quantity)
+        return Stage(TOTALS[quantity], source, build, timed, row_wise=True)
+
     return [
-        [Stage(RAW, LANDING, readings.keyed_rows), Stage(UNKEYED, LANDING, readings.unkeyed_rows)],
-        [Stage(CLEAN, RAW, _clean, timed), Stage(QUARANTINE, RAW, readings.refused_rows)],
-        [
-            Stage(WIDE, CLEAN, partial(pivot.align_channels, policy=fill_policy), timed),
-            Stage(RUNTIME, CLEAN, runs.runtime_stats, by_run),
-        ],
-        [
-            Stage(FEATURES, WIDE, motion.motion_features, timed),
-            Stage(DISTANCE, WIDE, motion.total_distance, by_run),
-            Stage(FORCE, WIDE, partial(motion.totals, quantity="force"), timed),
-        ],
-        [
-            Stage(VELOCITY, FEATURES, partial(motion.totals, quantity="velocity"), timed),
-            Stage(ACCELERATION, FEATURES, partial(motion.totals, quantity="acceleration"), timed),
-        ],
+        Stage(RAW, LANDING, readings.keyed_rows),
+        Stage(UNKEYED, LANDING, readings.unkeyed_rows),
+        Stage(CLEAN, RAW, _clean, timed),
+        Stage(QUARANTINE, RAW, readings.refused_rows),
+        Stage(WIDE, CLEAN, partial(pivot.align_channels, policy=fill_policy), timed),
+        Stage(RUNTIME, CLEAN, runs.runtime_stats, by_run),
+        Stage(FEATURES, WIDE, motion.motion_features, timed),
+        Stage(DISTANCE, WIDE, motion.total_distance, by_run),
+        total("force", WIDE),
+        total("velocity", FEATURES),
+        total("acceleration", FEATURES),
     ]
 
 
 def stage(name: str) -> Stage:
     """The stage that builds a table, with the default fill policy."""
-    return {found.name: found for wave in waves() for found in wave}[name]
+    return {found.name: found for found in all_stages()}[name]
+
+
+def run_downstream[R](
+    spark: SparkSession, stages: Sequence[Stage], source: str, action: Callable[[Stage], R]
+) -> dict[str, R]:
+    """Apply ``action`` to all stages that descend from ``source``, each once its source is done."""
+
+    def branch(first: Stage) -> dict[str, R]:
+        return {first.name: action(first)} | run_downstream(spark, stages, first.name, action)
+
+    branches = side_by_side(spark, [partial(branch, s) for s in stages if s.source == source])
+    return {name: outcome for outcomes in branches for name, outcome in outcomes.items()}

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructType
 
 from formtrace import settings
 from formtrace.sources.files import Location, OwnFolder
+from formtrace.sources.parquet import parquet_writer
 from formtrace.sources.scratch import materialize, scratch_folder
 
 _BATCH = "batch"
@@ -114,10 +115,17 @@ class Table:
         note = self._complete_note()
         return _declared(self._scan(note).where(F.col(_BATCH) == batch_id), note)
 
-    def overwrite(self, rows: DataFrame, built_from: str | None = None) -> "Table":
-        """Create or fully replace the table. It counts as incomplete until the write is done."""
+    def overwrite(
+        self, rows: DataFrame, built_from: str | None = None, arranged: Layout | None = None
+    ) -> "Table":
+        """Create or fully replace the table. It counts as incomplete until the write is done.
+
+        ``arranged`` is the layout that the rows come in. If it is the table's, nothing is shuffled.
+        """
         note = self._begin(rows, built_from=built_from)
-        _write(_arrange(rows, note.layout), self.folder, note, "static")
+        if not (arranged and note.layout and arranged.expression == note.layout.expression):
+            rows = _arrange(rows, note.layout)
+        _write(rows, self.folder, note, "static")
         self._save(replace(note, complete=True))
         return self
 
@@ -241,5 +249,5 @@ def _write(rows: DataFrame, folder: Location, note: Note, overwrite_mode: str) -
     partition_columns = _partition_columns(note)
     if note.layout:
         rows = rows.sortWithinPartitions(*partition_columns, *note.layout.order)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*partition_columns).parquet(folder.uri)
+    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    writer.partitionBy(*partition_columns).save(folder.uri)
