@@ -123,9 +123,8 @@ class Table:
         ``arranged`` is the layout that the rows come in. If it is the table's, nothing is shuffled.
         """
         note = self._begin(rows, built_from=built_from)
-        if not (arranged and note.layout and arranged.expression == note.layout.expression):
-            rows = _arrange(rows, note.layout)
-        _write(rows, self.folder, note, "static")
+        in_place = arranged and note.layout and arranged.expression == note.layout.expression
+        _write(_arrange(rows, note.layout, gather=not in_place), self.folder, note, "static")
         self._save(replace(note, complete=True))
         return self
 
@@ -237,12 +236,12 @@ def _load(folder: Location, note: Note, partitions: set[str] | None = None) -> D
     return reader.option("basePath", folder.uri).parquet(*paths)
 
 
-def _arrange(rows: DataFrame, layout: Layout | None) -> DataFrame:
+def _arrange(rows: DataFrame, layout: Layout | None, gather: bool = True) -> DataFrame:
     """Gather each partition's rows for few files; Spark splits a large one over many tasks."""
     if layout is None:
         return rows
     placed = rows.withColumn(layout.column, F.expr(layout.expression))
-    return placed.hint("rebalance", layout.column)
+    return placed.hint("rebalance", layout.column) if gather else placed
 
 
 def _write(rows: DataFrame, folder: Location, note: Note, overwrite_mode: str) -> None:

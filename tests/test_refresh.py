@@ -62,14 +62,17 @@ def wide(spark, odd_dir):
 
 
 def test_a_failed_refresh_publishes_nothing_and_resumes(spark, odd_dir, root, tmp_path, monkeypatch):
-    def half_written(clean):
-        return clean.where("assert_true(robot_id = 1, 'made-up failure') IS NULL")
-
-    waves = stages.waves()
-    waves[2][1] = replace(waves[2][1], build=half_written)
+    def half_written(rows):
+        return rows.where("assert_true(ts % 2 = 0, 'made-up failure') IS NULL")
+
+    stopped = (stages.RUNTIME, stages.FEATURES, stages.DISTANCE, stages.FORCE)
+    failing = [
+        replace(stage, build=half_written) if stage.name in stopped else stage
+        for stage in stages.all_stages()
+    ]
     places = input_path(odd_dir, "sensor_readings"), root.uri, str(tmp_path / "published")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-        patch.setattr(refresh, "waves", lambda policy: waves)
+        patch.setattr(refresh, "all_stages", lambda policy: failing)
         refresh_and_publish(spark, *places)
     assert not (tmp_path / "published").exists()
     wide_files = set(Table(root, stages.WIDE).read().inputFiles())
