@@ -10,8 +10,10 @@ from formtrace.catalog import QUERIES
 from formtrace.operators.fill import POLICIES
 from formtrace.plans import access, corrections, publish, stages
 from formtrace.plans.refresh import refresh_and_publish
-from formtrace.schema import LATE_READINGS
+from formtrace.schema import LATE_READINGS, LOGGER_FILES
 from formtrace.session import get_session
+from formtrace.sources import logger_files
+from formtrace.sources.csv_export import export_csv
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import read_checked
 from formtrace.sources.tables import Table
@@ -30,9 +32,12 @@ _STREAMS = {
 
 def _refresh(args: Namespace) -> None:
     """Rebuild all tables from the landing folder and publish them."""
+    spark = get_session()
     reused = refresh_and_publish(
-        get_session(), args.landing, args.warehouse, args.published, args.resume, args.fill_policy
+        spark, args.landing, args.warehouse, args.published, args.resume, args.fill_policy
     )
+    if args.database:
+        publish.register(Location(spark, args.published), args.database)
     for table, was_reused in reused.items():
         print(f"{table}: {'reused' if was_reused else 'built'}")
 
@@ -53,6 +58,21 @@ def _fetch(args: Namespace) -> None:
     _deliver(access.fetch_run(table, args.run_uuid, args.since, args.until), args)
 
 
+def _export(args: Namespace) -> None:
+    """Export the published wide table as CSV files."""
+    spark = get_session()
+    wide = Table(Location(spark, args.published), stages.WIDE).read()
+    export_csv(wide, Location(spark, args.target))
+
+
+def _ingest(args: Namespace) -> None:
+    """Parse uploaded logger files into a table of readings and a quarantine."""
+    spark = get_session()
+    uploads = read_checked(spark, args.uploads, LOGGER_FILES)
+    readings = logger_files.ingest(uploads, Location(spark, args.warehouse))
+    print(f"{readings.read().count()} readings in {readings.folder.uri}")
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current as files land."""
     job = _STREAMS[args.job](Location(get_session(), args.warehouse))
@@ -96,8 +116,13 @@ def _parser() -> ArgumentParser:
     refresh = command(_refresh, "landing", "warehouse", "published")
     refresh.add_argument("--resume", action="store_true", help="keep tables that are up to date")
     refresh.add_argument("--fill-policy", choices=POLICIES, default="midpoint")
+    refresh.add_argument("--database", help="register the published tables in this database")
+
+    correct = command(_correct, "late", "warehouse")
+    correct.add_argument("--published", help="publish here afterwards")
 
-    command(_correct, "late", "warehouse").add_argument("--published", help="publish here afterwards")
+    command(_export, "published", "target")
+    command(_ingest, "uploads", "warehouse")
 
     fetch = command(_fetch, "published")
     fetch.add_argument("run_uuid", type=int)

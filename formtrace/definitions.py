@@ -1,8 +1,8 @@
 """What each job computes, stated in plain DuckDB SQL over the input tables.
 
-The statements lie in each package's ``sql`` folder. They use whole-run windows and self-joins, which
-are easy to read and would not scale, and the tests hold the Spark jobs to them. A statement may
-select from another one by its file name.
+The statements lie in each package's ``sql`` folder. They use whole-run windows and self-joins,
+which are easy to read and would not scale, and the tests hold the Spark jobs to them. A statement
+may select from another one by its file name.
 """
 
 import re
@@ -38,4 +38,5 @@ def with_definitions(select: str) -> str:
                 used[name] = statements[name]
 
     collect(select)
-    return "WITH " + ",\n".join(f"{name} AS (\n{sql})" for name, sql in used.items()) + f"\n{select}"
+    common_tables = ",\n".join(f"{name} AS (\n{sql})" for name, sql in used.items())
+    return f"WITH {common_tables}\n{select}"

@@ -4,8 +4,18 @@ Most steps repeat one formula over twelve channels. Passing each formula as SQL
 into the JVM, where a tree of ``Column`` objects costs several for every node.
 """
 
-from formtrace.functions.frames import EARLIER, SO_FAR, WHOLE, aggregate, derive, named, over, stack
-from formtrace.functions.numbers import add_known, distance, double, finite, floor_to, norm
+from formtrace.functions.frames import (
+    EARLIER,
+    SO_FAR,
+    WHOLE,
+    aggregate,
+    derive,
+    derive_once,
+    named,
+    over,
+    stack,
+)
+from formtrace.functions.numbers import add_known, distance, double, finite, floor_to, norm, pearson
 from formtrace.functions.text import one_of, tidy
 from formtrace.functions.time import DAY_MS, epoch_ms, iso_time, utc_date
 
@@ -17,6 +27,7 @@ __all__ = [
     "add_known",
     "aggregate",
     "derive",
+    "derive_once",
     "distance",
     "double",
     "epoch_ms",
@@ -27,6 +38,7 @@ __all__ = [
     "norm",
     "one_of",
     "over",
+    "pearson",
     "stack",
     "tidy",
     "utc_date",

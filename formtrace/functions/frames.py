@@ -28,6 +28,15 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Add columns that are costly to compute and will be filtered on.
+
+    Catalyst copies a projected expression into every filter on it, which would parse each text
+    several times. It cannot do that to the output of a generator, here one of a single row.
+    """
+    return stack(frame, ["*"], [columns])
+
+
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
     """One row per distinct ``keys`` with the named aggregates."""
     return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(columns)))

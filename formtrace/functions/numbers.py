@@ -28,6 +28,11 @@ def distance(one: Iterable[str], other: Iterable[str]) -> str:
     return norm(f"{a} - {b}" for a, b in zip(one, other, strict=True))
 
 
+def pearson(one: str, other: str) -> str:
+    """The correlation as an aggregate. Unlike ``corr`` it is null, not an error, for a constant."""
+    return f"try_divide(covar_pop({one}, {other}), stddev_pop({one}) * stddev_pop({other}))"
+
+
 def add_known(one: str, other: str) -> str:
     """Sum of the operands that are not null; null if both are."""
     return f"coalesce({one} + {other}, {one}, {other})"

@@ -41,8 +41,9 @@ def anomaly_scores(forces: DataFrame, register: DataFrame, threshold: float = 16
     )
     # The inverse of the correlation matrix is its adjugate divided by its determinant.
     score = """(x * x * (1 - yz * yz) + y * y * (1 - xz * xz) + z * z * (1 - xy * xy)
-                + 2 * x * y * (xz * yz - xy) + 2 * x * z * (xy * yz - xz) + 2 * y * z * (xy * xz - yz)
-               ) / det"""
+                + 2 * x * y * (xz * yz - xy)
+                + 2 * x * z * (xy * yz - xz)
+                + 2 * y * z * (xy * xz - yz)) / det"""
     return derive(standardised, score=score).selectExpr(
         *ROBOT_KEY, "ts", "score", f"score > {double(threshold)} AS is_anomaly"
     )

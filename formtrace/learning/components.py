@@ -1,6 +1,7 @@
 """Principal components of the twelve channels."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
@@ -11,7 +12,15 @@ from formtrace.operators.readings import all_known
 from formtrace.schema import CHANNELS
 from formtrace.sources.scratch import materialize
 
-_COLUMNS = "component INT, channel STRING, eigenvalue DOUBLE, explained_share DOUBLE, loading DOUBLE"
+_SCHEMA = pa.schema(
+    {
+        "component": pa.int32(),
+        "channel": pa.string(),
+        "eigenvalue": pa.float64(),
+        "explained_share": pa.float64(),
+        "loading": pa.float64(),
+    }
+)
 
 
 def principal_components(wide: DataFrame) -> DataFrame:
@@ -30,7 +39,8 @@ def principal_components(wide: DataFrame) -> DataFrame:
                 (component, channel, value, value / len(CHANNELS), loading)
                 for channel, loading in zip(CHANNELS, loadings.tolist())
             ]
-    return wide.sparkSession.createDataFrame(rows, _COLUMNS)
+    table = pa.Table.from_pylist([dict(zip(_SCHEMA.names, row)) for row in rows], _SCHEMA)
+    return wide.sparkSession.createDataFrame(table)
 
 
 def _correlation_matrix(rows: DataFrame) -> np.ndarray | None:

@@ -53,7 +53,9 @@ _FORECAST = RobustRegression(
     fits=1,
 )
 
-_STAND_INS = {field: RobustRegression(f"{field}_2", Features(of_robot(FORCES, 1))) for field in FORCES}
+_STAND_INS = {
+    field: RobustRegression(f"{field}_2", Features(of_robot(FORCES, 1))) for field in FORCES
+}
 
 
 def _newtons(log_force: str) -> str:

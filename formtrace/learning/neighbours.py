@@ -28,7 +28,7 @@ _SAMPLES_PER_CELL = 64
 
 
 def force_profiles(forces: DataFrame) -> DataFrame:
-    """``run_uuid, profile``: one robot's mean force in each phase, for runs that have all phases."""
+    """``run_uuid, profile``: one robot's mean force in each phase, for runs with all phases."""
     phases = pack(phase_means(forces).where(finite("mean_force")), RUN_KEY, ["phase", "mean_force"])
     return phases.where(f"size(phase) = {PHASES}").selectExpr("run_uuid", "mean_force AS profile")
 
@@ -75,9 +75,8 @@ def _candidates(points: DataFrame, count: int) -> DataFrame:
         for visit in (row for batch in batches for row in batch.itertuples()):
             away = _distances(visit.points.reshape(len(visit.ids), -1), np.stack(visit.profile))
             i, j = np.nonzero(away <= np.minimum(visit.radii, _kth_smallest(away, count))[:, None])
-            yield pd.DataFrame(
-                {"run_uuid": visit.ids[i], "neighbour_uuid": visit.run_uuid[j], "distance": away[i, j]}
-            )
+            pairs = {"run_uuid": visit.ids[i], "neighbour_uuid": visit.run_uuid[j]}
+            yield pd.DataFrame(pairs | {"distance": away[i, j]})
 
     visits = cells.mapInPandas(
         plan_visits, "cell BIGINT, ids ARRAY<BIGINT>, points ARRAY<DOUBLE>, radii ARRAY<DOUBLE>"
@@ -106,7 +105,7 @@ def _rotated(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Tree:
-    """Node i sends a point to node 2i + 1 if it lies above ``cut[i]`` on ``axis[i]``, else to 2i."""
+    """Node i sends a point to node 2i + 1 if it is above ``cut[i]`` on ``axis[i]``, else to 2i."""
 
     depth: int
     axis: np.ndarray

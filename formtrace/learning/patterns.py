@@ -99,7 +99,8 @@ def _spell(windows: DataFrame, min_swing: float) -> DataFrame:
         f"chr(ascii('a') + {' + '.join(f'int(z{i} > {double(limit)})' for limit in _BREAKPOINTS)})"
         for i in range(_PARTS)
     )
-    rows = derive(rows, word=f"IF(swing > {double(min_swing)} * level, concat({', '.join(letters)}), NULL)")
+    varies = f"swing > {double(min_swing)} * level"
+    rows = derive(rows, word=f"IF({varies}, concat({', '.join(letters)}), NULL)")
     window = over([*ROBOT_KEY, "part_ms", "chunk"], "ts")
-    rows = derive(rows, repeats=f"word <=> lag(word) {window} AND ts - part_ms <=> lag(ts) {window}")
-    return rows.where("own AND NOT repeats")
+    repeats = f"word <=> lag(word) {window} AND ts - part_ms <=> lag(ts) {window}"
+    return derive(rows, repeats=repeats).where("own AND NOT repeats")

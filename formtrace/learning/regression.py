@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from formtrace.functions import derive, double
 from formtrace.sources.files import Location
+from formtrace.sources.scratch import cached
 
 # Far beyond any real reading, yet small enough that sums of squares stay exact enough to solve.
 _LARGEST_INPUT = 1e6
+_ERROR = "(label - prediction)"
 
 
 def bounded(value: str, limit: float = _LARGEST_INPUT) -> str:
@@ -33,7 +35,7 @@ class Features:
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
         numbers = {f"_number_{i}": bounded(sql) for i, sql in enumerate(self.numbers)}
-        names = {f"_name_{i}": f"coalesce(string({sql}), '')" for i, sql in enumerate(self.categories)}
+        names = {f"_name_{i}": f"coalesce(string({c}), '')" for i, c in enumerate(self.categories)}
         parts = derive(rows, **numbers, **names)
         for name, slots in zip(names, self.categories.values()):
             hasher = FeatureHasher(inputCols=[name], outputCol=f"{name}_slots", numFeatures=slots)
@@ -57,18 +59,27 @@ class RobustRegression:
 
     def train(self, rows: DataFrame, target: Location) -> None:
         """Fit to the rows that have a label and save the model; without any, save nothing."""
-        known = rows.where(f"{self.label} IS NOT NULL")
-        known = derive(known, label=bounded(self.label), prediction=bounded(self.first_guess or self.label))
-        known, model = self.features.add_to(known), None
+        known = self.features.add_to(rows.where(f"{self.label} IS NOT NULL")).selectExpr(
+            "features",
+            f"{bounded(self.label)} AS label",
+            f"{bounded(self.first_guess or self.label)} AS prediction",
+        )
+        with cached(known):
+            model = self._fit(known)
+        if model is not None:
+            model.save(target.uri)
+
+    def _fit(self, known: DataFrame) -> LinearRegressionModel | None:
+        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
         for _ in range(self.fits):
-            scale = known.selectExpr("percentile_approx(abs(label - prediction), 0.5, 1000)").first()[0]
+            (scale,) = known.selectExpr(f"percentile_approx(abs({_ERROR}), 0.5, 1000)").first()
             if scale is None:
-                return
-            weight = f"1 / (1 + pow((label - prediction) / {double(max(scale, 1e-6))}, 2))"
+                return None
+            weight = f"1 / (1 + pow({_ERROR} / {double(max(scale, 1e-6))}, 2))"
             weighted = derive(known, weight=weight).drop("prediction")
-            model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(weighted)
+            model = learner.fit(weighted)
             known = model.transform(weighted)
-        model.save(target.uri)
+        return model
 
     def predict(self, rows: DataFrame, saved: Location, column: str) -> DataFrame:
         """Add the saved model's estimate of the label, or nulls if there was nothing to learn."""

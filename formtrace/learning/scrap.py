@@ -43,7 +43,8 @@ _FEATURES = Features(
 def force_levels(readings: DataFrame) -> DataFrame:
     """Per robot and five seconds under load, as ``level``, the logarithm of the median force."""
     slots = derive(force_samples(readings), ts=floor_to("ts", LEVEL_MS))
-    medians = aggregate(slots, [*ROBOT_KEY, "ts"], f="percentile_disc(0.5) WITHIN GROUP (ORDER BY f)")
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY f)"
+    medians = aggregate(slots, [*ROBOT_KEY, "ts"], f=median)
     return derive(medians, level=f"IF(f > {_CONTACT_FORCE}, ln(least(f, 1e6)), NULL)").drop("f")
 
 
@@ -116,7 +117,9 @@ def train_early_warning(readings: DataFrame, register: DataFrame, model: Locatio
     _fit(lookup_join(moments, lengths, ROBOT_KEY), weight="1 / moments").save(model.uri)
 
 
-def score_progress(levels: DataFrame, register: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_progress(
+    levels: DataFrame, register: DataFrame, model: LogisticRegressionModel
+) -> DataFrame:
     """``run_uuid, ts, score`` at the end of every five seconds, from the levels up to then."""
     scored = _score(lookup_join(progress(levels), sheets(register), RUN_KEY, "left"), model)
     return aggregate(derive(scored, ts=f"ts + {LEVEL_MS}"), ["run_uuid", "ts"], score="avg(score)")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from formtrace.functions import aggregate, derive
-from formtrace.operators.joins import lookup_join
+from formtrace.operators.joins import Lookup, lookup_join
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.ranks import ranked
 from formtrace.operators.readings import valid_readings
 from formtrace.schema import CHANNELS, RUN_KEY
+from formtrace.session import side_by_side
 from formtrace.sources.scratch import materialize
 
 
@@ -21,7 +22,10 @@ def time_split(readings: DataFrame, train_percent: int = 80) -> DataFrame:
 
 def with_time_split(rows: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``is_test`` and store the rows, which training and scoring read several times."""
-    return materialize(lookup_join(rows, time_split(readings), RUN_KEY))
+    stored, split = side_by_side(
+        rows.sparkSession, [lambda: materialize(rows), lambda: time_split(readings)]
+    )
+    return lookup_join(stored, split, RUN_KEY)
 
 
 def sample_runs(raw: DataFrame, register: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
@@ -33,6 +37,6 @@ def sample_runs(raw: DataFrame, register: DataFrame, one_in: int = 10, seed: int
     runs = runs.join(register.select("run_uuid", "design_id"), "run_uuid", "left")
     lots = materialize(derive(runs, lot=f"xxhash64({seed}L, run_uuid)"))
     drawn = ranked(lots, ["design_id"], ["lot", "run_uuid"]).where(f"rank * {one_in} < group_size")
-    chosen = materialize(drawn.select("run_uuid", "design_id"))
-    wide = align_channels(valid_readings(lookup_join(raw, chosen, RUN_KEY, "left_semi")))
-    return lookup_join(wide, chosen, RUN_KEY).selectExpr("design_id", "run_uuid", "ts", *CHANNELS)
+    chosen = Lookup(materialize(drawn.select("run_uuid", "design_id")), RUN_KEY)
+    wide = align_channels(valid_readings(chosen.join(raw, "left_semi")))
+    return chosen.join(wide).selectExpr("design_id", "run_uuid", "ts", *CHANNELS)

@@ -12,7 +12,7 @@ from formtrace.operators.groups import pack, unpack
 from formtrace.operators.joins import lookup_join
 from formtrace.operators.ranks import with_quantiles
 from formtrace.operators.runs import sheets, with_design
-from formtrace.operators.series import over_neighbours, with_chunk
+from formtrace.operators.series import with_chunk, with_neighbours
 from formtrace.schema import AXES, ROBOT_KEY
 
 # Samples are measured against this many segments at a time, in batches of this many samples.
@@ -22,11 +22,8 @@ _SAMPLES_PER_BATCH = 512
 
 def top_peaks(matched: DataFrame, register: DataFrame, places: int = 10) -> DataFrame:
     """The highest local force maxima per design and robot, from forces matched to positions."""
-
-    def mark(rows: DataFrame, window: str) -> DataFrame:
-        return derive(rows, is_peak=f"f > lag(f) {window} AND f > lead(f) {window}")
-
-    peaks = over_neighbours(matched, ROBOT_KEY, mark, before=1, after=1).where("is_peak")
+    around = with_neighbours(matched, ROBOT_KEY, ["f"], before=1, after=1)
+    peaks = around.where("f > previous_f AND f > next_f")
     # Spark applies the limit in every task before the shuffle, so a common design is no hot key.
     place = f"row_number() {over(['design_id', 'robot_id'], 'f DESC, run_uuid, ts')}"
     return (
@@ -69,7 +66,7 @@ def force_map(located: DataFrame, register: DataFrame, square_mm: float = 20) ->
 
 
 def force_envelope(forces: DataFrame, register: DataFrame) -> DataFrame:
-    """One robot's mean force per run and phase, within the band of runs on the same kind of sheet."""
+    """One robot's mean force per run and phase, in the band of runs on the same kind of sheet."""
     peers = ["design_id", "material", "thickness_mm", "phase"]
     phases = phase_means(forces).join(sheets(register).dropna(), "run_uuid")
     banded = with_quantiles(
@@ -117,7 +114,8 @@ def _nearest_distances(x: pd.Series, y: pd.Series, z: pd.Series, segments: pd.Se
     def measure(*block: np.ndarray) -> np.ndarray:
         points = np.stack(block[:3])[:, :, None]
         starts, ends = np.split(block[3].reshape(-1, 6).T[:, None], 2)
-        batches = np.split(points, range(_SAMPLES_PER_BATCH, points.shape[1], _SAMPLES_PER_BATCH), 1)
+        borders = range(_SAMPLES_PER_BATCH, points.shape[1], _SAMPLES_PER_BATCH)
+        batches = np.split(points, borders, axis=1)
         return np.concatenate([segment_distances(b, starts, ends).min(axis=1) for b in batches])
 
     return pd.Series(list(map(measure, x, y, z, segments)))

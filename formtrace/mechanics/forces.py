@@ -66,7 +66,8 @@ def with_coming_peak(forces: DataFrame, span_ms: int = 5000) -> DataFrame:
     in_block = [*ROBOT_KEY, "block"]
     this_block = f"max(IF(echo = 0, f, NULL)) {over(in_block, 'at DESC, echo', EARLIER)}"
     next_block = f"max(IF(echo = 1, f, NULL)) {over(in_block, 'at, echo DESC', SO_FAR)}"
-    peaks = derive(_with_echoes(forces, -span_ms), coming_peak=f"greatest({this_block}, {next_block})")
+    rows = _with_echoes(forces, -span_ms)
+    peaks = derive(rows, coming_peak=f"greatest({this_block}, {next_block})")
     return peaks.where("echo = 0").selectExpr(*forces.columns, "coming_peak")
 
 
@@ -83,7 +84,8 @@ def rolling_stats(forces: DataFrame, span_ms: int = 5000) -> DataFrame:
     }
     rows = derive(derive(rows, **halves).where("echo = 0"), samples="n_old + n_new")
     shift = "coalesce(mean_old - mean_new, 0)"
-    squares = f"n_new * var_new + n_old * (coalesce(var_old, 0) + {shift} * {shift} * n_new / samples)"
+    between_halves = f"{shift} * {shift} * n_new / samples"
+    squares = f"n_new * var_new + n_old * (coalesce(var_old, 0) + {between_halves})"
     return rows.selectExpr(
         *forces.columns,
         "samples",
@@ -93,9 +95,12 @@ def rolling_stats(forces: DataFrame, span_ms: int = 5000) -> DataFrame:
     )
 
 
-def overload_episodes(forces: DataFrame, above: float = 1500, until_below: float = 1300) -> DataFrame:
+def overload_episodes(
+    forces: DataFrame, above: float = 1500, until_below: float = 1300
+) -> DataFrame:
     """Periods from a force over ``above`` until one under ``until_below``."""
-    decisive = f"CASE WHEN f > {double(above)} THEN true WHEN f < {double(until_below)} THEN false END"
+    decisive = f"""CASE WHEN f > {double(above)} THEN true
+                        WHEN f < {double(until_below)} THEN false END"""
     states = running(forces.select(*ROBOT_KEY, "ts", "f"), ROBOT_KEY, latest={"overload": decisive})
     episodes = Stretches(ROBOT_KEY, {"samples": "sum", "peak_force": "max"}, state=["overload"])
     return episodes(derive(states, samples="1", peak_force="f"), keep="overload").selectExpr(
@@ -111,7 +116,7 @@ def phase_means(forces: DataFrame) -> DataFrame:
 
 
 def tool_balance(wide: DataFrame) -> DataFrame:
-    """At every instant, the gap between the two tools and the force left unbalanced on the sheet."""
+    """At every instant, the gap between the tools and the force left unbalanced on the sheet."""
     net = {f"net_{field}": f"{field}_1 + {field}_2" for field in FORCES}
     return wide.selectExpr(
         "run_uuid",
@@ -133,7 +138,8 @@ def mechanical_work(wide: DataFrame) -> DataFrame:
         )
         steps[f"net_work_j_{robot}"] = f"({work}) / 1000"
         steps[f"gross_work_j_{robot}"] = f"abs({work}) / 1000"
-        steps[f"impulse_{robot}"] = f"({norm(force)} + {norm(previous(force))}) / 2 * (ts - previous_ts)"
+        mean_force = f"({norm(force)} + {norm(previous(force))}) / 2"
+        steps[f"impulse_{robot}"] = f"{mean_force} * (ts - previous_ts)"
     sums = StepSums(RUN_KEY, ["ts", *CHANNELS], steps)(wide)
     means = derive(sums, **{f"time_mean_force_{r}": f"impulse_{r} / duration" for r in ROBOTS})
     return per_robot(means, "net_work_j", "gross_work_j", "time_mean_force")

@@ -73,11 +73,11 @@ def _links_across_tiles(labelled: DataFrame, tile_bits: int) -> DataFrame:
     """``design_id, region, other`` in both directions for regions that touch."""
     side = 2**tile_bits
     rim = labelled.where(" OR ".join(f"pmod(grid_{a}, {side}) IN (0, {side - 1})" for a in "xy"))
-    around = stack(
-        rim,
-        ["design_id", "region AS other"],
-        ({"grid_x": f"try_add(grid_x, {dx})", "grid_y": f"try_add(grid_y, {dy})"} for dx, dy in _AROUND),
+    steps = (
+        {"grid_x": f"try_add(grid_x, {dx})", "grid_y": f"try_add(grid_y, {dy})"}
+        for dx, dy in _AROUND
     )
+    around = stack(rim, ["design_id", "region AS other"], steps)
     return rim.join(around, _SQUARE).where("region != other").select(*_REGION, "other").distinct()
 
 
@@ -91,7 +91,8 @@ def _least_linked(links: DataFrame) -> DataFrame:
     while True:
         sources = links.unionByName(labels.selectExpr(*_REGION, "label AS other"))
         offers = labels.selectExpr("design_id", "region AS other", "label AS offer")
-        best = aggregate(lookup_join(sources, offers, ["design_id", "other"]), _REGION, best="min(offer)")
+        offered = lookup_join(sources, offers, ["design_id", "other"])
+        best = aggregate(offered, _REGION, best="min(offer)")
         updated = materialize(labels.join(best, _REGION))
         if updated.where("best < label").isEmpty():
             return labels

@@ -3,46 +3,37 @@
 from pyspark.sql import DataFrame
 
 from formtrace.functions import derive, distance, double, norm
-from formtrace.operators.motion import rate_of_change
-from formtrace.operators.series import over_neighbours, previous, running, with_previous
+from formtrace.operators.motion import step_seconds, velocity, velocity_change
+from formtrace.operators.series import previous, running, with_neighbours
 from formtrace.operators.stretches import Stretches
 from formtrace.schema import AXES, ROBOT_KEY
 
-_VELOCITY = [f"v{axis}" for axis in AXES]
+_STEP_LENGTH = distance(AXES, previous(AXES))
 
 
 def steps(positions: DataFrame) -> DataFrame:
     """Each move between two consecutive position samples, with its ``length`` and ``speed``."""
-    moves = with_previous(positions, ROBOT_KEY, ["ts", *AXES]).where("previous_ts IS NOT NULL")
-    length = distance(AXES, previous(AXES))
-    return moves.selectExpr(
+    moves = with_neighbours(positions, ROBOT_KEY, ["ts", *AXES], before=1)
+    return moves.where("previous_ts IS NOT NULL").selectExpr(
         *ROBOT_KEY,
         "previous_ts",
         "ts",
-        f"{length} AS length",
-        f"{length} / ((ts - previous_ts) / 1000) AS speed",
+        f"{_STEP_LENGTH} AS length",
+        f"{_STEP_LENGTH} / {step_seconds()} AS speed",
     )
 
 
 def own_clock_kinematics(positions: DataFrame) -> DataFrame:
     """Velocity, acceleration and the distance so far at every position sample."""
-
-    def differentiate(rows: DataFrame, window: str) -> DataFrame:
-        def change(vector: list[str]) -> str:
-            return distance(vector, (f"lag({name}) {window}" for name in vector))
-
-        rows = derive(rows, step=change(AXES), **{f"v{a}": rate_of_change(a, window) for a in AXES})
-        return derive(rows, acceleration=f"{change(_VELOCITY)} / ((ts - lag(ts) {window}) / 1000)")
-
-    moving = over_neighbours(positions, ROBOT_KEY, differentiate, before=2).drop(*AXES)
-    return running(moving, ROBOT_KEY, sums={"travelled": "step"}).selectExpr(
+    moving = with_neighbours(positions, ROBOT_KEY, ["ts", *AXES], before=2).selectExpr(
         *ROBOT_KEY,
         "ts",
-        *_VELOCITY,
-        f"{norm(_VELOCITY)} AS speed",
-        "acceleration",
-        "coalesce(travelled, 0D) AS distance_so_far",
+        *(f"{velocity(axis)} AS v{axis}" for axis in AXES),
+        f"{norm(map(velocity, AXES))} AS speed",
+        f"{norm(map(velocity_change, AXES))} / {step_seconds()} AS acceleration",
+        f"coalesce({_STEP_LENGTH}, 0D) AS step",
     )
+    return running(moving, ROBOT_KEY, sums={"distance_so_far": "step"}).drop("step")
 
 
 def motion_segments(

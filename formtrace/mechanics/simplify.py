@@ -77,7 +77,7 @@ def _simplify_in_memory(
         starts = np.cumsum(sizes) - sizes
         piece = np.repeat(np.arange(len(sizes)), sizes)
         inner = np.arange(len(piece)) + (firsts + 1 - starts)[piece]
-        away = segment_distances(points[:, inner], points[:, firsts[piece]], points[:, lasts[piece]])
+        away = segment_distances(*(points[:, at] for at in (inner, firsts[piece], lasts[piece])))
         farthest = np.fmax.reduceat(away, starts)
         cuts = np.minimum.reduceat(np.where(away == farthest[piece], inner, len(kept)), starts)
         bent = farthest > tolerance

@@ -1,6 +1,7 @@
 -- Stretches of consecutive steps in one state.
 WITH labelled AS (
-    SELECT *, CASE WHEN dt > 5 THEN 'gap' WHEN length / dt < 1 THEN 'dwell' ELSE 'moving' END AS state
+    SELECT *,
+           CASE WHEN dt > 5 THEN 'gap' WHEN length / dt < 1 THEN 'dwell' ELSE 'moving' END AS state
     FROM position_steps
     WHERE dt IS NOT NULL
 )

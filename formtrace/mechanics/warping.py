@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formtrace import settings
 from formtrace.functions import EARLIER, aggregate, derive, floor_to, over, stack
 from formtrace.operators.groups import pack
-from formtrace.operators.joins import lookup_join
+from formtrace.operators.joins import Lookup, lookup_join
 from formtrace.operators.series import with_chunk
 from formtrace.schema import RUN_KEY
 from formtrace.sources.scratch import materialize
@@ -31,31 +31,45 @@ def warped_distances(forces: DataFrame, register: DataFrame) -> DataFrame:
     pieces = materialize(_curve_pieces(forces))
     curves = aggregate(pieces, RUN_KEY, start="min(start)", points="sum(points)")
     runs = curves.join(register.where("design_id IS NOT NULL"), "run_uuid")
-    benchmarks = aggregate(
-        runs.where("NOT scrapped"), ["design_id"], benchmark_uuid="min(struct(start, run_uuid)).run_uuid"
-    )
-    benchmarks = materialize(benchmarks)
+    earliest = "min(struct(start, run_uuid)).run_uuid"
+    good = runs.where("NOT scrapped")
+    benchmarks = materialize(aggregate(good, ["design_id"], benchmark_uuid=earliest))
     pairs = lookup_join(runs, benchmarks, ["design_id"]).select(*_PAIR)
     own = pieces.selectExpr("run_uuid", "piece AS i", "curve AS own", "is_last AS last_i")
     other = pieces.selectExpr(
         "run_uuid AS benchmark_uuid", "piece AS j", "curve AS other", "is_last AS last_j"
     )
     other = materialize(other.join(benchmarks, "benchmark_uuid", "left_semi"))
+    benchmark_pieces = Lookup(other, ["benchmark_uuid", "j"])
 
     results = [derive(pairs.where("run_uuid = benchmark_uuid"), distance="0D")]
     no_edge = "CAST(NULL AS ARRAY<DOUBLE>)"
     due = derive(pairs.where("run_uuid != benchmark_uuid"), i="0", j="0", top=no_edge, side=no_edge)
-    solve = F.pandas_udf(_solve_tiles, "last_row ARRAY<DOUBLE>, last_column ARRAY<DOUBLE>")
     while due is not None:
-        tiles = lookup_join(due.join(own, ["run_uuid", "i"]), other, ["benchmark_uuid", "j"])
-        solved = tiles.withColumn("edges", solve("own", "other", "top", "side"))
-        solved = materialize(solved.select(*_PAIR, "i", "j", "last_i", "last_j", "edges.*"))
-        corners = solved.where("last_i AND last_j")
-        results.append(corners.selectExpr(*_PAIR, "element_at(last_row, -1) AS distance"))
+        solved = materialize(_solve(due.join(own, ["run_uuid", "i"]), benchmark_pieces))
+        results.append(solved.where("last_i AND last_j").select(*_PAIR, "distance"))
         due = None if solved.where("NOT (last_i AND last_j)").isEmpty() else _next_tiles(solved)
     return reduce(DataFrame.unionByName, results)
 
 
+def _solve(tiles: DataFrame, benchmark_pieces: Lookup) -> DataFrame:
+    """Each tile's last cell as ``distance``, and those of its edges that another tile needs."""
+    # A tile is few bytes and much work, so Spark must not size the tasks by their input.
+    tasks = tiles.sparkSession.sparkContext.defaultParallelism
+    tiles = benchmark_pieces.join(tiles.repartition(tasks, "run_uuid", "i"))
+    solve = F.pandas_udf(_solve_tiles, "last_row ARRAY<DOUBLE>, last_column ARRAY<DOUBLE>")
+    return tiles.withColumn("edges", solve("own", "other", "top", "side")).selectExpr(
+        *_PAIR,
+        "i",
+        "j",
+        "last_i",
+        "last_j",
+        "element_at(edges.last_row, -1) AS distance",
+        "IF(last_i, NULL, edges.last_row) AS last_row",
+        "IF(last_j, NULL, edges.last_column) AS last_column",
+    )
+
+
 def _curve_pieces(forces: DataFrame) -> DataFrame:
     """Each run's curve as consecutively numbered arrays of about one task's worth of points."""
     seconds = aggregate(derive(forces, ts=floor_to("ts", 1000)), ["run_uuid", "ts"], f="avg(f)")
@@ -86,7 +100,8 @@ def _next_tiles(solved: DataFrame) -> DataFrame:
 
 
 def _solve_tiles(own: pd.Series, other: pd.Series, top: pd.Series, side: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_solve_tile, own, other, top, side), columns=["last_row", "last_column"])
+    edges = map(_solve_tile, own, other, top, side)
+    return pd.DataFrame(edges, columns=["last_row", "last_column"])
 
 
 def _solve_tile(

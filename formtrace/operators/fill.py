@@ -29,9 +29,10 @@ ESTIMATES = {
 #   a, ta   the latest value and the time of the latest report; before the channel's first value,
 #           that value and its time, which then lies ahead
 #   b, tb   the next report and its time; b is NaN for a blank and null after the last report
+#   held    like a, but null before the channel's first value
 #   first   the channel's first value in the run
 POLICIES = {
-    "keep_gaps": "IF(ts = {ta}, {a}, NULL)",
+    "keep_gaps": "IF({cell} IS NULL, NULL, {held})",
     "carry_forward": "{a}",
     "backward": "nanvl({b}, {a})",
     "midpoint": "IF(nanvl({b}, {a}) != {a}, " + ESTIMATES["midpoint"] + ", {a})",
@@ -47,28 +48,31 @@ _IN_CHUNK = [*RUN_KEY, "chunk"]
 _REPORTED_AT = "IF({cell} IS NULL, NULL, ts)"
 _OBSERVED_AT = "IF({cell} < double('NaN'), ts, NULL)"
 
-# How a term is found within a chunk. Looking ahead is looking back in reverse order, because a
-# frame that is open at its end takes quadratic time.
-_BACK, _AHEAD = over(_IN_CHUNK, "ts", SO_FAR), over(_IN_CHUNK, "ts DESC", SO_FAR)
+# How a term is found within a chunk. A frame that is open at its end would take quadratic time,
+# and looking back in reverse order a second sort; ``lead`` needs neither.
+_BACK, _AHEAD = over(_IN_CHUNK, "ts", SO_FAR), f"IGNORE NULLS {over(_IN_CHUNK, 'ts')}"
 _WITHIN = {
-    "b": f"last({{cell}}, true) {_AHEAD}",
-    "tb": f"min({_REPORTED_AT}) {_AHEAD}",
     "a": f"last(nanvl({{cell}}, NULL), true) {_BACK}",
     "ta": f"max({_REPORTED_AT}) {_BACK}",
+    "b": f"coalesce({{cell}}, lead({{cell}}) {_AHEAD})",
+    "tb": f"coalesce({_REPORTED_AT}, lead({_REPORTED_AT}) {_AHEAD})",
+    "held": f"last(nanvl({{cell}}, NULL), true) {_BACK}",
     "first": "NULL",
 }
 
 # What a term finds once it leaves the chunk, from the edges of the run's other chunks.
 _EARLIER, _LATER = over(RUN_KEY, "chunk", EARLIER), over(RUN_KEY, "chunk DESC", EARLIER)
-_ALL = over(RUN_KEY, "chunk", WHOLE)
+_ALL = over(RUN_KEY, "chunk DESC", WHOLE)
+_FIRST_VALUE = f"last({{first_value}}, true) {_ALL}"
 _OUTSIDE = {
+    "a": f"coalesce(last({{last_value}}, true) {_EARLIER}, {_FIRST_VALUE})",
+    "ta": f"greatest(max({{last_report_ts}}) {_EARLIER}, min({{first_value_ts}}) {_ALL})",
     "b": f"""last(CASE WHEN {{first_report_ts}} = {{first_value_ts}} THEN {{first_value}}
                        WHEN {{first_report_ts}} IS NOT NULL THEN double('NaN')
                   END, true) {_LATER}""",
     "tb": f"min({{first_report_ts}}) {_LATER}",
-    "a": f"coalesce(last({{last_value}}, true) {_EARLIER}, first({{first_value}}, true) {_ALL})",
-    "ta": f"greatest(max({{last_report_ts}}) {_EARLIER}, min({{first_value_ts}}) {_ALL})",
-    "first": f"first({{first_value}}, true) {_ALL}",
+    "held": f"last({{last_value}}, true) {_EARLIER}",
+    "first": _FIRST_VALUE,
 }
 _EDGES = {
     "first_value": f"min_by({{cell}}, {_OBSERVED_AT})",
@@ -80,8 +84,9 @@ _EDGES = {
 
 
 def _columns_in(template: str, channel: str) -> dict[str, str]:
-    """The placeholders of a template, each with the column that holds it for one channel."""
-    return {name: f"{name}_{channel}" for _, name, _, _ in Formatter().parse(template) if name}
+    """The placeholders of a template but ``cell``, each with its column for one channel."""
+    names = (name for _, name, _, _ in Formatter().parse(template) if name not in (None, "cell"))
+    return {name: f"{name}_{channel}" for name in names}
 
 
 class GapFiller:
@@ -97,16 +102,13 @@ class GapFiller:
         self._outside: dict[str, str] = {}
         self._within: dict[str, str] = {}
         self._terms: dict[str, str] = {}
-        used = []
         for output, (policy, channel) in outputs.items():
             if policy not in POLICIES:
                 raise ValueError(f"Unknown fill policy {policy!r}; choose from {sorted(POLICIES)}")
             terms = _columns_in(POLICIES[policy], channel)
-            self._formulas[output] = POLICIES[policy].format(**terms)
-            used += [(term, channel) for term in terms]
-        # The reversed windows come first, which leaves the rows in time order.
-        for term, channel in sorted(used, key=lambda use: list(_WITHIN).index(use[0])):
-            self._provide(term, channel)
+            self._formulas[output] = POLICIES[policy].format(cell=channel, **terms)
+            for term in terms:
+                self._provide(term, channel)
 
     def _provide(self, term: str, channel: str) -> None:
         column, edges = f"{term}_{channel}", _columns_in(_OUTSIDE[term], channel)
@@ -140,7 +142,7 @@ class GapFiller:
         return (
             derive(chunks, **self._within)
             .join(carry, _IN_CHUNK, "left")
-            .selectExpr("run_uuid", "ts", *named(self._terms))
+            .selectExpr("*", *named(self._terms))
             .selectExpr("run_uuid", "ts", *named(self._formulas))
         )
 

@@ -12,43 +12,60 @@ from formtrace.sources.scratch import materialize
 # Only the heaviest keys are salted. Any other holds less than a ten-thousandth of all rows.
 _SALTED_KEYS = 10_000
 _MAX_SALTS = 16_384
-# No row takes less than this in a hash table, which lets the size check stop early.
+# What a row takes in a hash table besides its values.
 _ROW_OVERHEAD_BYTES = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the broadcast limit, by measuring its rows written out as text."""
-    limit = settings.broadcast_bytes(table.sparkSession)
-    enough_to_tell = table.limit(limit // _ROW_OVERHEAD_BYTES + 1)
+    """Whether the table is within the broadcast limit, by measuring its rows as text."""
     row_bytes = f"{_ROW_OVERHEAD_BYTES} + octet_length(to_json(struct(*)))"
-    return enough_to_tell.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= settings.broadcast_bytes(table.sparkSession)
+
+
+class Lookup:
+    """A table with few rows per key, for joining to rows of which one key may hold any share.
+
+    It is broadcast if it is measured to be small. Otherwise the rows of heavy keys are spread over
+    salts, and its own rows for those keys are copied to each salt. Measuring runs the table's
+    plan, so pass a stored one. Null keys match each other.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = table
+        self.keys = keys
+        self._is_small = fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, seen from ``rows``."""
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+        heavy = F.broadcast(materialize(self._heavy_keys(rows)))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = join_null_safe(side, heavy, self.keys, "left").fillna({"_salts": 1})
+            return derive(marked, _salt=salt).drop("_salts")
+
+        spread = salted(rows, "pmod(xxhash64(*), _salts)")
+        copies = salted(self.table, "explode(sequence(0L, _salts - 1))")
+        return join_null_safe(spread, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
+        share = settings.task_rows(rows.sparkSession)
+        return (
+            aggregate(rows, self.keys, _rows="count(*)")
+            .where(f"_rows > {share}")
+            .orderBy(F.desc("_rows"))
+            .limit(_SALTED_KEYS)
+            .selectExpr(*self.keys, f"least(ceil(_rows / {share}), {_MAX_SALTS}) AS _salts")
+        )
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to a table with few rows per key.
-
-    The lookup is broadcast if it is measured to be small. Otherwise the rows of heavy keys are
-    spread over salts and the lookup rows of those keys are copied to each salt. Measuring runs the
-    lookup's plan, so pass a stored table. Null keys match each other. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
-    """
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    share = settings.task_rows(rows.sparkSession)
-    heavy = (
-        aggregate(rows, keys, _rows="count(*)")
-        .where(f"_rows > {share}")
-        .orderBy(F.desc("_rows"))
-        .limit(_SALTED_KEYS)
-        .selectExpr(*keys, f"least(ceil(_rows / {share}), {_MAX_SALTS}) AS _salts")
-    )
-    heavy = F.broadcast(materialize(heavy))
-    salts = "coalesce(_salts, 1L)"
-    spread = derive(join_null_safe(rows, heavy, keys, "left"), _salt=f"pmod(xxhash64(*), {salts})")
-    copies = derive(join_null_safe(lookup, heavy, keys, "left"), _salt=f"explode(sequence(0L, {salts} - 1))")
-    return join_null_safe(spread.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    """A single join with a ``Lookup``."""
+    return Lookup(lookup, keys).join(rows, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from formtrace.functions import derive, distance, norm, stack
-from formtrace.operators.series import StepSums, over_neighbours, previous, with_previous
+from formtrace.functions import derive, distance, named, norm, stack
+from formtrace.operators.series import StepSums, previous, shifted, with_neighbours
 from formtrace.schema import AXES, POSITION_CHANNELS, ROBOT_KEY, ROBOTS, RUN_KEY, of_robot
 
 # Column prefix of each vector quantity: vx_1 is a component of robot 1's velocity.
@@ -13,20 +13,30 @@ QUANTITIES = {"velocity": "v", "acceleration": "a", "force": "f"}
 SAMPLED_PATH = StepSums(ROBOT_KEY, AXES, {"distance": distance(AXES, previous(AXES))})
 
 
-def rate_of_change(column: str, window: str) -> str:
-    """Change per second since the previous row of the window."""
-    return f"({column} - lag({column}) {window}) / ((ts - lag(ts) {window}) / 1000)"
+def step_seconds(offset: int = 0) -> str:
+    """Duration of the step that ends on this row, or on the row ``offset`` places away."""
+    return f"(({shifted('ts', offset)} - {shifted('ts', offset - 1)}) / 1000)"
 
 
-def motion_features(wide: DataFrame) -> DataFrame:
-    """Add velocity ``v<c>`` and acceleration ``a<c>`` for each position channel ``c``."""
+def velocity(column: str, offset: int = 0) -> str:
+    """Change per second over that step. Needs the column and ``ts`` from ``with_neighbours``."""
+    change = f"{shifted(column, offset)} - {shifted(column, offset - 1)}"
+    return f"(({change}) / {step_seconds(offset)})"
+
 
-    def differentiate(rows: DataFrame, window: str) -> DataFrame:
-        rows = derive(rows, **{f"v{c}": rate_of_change(c, window) for c in POSITION_CHANNELS})
-        return derive(rows, **{f"a{c}": rate_of_change(f"v{c}", window) for c in POSITION_CHANNELS})
+def velocity_change(column: str) -> str:
+    """How much the velocity differs from that of the step before."""
+    return f"({velocity(column)} - {velocity(column, -1)})"
 
-    added = [prefix + channel for channel in POSITION_CHANNELS for prefix in "va"]
-    return over_neighbours(wide, RUN_KEY, differentiate, before=2).selectExpr(*wide.columns, *added)
+
+def motion_features(wide: DataFrame) -> DataFrame:
+    """Add velocity ``v<c>`` and acceleration ``a<c>`` for each position channel ``c``."""
+    derivatives = {}
+    for channel in POSITION_CHANNELS:
+        derivatives[f"v{channel}"] = velocity(channel)
+        derivatives[f"a{channel}"] = f"{velocity_change(channel)} / {step_seconds()}"
+    steps = with_neighbours(wide, RUN_KEY, ["ts", *POSITION_CHANNELS], before=2)
+    return steps.selectExpr(*wide.columns, *named(derivatives))
 
 
 def magnitude(quantity: str, robot: int) -> str:
@@ -62,9 +72,9 @@ def total_jerk(features: DataFrame) -> DataFrame:
     """``run_uuid, ts, j1, j2``: how fast each robot's acceleration vector changes, in mm/s³."""
     vectors = {robot: of_robot(AXES, robot, "a") for robot in ROBOTS}
     columns = ["ts", *(name for vector in vectors.values() for name in vector)]
-    steps = with_previous(features.selectExpr("run_uuid", *columns), RUN_KEY, columns)
+    steps = with_neighbours(features.select("run_uuid", *columns), RUN_KEY, columns, before=1)
     jerks = (
-        f"{distance(vector, previous(vector))} / ((ts - previous_ts) / 1000) AS j{robot}"
+        f"{distance(vector, previous(vector))} / {step_seconds()} AS j{robot}"
         for robot, vector in vectors.items()
     )
     return steps.selectExpr("run_uuid", "ts", *jerks)

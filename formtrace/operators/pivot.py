@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formtrace.functions import aggregate, derive, finite
 from formtrace.operators.fill import fill_gaps
-from formtrace.operators.readings import parse
+from formtrace.operators.readings import VALUE_OR_NAN, parse
 from formtrace.schema import CHANNEL_PARTS, CHANNELS
 from formtrace.sources.scratch import materialize
 
@@ -25,13 +25,10 @@ def pivot_channels(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> D
     """A cell is the observation, NaN for a reading without one, and null without a reading.
 
     Every instant of ``readings`` gets a row, and every channel a column even if it never reports.
-    NaN sorts above all numbers, so one ``min`` settles repeats and conflicts before the shuffle.
+    Repeats and conflicts are settled before the shuffle.
     """
-    cells = derive(
-        readings, number=CHANNEL_NUMBER, cell=f"IF({finite('value')}, value, double('NaN'))"
-    )
     return aggregate(
-        cells,
+        derive(readings, number=CHANNEL_NUMBER, cell=VALUE_OR_NAN),
         ["run_uuid", "ts"],
         **{name: f"min(cell) FILTER (WHERE number = {CHANNELS.index(name)})" for name in channels},
     )

@@ -9,7 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formtrace.functions import aggregate, derive, epoch_ms, finite, norm, one_of, tidy, utc_date
+from formtrace.functions import (
+    aggregate,
+    derive,
+    derive_once,
+    epoch_ms,
+    finite,
+    norm,
+    one_of,
+    stack,
+    tidy,
+    utc_date,
+)
 from formtrace.operators.series import running
 from formtrace.schema import (
     AXES,
@@ -26,6 +37,8 @@ from formtrace.schema import (
 from formtrace.sources.inputs import read_input
 
 SENSOR_OF_FIELD = f"IF({one_of('field', AXES)}, 'encoder', 'load_cell')"
+# NaN sorts above all numbers, so the least of these is the observation if there is one.
+VALUE_OR_NAN = f"IF({finite('value')}, value, double('NaN'))"
 
 # What a parsed row must satisfy. A refused row is labelled with the first check that it fails.
 _CHECKS = {
@@ -42,24 +55,14 @@ IS_VALID = " AND ".join(_CHECKS.values())
 def tidy_names(raw: DataFrame) -> DataFrame:
     """Normalise ``field`` and ``sensor_type``; the text as it came moves to ``raw_<name>``."""
     renamed = raw.withColumnsRenamed({"field": "raw_field", "sensor_type": "raw_sensor_type"})
-    return _derive_once(
+    return derive_once(
         renamed, field=tidy("raw_field", FIELDS), sensor_type=tidy("raw_sensor_type", SENSOR_TYPES)
     )
 
 
 def parse(raw: DataFrame) -> DataFrame:
     """All raw rows with tidy names and ``ts``, the time in epoch milliseconds or null."""
-    return _derive_once(tidy_names(raw), ts=epoch_ms("time"))
-
-
-def _derive_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Like ``derive``, through a one-row generator.
-
-    Catalyst copies a projected expression into every filter on it, which would parse each text
-    several times. It cannot do that to the output of a generator.
-    """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    return derive_once(tidy_names(raw), ts=epoch_ms("time"))
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def forming_robot(rows: DataFrame) -> DataFrame:
 
 
 def with_reason(raw: DataFrame) -> DataFrame:
-    """The raw rows exactly as they came, with the ``reason`` to refuse each; null if it is valid."""
+    """The raw rows as they came, each with the ``reason`` to refuse it, or null if it is valid."""
     failures = (f"WHEN ({check}) IS NOT TRUE THEN '{name}'" for name, check in _CHECKS.items())
     judged = derive(parse(raw), reason=f"CASE {' '.join(failures)} END")
     restored = derive(judged, field="raw_field", sensor_type="raw_sensor_type")
@@ -106,23 +109,37 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 
 def observations(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The observations of the given fields."""
-    usable = readings.where(f"{one_of('field', fields)} AND {finite('value')}")
-    return aggregate(usable, READING_KEY, value="min(value)")
+    """The observations of the given fields. Those of one instant cross the shuffle as one row."""
+    cells = ({"field": f"'{field}'", "value": field} for field in fields)
+    rows = stack(samples(readings, fields), [*ROBOT_KEY, "ts"], cells)
+    return rows.where("value IS NOT NULL").select(*READING_KEY, "value")
 
 
 def clean_readings(readings: DataFrame, first_id: int = 0) -> DataFrame:
-    """The clean long table: one row per channel and instant, missing values carried forward."""
-    carried = running(distinct_readings(readings), CHANNEL_KEY, latest={"value": "value"})
+    """The clean long table: one row per channel and instant, missing values carried forward.
+
+    A sensor reports three axes at once, so they are shuffled and sorted as one row.
+    """
+    ticks = aggregate(
+        derive(readings, is_force=one_of("field", FORCES), cell=VALUE_OR_NAN),
+        [*ROBOT_KEY, "is_force", "ts"],
+        **{axis: f"min(cell) FILTER (WHERE endswith(field, '{axis}'))" for axis in AXES},
+    )
+    held = {f"held_{axis}": f"nanvl({axis}, NULL)" for axis in AXES}
+    rows = stack(
+        derive(running(ticks, [*ROBOT_KEY, "is_force"], held), date=f"string({utc_date('ts')})"),
+        [*ROBOT_KEY, "is_force", "ts", "date"],
+        ({"field": f"IF(is_force, 'f{a}', '{a}')", "cell": a, "value": f"held_{a}"} for a in AXES),
+    )
     # Each task sees its rows in key order, so a retried task hands out the same ids again.
-    return carried.selectExpr(
+    return rows.where("cell IS NOT NULL").selectExpr(
         f"{first_id}L + monotonically_increasing_id() AS id",
         "run_uuid",
         "ts",
-        f"string({utc_date('ts')}) AS date",
+        "date",
         "robot_id",
         "field",
-        f"{SENSOR_OF_FIELD} AS sensor_type",
+        "IF(is_force, 'load_cell', 'encoder') AS sensor_type",
         "value",
     )
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtrace.functions import aggregate, derive, utc_date
+from formtrace.functions import DAY_MS, aggregate, derive, floor_to, stack, utc_date
 from formtrace.operators.joins import lookup_join
+from formtrace.operators.series import running
 from formtrace.schema import ROBOT_KEY, ROBOTS, RUN_KEY
 
 RUNTIME_S = "(run_endtime - run_starttime) / 1000"
@@ -54,6 +55,39 @@ def usage_rollup(summary: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def cell_utilisation(readings: DataFrame, register: DataFrame) -> DataFrame:
+    """Per work cell and UTC day, the seconds with a run under way, and with several at once.
+
+    Runs are cut at midnight and overlaps count once. A cell's busy time is the sum of the instants
+    at which it falls idle minus those at which it starts, so runs are never paired.
+    """
+    spans = aggregate(readings, RUN_KEY, first="min(ts)", last="max(ts)").join(
+        register.select("run_uuid", "cell_id").dropna(), "run_uuid"
+    )
+    days = derive(spans, day=f"explode(sequence({floor_to('first', DAY_MS)}, last, {DAY_MS}L))")
+    keys = ["cell_id", "day"]
+    start = {"ts": "greatest(first - day, 0)", "change": "1"}
+    end = {"ts": f"least(last - day, {DAY_MS})", "change": "-1"}
+    changes = aggregate(
+        stack(days, keys, [start, end]),
+        [*keys, "ts"],
+        starts="count_if(change > 0)",
+        change="sum(change)",
+    )
+
+    def seconds_with(runs: int) -> str:
+        return f"sum(ts * (int(active - change >= {runs}) - int(active >= {runs}))) / 1000"
+
+    usage = aggregate(
+        running(changes, keys, sums={"active": "change"}),
+        ["cell_id", f"string({utc_date('day')}) AS date"],
+        runs="sum(starts)",
+        busy_s=seconds_with(1),
+        overlap_s=seconds_with(2),
+    )
+    return derive(usage, utilisation=f"busy_s / {DAY_MS // 1000}")
+
+
 def with_design(rows: DataFrame, register: DataFrame, how: str = "inner") -> DataFrame:
     """Add the run's ``design_id``. Runs without one are left out, unless ``how`` is ``left``."""
     designs = register.select("run_uuid", "design_id").where("design_id IS NOT NULL")

@@ -8,7 +8,7 @@ settle what crosses the seams. Results do not depend on the chunk length.
 Every function takes rows that are unique in ``keys`` and ``ts``, with no null in those columns.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,45 +46,41 @@ def overlapping(rows: DataFrame, back_ms: int, ahead_ms: int) -> DataFrame:
     return derive(copies, own=f"chunk = {floor_to('ts', width)}")
 
 
-def over_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[DataFrame, str], DataFrame],
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Add columns that look at no more than ``before`` earlier and ``after`` later rows.
-
-    ``compute(rows, window)`` adds them with ``lag`` and ``lead`` over the given ``OVER`` clause. It
-    is applied within chunks for their inner rows, and then to the rims of all chunks of a series,
-    where the outer rows find their true neighbours however long the pause between them.
-    """
-    in_chunk = [*keys, "chunk"]
-    place = f"row_number() {over(in_chunk, 'ts')}"
-    placed = derive(
-        chunked(rows, keys),
-        _preceding=f"{place} - 1",
-        _following=f"count(*) {over(in_chunk, 'ts', WHOLE)} - {place}",
-    )
-    is_inner = f"_preceding >= {before} AND _following >= {after}"
-    rims = placed.where(f"least(_preceding, _following) < {before + after}")
-    inner = compute(placed, over(in_chunk, "ts")).where(is_inner)
-    outer = compute(rims, over(keys, "ts")).where(f"NOT ({is_inner})")
-    return inner.unionByName(outer).drop("chunk", "_preceding", "_following")
+def shifted(column: str, offset: int) -> str:
+    """The name under which a row sees a column of another row: ``previous2_x``, ``next_x``."""
+    if offset == 0:
+        return column
+    side, places = "previous" if offset < 0 else "next", abs(offset)
+    return f"{side}{places if places > 1 else ''}_{column}"
 
 
 def previous(columns: Sequence[str]) -> list[str]:
     """The names under which a row sees the values of the row before it."""
-    return [f"previous_{name}" for name in columns]
+    return [shifted(name, -1) for name in columns]
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], before: int = 0, after: int = 0
+) -> DataFrame:
+    """Add ``columns`` of the ``before`` earlier and ``after`` later rows, named by ``shifted``.
 
+    Inner rows find their neighbours within their chunk. The others find them among the rims of
+    all chunks of the series, however long the pause between two chunks.
+    """
+    in_chunk, in_series = over([*keys, "chunk"], "ts"), over(keys, "ts")
+    offsets = [offset for offset in range(-before, after + 1) if offset]
 
-def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``previous_<column>``, null on the first row of a series."""
+    def neighbours(window: str) -> dict[str, str]:
+        return {shifted(c, k): f"lead({c}, {k}) {window}" for k in offsets for c in columns}
 
-    def lagged(part: DataFrame, window: str) -> DataFrame:
-        return derive(part, **{f"previous_{name}": f"lag({name}) {window}" for name in columns})
+    def reaches(*ends: int) -> str:
+        return " AND ".join(f"lead(ts, {k}) {in_chunk} IS NOT NULL" for k in ends if k)
 
-    return over_neighbours(rows, keys, lagged, before=1)
+    chunks, is_inner, width = chunked(rows, keys), reaches(-before, after), before + after
+    inner = derive(chunks, _inner=is_inner, **neighbours(in_chunk)).where("_inner")
+    rims = derive(chunks, _inner=is_inner, _core=reaches(-width, width)).where("NOT _core")
+    outer = derive(rims.drop("_core"), **neighbours(in_series)).where("NOT _inner")
+    return inner.unionByName(outer).drop("chunk", "_inner")
 
 
 def running(
@@ -156,20 +152,25 @@ class StepSums:
         """One row per chunk: the sums over its inner steps, and its first and last values."""
         in_chunk = [*self.keys, "chunk"]
         window = over(in_chunk, "ts")
-        lags = {f"previous_{name}": f"lag({name}) {window}" for name in self.columns}
+        steps = derive(
+            chunked(rows, self.keys),
+            _opens=f"lag(ts) {window} IS NULL",
+            _closes=f"lead(ts) {window} IS NULL",
+            **{shifted(name, -1): f"lag({name}) {window}" for name in self.columns},
+        )
         return aggregate(
-            derive(chunked(rows, self.keys), **lags),
+            steps,
             in_chunk,
             points="count(*)",
             **{name: f"sum({sql})" for name, sql in self.steps.items()},
-            **{name: f"min_by({name}, ts)" for name in self.columns},
-            **{f"last_{name}": f"max_by({name}, ts)" for name in self.columns},
+            **{name: f"max({name}) FILTER (WHERE _opens)" for name in self.columns},
+            **{f"last_{name}": f"max({name}) FILTER (WHERE _closes)" for name in self.columns},
         )
 
     def across_chunks(self, chunks: DataFrame) -> DataFrame:
         """Add up the chunks and the one step that leads into each from the chunk before."""
         window = over(self.keys, "chunk")
-        lags = {f"previous_{name}": f"lag(last_{name}) {window}" for name in self.columns}
+        lags = {shifted(name, -1): f"lag(last_{name}) {window}" for name in self.columns}
         return aggregate(
             derive(chunks, **lags),
             self.keys,

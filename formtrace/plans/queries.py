@@ -123,6 +123,12 @@ def daily_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.usage_rollup(_summary(spark, data_dir), read_input(spark, data_dir, "forming_runs"))
 
 
+def cell_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day that a work cell was busy, and the time that its runs overlap."""
+    register = read_input(spark, data_dir, "forming_runs")
+    return runs.cell_utilisation(read_valid(spark, data_dir), register)
+
+
 def feature_table_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all measured and engineered features so that one run can be fetched on its own."""
     return FeatureStore(scratch_folder(spark)).store(_wide(spark, data_dir)).read()

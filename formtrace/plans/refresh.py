@@ -10,7 +10,17 @@ from formtrace.schema import SENSOR_READINGS
 from formtrace.session import side_by_side
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import check_every_file, fingerprint, read_checked
-from formtrace.sources.tables import Table
+from formtrace.sources.tables import IncompleteTableError, Table
+
+_CHOICES_FILE = "_refresh.json"
+
+
+def fill_policy_of(root: Location) -> str:
+    """The policy that a warehouse's wide table was filled by, which corrections must keep to."""
+    choices = (root / _CHOICES_FILE).read_json()
+    if choices is None:
+        raise IncompleteTableError(f"No refresh has built a wide table under {root.uri}")
+    return choices["fill_policy"]
 
 
 class Refresh:
@@ -48,6 +58,8 @@ class Refresh:
         origin = self._origin(stage)
         if self.resume and table.is_complete() and table.note().built_from == origin:
             return True
+        if stage.name == WIDE:
+            (self.root / _CHOICES_FILE).write_json({"fill_policy": self.fill_policy})
         arranged = Table(self.root, stage.source).note().layout if stage.row_wise else None
         table.overwrite(stage.build(self._read_source(stage)), origin, arranged)
         return False

@@ -6,7 +6,7 @@ from formtrace.functions import aggregate, derive, double, norm
 from formtrace.operators.motion import SAMPLED_PATH
 from formtrace.operators.ranks import with_quantiles
 from formtrace.operators.readings import all_known
-from formtrace.operators.series import over_neighbours
+from formtrace.operators.series import shifted, with_neighbours
 from formtrace.schema import AXES, CHANNEL_KEY, FIELDS, FORCES, READING_KEY, ROBOT_KEY
 from formtrace.sources.scratch import materialize
 
@@ -50,11 +50,7 @@ def despike(observations: DataFrame, reach: int = 3, threshold: float = 4.4478)
     A spike lies more than ``threshold`` median absolute deviations from the local median. The
     default is three standard deviations of normal noise.
     """
-    offsets = {f"near_{i}": offset for i, offset in enumerate(range(-reach, reach + 1)) if offset}
-    members = ["value", *offsets]
-
-    def gather(rows: DataFrame, window: str) -> DataFrame:
-        return derive(rows, **{name: f"lead(value, {k}) {window}" for name, k in offsets.items()})
+    members = [shifted("value", offset) for offset in range(-reach, reach + 1)]
 
     def nulls_last(values: list[str]) -> str:
         return f"sort_array(array({', '.join(values)}), false)"
@@ -63,7 +59,7 @@ def despike(observations: DataFrame, reach: int = 3, threshold: float = 4.4478)
         one, other = f"{ordered}[(n - 1) DIV 2]", f"{ordered}[n DIV 2]"
         return f"IF(n % 2 = 1, {one}, ({one} + {other}) / 2)"
 
-    rows = over_neighbours(observations, CHANNEL_KEY, gather, before=reach, after=reach)
+    rows = with_neighbours(observations, CHANNEL_KEY, ["value"], before=reach, after=reach)
     known = " + ".join(f"int({name} IS NOT NULL)" for name in members)
     rows = derive(rows, n=known, levels=nulls_last(members))
     rows = derive(rows, local_median=middle("levels"))

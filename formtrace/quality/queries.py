@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtrace.operators.readings import observations, read_valid, with_reason
 from formtrace.plans.stages import QUARANTINE
-from formtrace.quality import audits, outliers, profiles, sensors, sigma_clip
+from formtrace.quality import audits, deliveries, outliers, profiles, sensors, sigma_clip
 from formtrace.session import side_by_side
 from formtrace.sources.inputs import read_input
 from formtrace.sources.scratch import scratch_folder
@@ -54,6 +54,21 @@ def run_id_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.run_id_precision(_raw(spark, data_dir))
 
 
+def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that the register lacks, describes incompletely or lists without any reading."""
+    return deliveries.register_mismatches(
+        read_valid(spark, data_dir),
+        read_input(spark, data_dir, "forming_runs"),
+        read_input(spark, data_dir, "planned_paths"),
+    )
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late additions, corrections and resends arrive, to judge when a day is final."""
+    late = read_input(spark, data_dir, "late_readings")
+    return deliveries.late_arrival_profile(_raw(spark, data_dir), late)
+
+
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations far outside the quartiles of their channel in their run."""
     return outliers.iqr_outliers(observations(read_valid(spark, data_dir)))

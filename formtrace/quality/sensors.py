@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from formtrace.functions import DAY_MS, aggregate, derive, finite, one_of, stack
 from formtrace.operators.readings import SENSOR_OF_FIELD, observations
-from formtrace.operators.series import running, with_previous
+from formtrace.operators.series import running, with_neighbours
 from formtrace.operators.stretches import Stretches
 from formtrace.schema import CHANNEL_KEY, FORCES, ROBOTS, RUN_KEY, SENSOR_KEY, SENSOR_TYPES
 
@@ -14,7 +14,7 @@ from formtrace.schema import CHANNEL_KEY, FORCES, ROBOTS, RUN_KEY, SENSOR_KEY, S
 def sampling_intervals(readings: DataFrame) -> DataFrame:
     """Rate and jitter of each sensor's own clock in each run."""
     ticks = derive(readings, sensor_type=SENSOR_OF_FIELD).select(*SENSOR_KEY, "ts").distinct()
-    intervals = derive(with_previous(ticks, SENSOR_KEY, ["ts"]), ms="ts - previous_ts")
+    intervals = derive(with_neighbours(ticks, SENSOR_KEY, ["ts"], before=1), ms="ts - previous_ts")
     # percentile keeps a count per distinct value, and k distinct intervals need k²/2 ms of run.
     profile = aggregate(
         intervals,
@@ -71,7 +71,8 @@ def dropouts(readings: DataFrame, min_gap_ms: int = 5000) -> DataFrame:
 def stuck_load_cells(readings: DataFrame, min_samples: int = 5) -> DataFrame:
     """Streaks of at least ``min_samples`` exactly equal observations of a force channel."""
     streaks = Stretches(CHANNEL_KEY, {"samples": "sum"}, state=["value"])
-    found = streaks(derive(observations(readings, FORCES), samples="1"), f"samples >= {min_samples}")
+    singles = derive(observations(readings, FORCES), samples="1")
+    found = streaks(singles, keep=f"samples >= {min_samples}")
     return found.select(*CHANNEL_KEY, "start_ts", "end_ts", "samples", "value")
 
 

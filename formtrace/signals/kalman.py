@@ -85,8 +85,9 @@ class MotionModel:
         mean, cov = np.tile(np.eye(2, 3), (count, 1, 1)), np.zeros((count, 2, 2))
         evidence = np.zeros((count, 3, 3))
         for active, at in _in_lockstep(starts + 1, lengths - 1):
+            pauses, seen = times[at] - times[at - 1], np.outer(values[at], [0, 0, 1])
             mean[active], cov[active], surprise = self._step(
-                mean[active], cov[active], times[at] - times[at - 1], np.outer(values[at], [0, 0, 1])
+                mean[active], cov[active], pauses, seen
             )
             evidence[active] += surprise[:, :, None] * surprise[:, None]
         ends = [times[starts], values[starts], times[starts + lengths - 1]]
@@ -127,11 +128,12 @@ def _starting_states(chunks: DataFrame, model: MotionModel, width: int) -> DataF
     chain = F.pandas_udf(model.chain, "ARRAY<ARRAY<DOUBLE>>")
     handing_over = chunks.where(f"array_max(ts) >= chunk + {width - model.max_pause_ms}")
     summaries = handing_over.withColumn("summary", summarise("ts", "value"))
-    chained = pack(summaries, CHANNEL_KEY, ["chunk", "summary"]).withColumn("state", chain("summary"))
+    channels = pack(summaries, CHANNEL_KEY, ["chunk", "summary"])
+    chained = channels.withColumn("state", chain("summary"))
     return derive(unpack(chained, CHANNEL_KEY, ["chunk", "state"]), chunk=f"chunk + {width}")
 
 
-def _in_lockstep(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _in_lockstep(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For i = 0, 1, ...: the arrays that have an i-th element, and where those elements lie."""
     active = np.arange(len(starts))
     for i in range(lengths.max()):

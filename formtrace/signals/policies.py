@@ -6,8 +6,16 @@ from formtrace.functions import aggregate, derive, distance, stack
 from formtrace.operators.fill import ESTIMATES, GapFiller
 from formtrace.operators.motion import per_robot
 from formtrace.operators.pivot import pivot_channels
-from formtrace.operators.series import StepSums, over_neighbours, previous
-from formtrace.schema import AXES, CHANNEL_KEY, POSITION_CHANNELS, ROBOTS, RUN_KEY, of_robot
+from formtrace.operators.series import StepSums, previous, with_neighbours
+from formtrace.schema import (
+    AXES,
+    CHANNEL_KEY,
+    CHANNELS,
+    POSITION_CHANNELS,
+    ROBOTS,
+    RUN_KEY,
+    of_robot,
+)
 
 # The policies that leave no gap, and so give an unbroken path.
 _COMPLETE_POLICIES = ("midpoint", "carry_forward", "linear", "first_value_mean")
@@ -15,23 +23,17 @@ _COMPLETE_POLICIES = ("midpoint", "carry_forward", "linear", "first_value_mean")
 
 def leave_one_out_errors(observations: DataFrame) -> DataFrame:
     """Per channel and policy, the error of estimating each observation from its two neighbours."""
-
-    def neighbours(rows: DataFrame, window: str) -> DataFrame:
-        return derive(
-            rows,
-            a=f"lag(value) {window}",
-            ta=f"lag(ts) {window}",
-            b=f"lead(value) {window}",
-            tb=f"lead(ts) {window}",
-        )
-
-    inner = over_neighbours(observations, CHANNEL_KEY, neighbours, before=1, after=1)
-    guesses = {name: sql.format(a="a", ta="ta", b="b", tb="tb") for name, sql in ESTIMATES.items()}
+    around = with_neighbours(observations, CHANNEL_KEY, ["ts", "value"], before=1, after=1)
+    terms = {"a": "previous_value", "ta": "previous_ts", "b": "next_value", "tb": "next_ts"}
     errors = derive(
-        inner.where("ta IS NOT NULL AND tb IS NOT NULL"),
-        **{policy: f"abs({guess} - value)" for policy, guess in guesses.items()},
+        around.where("previous_ts IS NOT NULL AND next_ts IS NOT NULL"),
+        **{policy: f"abs({sql.format(**terms)} - value)" for policy, sql in ESTIMATES.items()},
     )
-    measures = {"mean_error": "avg({0})", "rms_error": "sqrt(avg({0} * {0}))", "max_error": "max({0})"}
+    measures = {
+        "mean_error": "avg({0})",
+        "rms_error": "sqrt(avg({0} * {0}))",
+        "max_error": "max({0})",
+    }
     summary = aggregate(
         errors,
         ["robot_id", "field"],
@@ -45,6 +47,32 @@ def leave_one_out_errors(observations: DataFrame) -> DataFrame:
     return stack(summary, ["robot_id", "field"], rows)
 
 
+def fill_coverage(readings: DataFrame) -> DataFrame:
+    """Per run and channel, how many cells of the wide table were ``measured`` and not filled.
+
+    For ``lead_in_ms`` after the run's start and ``lead_out_ms`` before its end, a filled column
+    can only repeat one value. Both are null for a channel without any observation.
+    """
+    measures = {}
+    for name in CHANNELS:
+        observed_at = f"IF(nanvl({name}, NULL) IS NULL, NULL, ts)"
+        measures |= {f"{f}_{name}": f"{f}({observed_at})" for f in ("count", "min", "max")}
+    extent = {"cells": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
+    channels = (
+        {
+            "channel": f"'{name}'",
+            "cells": "cells",
+            "measured": f"count_{name}",
+            "measured_share": f"count_{name} / cells",
+            "lead_in_ms": f"min_{name} - first_ts",
+            "lead_out_ms": f"last_ts - max_{name}",
+        }
+        for name in CHANNELS
+    )
+    runs = aggregate(pivot_channels(readings), RUN_KEY, **extent, **measures)
+    return stack(runs, RUN_KEY, channels)
+
+
 def distance_by_policy(readings: DataFrame) -> DataFrame:
     """Each robot's path length under every policy that fills all gaps, from a single pass."""
     outputs = {f"{p}_{c}": (p, c) for p in _COMPLETE_POLICIES for c in POSITION_CHANNELS}

@@ -54,6 +54,11 @@ def fill_policy_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.leave_one_out_errors(observations(read_valid(spark, data_dir)))
 
 
+def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each column of the wide table was measured in each run, and how much filled."""
+    return policies.fill_coverage(read_valid(spark, data_dir))
+
+
 def distance_by_fill_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the choice of fill policy changes the reported distance."""
     return policies.distance_by_policy(read_valid(spark, data_dir))

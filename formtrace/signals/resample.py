@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtrace.functions import aggregate, derive, floor_to, one_of, over, stack
+from formtrace import settings
+from formtrace.functions import aggregate, derive, finite, floor_to, one_of, over, pearson, stack
 from formtrace.operators.fill import ESTIMATES
 from formtrace.operators.groups import pack
-from formtrace.operators.pivot import CHANNEL_NUMBER
-from formtrace.operators.readings import observations
+from formtrace.operators.pivot import CHANNEL_NUMBER, pivot_channels
 from formtrace.operators.series import overlapping
-from formtrace.schema import CHANNEL_KEY, CHANNEL_PARTS, CHANNELS, FORCE_CHANNELS, RUN_KEY
+from formtrace.schema import CHANNEL_KEY, CHANNELS, FORCE_CHANNELS, RUN_KEY
 
 GRID_MS = 250
 MAX_BRIDGE_MS = 5000
@@ -25,35 +25,31 @@ def grid_points(
     grid_ms: int = GRID_MS,
     max_bridge_ms: int = MAX_BRIDGE_MS,
 ) -> DataFrame:
-    """``run_uuid, number, ts, value`` at the multiples of ``grid_ms``, by channel number.
+    """``run_uuid, chunk, number, ts, value`` at the multiples of ``grid_ms``, by channel number.
 
     Values are interpolated between observations at most ``max_bridge_ms`` apart. Each observation
-    yields the grid points up to the next one, so a long pause costs nothing.
+    yields the grid points up to the next one, so a long pause costs nothing. All points of a
+    run's chunk arise in one task, where they can be pivoted without another shuffle.
     """
-    fields = sorted({CHANNEL_PARTS[name][0] for name in channels})
-    observed = (
-        observations(readings, fields)
-        .selectExpr("run_uuid", f"{CHANNEL_NUMBER} AS number", "ts", "value")
-        .where(one_of("number", map(CHANNELS.index, channels)))
-    )
-    window = over(["run_uuid", "number", "chunk"], "ts")
-    spans = overlapping(observed, back_ms=0, ahead_ms=max_bridge_ms).selectExpr(
-        "run_uuid",
-        "number",
-        "own",
-        "ts AS ta",
-        "value AS a",
-        f"lead(ts) {window} AS tb",
-        f"lead(value) {window} AS b",
-    )
+    numbers = {name: CHANNELS.index(name) for name in channels}
+    usable = readings.where(f"{finite('value')} AND {one_of(CHANNEL_NUMBER, numbers.values())}")
+    chunks = overlapping(pivot_channels(usable, channels), max_bridge_ms, max_bridge_ms)
+    observed = stack(
+        chunks.repartition("run_uuid", "chunk"),
+        ["run_uuid", "chunk", "ts AS ta"],
+        ({"number": str(number), "a": name} for name, number in numbers.items()),
+    ).where("a IS NOT NULL")
+    window = over(["run_uuid", "chunk", "number"], "ta")
+    chunk_end = f"chunk + {settings.chunk_ms(readings.sparkSession) - 1}"
     spans = derive(
-        spans.where("own"),
-        first=floor_to(f"ta + {grid_ms - 1}", grid_ms),
-        last=f"IF(tb - ta <= {max_bridge_ms}, tb - 1, ta)",
+        derive(observed, tb=f"lead(ta) {window}", b=f"lead(a) {window}"),
+        first=floor_to(f"greatest(ta, chunk) + {grid_ms - 1}", grid_ms),
+        last=f"least(IF(tb - ta <= {max_bridge_ms}, tb - 1, ta), {chunk_end})",
     )
     points = derive(spans.where("first <= last"), ts=f"explode(sequence(first, last, {grid_ms}L))")
     between = ESTIMATES["linear"].format(a="a", ta="ta", b="b", tb="tb")
-    return points.selectExpr("run_uuid", "number", "ts", f"IF(ts = ta, a, {between}) AS value")
+    value = f"IF(ts = ta, a, {between}) AS value"
+    return points.selectExpr("run_uuid", "chunk", "number", "ts", value)
 
 
 def resample(
@@ -62,9 +58,9 @@ def resample(
     """The wide table on the grid, with a row wherever at least one channel has a value."""
     return aggregate(
         grid_points(readings, channels, grid_ms),
-        ["run_uuid", "ts"],
+        ["run_uuid", "chunk", "ts"],
         **{name: f"min(value) FILTER (WHERE number = {CHANNELS.index(name)})" for name in channels},
-    )
+    ).drop("chunk")
 
 
 def downsample(observed: DataFrame, bucket_ms: int = 5000) -> DataFrame:
@@ -93,7 +89,8 @@ def clock_lag(readings: DataFrame, max_lag_ms: int = 1000, min_pairs: int = 10)
 
     def at_lag(lag: int) -> str:
         bound = f"{abs(lag)} {'PRECEDING' if lag < 0 else 'FOLLOWING'}"
-        return f"max(fz_2) {over(['run_uuid', 'chunk'], 'ts', f'RANGE BETWEEN {bound} AND {bound}')}"
+        frame = f"RANGE BETWEEN {bound} AND {bound}"
+        return f"max(fz_2) {over(['run_uuid', 'chunk'], 'ts', frame)}"
 
     grid = overlapping(resample(readings, ["fz_1", "fz_2"]), reach, reach)
     shifted = derive(grid, **{name: at_lag(lag) for name, lag in lags.items()})
@@ -106,7 +103,7 @@ def clock_lag(readings: DataFrame, max_lag_ms: int = 1000, min_pairs: int = 10)
         pairs.where("other IS NOT NULL"),
         ["run_uuid", "lag_ms"],
         pairs="count(*)",
-        correlation="try_divide(covar_pop(fz_1, other), stddev_pop(fz_1) * stddev_pop(other))",
+        correlation=pearson("fz_1", "other"),
     ).where(f"pairs >= {min_pairs} AND correlation IS NOT NULL")
     # Correlations that differ by rounding error alone count as tied.
     merit = "round(abs(correlation), 13) DESC, abs(lag_ms), lag_ms"

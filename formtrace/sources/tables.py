@@ -144,7 +144,8 @@ class Table:
         """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``.
 
         The new partitions are staged in full before any old one is replaced. If the merge stops
-        after that, readers get the staged rows and the next merge puts them in place.
+        after that, readers get the staged rows and the next merge puts them in place. ``rows``
+        is read several times, so pass a stored table.
         """
         if not self.is_complete():
             self.overwrite(combine(rows.limit(0), rows))
@@ -152,7 +153,6 @@ class Table:
         note = self._install_staged(self._complete_note())
         if note.in_batches:
             raise ValueError(f"{self.folder.uri} is written in batches and cannot be merged into")
-        rows = materialize(rows)
         merged = _declared(combine(self.read_near(rows), rows), note)
         staging = OwnFolder(self._root / "_staging", self.name)
         _write(_arrange(merged, note.layout), staging, note, "static")
@@ -164,7 +164,14 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same keys."""
-        self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
+
+        def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, list(keys), "left_anti").unionByName(new)
+
+        if self.is_complete():
+            self.merge(materialize(rows), displace)
+        else:
+            self.overwrite(rows)
 
     def _complete_note(self) -> Note:
         note = self.note()

@@ -28,9 +28,11 @@ class RunReport(RevisingJob):
     def revise(self, touched: DataFrame) -> None:
         readings = self.readings_in(touched)
         spans = aggregate(with_chunk(readings), _IN_CHUNK, first_ts="min(ts)", last_ts="max(ts)")
-        renewed = spans.join(SAMPLED_PATH.within_chunks(position_samples(readings)), _IN_CHUNK, "left")
-        chunks = self.renew_summaries(renewed, _IN_CHUNK, touched)
-        times = aggregate(chunks, ROBOT_KEY, run_starttime="min(first_ts)", run_endtime="max(last_ts)")
+        lengths = SAMPLED_PATH.within_chunks(position_samples(readings))
+        chunks = self.renew_summaries(spans.join(lengths, _IN_CHUNK, "left"), _IN_CHUNK, touched)
+        times = aggregate(
+            chunks, ROBOT_KEY, run_starttime="min(first_ts)", run_endtime="max(last_ts)"
+        )
         paths = SAMPLED_PATH.across_chunks(chunks.where("points > 0"))
         report = times.join(paths, list(ROBOT_KEY), "left").selectExpr(
             *times.columns,
@@ -69,7 +71,8 @@ class ForceWindows(RevisingJob):
     def revise(self, touched: DataFrame) -> None:
         latest = floor_to("ts", self.slide_ms)
         starts = ", ".join(f"{latest} - {back}" for back in range(0, self.reach_ms, self.slide_ms))
-        members = derive(force_samples(self.readings_in(touched)), window_start=f"explode(array({starts}))")
+        forces = force_samples(self.readings_in(touched))
+        members = derive(forces, window_start=f"explode(array({starts}))")
         windows = aggregate(
             members,
             [*ROBOT_KEY, "window_start"],
@@ -125,7 +128,9 @@ class ScrapWarnings(RevisingJob):
     relevant = _USABLE_FORCE
     reach_ms = scrap.LEVEL_MS
 
-    def __init__(self, root: Location, register: DataFrame, model: Location, threshold: float = 0.6):
+    def __init__(
+        self, root: Location, register: DataFrame, model: Location, threshold: float = 0.6
+    ):
         super().__init__(root)
         self.register = register
         self.model = LogisticRegressionModel.load(model.uri)

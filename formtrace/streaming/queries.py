@@ -1,4 +1,4 @@
-"""The streaming jobs, run until they have read a data folder. Each works in a new scratch folder."""
+"""The streaming jobs, each run in a new scratch folder until it has read a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

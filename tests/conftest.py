@@ -8,9 +8,10 @@ import pytest
 from formtrace import settings
 from formtrace.session import get_session
 from formtrace.sources.files import Location
+from formtrace.sources.scratch import CHECKPOINT_DIR
 from tests.odd_data import write_odd_folder
 
-# Settings under which small data takes the paths meant for huge data. The time zone must not matter.
+# Settings under which small data takes the paths meant for huge data, in an awkward time zone.
 AS_IF_HUGE = {
     settings.CHUNK_MILLIS: "1700",
     settings.TASK_ROWS: "60",
@@ -24,24 +25,35 @@ AS_IF_HUGE = {
 
 @contextmanager
 def configured(spark, conf: dict[str, str]):
-    """Apply settings that the session does not otherwise have."""
+    """Apply settings for the length of a block."""
+    before = spark.conf.getAll
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield spark
     finally:
         for key in conf:
-            spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "3",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Small data spends its time on planning and compiling, which these cut down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
             settings.RUN_BUCKETS: "4",
         },
     )

@@ -14,6 +14,7 @@ from formtrace.schema import AXES, CHANNELS, FORCES, INPUT_SCHEMAS, ROBOTS
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MIDNIGHT = 1_741_046_400_000
 NAN, INF = math.nan, math.inf
+INTERVALS_MS = [1, 100, 250, 337, 500, 613, 1000] * 4 + [2000, 5000, 5001]
 
 # These two ids are one and the same double.
 LONG_RUN, TWIN_RUN = 2**63 - 1, 2**63 - 2
@@ -34,7 +35,8 @@ def write_table(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows in the declared schema of an input table to one Parquet file."""
     schema = to_arrow_schema(INPUT_SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_folder(folder: Path, **tables: list[tuple]) -> str:
@@ -50,7 +52,8 @@ def _value(rng: random.Random, field: str, robot: int, seconds: float):
     if rng.random() < 0.02:
         return rng.uniform(-9000, 9000)
     if field in AXES:
-        circle = {"x": 60 * math.cos(seconds / 3), "y": 60 * math.sin(seconds / 3), "z": -seconds / 9}
+        angle = seconds / 3
+        circle = {"x": 60 * math.cos(angle), "y": 60 * math.sin(angle), "z": -seconds / 9}
         return (5 if 8 < seconds < 13 else circle[field]) + rng.gauss(0, 0.05)
     level = 800 + 150 * math.sin(seconds) if seconds % 30 < 22 else 200
     return (level if robot == 1 else -0.8 * level) + rng.gauss(0, 25)
@@ -64,7 +67,7 @@ def _session(rng, run: int, start: int, seconds: int, robots=ROBOTS, every=None)
             while ms < start + seconds * 1000:
                 at = (ms - start) / 1000
                 rows += [reading(run, robot, f, ms, _value(rng, f, robot, at)) for f in fields]
-                ms += every or rng.choice([1, 100, 250, 337, 500, 613, 1000] * 4 + [2000, 5000, 5001])
+                ms += every or rng.choice(INTERVALS_MS)
     return rows
 
 
@@ -82,7 +85,8 @@ def _refused() -> list[tuple]:
     times += ["2025-03-04T00:00:60Z", "2025-03-04 00:00:00Z", "2025-03-04T00:00:00.Z"]
     times += [time[:-1], time.lower(), f"{time}\n", f" {time}", f"{time[:-1]}+0100"]
     rows = [(bad, 1.0, "x", 1, LONG_RUN, "encoder") for bad in times]
-    rows += [(time, 2.0, bad, 1, LONG_RUN, "encoder") for bad in (None, "", "ｘ", "x\xa0", "temp", "fx")]
+    fields = [None, "", "ｘ", "x\xa0", "temp", "fx"]
+    rows += [(time, 2.0, bad, 1, LONG_RUN, "encoder") for bad in fields]
     rows += [(time, 3.0, "x", bad, LONG_RUN, "encoder") for bad in (None, 0, -1, 3, 10)]
     rows += [(time, 4.0, "x", 1, 99, bad) for bad in (None, "", "encöder", "load_cell")]
     return rows + [(time, 5.0, "x", 1, None, "encoder"), (None,) * 6, (None,) * 6]
@@ -106,9 +110,10 @@ def sensor_readings() -> list[tuple]:
             for field in AXES + FORCES
         ]
     rows += [reading(SINGLE, 2, "fz", MIDNIGHT + 1, 3.0)]
-    rows += [reading(BLANK, 1, "x", MIDNIGHT + ms, value) for ms, value in enumerate([None, NAN, INF])]
+    rows += [reading(BLANK, 1, "x", MIDNIGHT + ms, x) for ms, x in enumerate([None, NAN, INF])]
     for step, ms in enumerate([0, 15_000, 30_001, 10**6, 10**7, 10**9, 10**11]):
-        rows += [reading(SPARSE, 1, axis, MIDNIGHT + ms, rng.random() if step % 3 else None) for axis in AXES]
+        point = {axis: rng.random() if step % 3 else None for axis in AXES}
+        rows += [reading(SPARSE, 1, axis, MIDNIGHT + ms, value) for axis, value in point.items()]
     rows += rng.sample(rows, 80) + [_respelt(row) for row in rng.sample(rows, 80)]
     rows += [(time, rng.gauss(0, 50), *rest) for time, _, *rest in rng.sample(rows[:2000], 40)]
     rows += _refused() * 2
@@ -122,9 +127,11 @@ def late_readings() -> list[tuple]:
     rows = rng.sample(known, 20) + _refused() + _session(rng, NEW_RUN, MIDNIGHT + 9 * 10**7, 6)
     for time, _, *rest in rng.sample(known, 40):
         rows += [(time, value, *rest) for value in (rng.gauss(0, 99), rng.gauss(0, 99), NAN)]
-    rows += [reading(ONE_ROBOT, 1, "z", MIDNIGHT + 12_345, -1.0), reading(SINGLE, 2, "fz", MIDNIGHT + 1, 3.0)]
+    rows += [reading(ONE_ROBOT, 1, "z", MIDNIGHT + 12_345, -1.0)]
+    rows += [reading(SINGLE, 2, "fz", MIDNIGHT + 1, 3.0)]
     ids = rng.sample(range(10_000), len(rows))
-    late = [(i, instant(MIDNIGHT + rng.choice([0.5, 0.9, 10**8])), *row) for i, row in zip(ids, rows)]
+    deliveries = [instant(MIDNIGHT + ms) for ms in (0.5, 0.9, 10**8)]
+    late = [(i, rng.choice(deliveries), *row) for i, row in zip(ids, rows)]
     late += rng.sample(late, 30)
     rng.shuffle(late)
     return late
@@ -145,14 +152,16 @@ def forming_runs() -> list[tuple]:
 
 def lookup_requests() -> list[tuple]:
     start = MIDNIGHT - 500_000
-    spans = [(SHARED_CLOCK, a, b) for a, b in [(0, 1000), (0.001, 999.999), (500, 500), (900, 100), (0.2, 0.8)]]
+    narrow = [(0, 1000), (0.001, 999.999), (500, 500), (900, 100), (0.2, 0.8)]
+    spans = [(SHARED_CLOCK, *span) for span in narrow]
     spans += [(LONG_RUN, None, None)] * 2 + [(LONG_RUN, 499_000, None), (LONG_RUN, None, 440_000)]
     spans += [(run, 510_000.7, 10**9) for run in (LONG_RUN, ONE_ROBOT, SPARSE, BLANK, SINGLE, 404)]
     spans += [(BEFORE_1970, -start - 5000.5, -start + 3000), (LONG_RUN, -(10**9), -(10**8))]
-    return [
-        (i, run, *(None if ms is None else instant(start) + timedelta(milliseconds=ms) for ms in span))
-        for i, (run, *span) in enumerate(spans)
-    ]
+
+    def bound(ms: float | None) -> datetime | None:
+        return None if ms is None else instant(start) + timedelta(milliseconds=ms)
+
+    return [(i, run, *map(bound, span)) for i, (run, *span) in enumerate(spans)]
 
 
 def planned_paths() -> list[tuple]:
@@ -169,7 +178,7 @@ def planned_paths() -> list[tuple]:
 def sensor_channels() -> list[tuple]:
     limits = {"fx_1": (NAN, 900.0), "fy_1": (-100.0, NAN), "z_1": (-INF, INF)}
     listed = [name for name in CHANNELS if name != "x_2"] + ["x_3"]
-    return [(name, "N" if "f" in name else "mm", *limits.get(name, (-999.0, 999.0))) for name in listed]
+    return [(c, "N" if "f" in c else "mm", *limits.get(c, (-999.0, 999.0))) for c in listed]
 
 
 def logger_files() -> list[tuple]:
@@ -178,8 +187,9 @@ def logger_files() -> list[tuple]:
     values = ["1", "-1.5e3", "+.5", "2.", "ERR", "nan", "inf", "1,5", "", "1d", "0x1", "1\t", "١"]
     ids = ["-3", "007", "+1", "1.0", "1.2e+18", "9223372036854775807", "9223372036854775808", ""]
     contents = [
-        "\n".join([header, *(f"t,{value}, X ,1,2,encoder" for value in values), "", header, "t,1,x"]),
-        "\r\n".join([" Run_Uuid ,extra,TIME,value,field,robot_id,sensor_type,", *(f"{i},,,1,,2,e," for i in ids), ""]),
+        "\n".join([header, *(f"t,{v}, X ,1,2,encoder" for v in values), "", header, "t,1,x"]),
+        " Run_Uuid ,extra,TIME,value,field,robot_id,sensor_type,\r\n"
+        + "".join(f"{run},,,1,,2,e,\r\n" for run in ids),
         f"{header},note,NOTE,é\nt,1,x,1,2,e,a,b,c\n\n",
         f"{header},value\nt,1,x,1,2,e,1\n",
         "logged_at,value,field\nt,1,x\n",

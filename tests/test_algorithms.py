@@ -136,11 +136,9 @@ def test_warping_against_the_first_good_run(spark, odd_dir):
     for design, runs in register[register.run_uuid.isin(curves)].groupby("design_id"):
         good = runs.run_uuid[runs.scrapped.eq(False)]
         first = min(good, key=lambda run: (curves[run].index[0], run), default=None)
-        expected += [
-            (run, int(design), first, len(curves[run]), warping_distance(curves[run], curves[first]))
-            for run in runs.run_uuid
-            if first is not None
-        ]
+        for run in runs.run_uuid if first is not None else ():
+            distance = warping_distance(curves[run], curves[first])
+            expected.append((run, int(design), first, len(curves[run]), distance))
     actual = QUERIES["warped_run_distance"](spark, odd_dir)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
 
@@ -149,9 +147,10 @@ def test_warping_with_both_curves_in_several_tiles(spark, as_if_huge):
     rng = np.random.default_rng(1)
     curves = {run: rng.uniform(0, 99, size).tolist() for run, size in enumerate([130, 150, 61, 1])}
     forces = [(run, 1000 * i, f) for run, curve in curves.items() for i, f in enumerate(curve)]
+    register = [(run, 1, False) for run in curves]
     distances = warped_distances(
         spark.createDataFrame(forces, ["run_uuid", "ts", "f"]),
-        spark.createDataFrame([(run, 1, False) for run in curves], ["run_uuid", "design_id", "scrapped"]),
+        spark.createDataFrame(register, ["run_uuid", "design_id", "scrapped"]),
     )
     assert {row.run_uuid: row.distance for row in distances.collect()} == pytest.approx(
         {run: warping_distance(curve, curves[0]) for run, curve in curves.items()}
@@ -191,8 +190,9 @@ def test_nearest_runs_are_exact_among_many_cells_and_copies(spark, as_if_huge, m
     points[::3] = points[0]
     expected = []
     for run, point in enumerate(points):
-        others = sorted((math.dist(point, p), other) for other, p in enumerate(points) if other != run)
-        expected += [(run, np.int32(i), other, away) for i, (away, other) in enumerate(others[:5], 1)]
+        others = sorted((math.dist(point, p), i) for i, p in enumerate(points) if i != run)
+        for place, (away, other) in enumerate(others[:5], 1):
+            expected.append((run, np.int32(place), other, away))
     profiles = spark.createDataFrame(list(enumerate(points.tolist())), ["run_uuid", "profile"])
     actual = neighbours.nearest_runs(profiles)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))

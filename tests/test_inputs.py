@@ -7,7 +7,13 @@ import pytest
 
 from formtrace.functions import epoch_ms
 from formtrace.schema import SENSOR_READINGS
-from formtrace.sources.inputs import SchemaError, check_every_file, conform, fingerprint, read_checked
+from formtrace.sources.inputs import (
+    SchemaError,
+    check_every_file,
+    conform,
+    fingerprint,
+    read_checked,
+)
 from formtrace.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from tests.odd_data import reading, write_table
 

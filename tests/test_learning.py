@@ -29,7 +29,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_force_is_learned_from_motion(spark, hundred_runs):
     rows = QUERIES["learn_force_from_motion"](spark, hundred_runs).toPandas()
-    runs = defined(hundred_runs, "run_summary").to_pandas().sort_values(["run_starttime", "run_uuid"])
+    runs = defined(hundred_runs, "run_summary").to_pandas()
+    runs = runs.sort_values(["run_starttime", "run_uuid"])
     assert rows.is_test.equals(rows.run_uuid.isin(runs.run_uuid[len(runs) * 4 // 5 :]))
     assert np.isfinite(rows.predicted_f).all()
     train, test = rows[~rows.is_test], rows[rows.is_test]
@@ -76,7 +77,10 @@ def test_a_verdict_has_no_effect_on_its_own_score(spark, odd_dir, root):
     readings, register = read_valid(spark, odd_dir), read_input(spark, odd_dir, "forming_runs")
     flipped = register.withColumn("scrapped", register.scrapped != (register.run_uuid == 20))
     before, after = (
-        scrap.classify_runs(readings, verdicts, root / name).toPandas().set_index("run_uuid").scrap_score
+        scrap.classify_runs(readings, verdicts, root / name)
+        .toPandas()
+        .set_index("run_uuid")
+        .scrap_score
         for name, verdicts in [("before", register), ("after", flipped)]
     )
     assert after[20] == pytest.approx(before[20])
@@ -124,7 +128,9 @@ def test_a_sample_takes_whole_runs_from_every_design(spark, hundred_runs):
     sample = QUERIES["sample_whole_runs"](spark, hundred_runs).toPandas()
     everything = wide.join(register, "run_uuid", "left").select(*sample.columns).toPandas()
     assert_same_rows(sample, everything[everything.run_uuid.isin(sample.run_uuid)])
-    drawn, available = (r.groupby("design_id", dropna=False).run_uuid.nunique() for r in (sample, everything))
+    drawn, available = (
+        rows.groupby("design_id", dropna=False).run_uuid.nunique() for rows in (sample, everything)
+    )
     assert drawn.tolist() == [math.ceil(n / 10) for n in available]
 
     shuffled = read_input(spark, hundred_runs, "sensor_readings").repartition(5)
@@ -149,7 +155,8 @@ def test_approximate_quantiles_are_close_in_rank(spark, hundred_runs):
         assert row.readings == len(values)
         for share, estimate in zip([0.01, 0.25, 0.5, 0.75, 0.99], row[4:]):
             rank, slack = share * len(values), 0.002 * len(values) + 1
-            assert (values < estimate).sum() + 1 - slack <= rank <= (values <= estimate).sum() + slack
+            lowest, highest = (values < estimate).sum() + 1, (values <= estimate).sum()
+            assert lowest - slack <= rank <= highest + slack
 
 
 def test_approximate_distinct_counts_are_within_three_percent(spark, hundred_runs):
@@ -160,4 +167,5 @@ def test_approximate_distinct_counts_are_within_three_percent(spark, hundred_run
         rows = periods.get_group(row.period)
         assert row.readings == len(rows)
         assert row.approx_runs == rows.run_uuid.nunique()
-        assert row.approx_instants == pytest.approx(rows.groupby(["run_uuid", "ts"]).ngroups, rel=0.03)
+        instants = rows.groupby(["run_uuid", "ts"]).ngroups
+        assert row.approx_instants == pytest.approx(instants, rel=0.03)

@@ -6,10 +6,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from formtrace import settings
 from formtrace.catalog import QUERIES
 from formtrace.cli import main
 from formtrace.operators.motion import total_jerk
-from formtrace.plans import corrections, refresh, stages
+from formtrace.plans import corrections, publish, refresh, stages
 from formtrace.plans.access import fetch_run
 from formtrace.plans.feature_store import FeatureStore
 from formtrace.plans.refresh import Refresh, refresh_and_publish
@@ -20,6 +21,7 @@ from formtrace.sources.inputs import input_path, read_input
 from formtrace.sources.tables import IncompleteTableError, Table, by_run
 from tests import odd_data
 from tests.compare import assert_same_rows, defined
+from tests.conftest import configured
 from tests.odd_data import MIDNIGHT, SHARED_CLOCK, instant, reading, write_folder, write_table
 
 DEFINITIONS = {
@@ -61,7 +63,9 @@ def wide(spark, odd_dir):
     return spark.createDataFrame(defined(odd_dir, "aligned_channels"))
 
 
-def test_a_failed_refresh_publishes_nothing_and_resumes(spark, odd_dir, root, tmp_path, monkeypatch):
+def test_a_failed_refresh_publishes_nothing_and_resumes(
+    spark, odd_dir, root, tmp_path, monkeypatch
+):
     def half_written(rows):
         return rows.where("assert_true(ts % 2 = 0, 'made-up failure') IS NULL")
 
@@ -116,18 +120,25 @@ def test_corrections_in_any_order_equal_a_full_refresh(spark, odd_dir, corrected
 
 def test_the_report_marks_the_recomputed_runs(spark, odd_dir, corrected_dir):
     expected = defined(corrected_dir, "daily_refresh").to_pandas().loc[:, :"distance"]
-    expected["recomputed"] = expected.run_uuid.isin(defined(odd_dir, "late_winners")["run_uuid"].to_pylist())
+    touched = defined(odd_dir, "late_winners")["run_uuid"].to_pylist()
+    expected["recomputed"] = expected.run_uuid.isin(touched)
     assert_same_rows(QUERIES["recompute_changed_runs"](spark, odd_dir), expected)
 
 
 def test_changed_cells(spark, as_if_huge, odd_dir, corrected_dir):
-    old, new = (
-        {(row["run_uuid"], row["ts"]): row for row in defined(folder, "aligned_channels").to_pylist()}
-        for folder in (odd_dir, corrected_dir)
-    )
-    cells = [(*key, c, old.get(key, {}).get(c), new[key][c], key not in old) for key in new for c in CHANNELS]
+    def by_instant(folder: str) -> dict[tuple, dict]:
+        rows = defined(folder, "aligned_channels").to_pylist()
+        return {(row["run_uuid"], row["ts"]): row for row in rows}
+
+    old, new = by_instant(odd_dir), by_instant(corrected_dir)
+    changed = [
+        (*key, channel, before, row[channel], key not in old)
+        for key, row in new.items()
+        for channel in CHANNELS
+        if (before := old.get(key, {}).get(channel)) != row[channel]
+    ]
     actual = QUERIES["refresh_differences"](spark, odd_dir)
-    assert_same_rows(actual, pd.DataFrame([c for c in cells if c[3] != c[4]], columns=actual.columns))
+    assert_same_rows(actual, pd.DataFrame(changed, columns=actual.columns))
 
 
 def test_fetching_a_span_respects_microseconds(spark, root, wide):
@@ -145,7 +156,7 @@ def test_fetching_a_span_respects_microseconds(spark, root, wide):
 def test_csv_files_are_in_time_order_and_lose_nothing(root, as_if_huge, wide):
     export_csv(wide, root)
     expected = wide.toPandas().rename(columns={"ts": "time"})
-    expected["time"] = [instant(ms).isoformat(timespec="milliseconds")[:-6] + "Z" for ms in expected.time]
+    expected["time"] = [f"{instant(ms):%Y-%m-%dT%H:%M:%S}.{ms % 1000:03}Z" for ms in expected.time]
     assert_same_rows(read_csv(root), expected, rtol=0, atol=0)
 
     long_run = expected[expected.run_uuid == odd_data.LONG_RUN]
@@ -166,11 +177,34 @@ def test_an_added_feature_leaves_the_stored_ones_alone(root, wide):
         store.store(wide).read("jerk")
 
 
+def test_tables_are_not_published_onto_themselves(root):
+    with pytest.raises(ValueError, match="onto themselves"):
+        publish.publish(root, root / ".")
+
+
 def test_the_command_line_from_landing_to_one_run(spark, tmp_path, capsys):
-    landing, warehouse, published, output = (str(tmp_path / name) for name in "abcd")
+    landing, late, warehouse, published, output = (str(tmp_path / name) for name in "abcde")
     rows = [reading(5, 1, "x", 1000 * i, x) for i, x in enumerate([None, 10.0, None, 30.0, None])]
     write_table(Path(landing, "a.parquet"), "sensor_readings", rows)
-    main(["refresh", landing, warehouse, published, "--fill-policy", "first_value_mean"])
+    choices = ["--fill-policy", "first_value_mean", "--database", "default"]
+    main(["refresh", landing, warehouse, published, *choices])
     assert "load_cell_total_force: built" in capsys.readouterr().out
     main(["fetch", published, "5", "--until", "1970-01-01T00:00:03", "--output", output])
     assert pd.read_parquet(output).sort_values("ts").x_1.tolist() == [10, 10, 10, 20]
+
+    correction = (1, instant(9000), *reading(5, 1, "x", 4000, 50.0))
+    write_table(Path(late, "a.parquet"), "late_readings", [correction])
+    with configured(spark, {settings.RUN_BUCKETS: "7"}):
+        main(["correct", late, warehouse, "--published", published])
+    corrected = spark.sql(f"SELECT x_1 FROM default.{stages.WIDE} ORDER BY ts").toPandas()
+    assert corrected.x_1.tolist() == [10, 10, 10, 20, 30]
+    main(["export", published, str(tmp_path)])
+    (exported,) = tmp_path.glob("features_csv/id_ending=5/*.csv")
+    assert pd.read_csv(exported).x_1.equals(corrected.x_1)
+
+
+def test_uploads_become_a_landing_folder(spark, odd_dir, root):
+    main(["ingest", input_path(odd_dir, "logger_files"), root.uri])
+    Refresh(spark, (root / "logger_readings").uri, root.uri).run_stages(stages.stage(stages.RAW))
+    parsed = defined(odd_dir, "ingest_logger_files").drop(["file_id", "line_no"]).to_pylist()
+    assert set(Table(root, stages.RAW).read().collect()) == {tuple(r.values()) for r in parsed}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formtrace import settings
+from formtrace.definitions import defined_names
 from formtrace.learning import scrap
 from formtrace.operators.readings import read_valid
 from formtrace.plans.corrections import ObservationStore
@@ -58,7 +59,7 @@ def stream_with_a_crash(job, landing: Path, table: str):
     return job.catch_up(str(landing))
 
 
-@pytest.mark.parametrize("name", sorted(path.stem for path in Path(ingest.__file__).parent.glob("sql/*")))
+@pytest.mark.parametrize("name", [name for name in defined_names() if name.startswith("stream_")])
 def test_a_restarted_stream_matches_its_definition(as_if_huge, odd_dir, root, tmp_path, jobs, name):
     table = "late_readings" if "late_readings" in name else "sensor_readings"
     job, landing = jobs[name](root), Path(input_path(tmp_path, table))
@@ -83,20 +84,23 @@ def test_live_features_revise_all_that_changes_and_no_more(spark, root, tmp_path
     with configured(spark, {settings.CHUNK_MILLIS: "1000", settings.PERIOD_MILLIS: "10000"}):
         job = features.MotionFeatures(root)
         # The first z fills the whole run. The last batch only reaches a few rows around it.
-        for rows in (positions(range(0, 50, 2), "xy"), positions([18, 24], "z"), positions([21], AXES)):
+        for seconds, axes in [(range(0, 50, 2), "xy"), ([18, 24], "z"), ([21], AXES)]:
+            rows = positions(seconds, axes)
             write_table(landing / f"{len(files)}.parquet", "sensor_readings", rows)
             so_far += rows
             folder = write_folder(tmp_path / f"after_{len(files)}", sensor_readings=so_far)
             result = job.catch_up(str(landing))
             assert_same_rows(result, defined(folder, "stream_motion_features"))
             files.append(set(result.inputFiles()))
-    assert {Path(file).parent.name for file in files[2] - files[1]} <= {"period_id=1", "period_id=2"}
+    rewritten = {Path(file).parent.name for file in files[2] - files[1]}
+    assert rewritten <= {"period_id=1", "period_id=2"}
 
 
 def test_a_stream_refuses_another_chunk_length(spark, root, odd_dir):
     batch = read_input(spark, odd_dir, "sensor_readings")
     monitors.ForceWindows(root).apply(batch, 0)
-    with configured(spark, {settings.CHUNK_MILLIS: "5"}), pytest.raises(ValueError, match="began with"):
+    another = {settings.CHUNK_MILLIS: "5"}
+    with configured(spark, another), pytest.raises(ValueError, match="began with"):
         monitors.ForceWindows(root).apply(batch, 1)
 
 

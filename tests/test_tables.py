@@ -1,5 +1,6 @@
 """Stored tables: replacing, merging, appending and surviving a stop."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from formtrace.functions import DAY_MS
 from formtrace.sources import tables
 from formtrace.sources.tables import IncompleteTableError, Table, by_run, by_time
+from formtrace.sources.views import create_view
 
 KEY = ["run_uuid", "ts"]
 THREE_DAYS = [(1, 0, "a"), (2, 1, "b"), (1, DAY_MS, "c"), (1, -1, "d")]
@@ -58,11 +60,25 @@ def test_one_run_is_fetched_from_one_folder(spark, root, frame):
     assert len({Path(file).parent for file in fetched.inputFiles()}) == 1
 
 
+def test_a_view_follows_its_table_and_prunes_by_run(spark, root, frame):
+    table = Table(root, "viewed", by_run(spark, "ts")).overwrite(frame([]))
+    create_view(table, "default")
+    assert spark.table("default.viewed").dtypes == frame([]).dtypes
+
+    create_view(table.overwrite(frame(THREE_DAYS)), "default")
+    table.overwrite(frame([(run, 0, "x") for run in range(40)]))
+    one_run = spark.sql("SELECT * FROM default.viewed WHERE run_uuid = 7")
+    assert one_run.collect() == [(7, 0, "x")]
+    scan = one_run._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert re.search(r"run_bucket#\d+L? = \d", scan.metadata().apply("PartitionFilters"))
+
+
 def test_an_upsert_rewrites_only_the_periods_that_it_touches(daily, frame):
     before = set(daily.read().inputFiles())
     daily.upsert(frame([(1, 0, "e"), (1, 5 * DAY_MS, "f")]), KEY)
     assert texts(daily) == "bcdef"
-    assert {Path(file).parent.name for file in before - set(daily.read().inputFiles())} == {"period_id=0"}
+    replaced = before - set(daily.read().inputFiles())
+    assert {Path(file).parent.name for file in replaced} == {"period_id=0"}
 
 
 def test_a_merge_stopped_while_swapping_partitions_loses_nothing(daily, frame, monkeypatch):
