@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from formtrace.functions import derive, stack
+from formtrace.functions import stack
 from formtrace.learning.regression import Features, RobustRegression, bounded
 from formtrace.mechanics.forces import located_forming_forces, rolling_stats, with_coming_peak
 from formtrace.operators.joins import lookup_join

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtrace.functions import aggregate, derive, double, stack
+from formtrace.functions import aggregate, double, stack
 from formtrace.operators.groups import pack, split_by_size, unpack
 from formtrace.operators.joins import lookup_join
 from formtrace.operators.series import running

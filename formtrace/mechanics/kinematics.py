@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from formtrace.functions import derive, distance, double, norm
+from formtrace.functions import distance, double, norm
 from formtrace.operators.motion import step_seconds, velocity, velocity_change
 from formtrace.operators.series import previous, running, with_neighbours
 from formtrace.operators.stretches import Stretches

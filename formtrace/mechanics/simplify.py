@@ -4,22 +4,23 @@ The two sides of a kept point are independent. A piece of path that is too long
 at its farthest point by a distributed aggregation, until every piece can be finished in memory.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtrace.functions import aggregate, derive, double
+from formtrace import settings
+from formtrace.functions import aggregate, derive, double, over, stack
 from formtrace.functions.geometry import segment_distance, segment_distances
 from formtrace.operators.groups import end_to_end, pack, split_by_size, unpack
-from formtrace.operators.joins import lookup_join
+from formtrace.operators.series import with_chunk
 from formtrace.schema import AXES, ROBOT_KEY
 from formtrace.sources.scratch import materialize
 
 _PIECE = [*ROBOT_KEY, "piece"]
+_IN_CHUNK = [*ROBOT_KEY, "chunk"]
 _SAMPLE = ["ts", *AXES]
+_POINT = f"struct({', '.join(_SAMPLE)})"
 
 
 def simplify_paths(positions: DataFrame, tolerance_mm: float = 2.0) -> DataFrame:
@@ -32,37 +33,51 @@ def simplify_paths(positions: DataFrame, tolerance_mm: float = 2.0) -> DataFrame
         kept = _simplify_in_memory(points, starts, starts + lengths - 1, tolerance_mm)
         return pd.Series(np.split(kept, starts[1:]))
 
-    pending, fitting = derive(positions, piece="0L"), []
-    while pending is not None:
-        short, long = split_by_size(pending, _PIECE, at_least=2)
-        fitting.append(short)
-        pending = None if long is None else _cut_once(long, tolerance_mm)
-
-    pieces = pack(reduce(DataFrame.unionByName, fitting), _PIECE, _SAMPLE)
-    marked = unpack(pieces.withColumn("kept", needed(*AXES)), ROBOT_KEY, [*_SAMPLE, "kept"])
-    kept = marked.where("kept").drop("kept")
+    short, long = split_by_size(positions, ROBOT_KEY)
+    rows = derive(short, piece="0L")
+    if long is not None:
+        rows = rows.unionByName(_cut_until_fitting(with_chunk(long), tolerance_mm))
+    pieces = pack(rows, _PIECE, _SAMPLE).withColumn("kept", needed(*AXES))
+    kept = unpack(pieces, ROBOT_KEY, [*_SAMPLE, "kept"]).where("kept").drop("kept")
     # A cutting point ends one piece and starts the next.
-    return kept if len(fitting) == 1 else kept.distinct()
+    return kept if long is None else kept.distinct()
+
+
+def _cut_until_fitting(rows: DataFrame, tolerance_mm: float) -> DataFrame:
+    """The samples with their ``piece``; of a piece that is straight enough, only its ends.
+
+    The samples are never rewritten. The state has a row for each piece and each time chunk that it
+    reaches into, with the piece's end points ``a`` and ``b``.
+    """
+    chunks = aggregate(rows, _IN_CHUNK, a=f"min({_POINT})", b=f"max({_POINT})")
+    path = over(ROBOT_KEY)
+    spans = materialize(derive(chunks, a=f"min(a) {path}", b=f"max(b) {path}", state="'open'"))
+    while not spans.where("state = 'open'").isEmpty():
+        spans = materialize(_cut_once(rows, spans, tolerance_mm))
+    members = rows.join(spans, _IN_CHUNK).where(
+        "IF(state = 'straight', ts IN (a.ts, b.ts), ts BETWEEN a.ts AND b.ts)"
+    )
+    return members.selectExpr(*ROBOT_KEY, *_SAMPLE, "a.ts AS piece")
 
 
-def _cut_once(pieces: DataFrame, tolerance_mm: float) -> DataFrame:
-    """Cut each piece at its farthest point, or reduce it to its ends if it is straight enough."""
-    sample = f"struct({', '.join(_SAMPLE)})"
-    ends = materialize(aggregate(pieces, _PIECE, a=f"min({sample})", b=f"max({sample})"))
+def _cut_once(rows: DataFrame, spans: DataFrame, tolerance_mm: float) -> DataFrame:
+    """Mark each ``open`` piece ``straight`` or ``fitting``, or cut it at its farthest point."""
+    spark = rows.sparkSession
+    spans = derive(spans, piece="a.ts")
+    inner = rows.join(spans.where("state = 'open'"), _IN_CHUNK).where("ts > a.ts AND ts < b.ts")
     away = segment_distance(AXES, [f"a.{axis}" for axis in AXES], [f"b.{axis}" for axis in AXES])
-    farthest = aggregate(
-        lookup_join(pieces, ends, _PIECE).where("ts > a.ts AND ts < b.ts"),
-        _PIECE,
-        first_ts="min(a.ts)",
-        last_ts="max(b.ts)",
-        far=f"min(struct(-{away} AS nearness, ts))",
+    measured = derive(inner, far=f"struct(-{away} AS nearness, {_POINT} AS point)")
+    farthest = aggregate(measured, _PIECE, samples="count(*)", far="min(far)")
+    judged = derive(
+        spans.join(farthest, _PIECE, "left"),
+        state=f"""CASE WHEN state != 'open' THEN state
+                       WHEN -far.nearness <= {double(tolerance_mm)} THEN 'straight'
+                       WHEN samples > {settings.task_rows(spark)} THEN 'open' ELSE 'fitting' END""",
     )
-    cuts = derive(farthest, cut_ts=f"IF(-far.nearness > {double(tolerance_mm)}, far.ts, NULL)")
-    homes = """CASE WHEN ts = cut_ts THEN array(first_ts, cut_ts)
-                    WHEN ts > cut_ts THEN array(cut_ts)
-                    WHEN ts < cut_ts OR ts IN (first_ts, last_ts) THEN array(first_ts) END"""
-    placed = lookup_join(pieces, materialize(cuts.drop("far")), _PIECE)
-    return placed.selectExpr(*ROBOT_KEY, *_SAMPLE, f"explode({homes}) AS piece")
+    cut = "IF(state = 'open', far.point, NULL)"
+    halves = [{"a": "a", "b": f"coalesce({cut}, b)"}, {"a": cut, "b": "b"}]
+    reaches_chunk = f"b.ts >= chunk AND a.ts < chunk + {settings.chunk_ms(spark)}"
+    return stack(judged, [*_IN_CHUNK, "state"], halves).where(reaches_chunk)
 
 
 def _simplify_in_memory(
@@ -75,11 +90,12 @@ def _simplify_in_memory(
         firsts, lasts = firsts[has_inner], lasts[has_inner]
         sizes = lasts - firsts - 1
         starts = np.cumsum(sizes) - sizes
-        piece = np.repeat(np.arange(len(sizes)), sizes)
-        inner = np.arange(len(piece)) + (firsts + 1 - starts)[piece]
-        away = segment_distances(*(points[:, at] for at in (inner, firsts[piece], lasts[piece])))
+        inner = np.arange(sizes.sum()) + (firsts + 1 - starts).repeat(sizes)
+        ends = (points.take(end, axis=1).repeat(sizes, axis=1) for end in (firsts, lasts))
+        away = segment_distances(points.take(inner, axis=1), *ends)
         farthest = np.fmax.reduceat(away, starts)
-        cuts = np.minimum.reduceat(np.where(away == farthest[piece], inner, len(kept)), starts)
+        candidates = np.where(away == farthest.repeat(sizes), inner, len(kept))
+        cuts = np.minimum.reduceat(candidates, starts)
         bent = farthest > tolerance
         kept[cuts[bent]] = True
         firsts, lasts = np.append(firsts[bent], cuts[bent]), np.append(cuts[bent], lasts[bent])

@@ -7,23 +7,19 @@ from pyspark.sql import DataFrame
 
 from formtrace import settings
 from formtrace.functions import aggregate
-from formtrace.operators.joins import lookup_join
+from formtrace.operators.joins import Lookup
 from formtrace.sources.scratch import materialize
 
 
-def split_by_size(
-    rows: DataFrame, keys: Sequence[str], at_least: int = 1
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of the others, or None if there are none.
-
-    Groups of up to ``at_least`` rows always count as fitting.
-    """
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit one task, and those of the others, or None if there are none."""
     rows = materialize(rows)
-    limit = max(at_least, settings.task_rows(rows.sparkSession))
-    large = materialize(aggregate(rows, keys, n="count(*)").where(f"n > {limit}").drop("n"))
-    if large.isEmpty():
+    sizes = aggregate(rows, keys, n="count(*)")
+    too_large = materialize(sizes.where(f"n > {settings.task_rows(rows.sparkSession)}").drop("n"))
+    if too_large.isEmpty():
         return rows, None
-    return lookup_join(rows, large, keys, "left_anti"), materialize(lookup_join(rows, large, keys))
+    large = Lookup(too_large, keys)
+    return large.join(rows, "left_anti"), materialize(large.join(rows, "left_semi"))
 
 
 def pack(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from formtrace.functions import EARLIER, WHOLE, aggregate, derive, double, over
 from formtrace.operators.groups import split_by_size
@@ -17,17 +16,18 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     A range shuffle cuts the sorted rows into even slices. Rows are numbered within their slice
     and shifted by the sizes of the slices before. ``order`` must be unique within a group.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced)
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbered = materialize(
+        derive(ordered, _slice="spark_partition_id()", _number="monotonically_increasing_id()")
+    )
     in_slice = [*keys, "_slice"]
-    offsets = aggregate(sliced, in_slice, n="count(*)").selectExpr(
+    shifts = aggregate(numbered, in_slice, n="count(*)", first="min(_number)").selectExpr(
         *in_slice,
-        f"coalesce(sum(n) {over(keys, '_slice', EARLIER)}, 0) AS _offset",
+        f"coalesce(sum(n) {over(keys, '_slice', EARLIER)}, 0) - first AS _shift",
         f"sum(n) {over(keys, '_slice', WHOLE)} AS group_size",
     )
-    numbered = derive(sliced, rank=f"row_number() {over(in_slice, ', '.join(order))} - 1")
-    placed = lookup_join(numbered, materialize(offsets), in_slice)
-    return derive(placed, rank="rank + _offset").drop("_slice", "_offset")
+    placed = lookup_join(numbered, materialize(shifts), in_slice)
+    return derive(placed, rank="_number + _shift").drop("_slice", "_number", "_shift")
 
 
 def with_quantiles(

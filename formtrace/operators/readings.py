@@ -24,7 +24,6 @@ from formtrace.functions import (
 from formtrace.operators.series import running
 from formtrace.schema import (
     AXES,
-    CHANNEL_KEY,
     FIELDS,
     FORCES,
     FORMING_ROBOT,

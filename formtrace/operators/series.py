@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtrace import settings
-from formtrace.functions import EARLIER, SO_FAR, WHOLE, add_known, aggregate, derive, floor_to, over
+from formtrace.functions import EARLIER, SO_FAR, add_known, aggregate, derive, floor_to, over
 
 
 def with_chunk(rows: DataFrame) -> DataFrame:
