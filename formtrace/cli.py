@@ -1,5 +1,6 @@
 """The command line. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -15,8 +16,8 @@ from formtrace.session import get_session
 from formtrace.sources import logger_files
 from formtrace.sources.csv_export import export_csv
 from formtrace.sources.files import Location
-from formtrace.sources.inputs import read_checked
-from formtrace.sources.tables import Table
+from formtrace.sources.inputs import SchemaError, read_checked
+from formtrace.sources.tables import IncompleteTableError, Table
 from formtrace.streaming import features, ingest, monitors
 
 _STREAMS = {
@@ -146,4 +147,9 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.action(args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("formtrace").setLevel(logging.INFO)
+    try:
+        args.action(args)
+    except (SchemaError, IncompleteTableError, FileExistsError) as refusal:
+        raise SystemExit(f"formtrace: {refusal}") from refusal

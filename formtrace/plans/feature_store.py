@@ -47,6 +47,6 @@ class FeatureStore:
         rows = fetch(self.base)
         for table in map(self._extension, extensions):
             rows = rows.join(fetch(table), _KEY, "left")
-            if table.note().built_from != self.base.version():
+            if not table.is_built_from(self.base.version()):
                 raise IncompleteTableError(f"{table.name} was computed from earlier features")
         return rows

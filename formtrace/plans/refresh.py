@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formtrace.plans.publish import publish
 from formtrace.plans.stages import LANDING, RAW, WIDE, Stage, all_stages, run_downstream
 from formtrace.schema import SENSOR_READINGS
-from formtrace.session import side_by_side
+from formtrace.session import logged_step, side_by_side
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import check_every_file, fingerprint, read_checked
 from formtrace.sources.tables import IncompleteTableError, Table
@@ -56,12 +56,13 @@ class Refresh:
     def _run_stage(self, stage: Stage) -> bool:
         table = stage.table(self.root)
         origin = self._origin(stage)
-        if self.resume and table.is_complete() and table.note().built_from == origin:
+        if self.resume and table.is_built_from(origin):
             return True
         if stage.name == WIDE:
             (self.root / _CHOICES_FILE).write_json({"fill_policy": self.fill_policy})
         arranged = Table(self.root, stage.source).note().layout if stage.row_wise else None
-        table.overwrite(stage.build(self._read_source(stage)), origin, arranged)
+        with logged_step(self.spark, f"build {stage.name}"):
+            table.overwrite(stage.build(self._read_source(stage)), origin, arranged)
         return False
 
     def _origin(self, stage: Stage) -> str:
@@ -93,5 +94,5 @@ def refresh_and_publish(
     """
     refresh = Refresh(spark, landing, warehouse, resume, fill_policy)
     reused = refresh.run()
-    publish(refresh.root, Location(spark, published))
+    publish(refresh.root, Location(spark, published), resume)
     return reused

@@ -64,7 +64,7 @@ def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late additions, corrections and resends arrive, to judge when a day is final."""
+    """How late additions, corrections and resends arrive, to tell when a day is final."""
     late = read_input(spark, data_dir, "late_readings")
     return deliveries.late_arrival_profile(_raw(spark, data_dir), late)
 

@@ -1,12 +1,17 @@
-"""Creating a session, and running independent Spark actions side by side."""
+"""Creating a session, and running the steps of a job."""
 
-from collections.abc import Callable, Iterable, Mapping
+import logging
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """The active session or a new one. The jobs need no special setting, not even a time zone."""
@@ -24,3 +29,19 @@ def side_by_side[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) ->
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def logged_step(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name the block's Spark jobs in the event log, and log how long it took or that it failed."""
+    context, start = spark.sparkContext, time.monotonic()
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    except Exception:
+        _log.error("%s: failed", description)
+        raise
+    finally:
+        context.setJobDescription(outer)
+    _log.info("%s: done in %.1f s", description, time.monotonic() - start)

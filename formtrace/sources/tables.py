@@ -84,6 +84,11 @@ class Table:
         note = self.note()
         return note is not None and note.complete
 
+    def is_built_from(self, origin: str) -> bool:
+        """Whether the table is complete and was last written from exactly this input."""
+        note = self.note()
+        return note is not None and note.complete and note.built_from == origin
+
     def version(self) -> str:
         """Changes with every write."""
         return self._complete_note().version
@@ -122,18 +127,32 @@ class Table:
 
         ``arranged`` is the layout that the rows come in. If it is the table's, nothing is shuffled.
         """
-        note = self._begin(rows, built_from=built_from)
+        note = self._begin(rows, self._layout, built_from=built_from)
         in_place = arranged and note.layout and arranged.expression == note.layout.expression
         _write(_arrange(rows, note.layout, gather=not in_place), self.folder, note, "static")
         self._save(replace(note, complete=True))
         return self
 
+    def copy_from(self, source: "Table") -> None:
+        """Create or fully replace the table with another one's rows, sparing its readers.
+
+        An existing table keeps its layout, and its old files stay until the new ones are all
+        written. Only if a partition has to vanish is the folder emptied first.
+        """
+        rows, earlier = source.read(), self.note()
+        layout = earlier.layout if earlier else self._layout
+        old = _partitions_in(self.folder) if earlier and self.folder.exists() else set()
+        mode = "dynamic" if old and old <= _partitions_of(rows, layout) else "static"
+        note = self._begin(rows, layout, built_from=source.version())
+        _write(_arrange(rows, layout), self.folder, note, mode)
+        self._save(replace(note, complete=True))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of a stream. Adding a batch again replaces it instead of doubling it."""
         note = self.note()
         is_new = note is None or not note.complete
         if is_new:
-            note = self._begin(rows, in_batches=True)
+            note = self._begin(rows, self._layout, in_batches=True)
         elif not note.in_batches:
             raise ValueError(f"{self.folder.uri} was written whole and cannot take batches")
         batch = _arrange(rows, note.layout).withColumn(_BATCH, F.lit(batch_id))
@@ -182,10 +201,10 @@ class Table:
     def _save(self, note: Note) -> None:
         self._note_file.write_json(asdict(note))
 
-    def _begin(self, rows: DataFrame, **facts) -> Note:
+    def _begin(self, rows: DataFrame, layout: Layout | None, **facts) -> Note:
         if self.folder.exists() and self.note() is None:
             raise FileExistsError(f"{self.folder.uri} is not a table of this library")
-        note = Note(rows.schema.toNullable().jsonValue(), self._layout, uuid4().hex, **facts)
+        note = Note(rows.schema.toNullable().jsonValue(), layout, uuid4().hex, **facts)
         self._save(note)
         return note
 
@@ -204,9 +223,8 @@ class Table:
         staged = _load(staging, note, partitions)
         if note.layout is None:
             return staged
-        wanted = self.folder.names() if partitions is None else partitions
-        untouched = {name for name in wanted - staging.names() if "=" in name}
-        return staged.unionByName(_load(self.folder, note, untouched))
+        wanted = _partitions_in(self.folder) if partitions is None else partitions
+        return staged.unionByName(_load(self.folder, note, wanted - _partitions_in(staging)))
 
 
 def scratch_table(spark: SparkSession, name: str, layout: Layout | None = None) -> Table:
@@ -222,6 +240,10 @@ def _declared(rows: DataFrame, note: Note) -> DataFrame:
     return rows.selectExpr(*(f"`{field['name']}`" for field in note.schema["fields"]))
 
 
+def _partitions_in(folder: Location) -> set[str]:
+    return {name for name in folder.names() if "=" in name}
+
+
 def _partitions_of(rows: DataFrame, layout: Layout | None) -> set[str] | None:
     """Folder names, one per partition touched; None stands for the whole table."""
     if layout is None:

@@ -50,8 +50,11 @@ class ActivitySessions(RevisingJob):
     keys = ROBOT_KEY
     sessions = Stretches(ROBOT_KEY, {"ticks": "sum"}, max_pause_ms=15_000)
 
+    def worth_keeping(self, readings: DataFrame) -> DataFrame:
+        return readings.select(*ROBOT_KEY, "ts").distinct()
+
     def revise(self, touched: DataFrame) -> None:
-        ticks = derive(self.readings_in(touched).select(*ROBOT_KEY, "ts").distinct(), ticks="1")
+        ticks = derive(self.readings_in(touched).distinct(), ticks="1")
         pieces = self.renew_summaries(self.sessions.within_chunks(ticks), _IN_CHUNK, touched)
         sessions = self.sessions.across_chunks(pieces).selectExpr(
             *ROBOT_KEY, "start_ts", "end_ts", "ticks", "(end_ts - start_ts) / 1000 AS duration_s"
@@ -64,10 +67,12 @@ class ForceWindows(RevisingJob):
 
     name = "load_cell_force_windows"
     keys = ROBOT_KEY
-    relevant = _USABLE_FORCE
     reach_ms = 10_000
     slide_ms = 5000
 
+    def worth_keeping(self, readings: DataFrame) -> DataFrame:
+        return readings.where(_USABLE_FORCE)
+
     def revise(self, touched: DataFrame) -> None:
         latest = floor_to("ts", self.slide_ms)
         starts = ", ".join(f"{latest} - {back}" for back in range(0, self.reach_ms, self.slide_ms))
@@ -90,9 +95,11 @@ class ForcePositionPairs(RevisingJob):
 
     name = "load_cell_force_position_pairs"
     keys = ROBOT_KEY
-    relevant = finite("value")
     reach_ms = 100
 
+    def worth_keeping(self, readings: DataFrame) -> DataFrame:
+        return readings.where(finite("value"))
+
     def revise(self, touched: DataFrame) -> None:
         readings = self.readings_in(touched)
         # A force sample's partners lie in two adjacent slots, which makes this an equi-join.
@@ -125,7 +132,6 @@ class ScrapWarnings(RevisingJob):
 
     name = "load_cell_scrap_warnings"
     keys = RUN_KEY
-    relevant = _USABLE_FORCE
     reach_ms = scrap.LEVEL_MS
 
     def __init__(
@@ -136,6 +142,9 @@ class ScrapWarnings(RevisingJob):
         self.model = LogisticRegressionModel.load(model.uri)
         self.threshold = threshold
 
+    def worth_keeping(self, readings: DataFrame) -> DataFrame:
+        return readings.where(_USABLE_FORCE)
+
     def revise(self, touched: DataFrame) -> None:
         renewed = scrap.force_levels(self.readings_in(touched))
         renewed = self.covered_by(touched, renewed, "ts", scrap.LEVEL_MS)

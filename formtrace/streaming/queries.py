@@ -65,7 +65,7 @@ def stream_motion_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scrap_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrap warnings from a model that learned the verdicts of the earliest 80% of the runs.
 
-    ``is_test`` and the inspector's verdict are added to the stream's table to judge the warnings.
+    ``is_test`` and the inspector's verdict are added to the stream's table to rate the warnings.
     """
     readings, root = read_valid(spark, data_dir), scratch_folder(spark)
     register, split = read_input(spark, data_dir, "forming_runs"), splits.time_split(readings)

@@ -90,6 +90,10 @@ def test_a_failed_refresh_publishes_nothing_and_resumes(
     assert Table(root, stages.UNKEYED).read().count() == len(refused) - len(keyed)
     assert_same_rows(Table(root, stages.QUARANTINE).read(), keyed.drop_duplicates())
 
+    published_files = set(Path(places[2]).rglob("*.parquet"))
+    assert all(refresh_and_publish(spark, *places, resume=True).values())
+    assert set(Path(places[2]).rglob("*.parquet")) == published_files
+
 
 def test_nothing_is_reused_after_the_input_changed(spark, root, tmp_path):
     landing = tmp_path / "landing"

@@ -41,6 +41,24 @@ def test_a_failed_overwrite_cannot_be_read(daily, frame):
         daily.read()
 
 
+def test_a_copy_replaces_all_rows_whichever_partitions_remain(root, daily, frame):
+    source = Table(root, "source")
+    daily.copy_from(source.overwrite(frame([(*row[:2], "z") for row in THREE_DAYS[1:]])))
+    assert texts(daily) == "zzz" and daily.is_built_from(source.version())
+    daily.copy_from(source.overwrite(frame(THREE_DAYS[:1])))
+    assert texts(daily) == "a"
+
+
+def test_a_failed_copy_leaves_the_old_files_to_plain_readers(spark, root, daily, frame):
+    source = Table(root, "source").overwrite(frame(THREE_DAYS))
+    failing = source.read().selectExpr(*KEY, "string(raise_error('made-up failure')) AS text")
+    source.read = lambda: failing
+    with pytest.raises(Exception, match="made-up failure"):
+        daily.copy_from(source)
+    assert sorted(row.text for row in spark.read.parquet(daily.folder.uri).collect()) == [*"abcd"]
+    assert not daily.is_built_from(source.version())
+
+
 def test_a_foreign_folder_is_never_replaced(root, frame):
     precious = Path(root.uri, "notes", "precious.txt")
     precious.parent.mkdir(parents=True)
