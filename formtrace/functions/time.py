@@ -4,15 +4,25 @@ DAY_MS = 86_400_000
 
 # Date, time to the second, optional fraction, then Z or a signed offset.
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+# The punctuation of the usual spelling, 2025-03-04T10:00:07.25Z, by its place.
+_USUAL_MARKS = {5: "-", 11: "T", 20: ".", -1: "Z"}
 
 
 def epoch_ms(text: str) -> str:
     """Epoch milliseconds, floored; null unless the text is a real instant with its zone.
 
-    The pattern refuses the loose forms that a cast would accept, such as a date alone. The cast
-    refuses impossible dates and times.
+    The cast refuses impossible dates and times, and the pattern the loose forms that a cast would
+    accept. The usual marks with a digit before the Z leave no room for a loose form, which spares
+    nearly all rows the costly pattern.
     """
-    return f"IF({text} RLIKE r'{_ISO_INSTANT}', unix_millis(try_cast({text} AS TIMESTAMP)), NULL)"
+
+    def byte(place: int) -> str:
+        return f"substring(binary({text}), {place}, 1)"
+
+    usual = [f"{byte(place)} = binary('{mark}')" for place, mark in _USUAL_MARKS.items()]
+    usual += [f"{byte(-2)} >= binary('0')", f"{byte(-2)} <= binary('9')"]
+    well_formed = f"{' AND '.join(usual)} OR {text} RLIKE r'{_ISO_INSTANT}'"
+    return f"IF({well_formed}, unix_millis(try_cast({text} AS TIMESTAMP)), NULL)"
 
 
 def utc_date(ts: str) -> str:

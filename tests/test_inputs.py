@@ -1,7 +1,10 @@
 """Schema checks, time parsing and scratch space."""
 
+import re
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +18,7 @@ from formtrace.sources.inputs import (
     read_checked,
 )
 from formtrace.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
-from tests.odd_data import reading, write_table
+from tests.odd_data import EPOCH, reading, write_table
 
 ROW = reading(8910095844186657261, 1, "x", 0, 1.5)
 
@@ -77,6 +80,31 @@ def test_time_spellings(spark, as_if_huge):
     assert dict(times.selectExpr("time", epoch_ms("time")).collect()) == expected
 
 
+def strictly_parsed(text: str) -> int | None:
+    form = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
+    if not re.fullmatch(form, text, re.ASCII):
+        return None
+    try:
+        return (datetime.fromisoformat(text) - EPOCH) // timedelta(milliseconds=1)
+    except ValueError:
+        return None
+
+
+def test_no_misspelt_time_slips_through(spark):
+    def corrupted(text: str) -> set[str]:
+        """Deliberately corrupted: every way to add, change or lose one character."""
+        return {
+            text[:place] + new + text[place + lost :]
+            for place in range(len(text) + 1)
+            for new in ["", *"09 \t+-:.TZNé"]
+            for lost in (0, 1)
+        }
+
+    texts = [*{twice for once in corrupted("2024-02-28T10:11:12.5Z") for twice in corrupted(once)}]
+    parsed = spark.createDataFrame(pa.table({"time": texts})).selectExpr(epoch_ms("time"))
+    assert parsed.toArrow()[0].to_pylist() == list(map(strictly_parsed, texts))
+
+
 def test_scratch_folders_end_with_their_scope(spark):
     lasting = scratch_folder(spark)
     with scratch_scope(spark):
