@@ -35,7 +35,8 @@ def force_patterns(
     ``kind`` is ``recurring`` from ``recurring_share`` of the runs, ``rare`` up to ``rare_share`` or
     for a single run, and ``occasional`` otherwise. ``shape`` is the mean standardised window and
     ``mean_swing`` its size in newtons. Windows that vary by less than ``min_swing`` of their level
-    are flat and have no pattern.
+    are flat and have no pattern. ``place`` ranks the patterns of one kind, robot and duration:
+    rare ones by their swing, since a faint one is mere noise, and the others by their runs.
     """
     windows = _spell(_windows(readings, part_lengths_ms), min_swing)
     strongest = "struct(swing, run_uuid, ts)"
@@ -63,7 +64,10 @@ def force_patterns(
     kind = f"""CASE WHEN runs = 1 OR run_share <= {double(rare_share)} THEN 'rare'
                     WHEN run_share >= {double(recurring_share)} THEN 'recurring'
                     ELSE 'occasional' END"""
-    return derive(shares.where("word IS NOT NULL"), kind=kind).drop("searched")
+    kinds = derive(shares.where("word IS NOT NULL"), kind=kind).drop("searched")
+    # The alphabet bounds this window: there are 4096 words.
+    merit = "IF(kind = 'rare', mean_swing, runs) DESC, word"
+    return derive(kinds, place=f"row_number() {over([*_SCALE, 'kind'], merit)}")
 
 
 def _windows(readings: DataFrame, part_lengths_ms: Sequence[int]) -> DataFrame:

@@ -24,6 +24,7 @@ class MotionFeatures(RevisingJob):
     """
 
     name = "load_cell_live_features"
+    keeps_quarantine = True
     keys = RUN_KEY
     filler = GapFiller.uniform("midpoint")
 

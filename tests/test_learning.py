@@ -119,7 +119,7 @@ def test_planted_force_patterns_are_found(spark, as_if_huge, tmp_path):
     common, rare = patterns["abddba"], patterns["dadada"]
     assert (common.kind, common.runs, common.occurrences) == ("recurring", 11, 11)
     assert np.corrcoef(common.shape, bump)[0, 1] > 0.999
-    assert (rare.kind, rare.runs, rare.example_run) == ("rare", 1, 5)
+    assert (rare.kind, rare.runs, rare.example_run, rare.place) == ("rare", 1, 5, 1)
 
 
 def test_a_sample_takes_whole_runs_from_every_design(spark, hundred_runs):

@@ -64,7 +64,7 @@ def test_a_restarted_stream_matches_its_definition(as_if_huge, odd_dir, root, tm
     table = "late_readings" if "late_readings" in name else "sensor_readings"
     job, landing = jobs[name](root), Path(input_path(tmp_path, table))
     assert_same_rows(stream_with_a_crash(job, landing, table), defined(odd_dir, name))
-    if job.table("quarantine").is_complete():
+    if name in ("stream_range_alerts", "stream_motion_features"):
         assert_same_rows(job.table("quarantine").read(), defined(tmp_path, "quarantine_readings"))
 
 
