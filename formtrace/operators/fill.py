@@ -6,7 +6,7 @@ blanks here lets raw readings be cleaned and filled in a single pass.
 """
 
 from collections.abc import Mapping, Sequence
-from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -44,49 +44,13 @@ POLICIES = {
     "first_value_mean": "({a} + {first}) / 2",
 }
 
-_IN_CHUNK = [*RUN_KEY, "chunk"]
-_REPORTED_AT = "IF({cell} IS NULL, NULL, ts)"
-_OBSERVED_AT = "IF({cell} < double('NaN'), ts, NULL)"
-
-# How a term is found within a chunk. A frame that is open at its end would take quadratic time,
-# and looking back in reverse order a second sort; ``lead`` needs neither.
-_BACK, _AHEAD = over(_IN_CHUNK, "ts", SO_FAR), f"IGNORE NULLS {over(_IN_CHUNK, 'ts')}"
-_WITHIN = {
-    "a": f"last(nanvl({{cell}}, NULL), true) {_BACK}",
-    "ta": f"max({_REPORTED_AT}) {_BACK}",
-    "b": f"coalesce({{cell}}, lead({{cell}}) {_AHEAD})",
-    "tb": f"coalesce({_REPORTED_AT}, lead({_REPORTED_AT}) {_AHEAD})",
-    "held": f"last(nanvl({{cell}}, NULL), true) {_BACK}",
-    "first": "NULL",
-}
-
-# What a term finds once it leaves the chunk, from the edges of the run's other chunks.
-_EARLIER, _LATER = over(RUN_KEY, "chunk", EARLIER), over(RUN_KEY, "chunk DESC", EARLIER)
-_ALL = over(RUN_KEY, "chunk DESC", WHOLE)
-_FIRST_VALUE = f"last({{first_value}}, true) {_ALL}"
-_OUTSIDE = {
-    "a": f"coalesce(last({{last_value}}, true) {_EARLIER}, {_FIRST_VALUE})",
-    "ta": f"greatest(max({{last_report_ts}}) {_EARLIER}, min({{first_value_ts}}) {_ALL})",
-    "b": f"""last(CASE WHEN {{first_report_ts}} = {{first_value_ts}} THEN {{first_value}}
-                       WHEN {{first_report_ts}} IS NOT NULL THEN double('NaN')
-                  END, true) {_LATER}""",
-    "tb": f"min({{first_report_ts}}) {_LATER}",
-    "held": f"last({{last_value}}, true) {_EARLIER}",
-    "first": _FIRST_VALUE,
-}
-_EDGES = {
-    "first_value": f"min_by({{cell}}, {_OBSERVED_AT})",
-    "last_value": f"max_by({{cell}}, {_OBSERVED_AT})",
-    "first_value_ts": f"min({_OBSERVED_AT})",
-    "first_report_ts": f"min({_REPORTED_AT})",
-    "last_report_ts": f"max({_REPORTED_AT})",
-}
 
+def fill_gaps(wide: DataFrame, policy: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Fill each channel of each run on its own, by one of ``POLICIES``.
 
-def _columns_in(template: str, channel: str) -> dict[str, str]:
-    """The placeholders of a template but ``cell``, each with its column for one channel."""
-    names = (name for _, name, _, _ in Formatter().parse(template) if name not in (None, "cell"))
-    return {name: f"{name}_{channel}" for name in names}
+    A channel without any value in a run stays null there.
+    """
+    return GapFiller.uniform(policy, channels)(wide)
 
 
 class GapFiller:
@@ -96,60 +60,98 @@ class GapFiller:
     ``apply`` fills chunks independently. A stream calls these itself, to refill only some chunks.
     """
 
-    def __init__(self, outputs: Mapping[str, tuple[str, str]]):
+    def __init__(self, outputs: Mapping[str, tuple[str, str]], keys: Sequence[str] = RUN_KEY):
+        self._keys, self._in_chunk = keys, [*keys, "chunk"]
         self._formulas: dict[str, str] = {}
+        self._terms: dict[str, _Term] = {}
         self._edges: dict[str, str] = {}
-        self._outside: dict[str, str] = {}
-        self._within: dict[str, str] = {}
-        self._terms: dict[str, str] = {}
         for output, (policy, channel) in outputs.items():
             if policy not in POLICIES:
                 raise ValueError(f"Unknown fill policy {policy!r}; choose from {sorted(POLICIES)}")
-            terms = _columns_in(POLICIES[policy], channel)
-            self._formulas[output] = POLICIES[policy].format(cell=channel, **terms)
-            for term in terms:
-                self._provide(term, channel)
-
-    def _provide(self, term: str, channel: str) -> None:
-        column, edges = f"{term}_{channel}", _columns_in(_OUTSIDE[term], channel)
-        self._edges |= {name: _EDGES[edge].format(cell=channel) for edge, name in edges.items()}
-        self._outside[f"outside_{column}"] = _OUTSIDE[term].format(**edges)
-        self._within[f"within_{column}"] = _WITHIN[term].format(cell=channel)
-        # Blanks before the first value are no reports, so its time prevails over theirs.
-        prefer = "greatest" if term == "ta" else "coalesce"
-        self._terms[column] = f"{prefer}(within_{column}, outside_{column})"
+            formula, terms = POLICIES[policy], _terms_of(channel, keys)
+            columns = {name: f"{name}_{channel}" for name in terms if "{" + name + "}" in formula}
+            self._formulas[output] = formula.format(cell=channel, **columns)
+            self._terms |= {column: terms[name] for name, column in columns.items()}
+            self._edges |= _edges_of(channel)
 
     @classmethod
-    def uniform(cls, policy: str, channels: Sequence[str] = CHANNELS) -> "GapFiller":
+    def uniform(
+        cls, policy: str, channels: Sequence[str] = CHANNELS, keys: Sequence[str] = RUN_KEY
+    ) -> "GapFiller":
         """Fills every channel in place by one policy."""
-        return cls({channel: (policy, channel) for channel in channels})
+        return cls({channel: (policy, channel) for channel in channels}, keys)
 
     def __call__(self, wide: DataFrame) -> DataFrame:
-        """``run_uuid``, ``ts`` and the output columns for every row of a wide table."""
-        chunks = chunked(wide, RUN_KEY)
+        """The keys, ``ts`` and the output columns for every row of a wide table."""
+        chunks = chunked(wide, self._keys)
         return self.apply(chunks, self.carry(self.edges(chunks)))
 
     def edges(self, chunks: DataFrame) -> DataFrame:
         """Per chunk, the first and last values that other chunks may need."""
-        return aggregate(chunks, _IN_CHUNK, **self._edges)
+        return aggregate(chunks, self._in_chunk, **self._edges)
 
     def carry(self, edges: DataFrame) -> DataFrame:
-        """Per chunk, what each term finds once it leaves the chunk. Needs whole runs."""
-        return edges.selectExpr(*_IN_CHUNK, *named(self._outside))
+        """Per chunk, what each term finds once it leaves the chunk. Needs whole series."""
+        outside = {f"outside_{name}": term.outside for name, term in self._terms.items()}
+        return edges.selectExpr(*self._in_chunk, *named(outside))
 
     def apply(self, chunks: DataFrame, carry: DataFrame) -> DataFrame:
         """Fill whole chunks, given their carry."""
+        within = {f"within_{name}": term.within for name, term in self._terms.items()}
+        found = {n: f"{term.choose}(within_{n}, outside_{n})" for n, term in self._terms.items()}
         return (
-            derive(chunks, **self._within)
-            .join(carry, _IN_CHUNK, "left")
-            .selectExpr("*", *named(self._terms))
-            .selectExpr("run_uuid", "ts", *named(self._formulas))
+            derive(chunks, **within)
+            .join(carry, self._in_chunk, "left")
+            .selectExpr("*", *named(found))
+            .selectExpr(*self._keys, "ts", *named(self._formulas))
         )
 
 
-def fill_gaps(wide: DataFrame, policy: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Fill each channel of each run on its own, by one of ``POLICIES``.
-
-    A channel without any value in a run stays null there.
-    """
-    return GapFiller.uniform(policy, channels)(wide)
+class _Term(NamedTuple):
+    """How a term is found in a cell's own chunk, and from the edges of the other chunks."""
+
+    within: str
+    outside: str
+    choose: str = "coalesce"
+
+
+def _reported_at(cell: str) -> str:
+    return f"IF({cell} IS NULL, NULL, ts)"
+
+
+def _edges_of(cell: str) -> dict[str, str]:
+    observed_at = f"IF({cell} < double('NaN'), ts, NULL)"
+    return {
+        f"first_value_{cell}": f"min_by({cell}, {observed_at})",
+        f"last_value_{cell}": f"max_by({cell}, {observed_at})",
+        f"first_value_ts_{cell}": f"min({observed_at})",
+        f"first_report_ts_{cell}": f"min({_reported_at(cell)})",
+        f"last_report_ts_{cell}": f"max({_reported_at(cell)})",
+    }
+
+
+def _terms_of(cell: str, keys: Sequence[str]) -> dict[str, _Term]:
+    # To look ahead, a frame that is open at its end would take quadratic time, and looking back in
+    # reverse order a second sort of all rows. lead needs neither.
+    back = over([*keys, "chunk"], "ts", SO_FAR)
+    ahead = f"IGNORE NULLS {over([*keys, 'chunk'], 'ts')}"
+    earlier, later = over(keys, "chunk", EARLIER), over(keys, "chunk DESC", EARLIER)
+    anywhere = over(keys, "chunk DESC", WHOLE)
+
+    at = _reported_at(cell)
+    latest_value = f"last(nanvl({cell}, NULL), true) {back}"
+    earlier_value = f"last(last_value_{cell}, true) {earlier}"
+    first_value = f"last(first_value_{cell}, true) {anywhere}"
+    first_report = f"""
+        CASE WHEN first_report_ts_{cell} = first_value_ts_{cell} THEN first_value_{cell}
+             WHEN first_report_ts_{cell} IS NOT NULL THEN double('NaN') END"""
+    # Blanks before the first value are no reports, so its time prevails over theirs.
+    since = f"greatest(max(last_report_ts_{cell}) {earlier}, min(first_value_ts_{cell}) {anywhere})"
+    return {
+        "a": _Term(latest_value, f"coalesce({earlier_value}, {first_value})"),
+        "ta": _Term(f"max({at}) {back}", since, choose="greatest"),
+        "b": _Term(f"nvl({cell}, lead({cell}) {ahead})", f"last({first_report}, true) {later}"),
+        "tb": _Term(f"nvl({at}, lead({at}) {ahead})", f"min(first_report_ts_{cell}) {later}"),
+        "held": _Term(latest_value, earlier_value),
+        "first": _Term("NULL", first_value),
+    }

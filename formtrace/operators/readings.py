@@ -36,6 +36,8 @@ from formtrace.schema import (
 from formtrace.sources.inputs import read_input
 
 SENSOR_OF_FIELD = f"IF({one_of('field', AXES)}, 'encoder', 'load_cell')"
+# Identifies a sensor like SENSOR_KEY, with a flag that is cheaper to shuffle than the name.
+TICK_KEY = (*ROBOT_KEY, "is_force")
 # NaN sorts above all numbers, so the least of these is the observation if there is one.
 VALUE_OR_NAN = f"IF({finite('value')}, value, double('NaN'))"
 
@@ -114,20 +116,25 @@ def observations(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
     return rows.where("value IS NOT NULL").select(*READING_KEY, "value")
 
 
-def clean_readings(readings: DataFrame, first_id: int = 0) -> DataFrame:
-    """The clean long table: one row per channel and instant, missing values carried forward.
+def sensor_ticks(readings: DataFrame) -> DataFrame:
+    """One row per sensor and instant, with its three axes as ``x, y, z``, forces too.
 
-    A sensor reports three axes at once, so they are shuffled and sorted as one row.
+    An axis holds the observation, NaN for a reading without one, and null without a reading.
     """
-    ticks = aggregate(
+    return aggregate(
         derive(readings, is_force=one_of("field", FORCES), cell=VALUE_OR_NAN),
-        [*ROBOT_KEY, "is_force", "ts"],
+        [*TICK_KEY, "ts"],
         **{axis: f"min(cell) FILTER (WHERE endswith(field, '{axis}'))" for axis in AXES},
     )
+
+
+def clean_readings(readings: DataFrame, first_id: int = 0) -> DataFrame:
+    """The clean long table: one row per channel and instant, missing values carried forward."""
     held = {f"held_{axis}": f"nanvl({axis}, NULL)" for axis in AXES}
+    ticks = running(sensor_ticks(readings), TICK_KEY, latest=held)
     rows = stack(
-        derive(running(ticks, [*ROBOT_KEY, "is_force"], held), date=f"string({utc_date('ts')})"),
-        [*ROBOT_KEY, "is_force", "ts", "date"],
+        derive(ticks, date=f"string({utc_date('ts')})"),
+        [*TICK_KEY, "ts", "date"],
         ({"field": f"IF(is_force, 'f{a}', '{a}')", "cell": a, "value": f"held_{a}"} for a in AXES),
     )
     # Each task sees its rows in key order, so a retried task hands out the same ids again.

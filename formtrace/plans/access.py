@@ -4,10 +4,11 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from formtrace.functions import DAY_MS, aggregate, derive, finite, floor_to
+from formtrace.functions import DAY_MS, aggregate, derive, floor_to, stack
+from formtrace.operators.fill import GapFiller
 from formtrace.operators.joins import lookup_join
-from formtrace.operators.pivot import align_channels
-from formtrace.schema import CHANNELS, RUN_KEY
+from formtrace.operators.readings import TICK_KEY, sensor_ticks
+from formtrace.schema import AXES, CHANNEL_PARTS, CHANNELS, FORCES, RUN_KEY
 from formtrace.sources.scratch import materialize
 from formtrace.sources.tables import Table
 
@@ -56,14 +57,19 @@ def serve_requests(store: Table, requests: DataFrame) -> DataFrame:
 def values_at(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Every channel at each request's ``from_time``, interpolated between the run's observations.
 
-    The instants asked for join the run's timeline as empty rows and are filled like any gap.
+    The instants asked for join each sensor's timeline as empty rows and are filled like any gap.
     """
+    instant = ["run_uuid", "ts"]
     asked = requests.selectExpr("request_id", "run_uuid", "unix_millis(from_time) AS ts")
-    instants = asked.where("ts IS NOT NULL").select("run_uuid", "ts")
-    observed = lookup_join(
-        readings.where(finite("value")), instants.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi"
-    )
-    filled = align_channels(observed.unionByName(instants, allowMissingColumns=True), "linear")
-    answers = materialize(filled.join(instants.distinct(), ["run_uuid", "ts"], "left_semi"))
-    answered = lookup_join(asked, answers, ["run_uuid", "ts"], "left")
-    return answered.selectExpr("request_id", "run_uuid", "ts", *CHANNELS)
+    instants = asked.select(*instant).dropna().distinct()
+    channels = ({"robot_id": f"{r}L", "field": f"'{field}'"} for field, r in CHANNEL_PARTS.values())
+    wanted = lookup_join(readings, instants.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+    timeline = wanted.unionByName(stack(instants, instant, channels), allowMissingColumns=True)
+    observed = derive(sensor_ticks(timeline), **{axis: f"nanvl({axis}, NULL)" for axis in AXES})
+    filled = GapFiller.uniform("linear", AXES, TICK_KEY)(observed)
+    cells = {
+        name: f"max({field[-1]}) FILTER (WHERE robot_id = {robot} AND is_force = {field in FORCES})"
+        for name, (field, robot) in CHANNEL_PARTS.items()
+    }
+    answers = materialize(aggregate(filled.join(instants, instant, "left_semi"), instant, **cells))
+    return lookup_join(asked, answers, instant, "left").select("request_id", *instant, *CHANNELS)
