@@ -36,6 +36,11 @@ class Location:
         """What a folder holds directly."""
         return {status.getPath().getName() for status in self._fs.listStatus(self._path)}
 
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder a name that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self.uri} to {target.uri}")
+
     def read_json(self) -> dict | None:
         """The file's content, or None if there is no such file."""
         if not self.exists():
