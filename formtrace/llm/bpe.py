@@ -11,7 +11,9 @@ A *word* is a pre-token: one match of the vocabulary's split pattern.
    are stored in buckets, so the positions, which are most of the data, are never shuffled.
 """
 
+import json
 from array import array
+from base64 import b64encode
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -21,9 +23,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtrace import settings
@@ -135,19 +136,18 @@ def _reassemble(block: pa.Table, answers: pa.Table, shards: int, id_type: np.dty
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for.
 
-    The table of token bytes is as small as the vocabulary, so it goes to every task and is joined
-    to the ids there. No ids give no bytes; null ids, or any id that the table lacks, give null.
+    The table of token bytes is as small as the vocabulary. So it goes to every task, indexed by id,
+    and is joined to the ids where they lie, without taking a text apart into rows. No ids give no
+    bytes; null ids, or any id that the table lacks, give null.
     """
-    token_ids = pa.array(vocabulary.ranks.values(), pa.int32())
-    token_bytes = pa.array(vocabulary.ranks.keys(), pa.binary())
+    by_id = {rank: b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
+    listed = json.dumps([by_id.get(rank) for rank in range(vocabulary.first_free_id())])
+    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
 
-    def join(ids: pa.ListArray) -> pa.Array:
-        matched = token_bytes.take(pc.index_in(ids.flatten(), token_ids))
-        bounds = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, matched, mask=ids.is_null()), b"")
+    def concatenated(tokens: Column) -> Column:
+        lacks_none = F.array_contains(tokens, "").isNotNull()
+        return F.when(lacks_none, F.array_join(tokens, "").cast("binary"))
 
-    @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([join(some) for some in slices(ids)])
-
-    return with_fields(encoded, F.struct(decoded("ids").alias("decoded")))
+    matched = F.transform("ids", lambda token_id: F.get(table, token_id))
+    decoded = F.transform(F.array(matched), concatenated)[0]
+    return with_fields(encoded, F.struct(decoded.alias("decoded")))
