@@ -122,4 +122,8 @@ def dot_product_fit(demands: np.ndarray, capacities: np.ndarray) -> np.ndarray:
         spare = residual[:, 0] - demand[0]
         chosen[item] = best = np.where(spare >= 0, alignment, spare).argmax()
         residual[best] -= demand
+        if spare[best] < 0:
+            # What one bin takes beyond its share, the others no longer have to take.
+            residual[best, 0] = 0
+            residual[:, 0] *= 1 + spare[best] / max(residual[:, 0].sum(), -spare[best])
     return chosen
