@@ -25,7 +25,8 @@ def test_a_word_is_merged_as_by_tiktoken(vocabulary, tokenizer, word):
 def assert_round_trip(spark, rows, vocabulary, tokenizer, **options):
     encoded = bpe.encode(spark.createDataFrame(rows, DOCUMENTS), vocabulary, **options)
     found = [(i, ids, bytes(data)) for i, ids, data in bpe.decode(encoded, vocabulary).collect()]
-    expected = [(i, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for i, text in rows]
+    texts = [(i, text or "") for i, text in rows]
+    expected = [(i, tokenizer.encode_ordinary(text), text.encode()) for i, text in texts]
     assert in_any_order(found) == in_any_order(expected)
 
 
@@ -40,7 +41,8 @@ def test_words_find_their_way_back_to_many_blocks(spark, vocabulary, tokenizer,
 
 
 def test_ids_beyond_sixteen_bits_survive(spark):
-    wide = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 65_535, b"abc": 70_000})
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    wide = Vocabulary(single_bytes | {b"ab": 65_535, b"abc": 70_000})
     docs = spark.createDataFrame([(1, "abc,abd")], DOCUMENTS)
     assert bpe.encode(docs, wide).first().ids == [70_000, 44, 65_535, 100]
 

@@ -27,7 +27,8 @@ def test_unseen_texts_get_their_language(spark, model):
 
 
 def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, model):
-    rows = odd_documents() + [(1, "12 + ½ ²"), (2, prose(1, 20_000, "de") + prose(2, 60_000, "fr"))]
+    mostly_french = prose(1, 20_000, "de") + prose(2, 60_000, "fr")
+    rows = odd_documents() + [(1, "12 + ½ ²"), (2, mostly_french)]
     predicted = identify_languages(spark.createDataFrame(rows, DOCUMENTS), model).collect()
     assert len(predicted) == len(rows)
     for row in predicted:
@@ -50,7 +51,7 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
 
     def joint(text: str, lang: str) -> float:
         total = counts[lang].total() + len(known)
-        terms = (((counts[lang][g] + 1) / total) ** n for g, n in ngrams(text).items() if g in known)
+        terms = ((counts[lang][g] + 1) / total for g in ngrams(text).elements() if g in known)
         return {"x": 3 / 4, "y": 1 / 4}[lang] * math.prod(terms)
 
     model = train_languages(spark.createDataFrame(examples, LABELLED), Ngrams(3, 20), smoothing=1)

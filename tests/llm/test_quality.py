@@ -1,43 +1,11 @@
 """The quality signals against their plain definitions, and the limits at their boundaries."""
 
 import random
-import re
-from collections import Counter
 
 from formtrace.llm.quality import judge_repetition
+from tests.llm.brute_force import quality_signals
 from tests.llm.corpus import DOCUMENTS, in_any_order, odd_documents, prose
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def in_repeated_windows(words: list[str], size: int) -> set[int]:
-    windows = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
-    seen = Counter(windows)
-    return {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(size)}
-
-
-def by_definition(text: str | None) -> tuple:
-    words = WORD.findall(text := text or "")
-    lines = [line for line in text.split("\n") if WORD.search(line)]
-    sizes = [len(word.encode()) for word in words]
-    repeated = len(in_repeated_windows(words, 8))
-    covered = sum(sizes[at] for at in in_repeated_windows(words, 5)) / max(1, sum(sizes))
-    longest = 0
-    while in_repeated_windows(words, max(5, longest + 1)):
-        longest = max(5, longest + 1)
-    failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return (
-        len(words),
-        sum(map(len, words)),
-        len(re.findall(r"[#*$%&|<>]", text)),
-        len(lines) - len(set(lines)),
-        repeated,
-        covered,
-        longest,
-        failed,
-        not failed and covered <= 0.3 and longest <= 200,
-    )
-
 
 def distinct_words(n: int, prefix: str = "w") -> str:
     return " ".join(f"{prefix}{i:04}" for i in range(n))
@@ -51,7 +19,7 @@ def test_signals_equal_their_definitions(spark):
         *((i, f"{prose(i, 30)}\n{prose(0, i - 57)}\n" * 2) for i in range(60, 70)),
     ]
     judged = judge_repetition(spark.createDataFrame(rows, DOCUMENTS)).drop("text")
-    expected = [(doc_id, *by_definition(text)) for doc_id, text in rows]
+    expected = [(doc_id, *quality_signals(text)) for doc_id, text in rows]
     assert in_any_order(judged.collect()) == in_any_order(expected)
 
 

@@ -6,21 +6,11 @@ import numpy as np
 import pytest
 
 from formtrace.llm.search import Search, quantize, segment_statistics, top_k
+from tests.llm.brute_force import by_all_pairs
 
 VECTORS = "vec_id long, vector array<long>"
 
 
-def by_all_pairs(vectors: np.ndarray, every: int, search: Search) -> list[tuple]:
-    expected = []
-    for query in range(0, len(vectors), every):
-        scores = vectors @ vectors[query]
-        if search.metric == "euclidean":
-            scores = -((vectors - vectors[query]) ** 2).sum(axis=1)
-        others = sorted((-score, i) for i, score in enumerate(scores.tolist()) if i != query)
-        expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(others[: search.k], 1)]
-    return expected
-
-
 def test_bounds_tighten_from_coarse_to_fine_and_stay_below_the_distance():
     vectors = np.random.default_rng(0).integers(-50, 50, (200, 32))
     levels = [*(segment_statistics(vectors, length) for length in (32, 16, 4, 2)), vectors]

@@ -1,10 +1,8 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
-from itertools import combinations
 
 import pytest
-import xxhash
 
 from formtrace.llm.components import LINKS, connected_components
 from formtrace.llm.simhash import (
@@ -13,41 +11,15 @@ from formtrace.llm.simhash import (
     near_duplicate_groups,
     near_fingerprints,
 )
+from tests.llm.brute_force import ALL_BITS, fingerprint, least_reachable, near_pairs, signed
 from tests.llm.corpus import DOCUMENTS, in_any_order, odd_documents, prose
 
-ALL_BITS = 2**64 - 1
-
-
-def signed(bits: int) -> int:
-    return bits - 2**64 * (bits >= 2**63)
-
-
-def fingerprint(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles]
-    is_set = (2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64))
-    return signed(sum(value << bit for bit, value in enumerate(is_set)))
-
-
-def least_reachable(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        if groups[a] is not groups[b]:
-            merged = groups[a] | groups[b]
-            groups |= dict.fromkeys(merged, merged)
-    return {node: min(group) for node, group in groups.items()}
-
-
-def near_pairs(prints, radius: int = 3) -> list[tuple]:
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
-
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     drifting = [(i, " ".join(prose(1, 900).split()[2 * i :][:600])) for i in range(40)]
-    others = [(50, "Two WORDS"), (51, "two\twords "), (52, "É a"), (53, "é a"), (54, prose(2, 80))]
-    return odd_documents() + drifting + others + [(None, prose(2, 80))]
+    others = [(50, "Two WORDS"), (51, "two\twords "), (52, "É a"), (53, "é a")]
+    return odd_documents() + drifting + others + [(54, prose(2, 80)), (None, prose(2, 80))]
 
 
 @pytest.fixture(scope="module")
@@ -97,4 +69,4 @@ def test_components_larger_than_a_task_are_joined_up(spark, as_if_huge):
     rng.shuffle(links)
     expected = least_reachable({node for link in links for node in link}, links)
     found = connected_components(spark.createDataFrame(links * 2, LINKS)).collect()
-    assert sorted(map(tuple, found)) == sorted(item for item in expected.items() if len({*item}) > 1)
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)

@@ -1,31 +1,17 @@
 """Removing repeated passages, against a count of every window."""
 
 import random
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
 from formtrace import settings
 from formtrace.llm.substring_dedup import remove_repeats, repeat_groups
 from tests.conftest import AS_IF_HUGE, configured
+from tests.llm.brute_force import by_counting_windows
 from tests.llm.corpus import DOCUMENTS, in_any_order, odd_documents, prose
 
 
-def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
-    texts = [(text or "").encode() for _, text in rows]
-    seen = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
-    expected = []
-    for (doc_id, _), text in zip(rows, texts):
-        marks = bytearray(len(text))
-        for at in range(len(text) - length + 1):
-            if seen[text[at : at + length]] > 1:
-                marks[at : at + length] = b"x" * length
-        kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
-        expected.append((doc_id, [run.span() for run in re.finditer(b"x+", marks)], kept))
-    return in_any_order(expected)
-
-
 def removed(spark, rows: list[tuple], length: int, **options) -> list[tuple]:
     result = remove_repeats(spark.createDataFrame(rows, DOCUMENTS), length, **options).collect()
     return in_any_order(
