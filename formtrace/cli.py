@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from formtrace.catalog import QUERIES
 from formtrace.operators.fill import POLICIES
-from formtrace.plans import access, corrections, publish, stages
+from formtrace.plans import access, archive, corrections, publish, stages
 from formtrace.plans.refresh import refresh_and_publish
+from formtrace.plans.uploads import add_uploads
 from formtrace.schema import LATE_READINGS, LOGGER_FILES
 from formtrace.session import get_session
-from formtrace.sources import logger_files
+from formtrace.sources import compaction
 from formtrace.sources.csv_export import export_csv
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import SchemaError, read_checked
@@ -32,27 +33,65 @@ _STREAMS = {
 
 
 def _refresh(args: Namespace) -> None:
-    """Rebuild all tables from the landing folder and publish them."""
+    """Reload the raw table from the landing folder, then build and publish all others."""
     spark = get_session()
+    warehouse = Location(spark, args.warehouse)
+    if args.drop_corrections:
+        corrections.drop_corrections(warehouse)
     reused = refresh_and_publish(
         spark, args.landing, args.warehouse, args.published, args.resume, args.fill_policy
     )
     if args.database:
-        publish.register(Location(spark, args.published), args.database)
+        publish.register(warehouse, Location(spark, args.published), args.database)
     for table, was_reused in reused.items():
         print(f"{table}: {'reused' if was_reused else 'built'}")
 
 
+def _rebuild(args: Namespace) -> None:
+    """Build and publish all tables from the raw table, as streams and uploads have left it."""
+    _refresh(Namespace(**vars(args), landing=None))
+
+
 def _correct(args: Namespace) -> None:
     """Apply late readings to the tables of an earlier refresh."""
     spark = get_session()
     warehouse = Location(spark, args.warehouse)
     runs = corrections.recompute_runs(warehouse, read_checked(spark, args.late, LATE_READINGS))
-    if args.published:
-        publish.publish(warehouse, Location(spark, args.published))
+    _publish_if_asked(warehouse, args)
     print(f"{runs.count()} runs recomputed")
 
 
+def _archive(args: Namespace) -> None:
+    """Move the runs that ended before an instant out of the detail tables."""
+    warehouse = Location(get_session(), args.warehouse)
+    archive.archive_runs(warehouse, args.before)
+    _publish_if_asked(warehouse, args)
+
+
+def _restore(args: Namespace) -> None:
+    """Move archived runs back into the detail tables."""
+    spark = get_session()
+    warehouse = Location(spark, args.warehouse)
+    archive.restore_runs(warehouse, spark.createDataFrame(zip(args.run_uuid), "run_uuid BIGINT"))
+    _publish_if_asked(warehouse, args)
+
+
+def _compact(args: Namespace) -> None:
+    """Merge a table's small files. Stop the stream that writes to it first."""
+    table = Table(Location(get_session(), args.warehouse), args.table)
+    before = compaction.count_files(table)
+    compaction.compact(table, args.megabytes << 20)
+    print(f"{before} files before, {compaction.count_files(table)} after")
+
+
+def _sql(args: Namespace) -> None:
+    """Answer a SQL query over the raw table and the published ones, by their names."""
+    spark = get_session()
+    folders = (Location(spark, folder) for folder in (args.warehouse, args.published))
+    publish.register(*folders, args.database)
+    _deliver(publish.answer(spark, args.statement, args.database), args)
+
+
 def _fetch(args: Namespace) -> None:
     """Fetch one run from a published table."""
     table = Table(Location(get_session(), args.published), args.table)
@@ -67,10 +106,10 @@ def _export(args: Namespace) -> None:
 
 
 def _ingest(args: Namespace) -> None:
-    """Parse uploaded logger files into a table of readings and a quarantine."""
+    """Add uploaded logger files to the raw table, and what they hold amiss to a quarantine."""
     spark = get_session()
     uploads = read_checked(spark, args.uploads, LOGGER_FILES)
-    readings = logger_files.ingest(uploads, Location(spark, args.warehouse))
+    readings = add_uploads(uploads, Location(spark, args.warehouse))
     print(f"{readings.read().count()} readings in {readings.folder.uri}")
 
 
@@ -91,6 +130,11 @@ def _list(args: Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _publish_if_asked(warehouse: Location, args: Namespace) -> None:
+    if args.published:
+        publish.publish(warehouse, Location(warehouse.spark, args.published))
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -114,13 +158,26 @@ def _parser() -> ArgumentParser:
             added.add_argument(folder)
         return added
 
-    refresh = command(_refresh, "landing", "warehouse", "published")
-    refresh.add_argument("--resume", action="store_true", help="keep tables that are up to date")
-    refresh.add_argument("--fill-policy", choices=POLICIES, default="midpoint")
-    refresh.add_argument("--database", help="register the published tables in this database")
+    folders = "warehouse", "published"
+    for build in (command(_refresh, "landing", *folders), command(_rebuild, *folders)):
+        build.add_argument("--resume", action="store_true", help="keep tables that are up to date")
+        build.add_argument("--fill-policy", choices=POLICIES, default="midpoint")
+        build.add_argument("--database", help="register the tables in this database")
+        build.add_argument("--drop-corrections", action="store_true", help="forget them first")
 
     correct = command(_correct, "late", "warehouse")
-    correct.add_argument("--published", help="publish here afterwards")
+    archiving, restoring = command(_archive, "warehouse"), command(_restore, "warehouse")
+    archiving.add_argument("before", type=_instant, help="ISO-8601, UTC unless it names a zone")
+    restoring.add_argument("run_uuid", type=int, nargs="+")
+    for update in (correct, archiving, restoring):
+        update.add_argument("--published", help="publish here afterwards")
+
+    compact = command(_compact, "warehouse")
+    compact.add_argument("--table", default=stages.RAW)
+    compact.add_argument("--megabytes", type=int, default=compaction.TARGET_BYTES >> 20)
+
+    sql = command(_sql, *folders, "statement")
+    sql.add_argument("--database", default="default")
 
     command(_export, "published", "target")
     command(_ingest, "uploads", "warehouse")
@@ -138,7 +195,7 @@ def _parser() -> ArgumentParser:
 
     query = command(_query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name")
-    for shows_rows in (fetch, query):
+    for shows_rows in (fetch, query, sql):
         shows_rows.add_argument("--output", help="a new Parquet folder; without it, show some rows")
 
     command(_list)

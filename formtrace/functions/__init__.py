@@ -11,6 +11,7 @@ from formtrace.functions.frames import (
     aggregate,
     derive,
     derive_once,
+    join_null_safe,
     named,
     over,
     stack,
@@ -34,6 +35,7 @@ __all__ = [
     "finite",
     "floor_to",
     "iso_time",
+    "join_null_safe",
     "named",
     "norm",
     "one_of",

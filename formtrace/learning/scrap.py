@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from formtrace.functions import aggregate, derive, floor_to
 from formtrace.learning.regression import Features, bounded
-from formtrace.operators.joins import lookup_join
+from formtrace.operators.joins import Lookup, lookup_join
 from formtrace.operators.readings import force_samples
 from formtrace.operators.runs import sheets
 from formtrace.operators.series import running
@@ -41,10 +41,10 @@ _FEATURES = Features(
 
 
 def force_levels(readings: DataFrame) -> DataFrame:
-    """Per robot and five seconds under load, as ``level``, the logarithm of the median force."""
-    slots = derive(force_samples(readings), ts=floor_to("ts", LEVEL_MS))
+    """Per robot and five seconds, the logarithm of the median force; null without a load."""
+    slots = derive(force_samples(readings), sampled_at="ts", ts=floor_to("ts", LEVEL_MS))
     median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY f)"
-    medians = aggregate(slots, [*ROBOT_KEY, "ts"], f=median)
+    medians = aggregate(slots, [*ROBOT_KEY, "ts"], f=median, last_ts="max(sampled_at)")
     return derive(medians, level=f"IF(f > {_CONTACT_FORCE}, ln(least(f, 1e6)), NULL)").drop("f")
 
 
@@ -117,9 +117,8 @@ def train_early_warning(readings: DataFrame, register: DataFrame, model: Locatio
     _fit(lookup_join(moments, lengths, ROBOT_KEY), weight="1 / moments").save(model.uri)
 
 
-def score_progress(
-    levels: DataFrame, register: DataFrame, model: LogisticRegressionModel
-) -> DataFrame:
-    """``run_uuid, ts, score`` at the end of every five seconds, from the levels up to then."""
-    scored = _score(lookup_join(progress(levels), sheets(register), RUN_KEY, "left"), model)
-    return aggregate(derive(scored, ts=f"ts + {LEVEL_MS}"), ["run_uuid", "ts"], score="avg(score)")
+def score_progress(levels: DataFrame, sheet: Lookup, model: LogisticRegressionModel) -> DataFrame:
+    """``run_uuid, ts, score`` at the last sample of every five seconds, from those up to then."""
+    scored = _score(sheet.join(progress(levels), "left"), model)
+    slots = aggregate(scored, ["run_uuid", "ts AS slot"], ts="max(last_ts)", score="avg(score)")
+    return slots.drop("slot")

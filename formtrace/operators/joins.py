@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtrace import settings
-from formtrace.functions import aggregate, derive
+from formtrace.functions import aggregate, derive, join_null_safe
 from formtrace.sources.scratch import materialize
 
 # Only the heaviest keys are salted. Any other holds less than a ten-thousandth of all rows.
@@ -40,25 +40,9 @@ class Lookup:
         """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, seen from ``rows``."""
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        heavy = F.broadcast(materialize(self._heavy_keys(rows)))
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = join_null_safe(side, heavy, self.keys, "left").fillna({"_salts": 1})
-            return derive(marked, _salt=salt).drop("_salts")
-
-        spread = salted(rows, "pmod(xxhash64(*), _salts)")
-        copies = salted(self.table, "explode(sequence(0L, _salts - 1))")
-        return join_null_safe(spread, copies, [*self.keys, "_salt"], how).drop("_salt")
-
-    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
         share = settings.task_rows(rows.sparkSession)
-        return (
-            aggregate(rows, self.keys, _rows="count(*)")
-            .where(f"_rows > {share}")
-            .orderBy(F.desc("_rows"))
-            .limit(_SALTED_KEYS)
-            .selectExpr(*self.keys, f"least(ceil(_rows / {share}), {_MAX_SALTS}) AS _salts")
-        )
+        spread, copies = salted(rows, self.table, self.keys, share)
+        return join_null_safe(spread, copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -68,8 +52,28 @@ def lookup_join(
     return Lookup(lookup, keys).join(rows, how)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null keys match each other."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
+def salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], share: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both with ``_salt`` as a further key, under which about ``share`` of the rows meet at most.
+
+    The rows of a heavy key are spread over its salts, and those of ``table`` are copied to each.
+    """
+    heaviest = (
+        aggregate(rows, keys, _rows="count(*)")
+        .where(f"_rows > {share}")
+        .orderBy(F.desc("_rows"))
+        .limit(_SALTED_KEYS)
+        .selectExpr(*keys, f"least(ceil(_rows / {share}), {_MAX_SALTS}) AS _salts")
+    )
+    heavy = F.broadcast(materialize(heaviest))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = join_null_safe(side, heavy, keys, "left").fillna({"_salts": 1})
+        return derive(marked, _salt=salt).drop("_salts")
+
+    # The partition's number parts exact copies of a row, and is the same if a task is retried.
+    return (
+        with_salt(rows, "pmod(xxhash64(*, spark_partition_id()), _salts)"),
+        with_salt(table, "explode(sequence(0L, _salts - 1))"),
+    )

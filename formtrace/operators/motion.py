@@ -11,6 +11,12 @@ QUANTITIES = {"velocity": "v", "acceleration": "a", "force": "f"}
 
 # Path length over position samples, with nothing filled.
 SAMPLED_PATH = StepSums(ROBOT_KEY, AXES, {"distance": distance(AXES, previous(AXES))})
+# Both robots' path lengths over the filled wide table.
+ROBOT_PATHS = StepSums(
+    RUN_KEY,
+    POSITION_CHANNELS,
+    {f"distance_{r}": distance(of_robot(AXES, r), previous(of_robot(AXES, r))) for r in ROBOTS},
+)
 
 
 def step_seconds(offset: int = 0) -> str:
@@ -88,6 +94,4 @@ def per_robot(runs: DataFrame, *measures: str) -> DataFrame:
 
 def total_distance(wide: DataFrame) -> DataFrame:
     """Path length in mm per run and robot; null without a step or without a position channel."""
-    points = {robot: of_robot(AXES, robot) for robot in ROBOTS}
-    steps = {f"distance_{robot}": distance(p, previous(p)) for robot, p in points.items()}
-    return per_robot(StepSums(RUN_KEY, POSITION_CHANNELS, steps)(wide), "distance")
+    return per_robot(ROBOT_PATHS(wide), "distance")

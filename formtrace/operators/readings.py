@@ -100,8 +100,8 @@ def keyed_rows(landed: DataFrame) -> DataFrame:
 
 
 def unkeyed_rows(landed: DataFrame) -> DataFrame:
-    """The rows that cannot enter the raw table because they name no robot or no run."""
-    return landed.where("robot_id IS NULL OR run_uuid IS NULL")
+    """The rows that name no robot or no run and so cannot enter the raw table, with ``reason``."""
+    return with_reason(landed.where("robot_id IS NULL OR run_uuid IS NULL"))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
@@ -116,22 +116,31 @@ def observations(readings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
     return rows.where("value IS NOT NULL").select(*READING_KEY, "value")
 
 
-def sensor_ticks(readings: DataFrame) -> DataFrame:
+def sensor_ticks(readings: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """One row per sensor and instant, with its three axes as ``x, y, z``, forces too.
 
-    An axis holds the observation, NaN for a reading without one, and null without a reading.
+    An axis holds the observation, NaN for a reading without one, and null without a reading. One of
+    the ``corrections`` displaces all readings of its channel and instant.
     """
-    return aggregate(
-        derive(readings, is_force=one_of("field", FORCES), cell=VALUE_OR_NAN),
-        [*TICK_KEY, "ts"],
-        **{axis: f"min(cell) FILTER (WHERE endswith(field, '{axis}'))" for axis in AXES},
-    )
+
+    def least(axis: str, condition: str = "true") -> str:
+        return f"min(cell) FILTER (WHERE endswith(field, '{axis}') AND {condition})"
+
+    cells = {axis: least(axis) for axis in AXES}
+    if corrections is not None:
+        marked = corrections.selectExpr(*READING_KEY, "value", "true AS corrects")
+        readings = readings.unionByName(marked, allowMissingColumns=True)
+        cells = {axis: f"coalesce({least(axis, 'corrects')}, {least(axis)})" for axis in AXES}
+    rows = derive(readings, is_force=one_of("field", FORCES), cell=VALUE_OR_NAN)
+    return aggregate(rows, [*TICK_KEY, "ts"], **cells)
 
 
-def clean_readings(readings: DataFrame, first_id: int = 0) -> DataFrame:
+def clean_readings(
+    readings: DataFrame, corrections: DataFrame | None = None, first_id: int = 0
+) -> DataFrame:
     """The clean long table: one row per channel and instant, missing values carried forward."""
     held = {f"held_{axis}": f"nanvl({axis}, NULL)" for axis in AXES}
-    ticks = running(sensor_ticks(readings), TICK_KEY, latest=held)
+    ticks = running(sensor_ticks(readings, corrections), TICK_KEY, latest=held)
     rows = stack(
         derive(ticks, date=f"string({utc_date('ts')})"),
         [*TICK_KEY, "ts", "date"],

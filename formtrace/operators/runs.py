@@ -1,14 +1,24 @@
 """Statistics of whole runs, and what the register knows about them."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtrace.functions import DAY_MS, aggregate, derive, floor_to, stack, utc_date
+from formtrace.functions import DAY_MS, add_known, aggregate, derive, floor_to, stack, utc_date
+from formtrace.operators.fill import GapFiller
 from formtrace.operators.joins import lookup_join
+from formtrace.operators.motion import ROBOT_PATHS
+from formtrace.operators.pivot import pivot_channels
 from formtrace.operators.series import running
-from formtrace.schema import ROBOT_KEY, ROBOTS, RUN_KEY
+from formtrace.operators.stretches import Stretches
+from formtrace.schema import FIELDS, POSITION_CHANNELS, ROBOT_KEY, ROBOTS, RUN_KEY, of_robot
+from formtrace.sources.scratch import materialize
 
 RUNTIME_S = "(run_endtime - run_starttime) / 1000"
+# A longer silence is a halt, and ends a working session.
+MAX_PAUSE_MS = 15_000
 
 
 def runtime_stats(readings: DataFrame) -> DataFrame:
@@ -17,23 +27,36 @@ def runtime_stats(readings: DataFrame) -> DataFrame:
     return derive(spans, total_runtime_s=RUNTIME_S)
 
 
-def run_summary(runtimes: DataFrame, distances: DataFrame) -> DataFrame:
-    """Start, stop, runtime and distance of each run over both robots."""
-    spans = aggregate(
-        runtimes,
-        RUN_KEY,
-        run_starttime="min(run_starttime)",
-        run_endtime="max(run_endtime)",
-        total_runtime_s="(max(run_endtime) - min(run_starttime)) / 1000",
-        robots="count(*)",
-    )
-    travelled = aggregate(
-        distances,
-        RUN_KEY,
-        **{f"distance_{r}": f"max(distance) FILTER (WHERE robot_id = {r})" for r in ROBOTS},
-        total_distance="sum(distance)",
+def run_spans(runtimes: DataFrame) -> DataFrame:
+    """``run_uuid, first_ts, last_ts`` over both robots."""
+    return aggregate(runtimes, RUN_KEY, first_ts="min(run_starttime)", last_ts="max(run_endtime)")
+
+
+def run_summary(readings: DataFrame) -> DataFrame:
+    """Start, stop, runtime and distance of each run over both robots, in one pass.
+
+    Whether a robot took part travels through the gap filling as one more channel.
+    """
+    any_cell = {f"seen_{r}": f"coalesce({', '.join(of_robot(FIELDS, r))})" for r in ROBOTS}
+    marks = {name: f"nvl2({cell}, 1D, NULL)" for name, cell in any_cell.items()}
+    wide = derive(pivot_channels(readings), **marks)
+    outputs = {name: ("midpoint", name) for name in POSITION_CHANNELS}
+    outputs |= {name: ("carry_forward", name) for name in marks}
+    extremes = {
+        "run_starttime": ("min", "ts"),
+        "run_endtime": ("max", "ts"),
+        "robots": ("max", " + ".join(f"bigint(seen_{r} IS NOT NULL)" for r in ROBOTS)),
+    }
+    distances = [f"distance_{r}" for r in ROBOTS]
+    return replace(ROBOT_PATHS, extremes=extremes)(GapFiller(outputs)(wide)).selectExpr(
+        "run_uuid",
+        "run_starttime",
+        "run_endtime",
+        f"{RUNTIME_S} AS total_runtime_s",
+        "robots",
+        *distances,
+        f"{reduce(add_known, distances)} AS total_distance",
     )
-    return spans.join(travelled, "run_uuid", "left")
 
 
 def usage_rollup(summary: DataFrame, register: DataFrame) -> DataFrame:
@@ -56,36 +79,37 @@ def usage_rollup(summary: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def cell_utilisation(readings: DataFrame, register: DataFrame) -> DataFrame:
-    """Per work cell and UTC day, the seconds with a run under way, and with several at once.
+    """Per work cell and UTC day, the seconds with a run at work, and with several at once.
 
-    Runs are cut at midnight and overlaps count once. A cell's busy time is the sum of the instants
-    at which it falls idle minus those at which it starts, so runs are never paired.
+    A run is at work during its sessions, so neither a halt nor a stray timestamp adds busy time.
+    Sessions are cut at midnight and overlaps count once. A cell's busy time is the sum of the
+    instants at which it falls idle minus those at which it starts, so runs are never paired.
     """
-    spans = aggregate(readings, RUN_KEY, first="min(ts)", last="max(ts)").join(
-        register.select("run_uuid", "cell_id").dropna(), "run_uuid"
+    ticks = readings.select(*RUN_KEY, "ts").distinct()
+    sessions = Stretches(RUN_KEY, {}, max_pause_ms=MAX_PAUSE_MS)(ticks)
+    days = derive(
+        sessions.join(register.select("run_uuid", "cell_id").dropna(), "run_uuid"),
+        day=f"explode(sequence({floor_to('start_ts', DAY_MS)}, end_ts, {DAY_MS}L))",
     )
-    days = derive(spans, day=f"explode(sequence({floor_to('first', DAY_MS)}, last, {DAY_MS}L))")
     keys = ["cell_id", "day"]
-    start = {"ts": "greatest(first - day, 0)", "change": "1"}
-    end = {"ts": f"least(last - day, {DAY_MS})", "change": "-1"}
-    changes = aggregate(
-        stack(days, keys, [start, end]),
-        [*keys, "ts"],
-        starts="count_if(change > 0)",
-        change="sum(change)",
-    )
+    days = materialize(days.select(*keys, "run_uuid", "start_ts", "end_ts"))
+    start = {"ts": "greatest(start_ts - day, 0)", "change": "1"}
+    end = {"ts": f"least(end_ts - day, {DAY_MS})", "change": "-1"}
+    changes = aggregate(stack(days, keys, [start, end]), [*keys, "ts"], change="sum(change)")
 
     def seconds_with(runs: int) -> str:
         return f"sum(ts * (int(active - change >= {runs}) - int(active >= {runs}))) / 1000"
 
-    usage = aggregate(
-        running(changes, keys, sums={"active": "change"}),
-        ["cell_id", f"string({utc_date('day')}) AS date"],
-        runs="sum(starts)",
-        busy_s=seconds_with(1),
-        overlap_s=seconds_with(2),
+    active = running(changes, keys, sums={"active": "change"})
+    times = aggregate(active, keys, busy_s=seconds_with(1), overlap_s=seconds_with(2))
+    return times.join(aggregate(days, keys, runs="count(DISTINCT run_uuid)"), keys).selectExpr(
+        "cell_id",
+        f"string({utc_date('day')}) AS date",
+        "runs",
+        "busy_s",
+        "overlap_s",
+        f"busy_s / {DAY_MS // 1000} AS utilisation",
     )
-    return derive(usage, utilisation=f"busy_s / {DAY_MS // 1000}")
 
 
 def with_design(rows: DataFrame, register: DataFrame, how: str = "inner") -> DataFrame:

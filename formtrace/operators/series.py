@@ -9,7 +9,7 @@ Every function takes rows that are unique in ``keys`` and ``ts``, with no null i
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,6 +143,8 @@ class StepSums:
     keys: Sequence[str]
     columns: Sequence[str]
     steps: Mapping[str, str]
+    # Further results, each ``min`` or ``max`` and an expression of a row.
+    extremes: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """One row per series with the sums and ``points``, its number of rows."""
@@ -163,6 +165,7 @@ class StepSums:
             in_chunk,
             points="count(*)",
             **{name: f"sum({sql})" for name, sql in self.steps.items()},
+            **{name: f"{which}({sql})" for name, (which, sql) in self.extremes.items()},
             **{name: f"max({name}) FILTER (WHERE _opens)" for name in self.columns},
             **{f"last_{name}": f"max({name}) FILTER (WHERE _closes)" for name in self.columns},
         )
@@ -176,4 +179,5 @@ class StepSums:
             self.keys,
             points="sum(points)",
             **{name: add_known(f"sum({name})", f"sum({sql})") for name, sql in self.steps.items()},
+            **{name: f"{which}({name})" for name, (which, _) in self.extremes.items()},
         )

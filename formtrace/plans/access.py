@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from formtrace.functions import DAY_MS, aggregate, derive, floor_to, stack
 from formtrace.operators.fill import GapFiller
-from formtrace.operators.joins import lookup_join
+from formtrace.operators.joins import lookup_join, salted
 from formtrace.operators.readings import TICK_KEY, sensor_ticks
 from formtrace.schema import AXES, CHANNEL_PARTS, CHANNELS, FORCES, RUN_KEY
 from formtrace.sources.scratch import materialize
@@ -14,6 +14,8 @@ from formtrace.sources.tables import Table
 
 # Requests meet stored rows in slots of this length, which bounds the rows compared in vain.
 _SLOT_MS = 60_000
+# A slot's rows are copied once for every so many requests that want them.
+_REQUESTS_PER_SALT = 32
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MILLISECOND = timedelta(milliseconds=1)
 
@@ -34,7 +36,8 @@ def serve_requests(store: Table, requests: DataFrame) -> DataFrame:
     """``request_id`` with each stored row of its run from ``from_time`` to ``to_time``.
 
     Joining on the run alone would compare every request for a long run with all of its rows. So a
-    span is first cut down to where the run has rows on each day, and then into short slots.
+    span is first cut down to where the run has rows on each day, and then into short slots. The
+    requests for a popular slot are spread over many tasks.
     """
     rows = store.read_near(requests)
     days = aggregate(rows, [*RUN_KEY, floor_to("ts", DAY_MS)], first="min(ts)", last="max(ts)")
@@ -50,7 +53,14 @@ def serve_requests(store: Table, requests: DataFrame) -> DataFrame:
         "last",
         f"explode(sequence({floor_to('first', _SLOT_MS)}, last, {_SLOT_MS}L)) AS slot",
     )
-    met = derive(rows, slot=floor_to("ts", _SLOT_MS)).join(slots, ["run_uuid", "slot"])
+    key = ["run_uuid", "slot"]
+    sides = salted(
+        materialize(slots), derive(rows, slot=floor_to("ts", _SLOT_MS)), key, _REQUESTS_PER_SALT
+    )
+    # Few rows go into this join and many come out, so Spark must not size its tasks by the former.
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    asked, stored = (side.repartition(tasks, *key, "_salt") for side in sides)
+    met = stored.join(asked.hint("shuffle_hash"), [*key, "_salt"])
     return met.where("ts BETWEEN first AND last").selectExpr("request_id", *rows.columns)
 
 
@@ -61,9 +71,10 @@ def values_at(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """
     instant = ["run_uuid", "ts"]
     asked = requests.selectExpr("request_id", "run_uuid", "unix_millis(from_time) AS ts")
-    instants = asked.select(*instant).dropna().distinct()
+    instants = materialize(asked.select(*instant).dropna().distinct())
+    runs = materialize(instants.select(*RUN_KEY).distinct())
     channels = ({"robot_id": f"{r}L", "field": f"'{field}'"} for field, r in CHANNEL_PARTS.values())
-    wanted = lookup_join(readings, instants.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+    wanted = lookup_join(readings, runs, RUN_KEY, "left_semi")
     timeline = wanted.unionByName(stack(instants, instant, channels), allowMissingColumns=True)
     observed = derive(sensor_ticks(timeline), **{axis: f"nanvl({axis}, NULL)" for axis in AXES})
     filled = GapFiller.uniform("linear", AXES, TICK_KEY)(observed)

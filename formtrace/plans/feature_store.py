@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from formtrace.operators.motion import motion_features, with_magnitudes
 from formtrace.sources.files import Location
-from formtrace.sources.tables import IncompleteTableError, Table, by_run
+from formtrace.sources.layouts import by_run
+from formtrace.sources.tables import IncompleteTableError, Table
 
 FEATURE_TABLE = "load_cell_features"
 _KEY = ["run_uuid", "ts"]

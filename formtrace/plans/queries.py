@@ -3,18 +3,27 @@
 Each function works in a new scratch folder and returns what it reads back from there.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from formtrace.functions import aggregate
 from formtrace.operators import motion, pivot, readings, runs
 from formtrace.operators.readings import read_valid
-from formtrace.plans import access, corrections, publish, stages
+from formtrace.plans import access, archive, corrections, publish, reports, stages
 from formtrace.plans.feature_store import FeatureStore
+from formtrace.plans.history import ReadingHistory
 from formtrace.plans.refresh import Refresh, refresh_and_publish
 from formtrace.plans.stages import stage
+from formtrace.schema import ROBOT_KEY
 from formtrace.sources import csv_export, logger_files
 from formtrace.sources.inputs import input_path, read_input
+from formtrace.sources.layouts import by_run
 from formtrace.sources.scratch import materialize, scratch_folder
-from formtrace.sources.tables import Table, by_run, scratch_table
+from formtrace.sources.tables import Table, scratch_table
+
+ARCHIVE_CUTOFF = datetime(2025, 3, 8, tzinfo=UTC)
+SECOND_DELIVERY = datetime(2025, 3, 16, tzinfo=UTC)
 
 
 def _new_refresh(spark: SparkSession, data_dir: str) -> Refresh:
@@ -97,20 +106,36 @@ def publish_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh, target = _new_refresh(spark, data_dir), scratch_folder(spark)
     refresh.run()
     publish.publish(refresh.root, target)
-    return publish.account(target)
+    return reports.account(target)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job and report runtime, distance and peaks from the publication."""
     warehouse, target = scratch_folder(spark), scratch_folder(spark)
     refresh_and_publish(spark, input_path(data_dir, "sensor_readings"), warehouse.uri, target.uri)
-    return publish.peak_report(target)
+    return reports.peak_report(target)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str, database: str = "default") -> DataFrame:
+    """Refresh, register the nine tables by name, and survey each run by SQL over those names."""
+    warehouse, target = scratch_folder(spark), scratch_folder(spark)
+    refresh_and_publish(spark, input_path(data_dir, "sensor_readings"), warehouse.uri, target.uri)
+    publish.register(warehouse, target, database)
+    return publish.answer(spark, reports.RUN_OVERVIEW, database)
+
+
+def archive_old_runs(
+    spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Refresh, archive the runs that ended before the cutoff, and say where all rows are."""
+    refresh = _new_refresh(spark, data_dir)
+    refresh.run()
+    archive.archive_runs(refresh.root, cutoff)
+    return archive.whereabouts(refresh.root)
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = read_valid(spark, data_dir)
-    distances = motion.total_distance(pivot.align_channels(valid))
-    return runs.run_summary(runs.runtime_stats(valid), distances)
+    return runs.run_summary(read_valid(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +198,35 @@ def recompute_changed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.run()
     redone = corrections.recompute_runs(refresh.root, read_input(spark, data_dir, "late_readings"))
     marks = redone.selectExpr("run_uuid", "true AS recomputed")
-    return publish.run_report(refresh.root).join(marks, "run_uuid", "left").fillna(False)
+    return reports.run_report(refresh.root).join(marks, "run_uuid", "left").fillna(False)
+
+
+def lasting_corrections(
+    spark: SparkSession, data_dir: str, second_delivery: datetime = SECOND_DELIVERY
+) -> DataFrame:
+    """Refresh and correct in turn, twice; reports the last two of the publications."""
+    late, target = read_input(spark, data_dir, "late_readings"), scratch_folder(spark)
+    refresh = _new_refresh(spark, data_dir)
+
+    def published_as(name: str) -> DataFrame:
+        publish.publish(refresh.root, target)
+        clean = Table(target, stages.CLEAN).read()
+        sums = aggregate(clean, ROBOT_KEY, clean_rows="count(*)", abs_sum="sum(abs(value))")
+        report = reports.peak_report(target).join(sums, list(ROBOT_KEY))
+        return materialize(report.selectExpr(f"'{name}' AS stage", "*"))
+
+    refresh.run()
+    corrections.recompute_runs(refresh.root, late.where(late.received_at < second_delivery))
+    refresh.run()
+    refreshed = published_as("refreshed")
+    corrections.recompute_runs(refresh.root, late.where(late.received_at >= second_delivery))
+    return refreshed.union(published_as("corrected"))
+
+
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the audit trail of every value that a reading has had, and when it held."""
+    raw, late = (read_input(spark, data_dir, name) for name in ("sensor_readings", "late_readings"))
+    return ReadingHistory(scratch_folder(spark)).write(raw, late).table.read()
 
 
 def refresh_differences(spark: SparkSession, data_dir: str) -> DataFrame:

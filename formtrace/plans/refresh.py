@@ -1,39 +1,54 @@
 """The daily job: from the landing folder through all stages to the published folders."""
 
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from formtrace.plans.publish import publish
-from formtrace.plans.stages import LANDING, RAW, WIDE, Stage, all_stages, run_downstream
+from formtrace.plans.stages import CLEAN, LANDING, RAW, WIDE, Stage, all_stages, run_downstream
 from formtrace.schema import SENSOR_READINGS
 from formtrace.session import logged_step, side_by_side
 from formtrace.sources.files import Location
-from formtrace.sources.inputs import check_every_file, fingerprint, read_checked
-from formtrace.sources.tables import IncompleteTableError, Table
+from formtrace.sources.inputs import fingerprint, read_landed, schema_errors
+from formtrace.sources.tables import Table
 
-_CHOICES_FILE = "_refresh.json"
+_HANDOVER_FILE = "_refresh.json"
 
 
-def fill_policy_of(root: Location) -> str:
-    """The policy that a warehouse's wide table was filled by, which corrections must keep to."""
-    choices = (root / _CHOICES_FILE).read_json()
-    if choices is None:
-        raise IncompleteTableError(f"No refresh has built a wide table under {root.uri}")
-    return choices["fill_policy"]
+@dataclass(frozen=True)
+class Handover:
+    """What corrections must know about the refresh whose tables they update."""
+
+    fill_policy: str = "midpoint"
+    # The version of the raw table that was cleaned.
+    raw_version: str | None = None
+    # From here on no clean row has an id. Those of a refresh lie below the default.
+    next_id: int = 2**62
+
+    @classmethod
+    def load(cls, root: Location) -> "Handover":
+        return cls(**(root / _HANDOVER_FILE).read_json() or {})
+
+    @classmethod
+    def update(cls, root: Location, **changes) -> None:
+        (root / _HANDOVER_FILE).write_json(asdict(replace(cls.load(root), **changes)))
 
 
 class Refresh:
     """Builds the tables under ``warehouse`` from the Parquet files under ``landing``.
 
-    Each table notes the version of its source. With ``resume``, a complete table whose source is
-    still that version is left as it is.
+    Without ``landing`` the raw table is taken as it is, with whatever streams and uploads have
+    added. The corrections that the warehouse has stored are applied in either case.
+
+    Each table notes the versions of its sources. With ``resume``, a complete table whose sources
+    are still those versions is left as it is.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        landing: str,
+        landing: str | None,
         warehouse: str,
         resume: bool = False,
         fill_policy: str = "midpoint",
@@ -46,7 +61,8 @@ class Refresh:
 
     def run(self) -> dict[str, bool]:
         """Run all stages and say for each table whether it was reused."""
-        return run_downstream(self.spark, all_stages(self.fill_policy), LANDING, self._run_stage)
+        start = LANDING if self.landing else RAW
+        return run_downstream(self.spark, all_stages(self.fill_policy), start, self._run_stage)
 
     def run_stages(self, *stages: Stage) -> dict[str, bool]:
         """Run independent stages side by side, given that their sources are complete."""
@@ -54,35 +70,44 @@ class Refresh:
         return {stage.name: reused for stage, reused in zip(stages, outcomes)}
 
     def _run_stage(self, stage: Stage) -> bool:
-        table = stage.table(self.root)
-        origin = self._origin(stage)
+        table, sources = stage.table(self.root), self._sources(stage)
+        origin = self._origin(stage, sources)
         if self.resume and table.is_built_from(origin):
             return True
-        if stage.name == WIDE:
-            (self.root / _CHOICES_FILE).write_json({"fill_policy": self.fill_policy})
-        arranged = Table(self.root, stage.source).note().layout if stage.row_wise else None
-        with logged_step(self.spark, f"build {stage.name}"):
-            table.overwrite(stage.build(self._read_source(stage)), origin, arranged)
+        with logged_step(self.spark, f"build {stage.name}"), schema_errors():
+            if sources:
+                self._derive(stage, table, sources, origin)
+            else:
+                landed = read_landed(self.spark, self.landing, SENSOR_READINGS)
+                table.overwrite(stage.build(landed), origin)
         return False
 
-    def _origin(self, stage: Stage) -> str:
+    def _sources(self, stage: Stage) -> list[Table]:
         if stage.source == LANDING:
+            return []
+        amendments = [Table(self.root, stage.amended_by)] if stage.amended_by else []
+        return [Table(self.root, stage.source), *filter(Table.is_complete, amendments)]
+
+    def _origin(self, stage: Stage, sources: list[Table]) -> str:
+        if not sources:
             return fingerprint(self.spark, self.landing)
-        origin = f"{stage.source} {Table(self.root, stage.source).version()}"
+        origin = " and ".join(f"{source.name} {source.version()}" for source in sources)
         return f"{origin} filled by {self.fill_policy}" if stage.name == WIDE else origin
 
-    def _read_source(self, stage: Stage) -> DataFrame:
-        if stage.source != LANDING:
-            return Table(self.root, stage.source).read()
-        landed = read_checked(self.spark, self.landing, SENSOR_READINGS)
-        if stage.name == RAW:
-            check_every_file(self.spark, self.landing, SENSOR_READINGS)
-        return landed
+    def _derive(self, stage: Stage, table: Table, sources: list[Table], origin: str) -> None:
+        """Readers have the published copies, so these tables are rebuilt without staging."""
+        arranged, version = sources[0].note().layout, sources[0].version()
+        if stage.name == WIDE:
+            Handover.update(self.root, fill_policy=self.fill_policy)
+        rows = stage.build(*(source.read() for source in sources))
+        table.rebuild(rows, origin, arranged if stage.row_wise else None)
+        if stage.name == CLEAN:
+            Handover.update(self.root, raw_version=version, next_id=Handover.next_id)
 
 
 def refresh_and_publish(
     spark: SparkSession,
-    landing: str,
+    landing: str | None,
     warehouse: str,
     published: str,
     resume: bool = False,
@@ -94,5 +119,5 @@ def refresh_and_publish(
     """
     refresh = Refresh(spark, landing, warehouse, resume, fill_policy)
     reused = refresh.run()
-    publish(refresh.root, Location(spark, published), resume)
+    publish(refresh.root, Location(spark, published))
     return reused

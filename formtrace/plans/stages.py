@@ -9,17 +9,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formtrace.functions import epoch_ms
 from formtrace.operators import motion, pivot, readings, runs
 from formtrace.schema import SENSOR_READINGS
 from formtrace.session import side_by_side
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import conform
-from formtrace.sources.tables import Layout, Table, by_run, by_time
+from formtrace.sources.layouts import Layout, by_run, by_time
+from formtrace.sources.tables import Table
 
 LANDING = "landing"
 RAW = "load_cell_raw"
 UNKEYED = "load_cell_unkeyed"
 QUARANTINE = "load_cell_quarantine"
+CORRECTIONS = "load_cell_corrections"
 CLEAN = "load_cell_clean"
 WIDE = "load_cell_pivot_clean"
 RUNTIME = "load_cell_runtime_stats"
@@ -37,35 +40,40 @@ TOTALS = {"velocity": VELOCITY, "acceleration": ACCELERATION, "force": FORCE}
 class Stage:
     """Table ``name`` is ``build`` applied to table ``source``.
 
-    A ``row_wise`` stage makes each row from one source row, so it needs no shuffle at all.
+    If the table ``amended_by`` exists, it is the second argument. A ``row_wise`` stage makes each
+    row from one source row, so it needs no shuffle at all.
     """
 
     name: str
     source: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     layout: Callable[[SparkSession], Layout] | None = None
     row_wise: bool = False
+    amended_by: str | None = None
 
     def table(self, root: Location) -> Table:
         return Table(root, self.name, self.layout and self.layout(root.spark))
 
 
-def _clean(raw: DataFrame) -> DataFrame:
-    return readings.clean_readings(readings.valid_readings(conform(raw, SENSOR_READINGS, RAW)))
+def _clean(raw: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
+    valid = readings.valid_readings(conform(raw, SENSOR_READINGS, RAW))
+    return readings.clean_readings(valid, corrections)
 
 
 def all_stages(fill_policy: str = "midpoint") -> list[Stage]:
     """Every stage, each after its source."""
-    timed = partial(by_time, order=("run_uuid", "ts"))
+
+    def timed(spark: SparkSession) -> Layout:
+        return by_time(spark, "ts")
 
     def total(quantity: str, source: str) -> Stage:
         build = partial(motion.totals, quantity=quantity)
         return Stage(TOTALS[quantity], source, build, timed, row_wise=True)
 
     return [
-        Stage(RAW, LANDING, readings.keyed_rows),
+        Stage(RAW, LANDING, readings.keyed_rows, partial(by_time, time=epoch_ms("time"))),
         Stage(UNKEYED, LANDING, readings.unkeyed_rows),
-        Stage(CLEAN, RAW, _clean, timed),
+        Stage(CLEAN, RAW, _clean, timed, amended_by=CORRECTIONS),
         Stage(QUARANTINE, RAW, readings.refused_rows),
         Stage(WIDE, CLEAN, partial(pivot.align_channels, policy=fill_policy), timed),
         Stage(RUNTIME, CLEAN, runs.runtime_stats, by_run),

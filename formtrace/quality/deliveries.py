@@ -17,7 +17,7 @@ def register_mismatches(readings: DataFrame, register: DataFrame, paths: DataFra
 
     ``readings`` counts the run's valid rows, to show how much data is at stake.
     """
-    planned = derive(paths.select("design_id").distinct(), planned="true")
+    planned = materialize(derive(paths.select("design_id").distinct(), planned="true"))
     registered = derive(sheets(register, "cell_id"), registered="true")
     runs = lookup_join(registered, planned, ["design_id"], "left").join(
         aggregate(readings, RUN_KEY, readings="count(*)"), "run_uuid", "full"
@@ -42,7 +42,8 @@ def late_arrival_profile(raw: DataFrame, late: DataFrame) -> DataFrame:
     or a ``resend``. The delays of the first two say how long a day's tables keep changing.
     """
     arrivals = materialize(valid_readings(late).where(finite("value")).distinct())
-    touched = lookup_join(raw, arrivals.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+    runs = materialize(arrivals.select(*RUN_KEY).distinct())
+    touched = lookup_join(raw, runs, RUN_KEY, "left_semi")
     stored = observations(valid_readings(touched)).withColumnRenamed("value", "stored")
     compared = arrivals.join(stored, list(READING_KEY), "left")
     spans = " ".join(f"WHEN delay_ms <= {ms} THEN '{name}'" for name, ms in _DELAYS_MS.items())

@@ -7,6 +7,7 @@ TASK_ROWS = "spark.formtrace.taskRows"
 BROADCAST_BYTES = "spark.formtrace.broadcastBytes"
 RUN_BUCKETS = "spark.formtrace.runBuckets"
 PERIOD_MILLIS = "spark.formtrace.periodMillis"
+STREAM_PERIOD_MILLIS = "spark.formtrace.streamPeriodMillis"
 
 
 def _positive(spark: SparkSession, key: str, default: int) -> int:
@@ -32,10 +33,15 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def run_buckets(spark: SparkSession) -> int:
-    """Number of folders in a new table that is addressable by run; grows with the cluster."""
-    return _positive(spark, RUN_BUCKETS, max(8, spark.sparkContext.defaultParallelism))
+    """Number of folders that the runs of a period are spread over in a table written anew."""
+    return _positive(spark, RUN_BUCKETS, 8)
 
 
 def period_ms(spark: SparkSession) -> int:
-    """Time span of one folder in a new time-partitioned table, the unit that a merge rewrites."""
-    return _positive(spark, PERIOD_MILLIS, 86_400_000)
+    """Time span of the partitions that a batch job writes, the unit that a correction rewrites."""
+    return _positive(spark, PERIOD_MILLIS, 7 * 86_400_000)
+
+
+def stream_period_ms(spark: SparkSession) -> int:
+    """Time span of the partitions that a stream writes, the unit that a batch rewrites."""
+    return _positive(spark, STREAM_PERIOD_MILLIS, 3_600_000)

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that every path Spark can read works here too."""
 
 import json
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def absolute_uri(self) -> str:
         """The address with its scheme, which means the same to every other application."""
         return self._fs.makeQualified(self._path).toString()
@@ -36,6 +41,15 @@ class Location:
         """What a folder holds directly."""
         return {status.getPath().getName() for status in self._fs.listStatus(self._path)}
 
+    def matches(self, patterns: Iterable[str]) -> set[str]:
+        """The relative paths under this folder that match any of some equally deep patterns."""
+        patterns = list(patterns)
+        if not patterns:
+            return set()
+        found = self._fs.globStatus((self / f"{{{','.join(patterns)}}}")._path) or []
+        depth = patterns[0].count("/") + 1
+        return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in found}
+
     def rename(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -1,16 +1,30 @@
 """Reading Parquet inputs against their declared schemas."""
 
+import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from formtrace.functions import aggregate
 from formtrace.schema import INPUT_SCHEMAS
 from formtrace.sources.files import Location
 
 # By default a stream skips files that were last modified a week before the newest one.
 _NEVER_TOO_OLD = "36500d"
+# Values that no sensor or logger produces, by type. They stand for a column that a file lacks.
+_ABSENCE_MARKS = {
+    "string": "'(formtrace: no such column)'",
+    "double": "-4.9406564584123E-310D",
+    "bigint": "-9223372036854770123L",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06.070809Z'",
+}
+_FILE = "_file"
+_UNEXPECTED = "Unexpected schema in"
 
 
 class SchemaError(ValueError):
@@ -32,7 +46,7 @@ def conform(rows: DataFrame, schema: StructType, origin: str = "the input") -> D
             actual, declared = found[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"column {field.name} is {actual}, not {declared}")
     if problems:
-        raise SchemaError(f"Unexpected schema in {origin}: {'; '.join(problems)}")
+        raise SchemaError(f"{_UNEXPECTED} {origin}: {'; '.join(problems)}")
     return rows.toDF(*names).selectExpr(*schema.names)
 
 
@@ -42,35 +56,86 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_checked`` for a folder whose files may each have another schema.
+
+    Types are checked now, from the footers. A missing column fails the job that scans the rows,
+    which needs no pass of its own; run that job under ``schema_errors``.
+    """
+    _check_footers(spark, [path], schema)
+    marked = spark.read.schema(_with_absence_marks(schema)).parquet(path)
+    return _guarded(marked, schema).drop(_FILE)
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land under ``path``, or that one file, as a stream."""
+    """The Parquet files that land under ``path``, or that one file, as a stream.
+
+    Each of its batches has to go through ``checked_batch``.
+    """
     source = Location(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
+    reader = spark.readStream.schema(_with_absence_marks(schema))
+    reader = reader.option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    is_file = source.is_file()
-    if is_file or any(not name.startswith(("_", ".")) for name in source.names()):
-        conform(spark.read.parquet(path), schema, path)
     # The file source takes a single file only in the guise of a pattern.
-    return reader.parquet(f"{source.uri[:-1]}[{source.uri[-1]}]" if is_file else source.uri)
+    pattern = f"{source.uri[:-1]}[{source.uri[-1]}]" if source.is_file() else source.uri
+    return _guarded(reader.parquet(pattern), schema)
 
 
-def check_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Raise SchemaError if any one file of a folder lacks a declared column.
+def checked_batch(batch: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of a batch of ``read_stream``; raises SchemaError if one of its files is amiss."""
+    with schema_errors():
+        files = [file for (file,) in batch.select(_FILE).distinct().collect()]
+    if files:
+        _check_footers(batch.sparkSession, [_as_pattern(unquote(file)) for file in files], schema)
+    return batch.drop(_FILE)
 
-    Spark looks at one file's schema and reads a column that another file lacks as nulls. So the
-    files in which a column is null throughout are found first, and only those are opened.
-    """
-    filled = aggregate(
-        spark.read.schema(schema).parquet(path),
-        ["_metadata.file_path AS file"],
-        fewest=f"least({', '.join(f'count({name})' for name in schema.names)})",
+
+@contextmanager
+def schema_errors() -> Iterator[None]:
+    """Raise SchemaError in place of the failure of a Spark job that met a faulty file."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if missing := re.search(rf"{_UNEXPECTED} .* is missing", str(failure)):
+            raise SchemaError(missing[0]) from failure
+        if conflict := re.search(r'incompatible data types "\w+" and "\w+"', str(failure)):
+            raise SchemaError(f"{_UNEXPECTED} some files: a column has {conflict[0]}") from failure
+        raise
+
+
+def _as_pattern(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _check_footers(spark: SparkSession, paths: Sequence[str], schema: StructType) -> None:
+    with schema_errors():
+        merged = spark.read.option("mergeSchema", True).parquet(*paths)
+    conform(merged, schema, paths[0] if len(paths) == 1 else f"{len(paths)} new files")
+
+
+def _with_absence_marks(schema: StructType) -> StructType:
+    """Spark fills a column that a file lacks with its default, which is otherwise null."""
+    return StructType(
+        [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _mark(f)}) for f in schema]
+    )
+
+
+def _mark(field: StructField) -> str:
+    return _ABSENCE_MARKS[field.dataType.simpleString()]
+
+
+def _guarded(rows: DataFrame, schema: StructType) -> DataFrame:
+    refusals = " ".join(
+        f"WHEN {field.name} = {_mark(field)} THEN raise_error("
+        f"concat('{_UNEXPECTED} ', {_FILE}, ': column {field.name} is missing'))"
+        for field in schema
     )
-    suspects = filled.where("fewest = 0").selectExpr("url_decode(replace(file, '+', '%2B'))")
-    for (file,) in suspects.toLocalIterator():
-        conform(spark.read.parquet(file), schema, file)
+    named = rows.selectExpr(*schema.names, f"_metadata.file_path AS {_FILE}")
+    unmarked = (named[name].alias(name, metadata={}) for name in named.columns)
+    return named.where(f"CASE {refusals} ELSE true END").select(*unmarked)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

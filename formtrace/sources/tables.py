@@ -1,49 +1,33 @@
-"""Result tables: plain Parquet folders, written with Spark's own overwrite modes.
+"""Result tables: plain Parquet folders, written with Spark's own save modes.
 
 Beside the folders, ``_tables/<name>.json`` notes each table's columns, how it is partitioned, what
 it was built from and whether its last write finished.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from formtrace import settings
+from formtrace.functions import join_null_safe, one_of
+from formtrace.session import side_by_side
 from formtrace.sources.files import Location, OwnFolder
+from formtrace.sources.layouts import Layout, at_any_time
 from formtrace.sources.parquet import parquet_writer
 from formtrace.sources.scratch import materialize, scratch_folder
 
 _BATCH = "batch"
+_READY = "_ready.json"
 
 
 class IncompleteTableError(RuntimeError):
     """The table was never written, or its last write did not finish."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Rows go to the folder ``<column>=<expression>``, sorted by ``order`` within each file."""
-
-    column: str
-    expression: str
-    order: Sequence[str] = ()
-
-
-def by_run(spark: SparkSession, *order: str) -> Layout:
-    """For fetching runs: a run lies in one folder, and Parquet statistics find it in there."""
-    bucket = f"pmod(xxhash64(run_uuid), {settings.run_buckets(spark)})"
-    return Layout("run_bucket", bucket, ("run_uuid", *order))
-
-
-def by_time(spark: SparkSession, ts: str = "ts", order: Sequence[str] = ()) -> Layout:
-    """For updates: late readings touch a few recent folders, however long the history is."""
-    return Layout("period_id", f"coalesce(floor({ts} / {settings.period_ms(spark)}), 0)", order)
-
-
 @dataclass(frozen=True)
 class Note:
     """What is known about a stored table."""
@@ -54,9 +38,36 @@ class Note:
     built_from: str | None = None
     complete: bool = False
     in_batches: bool = False
-    # Folder under ``_staging`` with merged partitions that may not all be in place yet.
+    # If the last write replaced only some partitions: those, and the version before it.
+    changed: Sequence[str] | None = None
+    changed_since: str | None = None
+    # Folder under ``_staging`` with the rows of the last write, which may not all be in place yet.
     staged: str | None = None
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [*(self.layout.columns if self.layout else ()), *([_BATCH] * self.in_batches)]
+
+    def successor(self, changed: Collection[str] | None = None) -> "Note":
+        """The note after a write to these partitions, or to any."""
+        return replace(
+            self,
+            version=uuid4().hex,
+            built_from=None,
+            complete=True,
+            changed=None if changed is None else sorted(changed),
+            changed_since=None if changed is None else self.version,
+        )
+
+
+@dataclass(frozen=True)
+class Change:
+    """New rows, with partition columns, for a table or for the partitions ``note.changed``."""
+
+    table: "Table"
+    rows: DataFrame
+    note: Note
+
 
 class Table:
     """The table ``name`` under a root folder. It expects one writer at a time.
@@ -70,14 +81,17 @@ class Table:
             raise ValueError(f"Not a table name: {name!r}")
         self.spark = root.spark
         self.name = name
+        self.root = root
         self.folder = root / name
-        self._root = root
         self._layout = layout
         self._note_file = root / f"_tables/{name}.json"
 
     def note(self) -> Note | None:
         """The table's note, or None if it was never written."""
         saved = self._note_file.read_json()
+        if saved and saved["staged"]:
+            ready = (self.root / f"_staging/{saved['staged']}/{_READY}").read_json()
+            saved = ready[self.name] if ready else saved | {"staged": None}
         return saved and Note(**saved | {"layout": saved["layout"] and Layout(**saved["layout"])})
 
     def is_complete(self) -> bool:
@@ -93,93 +107,92 @@ class Table:
         """Changes with every write."""
         return self._complete_note().version
 
-    def read(self) -> DataFrame:
-        """All rows, with the columns and types they were written with."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, with the columns they were written with."""
         note = self._complete_note()
-        return _declared(self._scan(note), note)
+        return _declared(self._scan(note, partitions), note)
 
-    def read_run(self, run_uuid: int) -> DataFrame:
-        """One run's rows. Of a table laid out by run, only that run's folder is opened."""
-        note = self._complete_note()
-        is_run = F.col("run_uuid") == run_uuid
-        if note.layout is None or note.layout.column != "run_bucket":
-            return self.read().where(is_run)
-        wanted = self.spark.range(1).select(F.lit(run_uuid).cast("bigint").alias("run_uuid"))
-        return self.read_near(wanted).where(is_run)
-
-    def read_near(self, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
+    def read_near(self, rows: DataFrame) -> DataFrame:
         """The content of only those partitions that ``rows`` would be written to."""
-        note = self._complete_note()
-        stored = self._scan(note, _partitions_of(rows, note.layout))
-        if before_batch is not None:
-            stored = stored.where(F.col(_BATCH) < before_batch)
-        return _declared(stored, note)
+        layout = self._complete_note().layout
+        return self.read(layout and layout.partitions_of(rows))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one ``append`` added."""
-        note = self._complete_note()
-        return _declared(self._scan(note).where(F.col(_BATCH) == batch_id), note)
+    def read_around(self, runs: DataFrame) -> DataFrame:
+        """The content of the partitions that may hold ``run_uuid, first_ts, last_ts``."""
+        layout = self._complete_note().layout
+        if layout is None:
+            return self.read()
+        found = (layout.partitions_for(runs, folder) for folder, _ in self.sources())
+        return self.read(set().union(*found))
+
+    def read_run(self, run_uuid: int) -> DataFrame:
+        """One run's rows. Of a partitioned table, only the folders of its bucket are opened."""
+        wanted = self.spark.range(1).select(F.lit(run_uuid).cast("bigint").alias("run_uuid"))
+        return self.read_around(at_any_time(wanted)).where(F.col("run_uuid") == run_uuid)
+
+    def sources(self, note: Note | None = None) -> list[tuple[Location, str]]:
+        """The folders that hold the rows just now, each with the condition for those that count."""
+        note = note or self._complete_note()
+        staged = self._staged_folder(note)
+        if staged is None:
+            return [(self.folder, "true")]
+        if note.changed is None:
+            return [(staged, "true")]
+        is_staged = one_of(note.layout.partition, note.changed)
+        return [(staged, "true"), (self.folder, f"NOT {is_staged}")]
+
+    def overwrite(self, rows: DataFrame, built_from: str | None = None) -> "Table":
+        """Create or fully replace the table. Earlier rows stay readable, also if this fails."""
+        if not self.is_complete():
+            return self.rebuild(rows, built_from)
+        self.settle()
+        commit([Change(self, _gather(rows, self._layout), self._new_note(rows, built_from))])
+        return self
 
-    def overwrite(
+    def rebuild(
         self, rows: DataFrame, built_from: str | None = None, arranged: Layout | None = None
     ) -> "Table":
-        """Create or fully replace the table. It counts as incomplete until the write is done.
+        """Like ``overwrite`` at half the cost, but the table is incomplete until this succeeds.
 
         ``arranged`` is the layout that the rows come in. If it is the table's, nothing is shuffled.
         """
-        note = self._begin(rows, self._layout, built_from=built_from)
-        in_place = arranged and note.layout and arranged.expression == note.layout.expression
-        _write(_arrange(rows, note.layout, gather=not in_place), self.folder, note, "static")
-        self._save(replace(note, complete=True))
+        note, layout = self._new_note(rows, built_from), self._layout
+        self._save(replace(note, complete=False))
+        in_place = arranged and layout and arranged.columns == layout.columns
+        placed = layout.place(rows) if in_place else _gather(rows, layout)
+        _write(placed, self.folder, note, "static")
+        self._save(note)
         return self
 
-    def copy_from(self, source: "Table") -> None:
-        """Create or fully replace the table with another one's rows, sparing its readers.
+    def copying(self, source: "Table") -> Change:
+        """The change that makes this table a copy of another, layout included, without a shuffle.
 
-        An existing table keeps its layout, and its old files stay until the new ones are all
-        written. Only if a partition has to vanish is the folder emptied first.
+        If it is a copy of the version before, only the partitions that have changed are written.
         """
-        rows, earlier = source.read(), self.note()
-        layout = earlier.layout if earlier else self._layout
-        old = _partitions_in(self.folder) if earlier and self.folder.exists() else set()
-        mode = "dynamic" if old and old <= _partitions_of(rows, layout) else "static"
-        note = self._begin(rows, layout, built_from=source.version())
-        _write(_arrange(rows, layout), self.folder, note, mode)
-        self._save(replace(note, complete=True))
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch of a stream. Adding a batch again replaces it instead of doubling it."""
-        note = self.note()
-        is_new = note is None or not note.complete
-        if is_new:
-            note = self._begin(rows, self._layout, in_batches=True)
-        elif not note.in_batches:
-            raise ValueError(f"{self.folder.uri} was written whole and cannot take batches")
-        batch = _arrange(rows, note.layout).withColumn(_BATCH, F.lit(batch_id))
-        _write(batch, self.folder, note, "static" if is_new else "dynamic")
-        self._save(replace(note, complete=True, version=uuid4().hex))
+        theirs, ours = source._complete_note(), self.settle()
+        follows = theirs.changed is not None and self.is_built_from(theirs.changed_since)
+        note = ours.successor(theirs.changed) if follows else theirs.successor()
+        rows = source._scan(theirs, note.changed)
+        return Change(self, rows, replace(note, built_from=theirs.version, staged=None))
+
+    def merging(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> Change:
+        """The change that makes the partitions that ``rows`` fall in ``combine(stored, rows)``.
+
+        ``rows`` is read several times, so pass a stored table.
+        """
+        note = self.settle()
+        if note is None or not note.complete:
+            merged = combine(rows.limit(0), rows)
+            return Change(self, _gather(merged, self._layout), self._new_note(merged))
+        touched = note.layout and note.layout.partitions_of(rows)
+        merged = _declared(combine(self.read(touched), rows), note)
+        return Change(self, _gather(merged, note.layout), note.successor(touched))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``.
-
-        The new partitions are staged in full before any old one is replaced. If the merge stops
-        after that, readers get the staged rows and the next merge puts them in place. ``rows``
-        is read several times, so pass a stored table.
-        """
-        if not self.is_complete():
-            self.overwrite(combine(rows.limit(0), rows))
-            return
-        note = self._install_staged(self._complete_note())
-        if note.in_batches:
-            raise ValueError(f"{self.folder.uri} is written in batches and cannot be merged into")
-        merged = _declared(combine(self.read_near(rows), rows), note)
-        staging = OwnFolder(self._root / "_staging", self.name)
-        _write(_arrange(merged, note.layout), staging, note, "static")
-        staged = staging.uri.rpartition("/")[2]
-        note = replace(note, staged=staged, version=uuid4().hex, built_from=None)
-        self._save(note)
-        self._install_staged(note)
-        staging.remove()
+        """Make the change that ``merging`` describes."""
+        commit([self.merging(rows, combine)])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same keys."""
@@ -192,39 +205,108 @@ class Table:
         else:
             self.overwrite(rows)
 
+    def extend(self, rows: DataFrame) -> set[str]:
+        """Add stored rows as new files; returns their partitions. After a stop, some may be in."""
+        note = self.settle()
+        if note is None or not note.complete:
+            self.overwrite(rows)
+            return set()
+        touched = note.layout.partitions_of(rows)
+        if touched:
+            # Before and after, so that nothing built from a part of the rows counts as up to date.
+            self._save(note.successor())
+            _write(note.layout.gather(_declared(rows, note)), self.folder, note, "append")
+            self._save(note.successor())
+        return touched
+
+    def extend_unseen(self, distinct_rows: DataFrame) -> set[str]:
+        """Add the rows that the table lacks, which is safe to repeat; returns their partitions."""
+        if not self.is_complete():
+            return self.extend(distinct_rows)
+        rows = materialize(distinct_rows)
+        unseen = join_null_safe(rows, self.read_near(rows), rows.columns, "left_anti")
+        return self.extend(materialize(unseen))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch of a stream. Adding a batch again replaces it instead of doubling it."""
+        note = self.note()
+        is_new = note is None or not note.complete
+        if is_new:
+            note = replace(self._new_note(rows), in_batches=True, complete=False)
+            self._save(note)
+        elif not note.in_batches:
+            raise ValueError(f"{self.folder.uri} was written whole and cannot take batches")
+        batch = _gather(rows, note.layout).withColumn(_BATCH, F.lit(batch_id))
+        _write(batch, self.folder, note, "static" if is_new else "dynamic")
+        self._save(note.successor())
+
+    def settle(self) -> Note | None:
+        """Put staged rows in place, so that the table can be written again; returns its note."""
+        note = self._own_note()
+        if note is None or note.staged is None:
+            return note
+        if staged := self._staged_folder(note):
+            _install(staged, self.folder, note)
+        note = replace(note, staged=None)
+        self._save(note)
+        return note
+
+    def _own_note(self) -> Note | None:
+        note = self.note()
+        if note is None and self.folder.exists():
+            raise FileExistsError(f"{self.folder.uri} is not a table of this library")
+        return note
+
     def _complete_note(self) -> Note:
         note = self.note()
         if note is None or not note.complete:
             raise IncompleteTableError(f"{self.folder.uri} is missing or only partly written")
         return note
 
+    def _new_note(self, rows: DataFrame, built_from: str | None = None) -> Note:
+        self._own_note()
+        schema = rows.schema.toNullable().jsonValue()
+        return Note(schema, self._layout, uuid4().hex, built_from, complete=True)
+
     def _save(self, note: Note) -> None:
         self._note_file.write_json(asdict(note))
 
-    def _begin(self, rows: DataFrame, layout: Layout | None, **facts) -> Note:
-        if self.folder.exists() and self.note() is None:
-            raise FileExistsError(f"{self.folder.uri} is not a table of this library")
-        note = Note(rows.schema.toNullable().jsonValue(), layout, uuid4().hex, **facts)
-        self._save(note)
-        return note
+    def _staged_folder(self, note: Note) -> Location | None:
+        folder = note.staged and self.root / f"_staging/{note.staged}/{self.name}"
+        return folder if folder and folder.exists() else None
 
-    def _install_staged(self, note: Note) -> Note:
-        if note.staged:
-            staged = _load(self._root / f"_staging/{note.staged}", note)
-            _write(staged, self.folder, note, "dynamic")
-            note = replace(note, staged=None)
-            self._save(note)
-        return note
+    def _scan(self, note: Note, partitions: Collection[str] | None) -> DataFrame:
+        parts = (_load(at, note, partitions).where(counts) for at, counts in self.sources(note))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def commit(changes: Sequence[Change], on_move: Callable[[], None] = lambda: None) -> None:
+    """Change tables under one root, all of them or none.
 
-    def _scan(self, note: Note, partitions: set[str] | None = None) -> DataFrame:
-        if not note.staged:
-            return _load(self.folder, note, partitions)
-        staging = self._root / f"_staging/{note.staged}"
-        staged = _load(staging, note, partitions)
-        if note.layout is None:
-            return staged
-        wanted = _partitions_in(self.folder) if partitions is None else partitions
-        return staged.unionByName(_load(self.folder, note, wanted - _partitions_in(staging)))
+    All new rows are staged before any old ones are touched, and one file then declares them ready.
+    From there on readers get the staged rows, until these are in place. If that is interrupted, the
+    next writer of each table finishes it. ``on_move`` is called whenever their ``sources`` change.
+    """
+    changes = [change for change in changes if change.note.changed != []]
+    if not changes:
+        return
+    root = changes[0].table.root
+    staging = OwnFolder(root / "_staging", "change")
+    notes = {c.table.name: replace(c.note, staged=staging.name) for c in changes}
+    writes = (partial(_write, c.rows, staging / c.table.name, c.note, "static") for c in changes)
+    try:
+        side_by_side(root.spark, writes)
+    except Exception:
+        staging.remove()
+        raise
+    for table in (change.table for change in changes):
+        so_far = table.note() or replace(notes[table.name], complete=False)
+        table._save(replace(so_far, staged=staging.name))
+    (staging / _READY).write_json({name: asdict(note) for name, note in notes.items()})
+    on_move()
+    side_by_side(root.spark, [change.table.settle for change in changes])
+    on_move()
+    staging.remove()
 
 
 def scratch_table(spark: SparkSession, name: str, layout: Layout | None = None) -> Table:
@@ -232,50 +314,51 @@ def scratch_table(spark: SparkSession, name: str, layout: Layout | None = None)
     return Table(scratch_folder(spark), name, layout)
 
 
-def _partition_columns(note: Note) -> list[str]:
-    return ([note.layout.column] if note.layout else []) + ([_BATCH] if note.in_batches else [])
+def _install(staged: Location, folder: Location, note: Note) -> None:
+    """Partitions are replaced one by one where possible, which keeps the others readable."""
+    if not folder.exists():
+        staged.rename(folder)
+        return
+    rows, layout = _load(staged, note), note.layout
+    if note.changed is None:
+        old = layout and layout.partitions_in(folder)
+        none_vanishes = old and old <= layout.partitions_in(staged)
+        _write(rows, folder, note, "dynamic" if none_vanishes else "static")
+        return
+    _write(rows, folder, note, "dynamic")
+    emptied = layout.partitions_in(folder, note.changed) - layout.partitions_in(staged)
+    nothing, flat = _declared(rows, note).limit(0), replace(note, layout=None)
+    writes = (partial(_write, nothing, folder / name, flat, "static") for name in emptied)
+    side_by_side(folder.spark, writes)
 
 
 def _declared(rows: DataFrame, note: Note) -> DataFrame:
     return rows.selectExpr(*(f"`{field['name']}`" for field in note.schema["fields"]))
 
 
-def _partitions_in(folder: Location) -> set[str]:
-    return {name for name in folder.names() if "=" in name}
-
-
-def _partitions_of(rows: DataFrame, layout: Layout | None) -> set[str] | None:
-    """Folder names, one per partition touched; None stands for the whole table."""
-    if layout is None:
-        return None
-    touched = rows.selectExpr(layout.expression).distinct().collect()
-    return {f"{layout.column}={value}" for (value,) in touched}
-
-
-def _load(folder: Location, note: Note, partitions: set[str] | None = None) -> DataFrame:
+def _load(folder: Location, note: Note, partitions: Collection[str] | None = None) -> DataFrame:
     schema = StructType.fromJson(note.schema)
-    for column in _partition_columns(note):
+    for column in note.partition_columns:
         schema.add(column, LongType())
     reader = folder.spark.read.schema(schema)
     if partitions is None:
         return reader.parquet(folder.uri)
-    paths = [f"{folder.uri}/{name}" for name in sorted(partitions & folder.names())]
-    if not paths:
+    found = note.layout.partitions_in(folder, partitions)
+    if not found:
         return folder.spark.createDataFrame([], schema).limit(0)
+    paths = (f"{folder.uri}/{name}" for name in sorted(found))
     return reader.option("basePath", folder.uri).parquet(*paths)
 
 
-def _arrange(rows: DataFrame, layout: Layout | None, gather: bool = True) -> DataFrame:
-    """Gather each partition's rows for few files; Spark splits a large one over many tasks."""
-    if layout is None:
-        return rows
-    placed = rows.withColumn(layout.column, F.expr(layout.expression))
-    return placed.hint("rebalance", layout.column) if gather else placed
+def _gather(rows: DataFrame, layout: Layout | None) -> DataFrame:
+    return layout.gather(rows) if layout else rows
 
 
-def _write(rows: DataFrame, folder: Location, note: Note, overwrite_mode: str) -> None:
-    partition_columns = _partition_columns(note)
+def _write(rows: DataFrame, folder: Location, note: Note, mode: str) -> None:
+    """``mode`` is ``append``, or how to overwrite: ``static`` all, or ``dynamic`` partitions."""
     if note.layout:
-        rows = rows.sortWithinPartitions(*partition_columns, *note.layout.order)
-    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*partition_columns).save(folder.uri)
+        rows = rows.sortWithinPartitions(*note.partition_columns, *note.layout.order)
+    writer = parquet_writer(rows).partitionBy(*note.partition_columns).mode("append")
+    if mode != "append":
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.save(folder.uri)

@@ -8,8 +8,8 @@ from formtrace.operators.motion import MAGNITUDES, motion_features, with_magnitu
 from formtrace.operators.pivot import pivot_channels
 from formtrace.operators.series import chunked, with_chunk
 from formtrace.schema import CHANNELS, RUN_KEY
+from formtrace.sources.layouts import by_short_time
 from formtrace.sources.scratch import materialize
-from formtrace.sources.tables import by_run, by_time
 from formtrace.streaming.job import RevisingJob
 
 _IN_CHUNK = [*RUN_KEY, "chunk"]
@@ -30,27 +30,27 @@ class MotionFeatures(RevisingJob):
 
     def revise(self, touched: DataFrame) -> None:
         fresh = materialize(pivot_channels(self.readings_in(touched)))
-        chunks = materialize(self._chunk_states(self.filler.edges(with_chunk(fresh)), touched))
+        edges, homes = self.filler.edges(with_chunk(fresh)), self.homes(touched, "chunk")
+        chunks = materialize(self._chunk_states(edges, touched, homes))
 
         needed = chunks.where("needed")
         wide = fresh.unionByName(pivot_channels(self.readings_in(needed.where("NOT touched"))))
         aligned = self.filler.apply(chunked(wide, RUN_KEY), needed.select(*_IN_CHUNK, "carry.*"))
         features = with_chunk(with_magnitudes(motion_features(aligned)))
         revised = features.join(chunks.where("rewrite"), _IN_CHUNK, "left_semi")
-        self.table(layout=by_time(self.spark, order=("run_uuid", "ts"))).upsert(
+        self.table(layout=by_short_time(self.spark, "ts")).upsert(
             revised.selectExpr("run_uuid", "ts", *CHANNELS, *MAGNITUDES), ["run_uuid", "ts"]
         )
         # Stored last, so that a replayed batch still sees which carries it changes.
-        self.table("chunks", by_run(self.spark, "chunk")).upsert(
-            chunks.where("changed").select(*_IN_CHUNK, "edges", "carry"), _IN_CHUNK
-        )
+        changed = chunks.where("changed").select(*_IN_CHUNK, "edges", "carry")
+        self.run_table("chunks", "chunk").upsert(changed.join(homes, "run_uuid"), _IN_CHUNK)
 
-    def _chunk_states(self, new_edges: DataFrame, touched: DataFrame) -> DataFrame:
+    def _chunk_states(self, edges: DataFrame, touched: DataFrame, homes: DataFrame) -> DataFrame:
         """All chunks of the touched runs with their edges, their carry and what to do with them."""
         known = self.table("chunks")
-        chunks = derive(_bundled(new_edges, "edges"), touched="true")
+        chunks = derive(_bundled(edges, "edges"), touched="true")
         if known.is_complete():
-            stored = known.read_near(touched).join(touched, "run_uuid", "left_semi")
+            stored = known.read_near(homes).join(homes, "run_uuid", "left_semi").drop("home")
             others = derive(stored.join(touched, _IN_CHUNK, "left_anti"), touched="false")
             chunks = chunks.unionByName(others, allowMissingColumns=True)
         chunks = materialize(chunks.withColumnRenamed("carry", "old_carry"))

@@ -5,14 +5,17 @@ from pyspark.sql import DataFrame
 
 from formtrace.functions import aggregate, derive, double, finite, floor_to, one_of
 from formtrace.learning import scrap
+from formtrace.operators.joins import Lookup
 from formtrace.operators.motion import SAMPLED_PATH
 from formtrace.operators.readings import force_samples, position_samples
-from formtrace.operators.runs import RUNTIME_S
+from formtrace.operators.runs import MAX_PAUSE_MS, RUNTIME_S, sheets
 from formtrace.operators.series import with_chunk
 from formtrace.operators.stretches import Stretches
 from formtrace.schema import AXES, FORCES, ROBOT_KEY, RUN_KEY
+from formtrace.sources.compaction import compact_crowded
 from formtrace.sources.files import Location
-from formtrace.sources.tables import by_run, by_time
+from formtrace.sources.layouts import by_short_time
+from formtrace.sources.scratch import materialize
 from formtrace.streaming.job import RevisingJob
 
 _USABLE_FORCE = f"{one_of('field', FORCES)} AND {finite('value')}"
@@ -26,10 +29,10 @@ class RunReport(RevisingJob):
     keys = ROBOT_KEY
 
     def revise(self, touched: DataFrame) -> None:
-        readings = self.readings_in(touched)
+        readings, homes = self.readings_in(touched), self.homes(touched, "chunk")
         spans = aggregate(with_chunk(readings), _IN_CHUNK, first_ts="min(ts)", last_ts="max(ts)")
         lengths = SAMPLED_PATH.within_chunks(position_samples(readings))
-        chunks = self.renew_summaries(spans.join(lengths, _IN_CHUNK, "left"), _IN_CHUNK, touched)
+        chunks = self.renew_summaries(spans.join(lengths, _IN_CHUNK, "left"), _IN_CHUNK, homes)
         times = aggregate(
             chunks, ROBOT_KEY, run_starttime="min(first_ts)", run_endtime="max(last_ts)"
         )
@@ -40,7 +43,7 @@ class RunReport(RevisingJob):
             "coalesce(points, 0) AS positions",
             "distance",
         )
-        self.table(layout=by_run(self.spark)).upsert(report, ROBOT_KEY)
+        self.run_table().upsert(report.join(homes, "run_uuid"), ROBOT_KEY)
 
 
 class ActivitySessions(RevisingJob):
@@ -48,18 +51,19 @@ class ActivitySessions(RevisingJob):
 
     name = "load_cell_sessions"
     keys = ROBOT_KEY
-    sessions = Stretches(ROBOT_KEY, {"ticks": "sum"}, max_pause_ms=15_000)
+    sessions = Stretches(ROBOT_KEY, {"ticks": "sum"}, max_pause_ms=MAX_PAUSE_MS)
 
     def worth_keeping(self, readings: DataFrame) -> DataFrame:
         return readings.select(*ROBOT_KEY, "ts").distinct()
 
     def revise(self, touched: DataFrame) -> None:
         ticks = derive(self.readings_in(touched).distinct(), ticks="1")
-        pieces = self.renew_summaries(self.sessions.within_chunks(ticks), _IN_CHUNK, touched)
+        homes = self.homes(touched, "chunk")
+        pieces = self.renew_summaries(self.sessions.within_chunks(ticks), _IN_CHUNK, homes)
         sessions = self.sessions.across_chunks(pieces).selectExpr(
             *ROBOT_KEY, "start_ts", "end_ts", "ticks", "(end_ts - start_ts) / 1000 AS duration_s"
         )
-        self.table(layout=by_run(self.spark, "start_ts")).upsert(sessions, ROBOT_KEY)
+        self.run_table().upsert(sessions.join(homes, "run_uuid"), ROBOT_KEY)
 
 
 class ForceWindows(RevisingJob):
@@ -86,7 +90,7 @@ class ForceWindows(RevisingJob):
             peak_force="max(f)",
         )
         whole = self.covered_by(touched, windows, "window_start", self.reach_ms)
-        table = self.table(layout=by_time(self.spark, "window_start"))
+        table = self.table(layout=by_short_time(self.spark, time="window_start"))
         table.upsert(whole, [*ROBOT_KEY, "window_start"])
 
 
@@ -120,14 +124,17 @@ class ForcePositionPairs(RevisingJob):
             .where(f"abs(force_ts - position_ts) <= {self.reach_ms}")
             .select(*key, "f", *AXES)
         )
-        self.table(layout=by_time(self.spark, "force_ts")).upsert(pairs, key)
+        self.table(layout=by_short_time(self.spark, time="force_ts")).upsert(pairs, key)
 
 
 class ScrapWarnings(RevisingJob):
-    """Per run under load, its current scrap score and when that first passed the threshold.
+    """Every run's current scrap score, and a log of the warnings that were issued.
 
-    ``model`` was saved by ``scrap.train_early_warning``. A score uses only earlier readings, so
-    ``warned_at`` is when a live stream would have warned, however the files were batched.
+    ``model`` was saved by ``scrap.train_early_warning``. A score uses only the readings up to its
+    own time. ``status`` is ``at_risk`` or ``normal`` by the latest score, and ``no_load`` for a run
+    whose load cells have not shown contact with a sheet, be they idle or dead. ``first_above`` is
+    when the score first passed the threshold, going by all readings so far, so a late reading can
+    move or clear it. A warning, once logged, is never withdrawn.
     """
 
     name = "load_cell_scrap_warnings"
@@ -138,23 +145,36 @@ class ScrapWarnings(RevisingJob):
         self, root: Location, register: DataFrame, model: Location, threshold: float = 0.6
     ):
         super().__init__(root)
-        self.register = register
+        self.sheets = Lookup(sheets(register), RUN_KEY)
         self.model = LogisticRegressionModel.load(model.uri)
         self.threshold = threshold
+        self.log = self.table("log", by_short_time(self.spark, time="warned_at"))
 
     def worth_keeping(self, readings: DataFrame) -> DataFrame:
-        return readings.where(_USABLE_FORCE)
+        signs_of_life = aggregate(readings, RUN_KEY, ts="min(ts)")
+        return readings.where(_USABLE_FORCE).unionByName(signs_of_life, allowMissingColumns=True)
 
     def revise(self, touched: DataFrame) -> None:
+        homes, limit = self.homes(touched, "chunk"), double(self.threshold)
         renewed = scrap.force_levels(self.readings_in(touched))
         renewed = self.covered_by(touched, renewed, "ts", scrap.LEVEL_MS)
-        levels = self.renew_summaries(renewed, [*ROBOT_KEY, "ts"], touched)
-        warnings = aggregate(
-            scrap.score_progress(levels, self.register, self.model),
+        levels = self.renew_summaries(renewed, [*ROBOT_KEY, "ts"], homes)
+        scores = aggregate(
+            scrap.score_progress(levels, self.sheets, self.model),
             RUN_KEY,
             scored_until="max(ts)",
             scrap_score="max_by(score, ts)",
-            warned=f"max(score) > {double(self.threshold)}",
-            warned_at=f"min(ts) FILTER (WHERE score > {double(self.threshold)})",
+            first_above=f"min(ts) FILTER (WHERE score > {limit})",
         )
-        self.table(layout=by_run(self.spark)).upsert(warnings, RUN_KEY)
+        status = f"""CASE WHEN scrap_score IS NULL THEN 'no_load'
+                          WHEN scrap_score > {limit} THEN 'at_risk' ELSE 'normal' END"""
+        runs = materialize(derive(homes.join(scores, "run_uuid", "left"), status=status))
+        warnings = runs.selectExpr("run_uuid", "first_above AS warned_at").dropna()
+        compact_crowded(self.log, self.log.extend_unseen(warnings))
+        self.run_table().upsert(runs, RUN_KEY)
+
+    def result(self) -> DataFrame:
+        """Each run's state, with ``warned`` and the time of its earliest warning."""
+        earliest = aggregate(self.log.read(), RUN_KEY, warned_at="min(warned_at)")
+        runs = super().result().join(earliest, "run_uuid", "left")
+        return derive(runs, warned="warned_at IS NOT NULL")

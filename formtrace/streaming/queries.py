@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formtrace.functions import aggregate
 from formtrace.learning import scrap, splits
 from formtrace.operators.readings import read_valid
 from formtrace.plans.corrections import ObservationStore
+from formtrace.plans.refresh import Refresh, refresh_and_publish
+from formtrace.plans.reports import peak_report
+from formtrace.plans.stages import RAW, UNKEYED, stage
+from formtrace.plans.uploads import add_uploads
+from formtrace.schema import ROBOT_KEY
 from formtrace.sources.inputs import input_path, read_input
 from formtrace.sources.scratch import scratch_folder
+from formtrace.sources.tables import Table
 from formtrace.streaming import features, ingest, monitors
 
 
@@ -19,6 +26,17 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.RawIngest(scratch_folder(spark)).catch_up(_landing(data_dir))
 
 
+def combine_feeds_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill one raw table by reload, stream and uploads, and publish what is built from it."""
+    warehouse, target = scratch_folder(spark), scratch_folder(spark)
+    Refresh(spark, _landing(data_dir), warehouse.uri).run_stages(stage(RAW), stage(UNKEYED))
+    ingest.RawIngest(warehouse).catch_up(input_path(data_dir, "late_readings"))
+    add_uploads(read_input(spark, data_dir, "logger_files"), warehouse)
+    refresh_and_publish(spark, None, warehouse.uri, target.uri)
+    sizes = aggregate(Table(warehouse, RAW).read(), ROBOT_KEY, raw_rows="count(*)")
+    return sizes.join(peak_report(target), list(ROBOT_KEY))
+
+
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each value outside its sensor's range, raised as it arrives."""
     job = ingest.RangeAlerts(scratch_folder(spark), read_input(spark, data_dir, "sensor_channels"))
@@ -73,4 +91,4 @@ def stream_scrap_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     scrap.train_early_warning(readings, earlier, root / "model")
     warnings = monitors.ScrapWarnings(root, register, root / "model").catch_up(_landing(data_dir))
     verdicts = register.select("run_uuid", "scrapped")
-    return warnings.join(split, "run_uuid").join(verdicts, "run_uuid", "left")
+    return warnings.join(split, "run_uuid", "left").join(verdicts, "run_uuid", "left")

@@ -50,5 +50,7 @@ def assert_same_rows(actual, expected, rtol: float = 1e-9, atol: float = 1e-7) -
             assert got.to_pylist() == wanted.to_pylist(), f"lists differ in {name}"
         elif got.type == wanted.type == pa.float64():
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol, atol, err_msg=name)
+        elif pa.types.is_timestamp(got.type):
+            assert got.equals(wanted.cast(got.type)), f"instants differ in {name}"
         else:
             assert got.equals(wanted), f"{name} differs: {got.type} against {wanted.type}"

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +40,19 @@ def configured(spark, conf: dict[str, str]):
                 spark.conf.unset(key)
 
 
+@contextmanager
+def unreadable(files: list[Path]):
+    """The files are deliberately corrupted for a while, and must not be replaced meanwhile."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in files:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
@@ -83,11 +97,18 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_folder(tmp_path_factory.mktemp("odd"))
 
 
+def data_folder(name: str) -> str:
+    """One of the generated data sets; a test that needs it is skipped without them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the generated data sets")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def hundred_runs() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def thousand_runs() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")

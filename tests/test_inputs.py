@@ -12,10 +12,11 @@ from formtrace.functions import epoch_ms
 from formtrace.schema import SENSOR_READINGS
 from formtrace.sources.inputs import (
     SchemaError,
-    check_every_file,
     conform,
     fingerprint,
     read_checked,
+    read_landed,
+    schema_errors,
 )
 from formtrace.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from tests.odd_data import EPOCH, reading, write_table
@@ -44,15 +45,28 @@ def test_a_changed_schema_is_refused(spark, columns, message):
         conform(rows, SENSOR_READINGS)
 
 
+def count_landed(spark, folder) -> int:
+    with schema_errors():
+        return read_landed(spark, str(folder), SENSOR_READINGS).count()
+
+
+def test_a_wrong_type_in_just_one_file_is_found(spark, tmp_path):
+    write_table(tmp_path / "a.parquet", "sensor_readings", [ROW])
+    narrow = pq.read_table(tmp_path / "a.parquet").set_column(3, "robot_id", pa.array([1], "int32"))
+    pq.write_table(narrow, tmp_path / "b.parquet")
+    with pytest.raises(SchemaError, match="incompatible data types"):
+        count_landed(spark, tmp_path)
+
+
 def test_a_column_missing_from_just_one_file_is_found(spark, tmp_path):
     write_table(tmp_path / "a.parquet", "sensor_readings", [ROW])
     write_table(tmp_path / "b +1.parquet", "sensor_readings", [reading(1, 1, "x", 0, None)])
-    check_every_file(spark, str(tmp_path), SENSOR_READINGS)
+    count_landed(spark, tmp_path)
 
     pq.write_table(pq.read_table(tmp_path / "a.parquet").drop("value"), tmp_path / "c.parquet")
     assert read_checked(spark, str(tmp_path), SENSOR_READINGS).count() == 3
     with pytest.raises(SchemaError, match=r"c\.parquet: column value is missing"):
-        check_every_file(spark, str(tmp_path), SENSOR_READINGS)
+        count_landed(spark, tmp_path)
 
 
 def test_the_fingerprint_follows_the_files(spark, tmp_path):

@@ -10,7 +10,12 @@ from formtrace.operators.joins import lookup_join
 from formtrace.operators.motion import total_distance
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
+from formtrace.operators.runs import run_summary
+from formtrace.plans.access import serve_requests
 from formtrace.schema import RUN_KEY
+from formtrace.sources.layouts import by_run
+from formtrace.sources.tables import Table
+from tests.conftest import configured
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -52,6 +57,10 @@ def test_the_readings_are_parsed_once(spark, odd_dir, name):
     assert final_plan(QUERIES[name](spark, odd_dir)).count("FileScan") == 1
 
 
+def test_the_run_summary_needs_one_scan(spark, odd_dir):
+    assert final_plan(run_summary(read_valid(spark, odd_dir))).count("FileScan") == 1
+
+
 def test_a_filter_on_the_run_reaches_the_scan(spark, odd_dir):
     one_run = align_channels(read_valid(spark, odd_dir)).where("run_uuid = 20")
     scans = one_run._jdf.queryExecution().sparkPlan().collectLeaves()
@@ -76,6 +85,26 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_heavy_key(spark, as_if_huge):
     ]
 
 
+def test_copies_of_one_row_are_spread_too(spark, as_if_huge):
+    copies = spark.range(0, 9000, 1, 30).selectExpr("1L AS run_uuid")
+    joined = lookup_join(copies, spark.range(5).toDF("run_uuid"), RUN_KEY)
+    assert largest_task_share(joined) < 0.6
+
+
+def test_the_requests_for_a_popular_run_are_served_by_many_tasks(spark, as_if_huge, root):
+    rows = spark.range(6000).selectExpr("id DIV 20 AS run_uuid", "id % 20 AS ts")
+    requests = spark.range(6000).selectExpr(
+        "id AS request_id",
+        "IF(id % 3 = 0, 7, id DIV 20) AS run_uuid",
+        *(f"timestamp(NULL) AS {bound}" for bound in ("from_time", "to_time")),
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        served = serve_requests(Table(root, "wide", by_run(spark)).overwrite(rows), requests)
+        sizes = served.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert sizes.sum() == 6000 * 20
+    assert sizes.max() <= 3 * sizes.median()
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, odd_dir):
     plan = final_plan(QUERIES["top_force_peaks"](spark, odd_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

@@ -1,5 +1,6 @@
 """The daily refresh, its restart, corrections and the ways to get at the results."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from formtrace import settings
 from formtrace.catalog import QUERIES
 from formtrace.cli import main
+from formtrace.definitions import with_definitions
 from formtrace.operators.motion import total_jerk
 from formtrace.plans import corrections, publish, refresh, stages
 from formtrace.plans.access import fetch_run
@@ -18,9 +20,10 @@ from formtrace.schema import CHANNELS, READING_KEY
 from formtrace.sources.csv_export import export_csv, read_csv
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import input_path, read_input
-from formtrace.sources.tables import IncompleteTableError, Table, by_run
+from formtrace.sources.layouts import by_run
+from formtrace.sources.tables import IncompleteTableError, Table
 from tests import odd_data
-from tests.compare import assert_same_rows, defined
+from tests.compare import assert_same_rows, defined, run_sql
 from tests.conftest import configured
 from tests.odd_data import MIDNIGHT, SHARED_CLOCK, instant, reading, write_folder, write_table
 
@@ -122,6 +125,35 @@ def test_corrections_in_any_order_equal_a_full_refresh(spark, odd_dir, corrected
     assert len(quarantined) and quarantined.arrival_id.is_unique
 
 
+def test_corrections_outlast_a_refresh(spark, odd_dir, corrected_dir):
+    expected = run_sql(
+        corrected_dir,
+        with_definitions(
+            """SELECT * FROM daily_refresh JOIN (
+                   SELECT run_uuid, robot_id, count(*) AS clean_rows, sum(abs(value)) AS abs_sum
+                   FROM clean_rows GROUP BY ALL
+               ) USING (run_uuid, robot_id)"""
+        ),
+    )
+    stages_of = QUERIES["lasting_corrections"](spark, odd_dir, instant(MIDNIGHT + 1))
+    assert_same_rows(stages_of.where("stage = 'corrected'").drop("stage"), expected)
+    assert not stages_of.where(f"stage = 'refreshed' AND run_uuid = {odd_data.NEW_RUN}").isEmpty()
+
+
+def test_three_feeds_equal_one_refresh_over_all_their_rows(spark, odd_dir, tmp_path):
+    uploaded = defined(odd_dir, "ingest_logger_files").drop(["file_id", "line_no"]).to_pylist()
+    rows = odd_data.sensor_readings() + [row[2:] for row in odd_data.late_readings()]
+    folder = write_folder(tmp_path, sensor_readings=rows + [tuple(r.values()) for r in uploaded])
+    expected = with_definitions(
+        """SELECT * FROM (
+               SELECT run_uuid, robot_id, count(*) AS raw_rows
+               FROM refresh_raw_readings GROUP BY ALL
+           ) JOIN daily_refresh USING (run_uuid, robot_id)"""
+    )
+    actual = QUERIES["combine_feeds_and_publish"](spark, odd_dir)
+    assert_same_rows(actual, run_sql(folder, expected))
+
+
 def test_the_report_marks_the_recomputed_runs(spark, odd_dir, corrected_dir):
     expected = defined(corrected_dir, "daily_refresh").to_pandas().loc[:, :"distance"]
     touched = defined(odd_dir, "late_winners")["run_uuid"].to_pylist()
@@ -207,8 +239,19 @@ def test_the_command_line_from_landing_to_one_run(spark, tmp_path, capsys):
     assert pd.read_csv(exported).x_1.equals(corrected.x_1)
 
 
-def test_uploads_become_a_landing_folder(spark, odd_dir, root):
-    main(["ingest", input_path(odd_dir, "logger_files"), root.uri])
-    Refresh(spark, (root / "logger_readings").uri, root.uri).run_stages(stages.stage(stages.RAW))
+def test_uploads_enter_the_raw_table_once_and_the_rest_is_quarantined(spark, odd_dir, root):
+    for _ in range(2):
+        main(["ingest", input_path(odd_dir, "logger_files"), root.uri])
     parsed = defined(odd_dir, "ingest_logger_files").drop(["file_id", "line_no"]).to_pylist()
-    assert set(Table(root, stages.RAW).read().collect()) == {tuple(r.values()) for r in parsed}
+    raw = Table(root, stages.RAW).read().collect()
+    assert Counter(raw) == Counter({tuple(row.values()) for row in parsed})
+    refused = Table(root, "logger_quarantine").read().where("file_id BETWEEN 1 AND 8").collect()
+    assert {(row.file_id, row.line_no): row.reason for row in refused} == {
+        **{(1, line): "bad_run" for line in (4, 5, 6, 8, 9)},
+        (2, 3): "blank_line",
+        (3, None): "doubled_column",
+        (4, None): "missing_column",
+        (6, None): "missing_column",
+        (7, None): "no_content",
+        (8, None): "no_content",
+    }

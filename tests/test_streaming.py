@@ -3,21 +3,25 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from formtrace import settings
 from formtrace.definitions import defined_names
+from formtrace.functions import DAY_MS
 from formtrace.learning import scrap
 from formtrace.operators.readings import read_valid
 from formtrace.plans.corrections import ObservationStore
-from formtrace.schema import AXES
+from formtrace.schema import AXES, FIELDS, FORCES
 from formtrace.sources.inputs import input_path, read_input
 from formtrace.streaming import features, ingest, monitors
 from tests import odd_data
 from tests.compare import assert_same_rows, defined
-from tests.conftest import configured
-from tests.odd_data import reading, write_folder, write_table
+from tests.conftest import configured, unreadable
+from tests.odd_data import instant, reading, write_folder, write_table
+
+STREAMS = [name for name in defined_names() if name.startswith("stream_")]
 
 
 @pytest.fixture
@@ -59,7 +63,7 @@ def stream_with_a_crash(job, landing: Path, table: str):
     return job.catch_up(str(landing))
 
 
-@pytest.mark.parametrize("name", [name for name in defined_names() if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_restarted_stream_matches_its_definition(as_if_huge, odd_dir, root, tmp_path, jobs, name):
     table = "late_readings" if "late_readings" in name else "sensor_readings"
     job, landing = jobs[name](root), Path(input_path(tmp_path, table))
@@ -81,7 +85,7 @@ def test_live_features_revise_all_that_changes_and_no_more(spark, root, tmp_path
         return [reading(1, 1, axis, 1000 * s, float(s * s)) for s in seconds for axis in axes]
 
     landing, so_far, files = tmp_path / "landing", [], []
-    with configured(spark, {settings.CHUNK_MILLIS: "1000", settings.PERIOD_MILLIS: "10000"}):
+    with configured(spark, {settings.CHUNK_MILLIS: "1000", settings.STREAM_PERIOD_MILLIS: "10000"}):
         job = features.MotionFeatures(root)
         # The first z fills the whole run. The last batch only reaches a few rows around it.
         for seconds, axes in [(range(0, 50, 2), "xy"), ([18, 24], "z"), ([21], AXES)]:
@@ -92,7 +96,7 @@ def test_live_features_revise_all_that_changes_and_no_more(spark, root, tmp_path
             result = job.catch_up(str(landing))
             assert_same_rows(result, defined(folder, "stream_motion_features"))
             files.append(set(result.inputFiles()))
-    rewritten = {Path(file).parent.name for file in files[2] - files[1]}
+    rewritten = {Path(file).parents[1].name for file in files[2] - files[1]}
     assert rewritten <= {"period_id=1", "period_id=2"}
 
 
@@ -109,7 +113,59 @@ def test_scrap_warnings_do_not_depend_on_the_batches(spark, odd_dir, root, tmp_p
     scrap.train_early_warning(read_valid(spark, odd_dir), register, model)
     at_once = monitors.ScrapWarnings(root / "at_once", register, model)
     expected = at_once.catch_up(input_path(odd_dir, "sensor_readings"))
+    statuses = dict(expected.select("run_uuid", "status").collect())
+    assert statuses.keys() == set(defined(odd_dir, "run_summary")["run_uuid"].to_pylist())
+    assert {statuses[odd_data.CONSTANT], statuses[odd_data.BLANK]} == {"no_load"}
     with configured(spark, {settings.CHUNK_MILLIS: "1700"}):
         in_batches = monitors.ScrapWarnings(root / "in_batches", register, model)
         actual = stream_with_a_crash(in_batches, tmp_path / "landing", "sensor_readings")
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual.drop("warned", "warned_at"), expected.drop("warned", "warned_at"))
+    assert actual.where("NOT warned_at <=> least(warned_at, first_above)").isEmpty()
+
+
+def test_a_warning_bears_the_time_of_its_last_reading_and_is_never_withdrawn(
+    spark, odd_dir, root, tmp_path
+):
+    register, landing = read_input(spark, odd_dir, "forming_runs"), tmp_path / "landing"
+    scrap.train_early_warning(read_valid(spark, odd_dir), register, root / "model")
+    job = monitors.ScrapWarnings(root, register, root / "model", threshold=0)
+    # Of conflicting values the least counts, so the second batch takes the load away.
+    for force, status in [(900.0, "at_risk"), (1.0, "no_load")]:
+        rows = [reading(20, 1, field, ms, force) for field in FORCES for ms in (100, 1234)]
+        write_table(landing / f"{force}.parquet", "sensor_readings", rows)
+        (run,) = job.catch_up(str(landing)).collect()
+        assert (run.status, run.warned, run.warned_at) == (status, True, 1234)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_neither_reads_nor_replaces_the_files_of_old_runs(root, tmp_path, jobs, name):
+    def deliver(file: str, runs: range, day_of) -> None:
+        rows = [
+            reading(run, 1, field, day_of(run) * DAY_MS + 3_000_000 + ms, 5000.0)
+            for run in runs
+            for field in FIELDS
+            for ms in (50_000, 50_050)
+        ]
+        if "late_readings" in name:
+            write_table(landing / file, "late_readings", [(1, instant(0), *row) for row in rows])
+        else:
+            write_table(landing / file, "sensor_readings", rows)
+        job.start(str(landing)).awaitTermination()
+
+    job, landing = jobs[name](root), tmp_path / "landing"
+    deliver("old.parquet", range(100, 112), lambda run: run)
+    # Only the list of the runs' homes is not divided by time.
+    old_files = [file for file in Path(root.uri).rglob("*.parquet") if "_homes" not in str(file)]
+    with unreadable(old_files):
+        deliver("new.parquet", range(200, 212), lambda run: 200)
+    assert {row.run_uuid for row in job.result().collect()} >= {*range(100, 112), *range(200, 212)}
+
+
+def test_a_later_file_without_a_column_is_refused(root, tmp_path):
+    job, landing = ingest.RawIngest(root), tmp_path / "landing"
+    write_table(landing / "a [1].parquet", "sensor_readings", [reading(1, 1, "x", 0, 1.0)])
+    job.catch_up(str(landing))
+    pq.write_table(pq.read_table(landing / "a [1].parquet").drop("value"), landing / "b.parquet")
+    with pytest.raises(StreamingQueryException, match=r"SchemaError.*b\.parquet: column value"):
+        job.catch_up(str(landing))
+    assert job.result().count() == 1

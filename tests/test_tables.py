@@ -1,16 +1,20 @@
 """Stored tables: replacing, merging, appending and surviving a stop."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from formtrace.functions import DAY_MS
 from formtrace.sources import tables
-from formtrace.sources.tables import IncompleteTableError, Table, by_run, by_time
+from formtrace.sources.compaction import compact, compact_crowded, count_files
+from formtrace.sources.layouts import Layout, by_run, by_time
+from formtrace.sources.tables import IncompleteTableError, Table, commit
 from formtrace.sources.views import create_view
 
 KEY = ["run_uuid", "ts"]
+BY_DAY = Layout(1, time="ts", period_ms=DAY_MS)
 THREE_DAYS = [(1, 0, "a"), (2, 1, "b"), (1, DAY_MS, "c"), (1, -1, "d")]
 
 
@@ -20,8 +24,8 @@ def frame(spark):
 
 
 @pytest.fixture
-def daily(spark, root, frame) -> Table:
-    return Table(root, "daily", by_time(spark)).overwrite(frame(THREE_DAYS))
+def daily(root, frame) -> Table:
+    return Table(root, "daily", BY_DAY).overwrite(frame(THREE_DAYS))
 
 
 def texts(table: Table) -> str:
@@ -34,27 +38,50 @@ def test_an_overwrite_leaves_nothing_of_the_earlier_rows(daily, frame):
     assert texts(daily) == ""
 
 
-def test_a_failed_overwrite_cannot_be_read(daily, frame):
+def test_a_failed_overwrite_keeps_the_old_rows_and_a_failed_rebuild_cannot_be_read(daily, frame):
+    failing = frame(THREE_DAYS).where("assert_true(ts = 0, 'made-up failure') IS NULL")
     with pytest.raises(Exception, match="made-up failure"):
-        daily.overwrite(frame(THREE_DAYS).where("assert_true(ts = 0, 'made-up failure') IS NULL"))
+        daily.overwrite(failing)
+    assert texts(daily) == "abcd"
+    with pytest.raises(Exception, match="made-up failure"):
+        daily.rebuild(failing)
     with pytest.raises(IncompleteTableError):
         daily.read()
 
 
 def test_a_copy_replaces_all_rows_whichever_partitions_remain(root, daily, frame):
-    source = Table(root, "source")
-    daily.copy_from(source.overwrite(frame([(*row[:2], "z") for row in THREE_DAYS[1:]])))
+    source = Table(root, "source", BY_DAY)
+    commit([daily.copying(source.overwrite(frame([(*row[:2], "z") for row in THREE_DAYS[1:]])))])
     assert texts(daily) == "zzz" and daily.is_built_from(source.version())
-    daily.copy_from(source.overwrite(frame(THREE_DAYS[:1])))
+    commit([daily.copying(source.overwrite(frame(THREE_DAYS[:1])))])
     assert texts(daily) == "a"
 
 
-def test_a_failed_copy_leaves_the_old_files_to_plain_readers(spark, root, daily, frame):
-    source = Table(root, "source").overwrite(frame(THREE_DAYS))
-    failing = source.read().selectExpr(*KEY, "string(raise_error('made-up failure')) AS text")
-    source.read = lambda: failing
+def test_a_copy_takes_the_layout_of_its_source_and_needs_no_shuffle(root, daily, frame):
+    change = daily.copying(Table(root, "source", Layout(5)).overwrite(frame(THREE_DAYS[:2])))
+    assert "Exchange" not in change.rows._jdf.queryExecution().executedPlan().toString()
+    commit([change])
+    assert (texts(daily), daily.note().layout.run_buckets) == ("ab", 5)
+    assert not list(Path(daily.folder.uri).glob("period_id=*"))
+
+
+def test_a_copy_that_is_one_merge_behind_gets_only_the_changed_partitions(root, daily, frame):
+    copy = Table(root, "copy")
+    commit([copy.copying(daily)])
+    before = set(copy.read().inputFiles())
+    daily.upsert(frame([(1, 0, "e")]), KEY)
+    commit([copy.copying(daily)])
+    assert texts(copy) == "bcde"
+    assert len(before - set(copy.read().inputFiles())) == 1
+
+
+def test_one_failed_change_leaves_all_tables_as_they_were(spark, root, daily, frame):
+    source, other = Table(root, "source").overwrite(frame([(1, 0, "z")])), Table(root, "other")
+    good, bad = daily.copying(source), other.overwrite(frame(THREE_DAYS)).copying(source)
+    failing = bad.rows.selectExpr(*KEY, "string(raise_error('made-up failure')) AS text")
     with pytest.raises(Exception, match="made-up failure"):
-        daily.copy_from(source)
+        commit([good, replace(bad, rows=failing)])
+    assert texts(daily) == texts(other) == "abcd"
     assert sorted(row.text for row in spark.read.parquet(daily.folder.uri).collect()) == [*"abcd"]
     assert not daily.is_built_from(source.version())
 
@@ -96,7 +123,7 @@ def test_an_upsert_rewrites_only_the_periods_that_it_touches(daily, frame):
     daily.upsert(frame([(1, 0, "e"), (1, 5 * DAY_MS, "f")]), KEY)
     assert texts(daily) == "bcdef"
     replaced = before - set(daily.read().inputFiles())
-    assert {Path(file).parent.name for file in replaced} == {"period_id=0"}
+    assert {Path(file).parents[1].name for file in replaced} == {"period_id=0"}
 
 
 def test_a_merge_stopped_while_swapping_partitions_loses_nothing(daily, frame, monkeypatch):
@@ -104,7 +131,7 @@ def test_a_merge_stopped_while_swapping_partitions_loses_nothing(daily, frame, m
 
     def die_while_swapping(rows, folder, note, overwrite_mode):
         if overwrite_mode == "dynamic":
-            for file in Path(folder.uri, "period_id=0").glob("*.parquet"):
+            for file in Path(folder.uri, "period_id=0").rglob("*.parquet"):
                 file.write_bytes(b"deliberately corrupted for the test")
             raise InterruptedError
         write(rows, folder, note, overwrite_mode)
@@ -123,3 +150,35 @@ def test_a_repeated_batch_is_stored_once(spark, root, frame):
     for batch_id, rows in [(0, []), (1, THREE_DAYS), (2, [(3, 0, "e")]), (2, [(3, 0, "e")])]:
         table.append(frame(rows), batch_id)
     assert texts(table) == "abcde"
+
+
+def test_a_merge_can_empty_a_partition(daily, frame):
+    daily.merge(frame(THREE_DAYS[:3]), lambda stored, _: stored.where("text = 'b'"))
+    assert texts(daily) == "bd"
+
+
+def test_compaction_merges_small_files_once_and_changes_nothing_else(daily, frame):
+    untouched = {file for file in daily.read().inputFiles() if "period_id=0" not in file}
+    for text in "ee":
+        compact_crowded(daily, daily.extend(frame([(3, 2, text)])))
+    version = daily.version()
+    assert count_files(daily) == 5
+    compact(daily)
+    files = set(daily.read().inputFiles())
+    assert (texts(daily), count_files(daily), daily.version()) == ("abcdee", 3, version)
+    compact(daily)
+    assert untouched < files == set(daily.read().inputFiles())
+
+
+def test_a_stopped_compaction_loses_and_doubles_nothing(daily, frame, monkeypatch):
+    def die(*_):
+        raise InterruptedError
+
+    daily.extend_unseen(frame([THREE_DAYS[0], (3, 2, "e")]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "_install", die)
+        compact(daily)
+    assert texts(daily) == "abcde"
+    daily.extend_unseen(frame([(3, 2, "e"), (3, 3, "f")]))
+    compact(daily)
+    assert (texts(daily), count_files(daily)) == ("abcdef", 3)
