@@ -1,26 +1,10 @@
-"""The distance from a point to a straight segment, for Spark columns and for numpy arrays."""
-
-from collections.abc import Sequence
+"""The distance from a point to a straight segment."""
 
 import numpy as np
 
-from formtrace.functions.numbers import norm
-
-
-def segment_distance(point: Sequence[str], start: Sequence[str], end: Sequence[str]) -> str:
-    """As a SQL expression. A segment of no length is a point."""
-    offset = [f"({p} - {s})" for p, s in zip(point, start)]
-    span = [f"({e} - {s})" for e, s in zip(end, start)]
-
-    def dot(one: Sequence[str], other: Sequence[str]) -> str:
-        return " + ".join(f"{a} * {b}" for a, b in zip(one, other))
-
-    share = f"least(1D, greatest(0D, try_divide({dot(offset, span)}, {dot(span, span)})))"
-    return norm(f"{o} - {share} * {s}" for o, s in zip(offset, span))
-
 
 def segment_distances(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The same arithmetic on arrays whose first axis holds the coordinates."""
+    """For arrays whose first axis holds the coordinates. A segment of no length is a point."""
     offset, span = point - start, end - start
     squared_length = (span * span).sum(axis=0)
     share = (offset * span).sum(axis=0) / np.where(squared_length > 0, squared_length, np.inf)

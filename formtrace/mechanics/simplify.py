@@ -1,18 +1,26 @@
 """Ramer-Douglas-Peucker simplification of recorded tool paths.
 
 The two sides of a kept point are independent. A piece of path that is too long for one task is cut
-at its farthest point by a distributed aggregation, until every piece can be finished in memory.
+in distributed passes, until every piece can be finished in memory.
+
+A path of many equal laps loses one lap per cut, always at an end. So a pass first guesses a series
+of cuts from the piece's two ends alone. The chunks in between then check all guesses at once, each
+skipping those that its bounding box rules out. The cuts stand up to the first that a chunk beats,
+and that one is corrected. Every pass thus makes at least one cut, and the result is exact.
 """
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtrace import settings
-from formtrace.functions import aggregate, derive, double, over, stack
-from formtrace.functions.geometry import segment_distance, segment_distances
+from formtrace.functions import EARLIER, aggregate, derive, over
+from formtrace.functions.geometry import segment_distances
 from formtrace.operators.groups import end_to_end, pack, split_by_size, unpack
+from formtrace.operators.joins import lookup_join
 from formtrace.operators.series import with_chunk
 from formtrace.schema import AXES, ROBOT_KEY
 from formtrace.sources.scratch import materialize
@@ -20,7 +28,8 @@ from formtrace.sources.scratch import materialize
 _PIECE = [*ROBOT_KEY, "piece"]
 _IN_CHUNK = [*ROBOT_KEY, "chunk"]
 _SAMPLE = ["ts", *AXES]
-_POINT = f"struct({', '.join(_SAMPLE)})"
+# A pass guesses so many times more cuts than stood in the pass before, but no more than the most.
+_BOLDNESS, _MOST_GUESSES = 16, 1024
 
 
 def simplify_paths(positions: DataFrame, tolerance_mm: float = 2.0) -> DataFrame:
@@ -46,38 +55,119 @@ def simplify_paths(positions: DataFrame, tolerance_mm: float = 2.0) -> DataFrame
 def _cut_until_fitting(rows: DataFrame, tolerance_mm: float) -> DataFrame:
     """The samples with their ``piece``; of a piece that is straight enough, only its ends.
 
-    The samples are never rewritten. The state has a row for each piece and each time chunk that it
-    reaches into, with the piece's end points ``a`` and ``b``.
+    The samples are never rewritten. The state has a row for each piece, which lasts from the time
+    ``piece`` to ``last``, and each time chunk that it reaches into.
     """
-    chunks = aggregate(rows, _IN_CHUNK, a=f"min({_POINT})", b=f"max({_POINT})")
-    path = over(ROBOT_KEY)
-    spans = materialize(derive(chunks, a=f"min(a) {path}", b=f"max(b) {path}", state="'open'"))
-    while not spans.where("state = 'open'").isEmpty():
-        spans = materialize(_cut_once(rows, spans, tolerance_mm))
-    members = rows.join(spans, _IN_CHUNK).where(
-        "IF(state = 'straight', ts IN (a.ts, b.ts), ts BETWEEN a.ts AND b.ts)"
+    blocks = materialize(pack(rows, _IN_CHUNK, _SAMPLE))
+    spans = blocks.selectExpr(
+        *_IN_CHUNK,
+        "size(ts) AS n",
+        f"min(ts[0]) {over(ROBOT_KEY)} AS piece",
+        f"max(element_at(ts, -1)) {over(ROBOT_KEY)} AS last",
+        f"{_BOLDNESS} AS guesses",
+        "false AS straight",
+    )
+    while not (spans := materialize(_with_middle(spans))).where("is_open").isEmpty():
+        spans = _cut_once(blocks, spans, tolerance_mm)
+    members = lookup_join(rows, spans, _IN_CHUNK).where(
+        "IF(straight, ts IN (piece, last), ts BETWEEN piece AND last)"
+    )
+    return members.select(*ROBOT_KEY, *_SAMPLE, "piece")
+
+
+def _with_middle(spans: DataFrame) -> DataFrame:
+    """Mark the chunks that a task holding both ends of their piece has no room for."""
+    half = settings.task_rows(spans.sparkSession) / 2
+    before, after = (f"sum(n) {over(_PIECE, way, EARLIER)}" for way in ("chunk", "chunk DESC"))
+    marked = derive(spans, is_middle=f"({before} >= {half} AND {after} >= {half}) IS TRUE")
+    marked = derive(marked, gap=f"min(IF(is_middle, chunk, NULL)) {over(_PIECE)}")
+    return derive(marked, is_open="NOT straight AND gap IS NOT NULL")
+
+
+def _cut_once(blocks: DataFrame, spans: DataFrame, tolerance_mm: float) -> DataFrame:
+    """Cut each open piece as far as the guesses stand."""
+    samples = lookup_join(blocks, spans.where("is_open"), _IN_CHUNK)
+
+    def guess(ends: pd.DataFrame) -> pd.DataFrame:
+        ends = ends.sort_values("chunk")
+        ts, *axes = (np.concatenate(ends[name].to_list()) for name in _SAMPLE)
+        own, behind_gap = ends.iloc[0], np.repeat(ends.chunk > ends.gap, ends.n).to_numpy()
+        inside = (ts >= own.piece) & (ts <= own["last"])
+        points, gap = np.stack(axes)[:, inside], (~behind_gap[inside]).sum()
+        cuts, claims = _guess_cuts(points, gap, own.guesses, tolerance_mm)
+        return ends[_PIECE][:1].assign(cuts=[ts[inside][cuts]], claims=[claims.ravel()])
+
+    @F.pandas_udf("step INT, nearness DOUBLE, at INT")
+    def objection(x: pd.Series, y: pd.Series, z: pd.Series, claims: pd.Series) -> pd.DataFrame:
+        found = map(_first_objection, map(np.stack, zip(x, y, z)), claims)
+        return pd.DataFrame(found, columns=["step", "nearness", "at"])
+
+    keys = ", ".join(f"{name} BIGINT" for name in _PIECE)
+    ends = samples.where("NOT is_middle").groupBy(*_PIECE)
+    guessed = ends.applyInPandas(guess, f"{keys}, cuts ARRAY<BIGINT>, claims ARRAY<DOUBLE>")
+    guessed = materialize(guessed)
+    middles = lookup_join(samples.where("is_middle"), guessed.drop("cuts"), _PIECE)
+    checked = middles.withColumn("found", objection(*AXES, "claims"))
+    strongest = "min(struct(found.step, found.nearness, ts[found.at] AS ts))"
+    outcomes = guessed.join(aggregate(checked, _PIECE, first=strongest), _PIECE).selectExpr(
+        *_PIECE,
+        "first.nearness IS NULL AND size(cuts) < first.step AS ends_straight",
+        """IF(first.nearness IS NULL, cuts, array_append(slice(cuts, 1, first.step), first.ts))
+           AS cuts""",
+    )
+    bounded = derive(
+        lookup_join(spans, materialize(outcomes), _PIECE, "left"),
+        bounds="array_sort(concat(array(piece, last), coalesce(cuts, array())))",
     )
-    return members.selectExpr(*ROBOT_KEY, *_SAMPLE, "a.ts AS piece")
-
-
-def _cut_once(rows: DataFrame, spans: DataFrame, tolerance_mm: float) -> DataFrame:
-    """Mark each ``open`` piece ``straight`` or ``fitting``, or cut it at its farthest point."""
-    spark = rows.sparkSession
-    spans = derive(spans, piece="a.ts")
-    inner = rows.join(spans.where("state = 'open'"), _IN_CHUNK).where("ts > a.ts AND ts < b.ts")
-    away = segment_distance(AXES, [f"a.{axis}" for axis in AXES], [f"b.{axis}" for axis in AXES])
-    measured = derive(inner, far=f"struct(-{away} AS nearness, {_POINT} AS point)")
-    farthest = aggregate(measured, _PIECE, samples="count(*)", far="min(far)")
-    judged = derive(
-        spans.join(farthest, _PIECE, "left"),
-        state=f"""CASE WHEN state != 'open' THEN state
-                       WHEN -far.nearness <= {double(tolerance_mm)} THEN 'straight'
-                       WHEN samples > {settings.task_rows(spark)} THEN 'open' ELSE 'fitting' END""",
+    parts = f"""filter(
+        zip_with(bounds, slice(bounds, 2, size(bounds)), (a, b) -> struct(a AS a, b AS b)),
+        part -> part.b >= chunk AND part.a < chunk + {settings.chunk_ms(blocks.sparkSession)})"""
+    return derive(bounded, part=f"explode({parts})").selectExpr(
+        *_IN_CHUNK,
+        "n",
+        "part.a AS piece",
+        "part.b AS last",
+        f"least({_BOLDNESS} * greatest(size(cuts), 1), {_MOST_GUESSES}) AS guesses",
+        "straight OR (ends_straight AND part.a < gap AND part.b > gap) IS TRUE AS straight",
     )
-    cut = "IF(state = 'open', far.point, NULL)"
-    halves = [{"a": "a", "b": f"coalesce({cut}, b)"}, {"a": cut, "b": "b"}]
-    reaches_chunk = f"b.ts >= chunk AND a.ts < chunk + {settings.chunk_ms(spark)}"
-    return stack(judged, [*_IN_CHUNK, "state"], halves).where(reaches_chunk)
+
+
+def _guess_cuts(
+    points: np.ndarray, gap: int, most: int, tolerance: float
+) -> tuple[list[int], np.ndarray]:
+    """The cuts that close in on the unseen points before index ``gap``, were there none of them.
+
+    Each step comes with its claim: the two ends of its segment, and the distance from it that no
+    unseen point exceeds. A last claim without a cut says that the rest is straight.
+    """
+    first, last, cuts, claims = 0, points.shape[1] - 1, [], []
+    while len(cuts) < most:
+        ends = points[:, [first]], points[:, [last]]
+        away = np.fmax(segment_distances(points[:, first:last], *ends), 0)
+        cut, farthest = first + away.argmax(), away.max()
+        if farthest <= tolerance:
+            claims.append(np.append(ends, tolerance))
+            break
+        # An unseen point wins a tie against a later one.
+        claims.append(np.append(ends, farthest if cut < gap else np.nextafter(farthest, 0)))
+        cuts.append(cut)
+        first, last = (cut, last) if cut < gap else (first, cut)
+    return cuts, np.array(claims)
+
+
+def _first_objection(points: np.ndarray, claims: np.ndarray) -> tuple[int, float | None, int]:
+    """The first claim that a chunk refutes, with the negated distance and index of its point."""
+    claims = claims.reshape(-1, 7)
+    starts, ends, limits = claims.T[:3, :, None], claims.T[3:6, :, None], claims[:, 6]
+    corners = np.array([*product(*zip(points.min(axis=1), points.max(axis=1)))]).T
+    # The distance from a segment is greatest at a corner of the box. The margin covers rounding.
+    margin = 1e-9 * max(np.abs(corners).max(), np.abs(claims[:, :6]).max())
+    at_most = segment_distances(corners[:, None], starts, ends).max(axis=1) + margin
+    for step in np.flatnonzero(~(at_most <= limits)):
+        away = np.fmax(segment_distances(points, starts[:, step], ends[:, step]), 0)
+        if away.max() > limits[step]:
+            return step, -away.max(), away.argmax()
+    return len(claims), None, 0
 
 
 def _simplify_in_memory(

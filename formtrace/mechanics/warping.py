@@ -1,11 +1,12 @@
 """Exact dynamic time warping of each run's force curve against its design's benchmark.
 
-Both curves are cut into pieces of bounded length, and so the cost matrix into tiles. A tile needs
+Both curves are cut into pieces, and so the cost matrix into tiles of bounded area. A tile needs
 only the last row of the tile above it and the last column of the tile to its left, so each
 anti-diagonal of tiles is one Spark job over all runs. Ordinary runs are a single tile.
 """
 
 from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -13,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtrace import settings
-from formtrace.functions import EARLIER, aggregate, derive, floor_to, over, stack
+from formtrace.functions import aggregate, derive, floor_to, stack
 from formtrace.operators.groups import pack
 from formtrace.operators.joins import Lookup, lookup_join
-from formtrace.operators.series import with_chunk
+from formtrace.operators.series import running
 from formtrace.schema import RUN_KEY
 from formtrace.sources.scratch import materialize
 
 _PAIR = ["run_uuid", "design_id", "benchmark_uuid", "points"]
+# A tile has this many cells for each row that a task may take; by default some seconds of work.
+_CELLS_PER_ROW = 2000
 
 
 def warped_distances(forces: DataFrame, register: DataFrame) -> DataFrame:
@@ -28,19 +31,29 @@ def warped_distances(forces: DataFrame, register: DataFrame) -> DataFrame:
 
     ``forces`` holds the force samples of one robot.
     """
-    pieces = materialize(_curve_pieces(forces))
-    curves = aggregate(pieces, RUN_KEY, start="min(start)", points="sum(points)")
-    runs = curves.join(register.where("design_id IS NOT NULL"), "run_uuid")
-    earliest = "min(struct(start, run_uuid)).run_uuid"
-    good = runs.where("NOT scrapped")
-    benchmarks = materialize(aggregate(good, ["design_id"], benchmark_uuid=earliest))
-    pairs = lookup_join(runs, benchmarks, ["design_id"]).select(*_PAIR)
-    own = pieces.selectExpr("run_uuid", "piece AS i", "curve AS own", "is_last AS last_i")
-    other = pieces.selectExpr(
-        "run_uuid AS benchmark_uuid", "piece AS j", "curve AS other", "is_last AS last_j"
+    seconds = aggregate(derive(forces, ts=floor_to("ts", 1000)), ["run_uuid", "ts"], f="avg(f)")
+    points = materialize(running(seconds, RUN_KEY, sums={"number": "1"}))
+    curves = aggregate(points, RUN_KEY, start="min(ts)", points="count(*)")
+    runs = materialize(curves.join(register.where("design_id IS NOT NULL"), "run_uuid"))
+    earliest = "min(struct(start, run_uuid, points))"
+    benchmarks = aggregate(
+        runs.where("NOT scrapped"),
+        ["design_id"],
+        benchmark_uuid=f"{earliest}.run_uuid",
+        width=f"{earliest}.points",
     )
-    other = materialize(other.join(benchmarks, "benchmark_uuid", "left_semi"))
-    benchmark_pieces = Lookup(other, ["benchmark_uuid", "j"])
+    benchmarks = materialize(benchmarks)
+    pairs = lookup_join(runs, benchmarks, ["design_id"])
+
+    # Against a short benchmark a tile may be the longer, which saves jobs.
+    longest = settings.task_rows(forces.sparkSession)
+    cells = longest * _CELLS_PER_ROW
+    side = min(isqrt(cells), longest)
+    heights = derive(pairs, length=f"least({cells} DIV least(width, {side}), {longest})")
+    widths = derive(pairs.where("run_uuid = benchmark_uuid"), length=str(side))
+    own = materialize(_pieces(points, heights).toDF("run_uuid", "i", "last_i", "own"))
+    other = materialize(_pieces(points, widths).toDF("benchmark_uuid", "j", "last_j", "other"))
+    benchmark_pieces, pairs = Lookup(other, ["benchmark_uuid", "j"]), pairs.select(*_PAIR)
 
     results = [derive(pairs.where("run_uuid = benchmark_uuid"), distance="0D")]
     no_edge = "CAST(NULL AS ARRAY<DOUBLE>)"
@@ -70,26 +83,12 @@ def _solve(tiles: DataFrame, benchmark_pieces: Lookup) -> DataFrame:
     )
 
 
-def _curve_pieces(forces: DataFrame) -> DataFrame:
-    """Each run's curve as consecutively numbered arrays of about one task's worth of points."""
-    seconds = aggregate(derive(forces, ts=floor_to("ts", 1000)), ["run_uuid", "ts"], f="avg(f)")
-    in_chunk = ["run_uuid", "chunk"]
-    chunks = materialize(pack(with_chunk(seconds), in_chunk, ["ts", "f"]))
-    earlier = f"coalesce(sum(n) {over(RUN_KEY, 'chunk', EARLIER)}, 0)"
-    slots = derive(
-        chunks.selectExpr(*in_chunk, "size(f) AS n"),
-        slot=f"{earlier} DIV {settings.task_rows(forces.sparkSession)}",
-    )
-    numbers = slots.selectExpr(
-        *in_chunk,
-        f"dense_rank() {over(RUN_KEY, 'slot')} - 1 AS piece",
-        f"slot = max(slot) {over(RUN_KEY)} AS is_last",
-    )
-    keys = ["run_uuid", "piece", "is_last"]
-    pieces = pack(derive(chunks, start="ts[0]").join(numbers, in_chunk), keys, ["start", "f"])
-    return pieces.selectExpr(
-        *keys, "start[0] AS start", "flatten(f) AS curve", "size(flatten(f)) AS points"
-    )
+def _pieces(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """The curves of runs of so many ``points``, as numbered arrays of at most ``length``."""
+    sized = lookup_join(points, materialize(runs.select("run_uuid", "points", "length")), RUN_KEY)
+    numbered = derive(sized, piece="(number - 1) DIV length")
+    marked = derive(numbered, is_last="(piece + 1) * length >= points")
+    return pack(marked, ["run_uuid", "piece", "is_last"], ["ts", "f"]).drop("ts")
 
 
 def _next_tiles(solved: DataFrame) -> DataFrame:
@@ -109,18 +108,26 @@ def _solve_tile(
 ) -> tuple[np.ndarray, np.ndarray]:
     """A tile's last row and column from the row above it and the column beside it.
 
-    Every edge starts with the cell before the tile; None stands for the border of the matrix.
+    Every edge starts with the cell before the tile; None stands for the border of the matrix. The
+    cells of an anti-diagonal depend only on the two before it, which are kept by row number.
     """
-    if len(down) > len(across):
-        return _solve_tile(across, down, side, top)[::-1]
-    corner = 0.0 if top is None and side is None else np.inf
-    row = np.append(corner, np.full(len(across), np.inf)) if top is None else top
-    side = np.full(len(down) + 1, np.inf) if side is None else side
-    last_column = [row[-1]]
-    for value, beside in zip(down, side[1:]):
-        # A path enters the row at some cell and then moves right, paying the costs in between.
-        paid = np.append(0, np.cumsum(np.abs(across - value)))
-        entries = np.append(beside, np.minimum(row[:-1], row[1:]) - paid[:-1])
-        row = paid + np.minimum.accumulate(entries)
-        last_column.append(row[-1])
-    return row, np.array(last_column)
+    n, m = len(down), len(across)
+    if top is None:
+        top = np.append(0 if side is None else np.inf, np.full(m, np.inf))
+    side = np.full(n + 1, np.inf) if side is None else side
+    older, old, new = np.full((3, n + 1), np.inf)
+    last_row, last_column, backwards = np.empty(m + 1), np.empty(n + 1), across[::-1].copy()
+    for d in range(n + m + 1):
+        a, b = max(0, d - m - 1), max(0, min(n, d - 1))
+        entries = np.minimum(np.minimum(old[a:b], old[a + 1 : b + 1]), older[a:b])
+        new[a + 1 : b + 1] = entries + np.abs(down[a:b] - backwards[m - d + a + 1 :][: b - a])
+        if d <= n:
+            new[d] = side[d]
+        if d <= m:
+            new[0] = top[d]
+        if d >= n:
+            last_row[d - n] = new[n]
+        if d >= m:
+            last_column[d - m] = new[d - m]
+        older, old, new = old, new, older
+    return last_row, last_column
