@@ -14,6 +14,7 @@ from formtrace.operators.ranks import with_quantiles
 from formtrace.operators.runs import sheets, with_design
 from formtrace.operators.series import with_chunk, with_neighbours
 from formtrace.schema import AXES, ROBOT_KEY
+from formtrace.sources.scratch import materialize
 
 # Samples are measured against this many segments at a time, in batches of this many samples.
 _SEGMENTS_PER_PIECE = 1024
@@ -33,15 +34,21 @@ def top_peaks(matched: DataFrame, register: DataFrame, places: int = 10) -> Data
     )
 
 
-def layer_statistics(located: DataFrame, register: DataFrame, paths: DataFrame) -> DataFrame:
-    """Timing and force per run and layer; a sample belongs to the layer nearest in height."""
+def with_layer(located: DataFrame, register: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add the ``layer`` of the run's design that is nearest to each sample, and its ``height``."""
     heights = aggregate(paths.where(finite("z")), ["design_id", "layer"], height="max(z)")
     levels = aggregate(heights, ["design_id", "height"], layer="min(layer)")
-    designs = pack(levels, ["design_id"], ["layer", "height"])
+    designs = materialize(pack(levels, ["design_id"], ["layer", "height"]))
     rows = lookup_join(with_design(located, register), designs, ["design_id"])
     rows = derive(rows, away="transform(height, level -> abs(z - level))")
+    rows = derive(rows, nearest="array_position(away, array_min(away)) - 1")
+    return derive(rows, layer="layer[nearest]", height="height[nearest]").drop("away", "nearest")
+
+
+def layer_statistics(located: DataFrame, register: DataFrame, paths: DataFrame) -> DataFrame:
+    """Timing and force per run and layer."""
     return aggregate(
-        derive(rows, layer="element_at(layer, int(array_position(away, array_min(away))))"),
+        with_layer(located, register, paths),
         ["run_uuid", "layer"],
         samples="count(*)",
         first_ts="min(ts)",
@@ -82,7 +89,8 @@ def path_deviation(
 ) -> DataFrame:
     """How far one robot's position samples lie from the programmed path, per run."""
     blocks = pack(with_chunk(positions), ["run_uuid", "chunk"], ["ts", *AXES])
-    met = lookup_join(with_design(blocks, register), _path_pieces(paths), ["design_id"])
+    pieces = materialize(_path_pieces(paths))
+    met = lookup_join(with_design(blocks, register), pieces, ["design_id"])
     nearest = F.pandas_udf(_nearest_distances, "ARRAY<DOUBLE>")
     measured = met.withColumn("away", nearest(*AXES, "segments"))
     keys = ["run_uuid", "design_id"]

@@ -27,7 +27,8 @@ def hotspot_regions(squares: DataFrame, excess: float = 1.1, tile_bits: int = 8)
     """
     squares = materialize(squares)
     usual = aggregate(squares, ["design_id"], usual="sum(mean_force * samples) / sum(samples)")
-    hot = lookup_join(squares, usual, ["design_id"]).where(f"mean_force > {double(excess)} * usual")
+    compared = lookup_join(squares, materialize(usual), ["design_id"])
+    hot = compared.where(f"mean_force > {double(excess)} * usual")
     labelled = materialize(_label_within_tiles(hot, tile_bits))
     links = materialize(_links_across_tiles(labelled, tile_bits))
     if not links.isEmpty():
@@ -36,7 +37,7 @@ def hotspot_regions(squares: DataFrame, excess: float = 1.1, tile_bits: int = 8)
     regions = aggregate(
         labelled, _REGION, region_squares="count(*)", region_peak_force="max(peak_force)"
     )
-    return lookup_join(labelled, regions, _REGION).select(
+    return lookup_join(labelled, materialize(regions), _REGION).select(
         *_SQUARE, "region.*", "region_squares", "region_peak_force"
     )
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtrace.mechanics import (
     change_points,
+    compliance,
+    cycles,
     designs,
     forces,
     hotspots,
@@ -12,7 +14,14 @@ from formtrace.mechanics import (
     warping,
 )
 from formtrace.operators.pivot import align_channels
-from formtrace.operators.readings import force_samples, forming_robot, position_samples, read_valid
+from formtrace.operators.readings import (
+    force_samples,
+    forming_robot,
+    observations,
+    position_samples,
+    read_valid,
+)
+from formtrace.schema import FORCES
 from formtrace.sources.inputs import read_input
 
 
@@ -110,3 +119,15 @@ def warped_run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's force curve differs from its design's first good run, speed aside."""
     forming = force_samples(forming_robot(read_valid(spark, data_dir)))
     return warping.warped_distances(forming, _register(spark, data_dir))
+
+
+def force_load_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load cycles of every force channel in classes of 100 N, to estimate fatigue."""
+    return cycles.load_cycles(observations(read_valid(spark, data_dir), FORCES))
+
+
+def tool_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each work cell's forming tool is pushed off its programmed height per newton."""
+    register, paths = _register(spark, data_dir), read_input(spark, data_dir, "planned_paths")
+    located = forces.located_forming_forces(read_valid(spark, data_dir))
+    return compliance.tool_compliance(designs.with_layer(located, register, paths), register)

@@ -1,14 +1,5 @@
 -- The forming robot's force samples by the layer nearest in height.
 SELECT run_uuid, layer, count(*) AS samples, min(ts) AS first_ts, max(ts) AS last_ts,
        avg(f) AS mean_force, max(f) AS peak_force
-FROM (
-    SELECT run_uuid, ts, f, layer
-    FROM match_force_to_position
-    JOIN forming_runs USING (run_uuid)
-    JOIN (
-        SELECT design_id, layer, max(z) AS height FROM planned_paths WHERE isfinite(z) GROUP BY ALL
-    ) USING (design_id)
-    WHERE robot_id = 1 AND position_ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run_uuid, ts ORDER BY abs(z - height), layer) = 1
-)
+FROM layered_samples
 GROUP BY ALL
