@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtrace.functions import aggregate, derive, finite, over
+from formtrace.functions import aggregate, derive, double, over
 from formtrace.mechanics.forces import PHASES, phase_means
 from formtrace.operators.groups import pack
 from formtrace.operators.joins import lookup_join
@@ -25,11 +25,14 @@ _SMALLEST_CELL, _LARGEST_CELL = 32, 2048
 _MAX_DEPTH = 22
 _LEVELS_PER_PASS = 8
 _SAMPLES_PER_CELL = 64
+# Stands for an infinite mean force. It is infinitely far from all others, and never gives NaN.
+_OVERFLOWED = 1e300
 
 
 def force_profiles(forces: DataFrame) -> DataFrame:
     """``run_uuid, profile``: one robot's mean force in each phase, for runs with all phases."""
-    phases = pack(phase_means(forces).where(finite("mean_force")), RUN_KEY, ["phase", "mean_force"])
+    means = derive(phase_means(forces), mean_force=f"least(mean_force, {double(_OVERFLOWED)})")
+    phases = pack(means, RUN_KEY, ["phase", "mean_force"])
     return phases.where(f"size(phase) = {PHASES}").selectExpr("run_uuid", "mean_force AS profile")
 
 

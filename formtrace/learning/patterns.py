@@ -1,17 +1,20 @@
-"""Short force patterns that recur across runs, and rare ones.
+"""Force patterns that recur across runs, and rare ones, at all lengths that the runs allow.
 
-Windows of several lengths slide over each force curve. A window is freed of its level and size and
-spelt as a word with one letter per part (SAX; Lin et al., "Experiencing SAX", 2007). Similar shapes
-get the same word, so counting words replaces comparing windows with each other.
+Windows slide over each force curve. A window is freed of its level and size and spelt as a word
+with one letter per part (SAX; Lin et al., "Experiencing SAX", 2007). Similar shapes get the same
+word, so counting words replaces comparing windows with each other. Words whose mean shapes are
+nearly alike are then merged into one pattern.
 """
 
-from collections.abc import Sequence
+from itertools import count, takewhile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from formtrace.functions import aggregate, derive, double, norm, over, stack
+from formtrace.functions import aggregate, derive, double, finite, norm, over, stack
 from formtrace.operators.joins import lookup_join
-from formtrace.operators.series import overlapping
+from formtrace.operators.series import StepSums, overlapping
 from formtrace.schema import FORCE_CHANNELS, FORCES, ROBOT_KEY, ROBOTS, of_robot
 from formtrace.signals.resample import resample
 from formtrace.sources.scratch import materialize
@@ -20,74 +23,108 @@ _GRID_MS = 500
 _PARTS = 6
 # The quartiles of the standard normal distribution separate the letters a to d.
 _BREAKPOINTS = (-0.6745, 0.0, 0.6745)
+# The alphabet bounds every group by these keys: there are 4096 words.
 _SCALE = ["robot_id", "duration_ms"]
+_WORD = [*_SCALE, "word"]
+_SUMS = {name: f"sum({name})" for name in ("n", "swing", *(f"z{i}" for i in range(_PARTS)))}
+_SHAPE = f"array({', '.join(f'sum(z{i}) / sum(n)' for i in range(_PARTS))})"
 
 
 def force_patterns(
     readings: DataFrame,
-    part_lengths_ms: Sequence[int] = (500, 1000, 2000, 4000),
     min_swing: float = 0.03,
     recurring_share: float = 0.1,
     rare_share: float = 0.002,
+    same_within: float = 0.45,
+    rare_beyond: float = 0.8,
 ) -> DataFrame:
-    """One row per robot, duration and word, with how widespread the pattern is and an example.
+    """One row per robot, duration and pattern, with how widespread it is and an example.
 
-    ``kind`` is ``recurring`` from ``recurring_share`` of the runs, ``rare`` up to ``rare_share`` or
-    for a single run, and ``occasional`` otherwise. ``shape`` is the mean standardised window and
-    ``mean_swing`` its size in newtons. Windows that vary by less than ``min_swing`` of their level
-    are flat and have no pattern. ``place`` ranks the patterns of one kind, robot and duration:
-    rare ones by their swing, since a faint one is mere noise, and the others by their runs.
+    ``shape`` is the mean standardised window and ``mean_swing`` its size in newtons. A window has
+    no pattern if it varies by less than ``min_swing`` of its level, or than twice the usual step of
+    its curve, which is what noise does. Distances between shapes are root mean squares: 0 for equal
+    ones, 1.4 for unrelated ones. A word is merged into a more common one ``same_within`` of it.
+
+    ``kind`` is ``recurring`` from ``recurring_share`` of the runs. It is ``rare`` up to
+    ``rare_share``, or for a single run, if the pattern is also unlike all that are more common than
+    that: its ``novelty``, the distance to the nearest, exceeds ``rare_beyond``. Otherwise it is
+    ``occasional``. ``place`` ranks the patterns of one kind, robot and duration: rare ones by their
+    swing, and the others by their runs.
     """
-    windows = _spell(_windows(readings, part_lengths_ms), min_swing)
-    strongest = "struct(swing, run_uuid, ts)"
+    curves, facts = _curves(readings)
+    windows = lookup_join(_windows(curves, _part_lengths(facts)), facts, ROBOT_KEY)
     per_run = aggregate(
-        windows,
-        [*_SCALE, "word", "run_uuid"],
-        n="count(*)",
-        swings="sum(swing)",
-        example=f"max({strongest})",
-        **{f"z{i}": f"sum(z{i})" for i in range(_PARTS)},
+        derive(_spell(windows, min_swing), n="1L"),
+        [*_WORD, "run_uuid"],
+        example="max(struct(swing, run_uuid, ts))",
+        **_SUMS,
     )
     per_run = materialize(per_run)
+    searched = materialize(aggregate(per_run, _SCALE, searched="count(DISTINCT run_uuid)"))
+    words = aggregate(per_run.where("word IS NOT NULL"), _WORD, runs="count(*)", shape=_SHAPE)
+
+    def merge(of_scale: pd.DataFrame) -> pd.DataFrame:
+        ordered = of_scale.sort_values(["runs", "word"], ascending=[False, True])
+        leaders = _leaders(np.stack(ordered["shape"].to_list()), same_within)
+        return ordered[_WORD].assign(leader=ordered.word.to_numpy()[leaders])
+
+    leaders = words.groupBy(*_SCALE).applyInPandas(
+        merge, "robot_id BIGINT, duration_ms BIGINT, word STRING, leader STRING"
+    )
     patterns = aggregate(
-        per_run,
-        [*_SCALE, "word"],
-        runs="count(*)",
+        derive(lookup_join(per_run, materialize(leaders), _WORD), word="leader"),
+        _WORD,
+        runs="count(DISTINCT run_uuid)",
         occurrences="sum(n)",
-        mean_swing="sum(swings) / sum(n)",
-        shape=f"array({', '.join(f'sum(z{i}) / sum(n)' for i in range(_PARTS))})",
+        mean_swing="sum(swing) / sum(n)",
+        shape=_SHAPE,
         example_run="max(example).run_uuid",
         example_ts="max(example).ts",
     )
-    searched = aggregate(per_run, _SCALE, searched="count(DISTINCT run_uuid)")
     shares = derive(lookup_join(patterns, searched, _SCALE), run_share="runs / searched")
-    kind = f"""CASE WHEN runs = 1 OR run_share <= {double(rare_share)} THEN 'rare'
-                    WHEN run_share >= {double(recurring_share)} THEN 'recurring'
+    is_common = f"runs > 1 AND run_share > {double(rare_share)}"
+    beside = derive(shares, common=f"collect_list(IF({is_common}, shape, NULL)) {over(_SCALE)}")
+    away = f"{norm(f'shape[{i}] - other[{i}]' for i in range(_PARTS))} / sqrt({_PARTS})"
+    compared = derive(beside, novelty=f"array_min(transform(common, other -> {away}))")
+    kind = f"""CASE WHEN novelty > {double(rare_beyond)} THEN 'rare'
+                    WHEN runs > 1 AND run_share >= {double(recurring_share)} THEN 'recurring'
                     ELSE 'occasional' END"""
-    kinds = derive(shares.where("word IS NOT NULL"), kind=kind).drop("searched")
-    # The alphabet bounds this window: there are 4096 words.
+    kinds = derive(compared, kind=kind).drop("searched", "common")
     merit = "IF(kind = 'rare', mean_swing, runs) DESC, word"
     return derive(kinds, place=f"row_number() {over([*_SCALE, 'kind'], merit)}")
 
 
-def _windows(readings: DataFrame, part_lengths_ms: Sequence[int]) -> DataFrame:
+def _curves(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each robot's total force on the grid; and per curve, its ``points`` and mean ``step``."""
+    forces = ({"robot_id": f"{r}L", "f": norm(of_robot(FORCES, r))} for r in ROBOTS)
+    curves = stack(resample(readings, FORCE_CHANNELS, _GRID_MS), ["run_uuid", "ts"], forces)
+    curves = materialize(curves.where(finite("f")))
+    travels = StepSums(ROBOT_KEY, ["f"], {"travel": "abs(f - previous_f)"})(curves)
+    return curves, materialize(travels.selectExpr(*ROBOT_KEY, "points", "travel / points AS step"))
+
+
+def _part_lengths(facts: DataFrame) -> list[int]:
+    """In grid points: 1, 2, 3, 4, 6, 8, 12 and on, while two runs are long enough to compare."""
+    runs = aggregate(facts, ["run_uuid"], points="max(points)")
+    longest = runs.orderBy("points", ascending=False).limit(2)
+    (points,) = longest.selectExpr("coalesce(min(points), 0)").first()
+    ladder = (base << doublings for doublings in count() for base in (2, 3))
+    return [1, *takewhile(lambda length: length * _PARTS <= points, ladder)]
+
+
+def _windows(curves: DataFrame, part_lengths: list[int]) -> DataFrame:
     """Every window without a hole, as the mean forces ``p0, p1, ...`` of its parts."""
-    curves = stack(
-        resample(readings, FORCE_CHANNELS, _GRID_MS),
-        ["run_uuid", "ts"],
-        (
-            {"robot_id": f"{robot}L", "part_ms": f"{length}L", "f": norm(of_robot(FORCES, robot))}
-            for robot in ROBOTS
-            for length in part_lengths_ms
-        ),
-    )
-    parts = derive(curves.where("f IS NOT NULL"), ts="ts - pmod(ts, part_ms)")
-    parts = aggregate(parts, [*ROBOT_KEY, "part_ms", "ts"], f="avg(f)")
-    longest = max(part_lengths_ms)
-    window = over([*ROBOT_KEY, "part_ms", "chunk"], "ts")
+    lengths = ", ".join(f"{length * _GRID_MS}L" for length in part_lengths)
+    scaled = derive(curves, part_ms=f"explode(array({lengths}))")
+    started = derive(scaled, start="ts - pmod(ts, part_ms)")
+    parts = aggregate(started, [*ROBOT_KEY, "part_ms", "start"], f="avg(f)")
+    # On a clock that ticks once per part, windows of any length reach equally far into a chunk.
+    clocked = derive(parts, ts=f"start DIV part_ms * {_GRID_MS}")
+    window = over([*ROBOT_KEY, "part_ms", "chunk"], "start")
     windows = derive(
-        overlapping(parts, back_ms=longest, ahead_ms=longest * (_PARTS - 1)),
-        duration_ms=f"lead(ts, {_PARTS - 1}) {window} + part_ms - ts",
+        overlapping(clocked, back_ms=_GRID_MS, ahead_ms=_GRID_MS * (_PARTS - 1)),
+        ts="start",
+        duration_ms=f"lead(start, {_PARTS - 1}) {window} + part_ms - start",
         **{f"p{i}": f"lead(f, {i}) {window}" for i in range(_PARTS)},
     )
     return windows.where(f"duration_ms = part_ms * {_PARTS}")
@@ -103,8 +140,18 @@ def _spell(windows: DataFrame, min_swing: float) -> DataFrame:
         f"chr(ascii('a') + {' + '.join(f'int(z{i} > {double(limit)})' for limit in _BREAKPOINTS)})"
         for i in range(_PARTS)
     )
-    varies = f"swing > {double(min_swing)} * level"
+    varies = f"swing > greatest({double(min_swing)} * level, 2 * step)"
     rows = derive(rows, word=f"IF({varies}, concat({', '.join(letters)}), NULL)")
     window = over([*ROBOT_KEY, "part_ms", "chunk"], "ts")
     repeats = f"word <=> lag(word) {window} AND ts - part_ms <=> lag(ts) {window}"
     return derive(rows, repeats=repeats).where("own AND NOT repeats")
+
+
+def _leaders(shapes: np.ndarray, within: float) -> np.ndarray:
+    """For each shape, the first one within the distance that has not itself joined another."""
+    leader = np.full(len(shapes), -1)
+    for number, shape in enumerate(shapes):
+        if leader[number] < 0:
+            is_near = np.sqrt(((shapes - shape) ** 2).mean(axis=1)) <= within
+            leader[is_near & (leader < 0)] = number
+    return leader

@@ -35,7 +35,7 @@ def similar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_force_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force patterns of 3 to 24 seconds, from those found in many runs to those found in one."""
+    """Force patterns of any length, from those found in many runs to those unlike all others."""
     return patterns.force_patterns(read_valid(spark, data_dir))
 
 

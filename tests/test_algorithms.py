@@ -2,20 +2,24 @@
 
 import math
 import statistics
-from itertools import product
+from collections import defaultdict
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from formtrace import settings
 from formtrace.catalog import QUERIES
 from formtrace.learning import neighbours
+from formtrace.mechanics import simplify
 from formtrace.mechanics.hotspots import hotspot_regions
 from formtrace.mechanics.simplify import simplify_paths
 from formtrace.mechanics.warping import warped_distances
 from formtrace.quality.sigma_clip import sigma_clipped_stats
 from formtrace.schema import AXES, CHANNEL_KEY, CHANNELS, FORCES, ROBOT_KEY
 from tests.compare import assert_same_rows, defined
+from tests.conftest import configured
 
 
 def series(data_dir: str, name: str, keys):
@@ -73,6 +77,20 @@ def test_a_closed_path_keeps_the_earliest_of_its_farthest_points(spark, both_sca
     assert sorted(row.ts for row in kept.collect()) == [0, 100, len(xs) - 1]
 
 
+@pytest.mark.parametrize("growth", [0, 0.01, -0.01])
+def test_many_laps_are_cut_in_few_passes(spark, monkeypatch, growth):
+    lap = [(1, 0, 0), (0.5, 0.5, 0), (0, 1, 0), (-1, 0, 0), (0, -1, 0)]
+    points = np.array(lap * 200) * (30.0 + growth * np.arange(1000))[:, None]
+    passes, cut_once = [], simplify._cut_once
+    monkeypatch.setattr(simplify, "_cut_once", lambda *args: passes.append(1) or cut_once(*args))
+    rows = [(1, 1, 100 * i, *point) for i, point in enumerate(points.tolist())]
+    with configured(spark, {settings.TASK_ROWS: "300", settings.CHUNK_MILLIS: "1700"}):
+        kept = simplify_paths(spark.createDataFrame(rows, [*ROBOT_KEY, "ts", *AXES])).collect()
+    expected = simplify_paths(spark.createDataFrame(rows, [*ROBOT_KEY, "ts", *AXES])).collect()
+    assert sorted(kept) == sorted(expected)
+    assert 0 < len(passes) <= 6
+
+
 def cost(rows: pd.DataFrame) -> float:
     return statistics.pvariance(rows.f) * len(rows)
 
@@ -157,6 +175,61 @@ def test_warping_with_both_curves_in_several_tiles(spark, as_if_huge):
     )
 
 
+def test_a_huge_spike_does_not_swallow_the_later_costs(spark):
+    curves = [[1, 1e18, 1, 2, 3], [1, 1e18, 4, 6, 9]]
+    forces = [(run, 1000 * i, float(f)) for run in (0, 1) for i, f in enumerate(curves[run])]
+    distances = warped_distances(
+        spark.createDataFrame(forces, ["run_uuid", "ts", "f"]),
+        spark.range(2).selectExpr("id AS run_uuid", "1L AS design_id", "false AS scrapped"),
+    )
+    assert {row.run_uuid: row.distance for row in distances.collect()} == {0: 0, 1: 13}
+
+
+def cycles_of(values: list[float]) -> list[tuple[float, bool]]:
+    """Each cycle's range and whether it is full. They are removed from the end, for a change."""
+    points = [value for value, _ in groupby(values)]
+    inner = [b for a, b, c in zip(points, points[1:], points[2:]) if (b > a) != (c > b)]
+    points, full = [*points[:1], *inner, *points[1:][-1:]], []
+    while enclosed := [
+        i
+        for i, (a, b, c, d) in enumerate(zip(points, points[1:], points[2:], points[3:]))
+        if min(a, d) <= min(b, c) and max(b, c) <= max(a, d)
+    ]:
+        full.append((abs(points.pop(enclosed[-1] + 1) - points.pop(enclosed[-1] + 1)), True))
+    return full + [(abs(a - b), False) for a, b in pairwise(points)]
+
+
+def test_rainflow_counting(spark, both_scales, odd_dir):
+    assert cycles_of([0, 500, 200, 900, 0]) == [(300, True), (900, False), (900, False)]
+    classes = defaultdict(list)
+    for key, rows in series(odd_dir, "observations", CHANNEL_KEY):
+        for size, is_full in cycles_of(rows.value.tolist()) if key[2] in FORCES else ():
+            classes[*key, math.floor(size / 100)].append((size, is_full))
+    expected = [
+        (*key, full, len(found) - full, max(found)[0])
+        for key, found in classes.items()
+        for full in [sum(is_full for _, is_full in found)]
+    ]
+    actual = QUERIES["force_load_cycles"](spark, odd_dir)
+    assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
+
+
+def test_no_factor_leaves_smaller_errors_than_the_compliance(spark, odd_dir):
+    samples = defined(odd_dir, "layered_samples").to_pandas().fillna({"cell_id": -1})
+    for cell in QUERIES["tool_compliance"](spark, odd_dir).fillna({"cell_id": -1}).collect():
+        rows = samples[samples.cell_id == cell.cell_id]
+        best = min(rows.lift / rows.f, key=lambda c: (rows.lift - c * rows.f).abs().sum())
+        assert cell.compliance == pytest.approx(best)
+
+
+def test_a_run_with_an_infinite_force_has_neighbours_too(spark):
+    forces = spark.range(30).selectExpr(
+        "id % 3 AS run_uuid", "1L AS robot_id", "id AS ts", "IF(id = 0, double('inf'), 1D) AS f"
+    )
+    found = neighbours.nearest_runs(neighbours.force_profiles(forces)).where("place = 1")
+    assert sorted(found.collect()) == [(0, 1, 1, math.inf), (1, 1, 2, 0), (2, 1, 1, 0)]
+
+
 def test_anomaly_scores(spark, as_if_huge, odd_dir):
     register = pd.read_parquet(f"{odd_dir}/forming_runs.parquet")
     samples = defined(odd_dir, "force_samples").to_pandas().merge(register, "left", "run_uuid")

@@ -90,6 +90,8 @@ def test_a_verdict_has_no_effect_on_its_own_score(spark, odd_dir, root):
 
 def test_live_warnings_pick_out_scrap_among_new_runs(spark, thousand_runs):
     rows = QUERIES["stream_scrap_warning"](spark, thousand_runs).toPandas()
+    runs = defined(thousand_runs, "run_summary").to_pandas().merge(rows, "left", "run_uuid")
+    assert runs.status.notna().all() and not (runs.warned_at > runs.run_endtime).any()
     test = rows[rows.is_test & rows.scrapped.notna()].astype({"scrapped": bool})
     assert test.scrapped[test.warned].mean() > 0.7
     assert test.warned[test.scrapped].mean() > 0.4
@@ -122,6 +124,36 @@ def test_planted_force_patterns_are_found(spark, as_if_huge, tmp_path):
     assert (rare.kind, rare.runs, rare.example_run, rare.place) == ("rare", 1, 5, 1)
 
 
+def force_curves(runs: int, seconds: int, force) -> list[tuple]:
+    return [
+        reading(run, 1, field, ms, value)
+        for run in range(runs)
+        for ms in range(0, seconds * 1000, 500)
+        for field, value in zip(FORCES, (0.0, 0.0, force(run, ms / 1000)))
+    ]
+
+
+def test_a_pattern_of_a_minute_is_found(spark, tmp_path):
+    rng = random.Random(4)
+
+    def one_slow_wave(run: int, second: float) -> float:
+        phase = (second - 40 - 7 * run) / 60
+        return 1000 + rng.gauss(0, 5) + 300 * math.sin(2 * math.pi * phase) * (0 < phase < 1)
+
+    folder = write_folder(tmp_path, sensor_readings=force_curves(12, 240, one_slow_wave))
+    found = QUERIES["discover_force_patterns"](spark, folder).where("duration_ms = 72000").collect()
+    whole_wave = [0.15, 0.89, 0.55, -0.55, -0.89, -0.15]
+    alike = [row for row in found if np.corrcoef(row.shape, whole_wave)[0, 1] > 0.85]
+    assert sum(row.runs for row in alike if row.kind == "recurring") >= 10
+
+
+def test_plain_noise_has_no_rare_patterns(spark, tmp_path):
+    rng = random.Random(5)
+    noise = force_curves(30, 100, lambda run, second: rng.gauss(1000, 100))
+    found = QUERIES["discover_force_patterns"](spark, write_folder(tmp_path, sensor_readings=noise))
+    assert found.where("kind != 'occasional'").isEmpty()
+
+
 def test_a_sample_takes_whole_runs_from_every_design(spark, hundred_runs):
     register = read_input(spark, hundred_runs, "forming_runs")
     wide = spark.createDataFrame(defined(hundred_runs, "aligned_channels"))
