@@ -117,7 +117,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, data_dir: str, database: str = "default") -> DataFrame:
-    """Refresh, register the nine tables by name, and survey each run by SQL over those names."""
+    """Refresh, register the nine tables by name, and sum up each run by SQL over those names."""
     warehouse, target = scratch_folder(spark), scratch_folder(spark)
     refresh_and_publish(spark, input_path(data_dir, "sensor_readings"), warehouse.uri, target.uri)
     publish.register(warehouse, target, database)

@@ -16,6 +16,7 @@ from formtrace.session import side_by_side
 from formtrace.sources.files import Location
 from formtrace.sources.inputs import conform
 from formtrace.sources.layouts import Layout, by_run, by_time
+from formtrace.sources.scratch import materialize
 from formtrace.sources.tables import Table
 
 LANDING = "landing"
@@ -34,6 +35,8 @@ ACCELERATION = "load_cell_total_acceleration"
 
 PROCESSED = (CLEAN, WIDE, RUNTIME, FEATURES, DISTANCE, FORCE, VELOCITY, ACCELERATION)
 TOTALS = {"velocity": VELOCITY, "acceleration": ACCELERATION, "force": FORCE}
+# Where the statistics of archived runs are kept, which the raw table can no longer give.
+RETAINED = {name: f"{name}_retained" for name in (RUNTIME, DISTANCE)}
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,25 @@ def _clean(raw: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     return readings.clean_readings(valid, corrections)
 
 
+def _with_retained(
+    build: Callable[[DataFrame], DataFrame], source: DataFrame, retained: DataFrame | None = None
+) -> DataFrame:
+    if retained is None:
+        return build(source)
+    fresh = materialize(build(source))
+    return fresh.unionByName(retained.join(fresh, "run_uuid", "left_anti"))
+
+
 def all_stages(fill_policy: str = "midpoint") -> list[Stage]:
     """Every stage, each after its source."""
 
     def timed(spark: SparkSession) -> Layout:
         return by_time(spark, "ts")
 
+    def statistics(name: str, source: str, build: Callable[[DataFrame], DataFrame]) -> Stage:
+        amended = partial(_with_retained, build)
+        return Stage(name, source, amended, by_run, amended_by=RETAINED[name])
+
     def total(quantity: str, source: str) -> Stage:
         build = partial(motion.totals, quantity=quantity)
         return Stage(TOTALS[quantity], source, build, timed, row_wise=True)
@@ -76,9 +92,9 @@ def all_stages(fill_policy: str = "midpoint") -> list[Stage]:
         Stage(CLEAN, RAW, _clean, timed, amended_by=CORRECTIONS),
         Stage(QUARANTINE, RAW, readings.refused_rows),
         Stage(WIDE, CLEAN, partial(pivot.align_channels, policy=fill_policy), timed),
-        Stage(RUNTIME, CLEAN, runs.runtime_stats, by_run),
+        statistics(RUNTIME, CLEAN, runs.runtime_stats),
         Stage(FEATURES, WIDE, motion.motion_features, timed),
-        Stage(DISTANCE, WIDE, motion.total_distance, by_run),
+        statistics(DISTANCE, WIDE, motion.total_distance),
         total("force", WIDE),
         total("velocity", FEATURES),
         total("acceleration", FEATURES),

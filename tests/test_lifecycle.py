@@ -109,6 +109,9 @@ def test_archived_runs_come_back_when_restored_or_corrected(site):
     assert archive.whereabouts(site.warehouse).where("archived_rows > 0").isEmpty()
 
     archive.archive_runs(site.warehouse, instant(2 * MONTH_MS))
+    main(["rebuild", site.warehouse.uri, site.published.uri])
+    assert site.by_name() == [(2, 1), (3, 1)]
+    assert Table(site.published, stages.RUNTIME).read().count() == 3
     site.correct(1, MONTH_MS + 1, 2.0, "--published", site.published.uri)
     assert site.by_name() == [(1, 1), (1, 2), (2, 1), (3, 1)]
 
