@@ -78,8 +78,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result."""
     docs = spark.read.parquet(input_path(sf_dir, "documents"))
+    previous = None
     for name, stage in STAGES:
         result = scratch_folder(spark)
         with logged_step(spark, name), scratch_scope(spark):
             docs = store(stage(spark, docs, sf_dir), result)
+        if previous:
+            previous.remove()
+        previous = result
     return docs

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from formtrace.functions import derive
+from formtrace.functions import aggregate, derive, join_null_safe
 from formtrace.llm.batches import arrow_schema
 from formtrace.llm.checkpoints import store
 from formtrace.operators.ranks import ranked
@@ -72,6 +72,31 @@ def pack_sequences(
     return dealt.applyInArrow(pack, _PLACED).unionByName(empty, allowMissingColumns=True)
 
 
+def fill_sequences(placed: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences themselves, from their plan and a table of ``doc_id, ids``.
+
+    A row has ``sequence_id``, ``input_ids`` padded to its capacity, and the ``doc_ids`` and
+    ``piece_lengths`` of its pieces, by which attention can be kept within each. Here the id has to
+    tell which tokens are meant, so different tokens under one id, null included, fail the job.
+    """
+    only = "IF(min(ids) = max(ids), min(ids), raise_error('Different texts have the same doc_id'))"
+    pieces = join_null_safe(
+        placed.where("n_tokens > 0"), aggregate(encoded, ["doc_id"], ids=only), ["doc_id"], "inner"
+    )
+    sequences = aggregate(
+        derive(pieces, ids="slice(ids, int(token_start) + 1, int(n_tokens))"),
+        ["sequence_id", "capacity"],
+        parts="sort_array(collect_list(struct(sequence_offset, doc_id, n_tokens, ids)))",
+        padding=f"array_repeat({pad_id}, int(capacity - sum(n_tokens)))",
+    )
+    return sequences.selectExpr(
+        "sequence_id",
+        "concat(flatten(parts.ids), padding) AS input_ids",
+        "parts.doc_id AS doc_ids",
+        "parts.n_tokens AS piece_lengths",
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:

@@ -1,6 +1,5 @@
 """Encoding by distinct words gives the ids of tiktoken, and decoding gives the text back."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
-from formtrace.llm.packing import best_fit, pack_sequences, training_costs
+from formtrace.llm.packing import best_fit, fill_sequences, pack_sequences, training_costs
 
 LENGTHS = "doc_id long, n_tokens long"
 
@@ -50,3 +50,13 @@ def test_every_token_gets_one_place_and_little_is_wasted(spark):
     assert sum(row.n_tokens for row in placed) > 0.99 * sum(capacities)
     again = pack_sequences(docs.repartition(5), batch_pieces=300).collect()
     assert Counter(again) == Counter(placed)
+
+
+def test_sequences_are_filled_with_the_tokens_of_their_pieces(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6, 7]), (None, [8]), (None, [8]), (3, [])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    placed = pack_sequences(encoded.selectExpr("doc_id", "size(ids) AS n_tokens"), {5: 5})
+    assert sorted(fill_sequences(placed, encoded, pad_id=0).collect()) == [
+        (0, [1, 2, 3, 4, 5], [1], [5]),
+        (1, [6, 7, 8, 8, 0], [1, None, None], [2, 1, 1]),
+    ]
