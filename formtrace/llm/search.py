@@ -27,8 +27,11 @@ from formtrace.llm.checkpoints import store
 _HITS = "query_id long, vec_id long, score long"
 # Up to this squared norm every score fits a long.
 _LARGEST_SQUARE = 2**60
+# Up to this one, inner products are exact in doubles too, which are multiplied far faster.
+_EXACT_IN_FLOATS = 2**53
 # Queries and candidates whose bounds are computed at a time.
 _TILE = 512
+_MANY = 1 / 16
 # Far more than the rounding error of a bound, relative to the squared norms.
 _TOLERANCE = 1e-9
 
@@ -93,9 +96,10 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Block:
-    """Vectors in the order of their ids, at each resolution and finally in full."""
+    """Vectors in the order of their ids, with their squared norms and segment statistics."""
 
     ids: np.ndarray
+    vectors: np.ndarray
     squares: np.ndarray
     levels: list[np.ndarray]
 
@@ -107,11 +111,12 @@ class _Block:
         given = np.arange(dimensions) < lists.value_lengths().to_numpy()[:, None]
         vectors[given] = lists.flatten().to_numpy()
         levels = [segment_statistics(vectors, length) for length in segment_lengths]
-        return cls(rows["vec_id"].to_numpy(), (vectors**2).sum(axis=1), [*levels, vectors])
+        return cls(rows["vec_id"].to_numpy(), vectors, (vectors**2).sum(axis=1), levels)
 
     def tile(self, start: int, size: int) -> "_Block":
         rows = slice(start, start + size)
-        return _Block(self.ids[rows], self.squares[rows], [level[rows] for level in self.levels])
+        levels = [level[rows] for level in self.levels]
+        return _Block(self.ids[rows], self.vectors[rows], self.squares[rows], levels)
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -149,21 +154,32 @@ def _best(queries: _Block, candidates: _Block, search: Search) -> list[np.ndarra
 
 
 def _survivors(queries: _Block, tile: _Block, to_beat: np.ndarray, search: Search) -> np.ndarray:
-    """Query row, id and score of the pairs that score higher. A tie loses, as ids ascend."""
-    rows, columns = np.nonzero(queries.ids[:, None] != tile.ids)
-    slack = _TOLERANCE * (queries.squares.max() + tile.squares.max())
+    """Query row, id and score of the pairs that score higher. A tie loses, as ids ascend.
+
+    While many of the tile's pairs are alive, one matrix product costs less than fetching them.
+    """
+
+    def scores(products: np.ndarray, rows, columns) -> np.ndarray:
+        if search.metric == "inner_product":
+            return products
+        return 2 * products - queries.squares[rows] - tile.squares[columns]
+
+    largest = max(queries.squares.max(), tile.squares.max())
+    needed, alive = to_beat + 1 - _TOLERANCE * largest, queries.ids[:, None] != tile.ids
     for ours, theirs in zip(queries.levels, tile.levels):
-        score = _products(ours, theirs, rows, columns)
-        if search.metric == "euclidean":
-            score = 2 * score - queries.squares[rows] - tile.squares[columns]
-        is_exact = ours is queries.levels[-1]
-        alive = score > to_beat[rows] if is_exact else score + slack >= to_beat[rows] + 1
-        rows, columns, score = rows[alive], columns[alive], score[alive]
-    return np.stack([rows, tile.ids[columns], score])
-
-
-def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray):
-    """The inner products of some pairs. For many of a tile's, one matrix product is cheaper."""
-    if 8 * len(rows) > len(left) * len(right):
-        return (left @ right.T)[rows, columns]
-    return np.vecdot(left[rows], right[columns])
+        if np.count_nonzero(alive) > _MANY * alive.size:
+            alive &= scores(ours @ theirs.T, np.s_[:, None], np.s_[:]) >= needed[:, None]
+        else:
+            rows, columns = np.nonzero(alive)
+            bounds = scores(np.vecdot(ours[rows], theirs[columns]), rows, columns)
+            alive[rows, columns] = bounds >= needed[rows]
+
+    rows, columns = np.nonzero(alive)
+    if len(rows) > _MANY * alive.size:
+        kind = float if largest < _EXACT_IN_FLOATS else np.int64
+        products = (queries.vectors.astype(kind) @ tile.vectors.astype(kind).T)[alive]
+    else:
+        products = np.vecdot(queries.vectors[rows], tile.vectors[columns])
+    exact = scores(products.astype(np.int64), rows, columns)
+    wins = exact > to_beat[rows]
+    return np.stack([rows[wins], tile.ids[columns[wins]], exact[wins]])
