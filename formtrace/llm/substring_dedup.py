@@ -38,6 +38,8 @@ _TEXT_ID = digest(utf8())
 _HASH_BASE = 0x9E3779B97F4A7C15
 # By how much the pieces of an overfull bucket shrink when they are cut again.
 _REFINEMENT = 6
+# While it is sorted, a suffix takes as much memory as so many ordinary rows.
+_ROWS_PER_SUFFIX = 8
 
 
 def remove_repeats(
@@ -115,7 +117,7 @@ def _repeats(texts: DataFrame, min_length: int, width: int, each_group: bool) ->
     sizes = aggregate(
         distinct, ["bucket"], n="count(*)", windows=f"sum(length(data) - {min_length - 1})"
     )
-    limit = settings.task_rows(texts.sparkSession)
+    limit = settings.task_rows(texts.sparkSession) // _ROWS_PER_SUFFIX
     overfull = store(sizes.where(f"n > 1 AND windows > {limit}").select("bucket"))
     if width == 1 or overfull.isEmpty():
         found = _scan(distinct, min_length, each_group)
