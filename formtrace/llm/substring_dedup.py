@@ -55,7 +55,8 @@ def remove_repeats(
     """
     covered = _search(docs, min_length, each_group=False)
     spans = aggregate(covered, ["id"], spans="sort_array(collect_set(struct(start, length)))")
-    joined = wrap(docs, id=_TEXT_ID).join(spans, "id", "left")
+    # Spark can only split the copies of one text over tasks if no aggregate shares their shuffle.
+    joined = wrap(docs, id=_TEXT_ID).join(store(spans), "id", "left")
     outcome = _cut_out(F.expr(utf8("row.text")), F.col("spans"), whole_characters)
     return unwrap(joined.select("row", F.inline(F.array(outcome))), ["removed_spans", "kept_bytes"])
 
@@ -73,7 +74,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     parts = aggregate(found, ["part", "length"], origin="min(struct(id, start))")
     # The parts of a repeat that spans several pieces occur at the same distances from each other.
     parts = aggregate(
-        found.join(parts, ["part", "length"]),
+        found.join(store(parts), ["part", "length"]),
         ["part", "length", "origin.id AS home", "origin.start AS offset"],
         pattern="bit_xor(xxhash64(id, start - origin.start))",
     )
