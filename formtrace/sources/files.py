@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -68,13 +69,19 @@ class Location:
     def write_json(self, content: dict) -> None:
         """Write under another name and rename, so that no reader sees half of the content."""
         draft = Location(self.spark, f"{self.uri}.{uuid4().hex}.tmp")
-        stream = self._fs.create(draft._path, False)
+        # A local rename replaces in one step only if there is no checksum file to go with it.
+        gateway = self.spark.sparkContext._gateway
+        is_local = is_instance_of(gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem")
+        file_system = self._fs.getRawFileSystem() if is_local else self._fs
+        stream = file_system.create(draft._path, False)
         try:
             stream.write(bytearray(json.dumps(content, indent=1).encode()))
         finally:
             stream.close()
+        if is_local and file_system.rename(draft._path, self._path):
+            return
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options = gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         contexts = self._java("org.apache.hadoop.fs.FileContext")
         context = contexts.getFileContext(self._fs.getUri(), self._hadoop)
