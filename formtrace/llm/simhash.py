@@ -24,6 +24,7 @@ from formtrace.llm.batches import arrow_schema, per_text
 from formtrace.llm.checkpoints import store, stores_result
 from formtrace.llm.components import LINKS, connected_components, stars
 from formtrace.llm.frames import digest, unwrap, utf8, with_fields, wrap
+from formtrace.operators.joins import Lookup
 
 _SEED = 42
 _CELL = ("mask", "shelf", "ones")
@@ -112,13 +113,10 @@ def near_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
         shelf=f"pmod(xxhash64(fingerprint & mask), {shelves})",
         ones="bit_count(fingerprint)",
     )
-    cells = store(aggregate(placed, _CELL, tiles=f"ceil(count(*) / {method.tile_size})"))
-    tiles = aggregate(
-        placed.join(cells, list(_CELL)),
-        [*_CELL, "pmod(hash(fingerprint), tiles) AS tile"],
-        members="collect_list(fingerprint)",
-    )
-    tiles = store(tiles)
+    sizes = aggregate(placed, _CELL, tiles=f"ceil(count(*) / {method.tile_size})")
+    cells = Lookup(store(sizes), _CELL)
+    dealt = derive(cells.join(placed), tile="pmod(hash(fingerprint), tiles)")
+    tiles = store(aggregate(dealt, [*_CELL, "tile"], members="collect_list(fingerprint)"))
     within_radius = tiles.selectExpr(
         "mask",
         "shelf",
@@ -126,7 +124,7 @@ def near_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
         "members AS visitors",
         f"explode(sequence(ones, ones + {method.radius})) AS ones",
     )
-    visits = derive(within_radius.join(cells, list(_CELL)), tile="explode(sequence(0L, tiles - 1))")
+    visits = derive(cells.join(within_radius), tile="explode(sequence(0L, tiles - 1))")
     pairs = visits.where("own <= struct(ones, tile)").join(tiles, [*_CELL, "tile"])
     schema = arrow_schema(LINKS)
 
