@@ -52,13 +52,15 @@ def pack_sequences(
     if min(costs) < 1:
         raise ValueError(f"Sequence lengths must be positive, not {min(costs)}")
     longest = max(costs)
-    lengths = store(docs.selectExpr("CAST(doc_id AS LONG)", "greatest(n_tokens, 0L) AS total"))
+    lengths = docs.selectExpr("CAST(doc_id AS LONG)", "greatest(n_tokens, 0L) AS total")
+    # The number only orders repeated rows, so that any amount of them can be ranked in parallel.
+    lengths = store(derive(lengths, number="monotonically_increasing_id()"))
     starts = derive(lengths, token_start=f"explode(sequence(0, greatest(total - 1, 0), {longest}))")
     pieces = derive(starts, n_tokens=f"least(total - token_start, {longest})").drop("total")
-    filled, empty = pieces.where("n_tokens > 0"), pieces.where("n_tokens = 0")
+    filled, empty = pieces.where("n_tokens > 0"), pieces.where("n_tokens = 0").drop("number")
     batches = filled.count() // batch_pieces + 1
     longest_first = derive(filled, shortfall=f"{longest} - n_tokens")
-    in_order = ranked(longest_first, [], ["shortfall", "doc_id", "token_start"])
+    in_order = ranked(longest_first, [], ["shortfall", "doc_id", "token_start", "number"])
     schema = arrow_schema(_PLACED)
 
     def pack(batch: pa.Table) -> pa.Table:
