@@ -28,6 +28,7 @@ from formtrace import settings
 from formtrace.functions import EARLIER, SO_FAR, aggregate, derive, over
 from formtrace.llm.batches import PORTION_BYTES, arrow_schema, map_rows, portions
 from formtrace.llm.checkpoints import store, stores_result
+from formtrace.llm.extension import extend_repeats
 from formtrace.llm.frames import digest, unwrap, utf8, wrap
 from formtrace.llm.suffixes import longest_repeats, maximal_repeats
 from formtrace.operators.joins import Lookup
@@ -62,15 +63,26 @@ def remove_repeats(
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """One row ``group_id, length, doc_id, start`` for every occurrence of every maximal repeat.
+    """One row ``group_id, length, doc_id, start`` for each occurrence of each maximal repeat.
 
-    A group is a string of at least ``min_length`` bytes with all the places where it starts. Where
-    a repeat runs through a long stretch that further places share, it is reported as the parts
-    that lead into and out of the stretch, which is a group of its own. A run of one short pattern
-    is covered by groups, but not listed at every shift. Texts without repeats have no rows; a
-    repeated row has its rows twice.
+    A group is a string of at least ``min_length`` bytes with all the places where it starts, and
+    would lose one of them if it were extended to either side. Its id is the string's digest.
+
+    Two kinds of repeats can outnumber the bytes of the corpus, and are covered by groups without
+    being listed in full: the shifts within a run of one short pattern, and repeats of which every
+    window is shared by further places. Texts without repeats have no rows; a repeated row has its
+    rows twice.
     """
-    found = _search(docs, min_length, each_group=True)
+    stitched = store(_stitch(_search(docs, min_length, each_group=True)))
+    keyed = docs.selectExpr("doc_id", f"{_TEXT_ID} AS id", f"{utf8()} AS data")
+    distinct = aggregate(keyed, ["id"], data="first(data)")
+    texts = store(distinct.join(stitched.select("id").distinct(), "id", "left_semi"))
+    located = extend_repeats(stitched, texts).join(keyed, "id")
+    return located.selectExpr("lower(hex(part)) AS group_id", "length", "doc_id", "start")
+
+
+def _stitch(found: DataFrame) -> DataFrame:
+    """The occurrences ``part, length, id, start``, with a repeat's overlapping parts as one."""
     parts = aggregate(found, ["part", "length"], origin="min(struct(id, start))")
     # The parts of a repeat that spans several pieces occur at the same distances from each other.
     parts = aggregate(
@@ -87,12 +99,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         part="min_by(part, struct(offset, length))",
         length="max(offset + length) - min(offset)",
     )
-    return (
-        found.drop("length")
-        .join(store(groups), "part")
-        .join(docs.selectExpr("doc_id", f"{_TEXT_ID} AS id"), "id")
-        .selectExpr("lower(hex(part)) AS group_id", "length", "doc_id", "start")
-    )
+    return found.drop("length").join(store(groups.select("part", "length")), "part")
 
 
 def _search(docs: DataFrame, min_length: int, each_group: bool) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from formtrace import settings
+from formtrace.llm.batches import PORTION_BYTES
 from formtrace.llm.substring_dedup import remove_repeats, repeat_groups
 from tests.conftest import AS_IF_HUGE, configured
 from tests.llm.brute_force import by_counting_windows
@@ -19,6 +21,15 @@ def removed(spark, rows: list[tuple], length: int, **options) -> list[tuple]:
     )
 
 
+def groups_of(spark, rows: list[tuple], length: int) -> set[tuple]:
+    places = defaultdict(list)
+    for row in repeat_groups(spark.createDataFrame(rows, DOCUMENTS), length).collect():
+        places[row.group_id, row.length].append((row.doc_id, row.start))
+    groups = {(size, frozenset(found)) for (_, size), found in places.items()}
+    assert sum(len(found) for _, found in groups) == sum(map(len, places.values()))
+    return groups
+
+
 def test_every_byte_of_a_repeated_window_goes_and_no_other(spark):
     passage, licence = prose(1, 120, "fr"), prose(2, 80)
     rows = odd_documents() + [
@@ -69,12 +80,58 @@ def test_a_group_has_the_whole_repeat_and_all_its_occurrences(spark):
         (7, prose(4, 200)),
         (8, None),
     ]
-    groups = defaultdict(set)
-    for row in repeat_groups(spark.createDataFrame(rows, DOCUMENTS)).collect():
-        groups[row.group_id, row.length].add((row.doc_id, row.start))
-    found = [(length, places) for (_, length), places in groups.items()]
-    found.remove((len(passage), {(1, 1), (2, 2), (3, 3), (4, 0), (4, len(passage) + 1)}))
-    found.remove((len(copied), {(5, 0), (None, 0)}))
-    ((length, places),) = found
-    end = len(passage) + 1 + len(sequel)
-    assert places == {(2, 2 + end - length), (3, 3 + end - length)}
+    assert groups_of(spark, rows, 200) == {
+        (len(passage), frozenset({(1, 1), (2, 2), (3, 3), (4, 0), (4, len(passage) + 1)})),
+        (len(f"{passage}+{sequel}"), frozenset({(2, 2), (3, 3)})),
+        (len(copied), frozenset({(5, 0), (None, 0)})),
+    }
+
+
+def test_a_repeat_stays_whole_where_it_runs_through_a_more_common_one(spark, as_if_huge):
+    licence = prose(1, 900)
+    article = f"{prose(2, 50)}<{licence}>{prose(3, 50)}"
+    # The last occurrence lies across the place where a long text is cut into strips.
+    filler = prose(4, 60_000)[: PORTION_BYTES - 1000]
+    rows = [(1, f"({article})"), (2, article), (3, f"[{licence}]"), (4, f"{filler}|{article}|")]
+    articles = {(1, 1), (2, 0), (4, len(filler) + 1)}
+    licences = {(3, 1)} | {(doc_id, at + article.index(licence)) for doc_id, at in articles}
+    with configured(spark, {settings.TASK_ROWS: "100000"}):
+        assert groups_of(spark, rows, 200) == {
+            (len(article), frozenset(articles)),
+            (len(licence), frozenset(licences)),
+        }
+
+
+def test_groups_are_the_maximal_repeats_that_a_search_of_all_substrings_finds(spark):
+    rng = random.Random(5)
+    phrases = ["".join(rng.choices("abcdefghé", k=rng.randint(5, 40))) for _ in range(8)]
+    rows = [(i, "".join(rng.sample(phrases, rng.randint(0, 6)))) for i in range(25)]
+    places = defaultdict(set)
+    for doc_id, text in rows:
+        data = text.encode()
+        for start, end in combinations(range(len(data) + 1), 2):
+            if end - start >= 12:
+                places[data[start:end]].add((doc_id, start))
+    extensible = {
+        part
+        for whole, found in places.items()
+        for part in (whole[1:], whole[:-1])
+        if len(places.get(part, ())) == len(found)
+    }
+    maximal = [data for data in places.keys() - extensible if len(places[data]) > 1]
+
+    def has_own_window(data: bytes) -> bool:
+        counts = (len(places[data[at : at + 12]]) for at in range(len(data) - 11))
+        return len(places[data]) in counts
+
+    def as_groups(repeats) -> set:
+        return {(len(data), frozenset(places[data])) for data in repeats}
+
+    required = as_groups(filter(has_own_window, maximal))
+    assert len(required) > 20
+    assert required <= groups_of(spark, rows, 12) <= as_groups(maximal)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, prose(3, 100))]])
+def test_a_corpus_without_repeats_has_no_groups(spark, rows):
+    assert groups_of(spark, rows, 200) == set()
