@@ -20,6 +20,7 @@ from formtrace.sources.inputs import input_path
 from formtrace.sources.scratch import scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
+MIN_FAMILIARITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +31,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that the corpus has labels for.
 
-    Texts without letters, null included, go. A null ``lang`` only keeps a row out of training. If
-    no row has one there is nothing to judge by, and all stay.
+    Texts without letters, null included, go, and so do those that resemble none of the languages.
+    A null ``lang`` only keeps a row out of training. If no row has one there is nothing to judge
+    by, and all stay.
     """
     model = train_languages(docs)
     if not model.languages:
         return docs
     judged = identify_languages(wrap(docs, text="text"), model)
-    return unwrap(judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}"))
+    is_clear = f"score >= {MIN_LANGUAGE_SCORE} AND familiarity >= {MIN_FAMILIARITY}"
+    return unwrap(judged.where(f"lang_pred != '{UNDETERMINED}' AND {is_clear}"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

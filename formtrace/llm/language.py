@@ -19,6 +19,7 @@ from formtrace.llm.frames import utf8, with_fields
 
 UNDETERMINED = "und"
 
+_PREDICTION = "lang_pred string, score double, familiarity double"
 _SPACE = ord(" ")
 _MIXER = np.uint32(0x9E3779B1)
 # The largest matrix that is gathered and broadcast: 128 MB.
@@ -121,25 +122,55 @@ def train_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each ``text``, and its probability ``score``.
+    """Add each ``text``'s likeliest language ``lang_pred``, with ``score`` and ``familiarity``.
+
+    The score is the probability among the learned languages, and so can be high for a text in none
+    of them. The familiarity tells those apart: it is the share of the text's n-grams that are
+    common in the predicted language, over the share in that language's training texts. Ordinary
+    texts have about 1, and those in an unknown script about 0.
 
     A tie goes to the first in alphabetical order. A text that is null or has no letter is ``und``
-    with score 0, as is any text if the model knows no language. Repeated rows get equal results.
+    with both at 0, as is any text if the model knows no language. Repeated rows get equal results.
     """
     names, priors, ngrams = [*model.languages, UNDETERMINED], model.log_priors, model.ngrams
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
+    weights = model.log_likelihoods
+    usual_shares = np.exp(weights).sum(axis=1, where=_is_common(weights, ngrams), dtype=float)
+    matrix = docs.sparkSession.sparkContext.broadcast(weights)
 
     def predict(texts: list[bytes]) -> dict:
-        best, score = np.full(len(texts), len(priors)), np.zeros(len(texts))
+        best, (score, familiarity) = np.full(len(texts), len(priors)), np.zeros((2, len(texts)))
         if len(priors):
             bounds, columns = ngrams.of(texts)
+            columns = [at.astype(np.int32) for at in columns]
             evidence = priors[:, None] + sum(_product(matrix.value, at, bounds) for at in columns)
-            judged = _has_letters(bounds)
-            best[judged] = evidence.argmax(axis=0)[judged]
+            likeliest, judged = evidence.argmax(axis=0), _has_letters(bounds)
+            shares = _common_shares(matrix.value, likeliest, columns, bounds, ngrams)
+            best[judged] = likeliest[judged]
             score[judged] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)[judged]
-        return {"lang_pred": [names[index] for index in best], "score": score}
+            familiarity[judged] = (shares / usual_shares[likeliest])[judged]
+        return {"lang_pred": [names[at] for at in best], "score": score, "familiarity": familiarity}
+
+    return with_fields(docs, per_text(predict, _PREDICTION))
+
+
+def _is_common(weights: np.ndarray, ngrams: Ngrams) -> np.ndarray:
+    """Whether buckets are known, and at least as likely as they would be in random noise."""
+    return (weights >= np.float32(-np.log(ngrams.buckets))) & (weights < 0)
+
 
-    return with_fields(docs, per_text(predict, "lang_pred string, score double"))
+def _common_shares(
+    weights: np.ndarray,
+    languages: np.ndarray,
+    columns: Sequence[np.ndarray],
+    bounds: np.ndarray,
+    ngrams: Ngrams,
+) -> np.ndarray:
+    """For each text, the share of its n-grams that are common in the language given for it."""
+    lengths = np.diff(bounds)
+    rows = np.repeat(languages * weights.shape[1], lengths)
+    common = sum(_is_common(weights.take(rows + at), ngrams).view(np.uint8) for at in columns)
+    total = sum(np.maximum(lengths - last, 0) for last in range(ngrams.longest))
+    return np.add.reduceat(common, bounds[:-1], dtype=np.int64) / total
 
 
 def _has_letters(bounds: np.ndarray) -> np.ndarray:
@@ -148,4 +179,5 @@ def _has_letters(bounds: np.ndarray) -> np.ndarray:
 
 def _product(weights: np.ndarray, columns: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The dense weights times the transposed sparse rows: languages by texts."""
-    return np.array([np.add.reduceat(row[columns], bounds[:-1], dtype=float) for row in weights])
+    gathered = (row.take(columns) for row in weights)
+    return np.array([np.add.reduceat(values, bounds[:-1], dtype=float) for values in gathered])

@@ -46,7 +46,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third that is ``held_out``."""
     docs = _texts(spark, data_dir, "lang", f"{_IS_HELD_OUT} AS held_out")
     model = train_languages(docs.where("NOT held_out"))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    predicted = identify_languages(docs, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "familiarity")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

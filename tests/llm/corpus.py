@@ -18,6 +18,11 @@ def prose(seed: int, n_words: int, lang: str = "en") -> str:
     return " ".join(words)
 
 
+def in_unknown_script(text: str) -> str:
+    """The text with Cyrillic letters in place of a to z."""
+    return text.translate({ord("a") + i: 0x430 + i for i in range(26)})
+
+
 def odd_documents() -> list[tuple]:
     """Nulls, blanks, wide characters, a very long text, and repeated ids and rows."""
     return [

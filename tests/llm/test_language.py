@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from formtrace.llm.language import Ngrams, identify_languages, train_languages
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, odd_documents, prose
+from tests.llm.corpus import DOCUMENTS, SYLLABLES, in_unknown_script, odd_documents, prose
 
 LABELLED = "text string, lang string"
 
@@ -62,6 +62,14 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
         assert row.score == pytest.approx(max(x, y) / (x + y), rel=1e-5)
 
 
+def test_familiarity_is_the_part_of_a_text_that_is_in_the_language(spark, model):
+    known, foreign = prose(200, 300), in_unknown_script(prose(201, 300))
+    texts = [known, f"{known} {foreign}", foreign, "12", None]
+    predicted = identify_languages(spark.createDataFrame(enumerate(texts), DOCUMENTS), model)
+    familiarities = [row.familiarity for row in sorted(predicted.collect())]
+    assert familiarities == pytest.approx([1, 0.5, 0, 0, 0], abs=0.1)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = spark.createDataFrame([("same", "b"), ("same", "a")], LABELLED)
     predicted = identify_languages(docs, train_languages(docs)).collect()
@@ -70,7 +78,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_without_labels_everything_is_undetermined(spark):
     docs = spark.createDataFrame([("some text", None)], LABELLED)
-    assert identify_languages(docs, train_languages(docs)).first()[2:] == ("und", 0.0)
+    assert identify_languages(docs, train_languages(docs)).first()[2:] == ("und", 0.0, 0.0)
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):

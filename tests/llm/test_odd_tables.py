@@ -19,7 +19,7 @@ COLUMNS = """doc_id long, text string, lang string, n_tokens long, page_id long,
     html string, vec_id long, embedding array<float>, conv_id long, turn long, role string"""
 CLASHING = """row id key data start length bucket spans kept_bytes removed_spans KEPT n_words score
     lang_pred fingerprint root component_id size shard slot unit rank batch total block ids decoded
-    vector cell payload content original segment chosen a.b""".split()
+    vector cell payload content original segment chosen is_chosen familiarity a.b""".split()
 
 
 def archived(pages):

@@ -1,7 +1,7 @@
 """Each stage of the pipeline catches what is planted for it, and leaves the rest alone."""
 
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import in_unknown_script, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -12,6 +12,7 @@ PLANTED = {
     21: "",
     22: "buy it now and save " * 30,
     30: " ".join(map(str, range(100))),
+    31: f"{prose(31, 30)} {in_unknown_script(prose(32, 300))}",
     40: CLEAN[0],
     41: CLEAN[3].upper(),
     50: f"{prose(50, 60, 'fr')}é{PASSAGE}è",
@@ -35,7 +36,7 @@ def test_each_stage_removes_its_own_cases(spark):
         docs, after = spark.createDataFrame(rows, SCHEMA), {row.doc_id for row in rows}
         gone.append(before - after)
         before = after
-    assert gone == [{20, 21, 22}, {30}, {40, 41}, {52}]
+    assert gone == [{20, 21, 22}, {30, 31}, {40, 41}, {52}]
     left = CLEAN | {50: prose(50, 60, "fr"), 51: prose(51, 60, "fr"), None: prose(60, 50)}
     assert len(rows) == len(left)
     assert {row.doc_id: row.text for row in rows} == left
