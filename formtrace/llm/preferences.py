@@ -18,6 +18,8 @@ from formtrace.llm.checkpoints import store
 from formtrace.llm.vocabulary import Vocabulary
 from formtrace.operators.joins import lookup_join
 
+SEGMENT_TURNS = 1024
+
 _EXAMPLES = """conv_id long, segment long, n_shared_turns int, prompt string, prompt_ids array<int>,
     chosen string, chosen_ids array<int>, chosen_mask array<boolean>,
     rejected string, rejected_ids array<int>, rejected_mask array<boolean>"""
@@ -57,9 +59,24 @@ def format_preferences(
     rejected: DataFrame,
     vocabulary: Vocabulary,
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = 1024,
+    segment_turns: int = SEGMENT_TURNS,
+) -> DataFrame:
+    """Like ``format_marked_turns``, for sides in two tables of ``conv_id, turn, role, text``."""
+
+    def marked(turns: DataFrame, is_chosen: bool) -> DataFrame:
+        return turns.select("conv_id", "turn", "role", "text", F.lit(is_chosen).alias("is_chosen"))
+
+    turns = marked(chosen, True).unionByName(marked(rejected, False))
+    return format_marked_turns(turns, vocabulary, template, segment_turns)
+
+
+def format_marked_turns(
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    template: ChatTemplate = ChatTemplate(),
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """One example per pair of conversations, from two tables of ``conv_id, turn, role, text``.
+    """One example per pair of conversations, from rows ``conv_id, is_chosen, turn, role, text``.
 
     It has ``n_shared_turns``, the ``prompt``, ``chosen`` and ``rejected`` as text and as ``_ids``,
     and a ``_mask`` for both completions. Turns are compared by role and text. If the conversations
@@ -67,41 +84,28 @@ def format_preferences(
 
     A null text is empty, and a null role is the template's unknown one. Turns without a number
     come first, and those that tie are ordered by role and text. Repeated rows count once. Rows
-    without a ``conv_id`` belong to no pair and are ignored.
+    without a ``conv_id`` belong to no pair and are ignored, and those without ``is_chosen`` belong
+    to both sides.
 
     So that no row grows without bound, a pair continues in a further row, with the next
     ``segment``, after every ``segment_turns`` turn numbers. Its columns are then to be concatenated
     in that order, and the prompt ends with the first segment in which the two sides differ.
-    """
 
-    def side(turns: DataFrame, is_chosen: bool) -> DataFrame:
-        return turns.where("conv_id IS NOT NULL").select(
-            F.expr("CAST(conv_id AS LONG)"),
-            F.expr(f"greatest(turn, 0L) DIV {segment_turns} AS segment"),
-            F.lit(is_chosen).alias("is_chosen"),
-            "turn",
-            F.struct(
-                F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
-                F.expr("make_valid_utf8(coalesce(text, '')) AS text"),
-            ).alias("message"),
-        )
-
-    in_order = "sort_array(collect_set(struct(turn, message)) FILTER (WHERE {})).message"
-    segments = store(
-        aggregate(
-            side(chosen, True).unionByName(side(rejected, False)),
-            ["conv_id", "segment"],
-            chosen=in_order.format("is_chosen"),
-            rejected=in_order.format("NOT is_chosen"),
-        )
-    )
-    forks = aggregate(
-        segments, ["conv_id"], fork="min(IF(chosen = rejected, NULL, segment))", last="max(segment)"
-    )
-    early_forks = store(forks.where("fork < last").drop("last"))
-    marked = lookup_join(segments, early_forks, ["conv_id"], "left").selectExpr(
-        "conv_id", "segment", "segment > fork", "chosen", "rejected"
+    The turns are shuffled once, and only pairs of several segments are compared beforehand. Sides
+    that lie in one file travel in one row, where compression merges the turns that they share.
+    """
+    messages = turns.where("conv_id IS NOT NULL").select(
+        F.expr("CAST(conv_id AS LONG)"),
+        F.expr(f"greatest(turn, 0L) DIV {segment_turns} AS segment"),
+        "is_chosen",
+        "turn",
+        F.struct(
+            F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
+            F.expr("make_valid_utf8(coalesce(text, '')) AS text"),
+        ).alias("message"),
     )
+    forked = lookup_join(_segments(messages), _early_forks(messages), ["conv_id"], "left")
+    marked = forked.selectExpr("conv_id", "segment", "segment > fork", "chosen", "rejected")
     names = arrow_schema(_EXAMPLES).names
 
     def examples(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -120,5 +124,28 @@ def format_preferences(
     return map_rows(marked, render, _EXAMPLES)
 
 
+def _segments(messages: DataFrame) -> DataFrame:
+    """The messages of each segment in order, as the arrays ``chosen`` and ``rejected``."""
+    in_order = "sort_array(collect_set(struct(turn, message)) FILTER (WHERE {})).message"
+    return aggregate(
+        messages,
+        ["conv_id", "segment"],
+        chosen=in_order.format("is_chosen IS NOT FALSE"),
+        rejected=in_order.format("is_chosen IS NOT TRUE"),
+    )
+
+
+def _early_forks(messages: DataFrame) -> DataFrame:
+    """For pairs whose sides differ before their last segment, the first such one as ``fork``."""
+    long_pairs = store(messages.where("segment > 0").select("conv_id").distinct())
+    forks = aggregate(
+        _segments(lookup_join(messages, long_pairs, ["conv_id"], "left_semi")),
+        ["conv_id"],
+        fork="min(IF(chosen = rejected, NULL, segment))",
+        last="max(segment)",
+    )
+    return store(forks.where("fork < last").drop("last"))
+
+
 def _characters(example: tuple) -> int:
     return sum(len(value) for value in example if isinstance(value, str))

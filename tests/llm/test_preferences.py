@@ -5,7 +5,7 @@ All turns are made up for the test.
 
 from itertools import compress
 
-from formtrace.llm.preferences import format_preferences
+from formtrace.llm.preferences import format_marked_turns, format_preferences
 from tests.llm.corpus import prose
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -54,6 +54,14 @@ def test_odd_pairs_have_defined_examples(spark, vocabulary):
     ]
 
 
+def test_a_turn_without_a_mark_belongs_to_both_sides(spark, vocabulary):
+    (question, good), (_, bad) = chat(1, "q", "good"), chat(1, "q", "bad")
+    rows = [(*question, None), (*question, True), (*good, True), (*bad, False)]
+    turns = spark.createDataFrame(rows, f"{TURNS}, is_chosen boolean")
+    from_two_tables = examples(spark, vocabulary, [question, good], [question, bad])
+    assert format_marked_turns(turns, vocabulary).collect() == from_two_tables
+
+
 def test_segments_of_a_long_pair_add_up_to_the_whole(spark, vocabulary, as_if_huge):
     texts = [prose(i, 3) for i in range(50)]
     sides = chat(1, *texts), chat(1, *texts[:17], "other", *texts[18:45])
