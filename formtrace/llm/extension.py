@@ -1,16 +1,20 @@
 """Extending repeats to the left and right for as long as all their occurrences agree.
 
 All strings of a set share exactly the prefix that its least and its greatest share. So however many
-occurrences a repeat has, only two of their contexts on either side leave each task.
+occurrences a repeat has, only two of their contexts on either side are shuffled by each task.
 """
 
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from formtrace.functions import aggregate, derive, named
+from formtrace.functions import aggregate, derive
+from formtrace.llm.batches import map_rows, portions
 from formtrace.llm.checkpoints import store, stores_result
-from formtrace.llm.frames import digest
 
 # Bytes that are compared on either side at first, and by how much that grows with each round.
 _FIRST_REACH = 16
@@ -35,28 +39,48 @@ def extend_repeats(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
             return _merge_equal(reduce(DataFrame.unionByName, settled), texts)
 
 
-def _excerpts(occurrences: DataFrame, texts: DataFrame, **excerpts: str) -> DataFrame:
-    """``part`` and expressions over each occurrence ``at``, without a copy of its ``data``."""
-    places = aggregate(occurrences, ["id"], places="collect_list(struct(part, start, length))")
-    fields = ", ".join(named({"part": "at.part"} | excerpts))
-    return texts.join(places, "id").selectExpr(f"inline(transform(places, at -> struct({fields})))")
+def _per_part_and_text(
+    occurrences: DataFrame,
+    texts: DataFrame,
+    inspect: Callable[[bytes, list[int], int], Sequence[bytes]],
+    *columns: str,
+) -> DataFrame:
+    """``part`` and the ``columns`` that ``inspect`` makes of a text, starts in it and a length."""
+    names = ("part", *columns)
+
+    def apply(rows: Iterator[tuple]) -> Iterator[dict]:
+        results = (
+            (part, *inspect(data, [start for *_, start in some], length))
+            for data, *places in rows
+            for (part, length), some in groupby(zip(*places), itemgetter(0, 1))
+        )
+        for portion in portions(results, lambda result: sum(map(len, result))):
+            yield dict(zip(names, zip(*portion)))
+
+    in_order = "sort_array(collect_list(struct(part, length, start)))"
+    located = texts.join(aggregate(occurrences, ["id"], places=in_order), "id")
+    orders = located.select("data", "places.part", "places.length", "places.start")
+    return map_rows(orders, apply, ", ".join(f"{name} binary" for name in names))
 
 
 def _shared_context(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
     """For each part, on how many bytes ``before`` and ``after`` it its occurrences agree."""
-    behind, ahead = (f"int(least({most}, {reach}))" for most in ("at.start", "length(data)"))
-    contexts = _excerpts(
-        occurrences,
-        texts,
-        # Bytes cannot be reversed in SQL, but their hexadecimal digits can.
-        digits=f"binary(reverse(hex(substr(data, at.start - {behind} + 1, {behind}))))",
-        sequel=f"substr(data, at.start + at.length + 1, {ahead})",
-    )
+
+    def extremes(data: bytes, starts: list[int], length: int) -> list[bytes]:
+        def behind(start: int) -> bytes:
+            return data[max(start - reach, 0) : start][::-1]
+
+        def ahead(start: int) -> bytes:
+            return data[start + length : start + length + reach]
+
+        return [extreme(map(side, starts)) for side in (behind, ahead) for extreme in (min, max)]
+
+    columns = "least_behind", "greatest_behind", "least_ahead", "greatest_ahead"
     return aggregate(
-        contexts,
+        _per_part_and_text(occurrences, texts, extremes, *columns),
         ["part"],
-        before=f"int({_common_prefix('min(digits)', 'max(digits)')} DIV 2)",
-        after=_common_prefix("min(sequel)", "max(sequel)"),
+        before=_common_prefix("min(least_behind)", "max(greatest_behind)"),
+        after=_common_prefix("min(least_ahead)", "max(greatest_ahead)"),
     )
 
 
@@ -69,8 +93,10 @@ def _common_prefix(left: str, right: str) -> str:
 
 
 def _merge_equal(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    def name(data: bytes, starts: list[int], length: int) -> list[bytes]:
+        return [hashlib.sha256(data[starts[0] : starts[0] + length]).digest()[:16]]
+
     firsts = aggregate(occurrences, ["part"], first="min(struct(id, start, length))")
-    repeat = digest("substr(data, at.start + 1, at.length)")
-    names = store(_excerpts(firsts.select("part", "first.*"), texts, name=repeat))
+    names = store(_per_part_and_text(firsts.select("part", "first.*"), texts, name, "name"))
     renamed = occurrences.join(names, "part").selectExpr("name AS part", "length", "id", "start")
     return renamed.distinct()
