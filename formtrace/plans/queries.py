@@ -34,6 +34,11 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot.align_channels(read_valid(spark, data_dir))
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derivatives read the wide table twice, so it is stored instead of being filled twice."""
+    return motion.motion_features(materialize(_wide(spark, data_dir)))
+
+
 def _single_stage(spark: SparkSession, data_dir: str, name: str, source: DataFrame) -> DataFrame:
     """Run one stage of the refresh, storing only its own source table before it."""
     refresh, wanted = _new_refresh(spark, data_dir), stage(name)
@@ -86,19 +91,17 @@ def total_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each robot's speed at every instant."""
-    features = motion.motion_features(_wide(spark, data_dir))
-    return _single_stage(spark, data_dir, stages.VELOCITY, features)
+    return _single_stage(spark, data_dir, stages.VELOCITY, _features(spark, data_dir))
 
 
 def total_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each robot's acceleration magnitude at every instant."""
-    features = motion.motion_features(_wide(spark, data_dir))
-    return _single_stage(spark, data_dir, stages.ACCELERATION, features)
+    return _single_stage(spark, data_dir, stages.ACCELERATION, _features(spark, data_dir))
 
 
 def unpivot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity, acceleration and force magnitudes as long rows, for comparing the robots."""
-    return motion.long_totals(motion.motion_features(_wide(spark, data_dir)))
+    return motion.long_totals(_features(spark, data_dir))
 
 
 def publish_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
