@@ -23,7 +23,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from formtrace.functions import derive
 from formtrace.llm.batches import arrow_schema, map_rows, portions, slices
 from formtrace.llm.checkpoints import store_bucketed
 from formtrace.llm.frames import utf8, with_fields
-from formtrace.llm.vocabulary import Vocabulary
+from formtrace.llm.vocabulary import Vocabulary, word_splitter
 
 BLOCK_BYTES = 16 << 20
 
@@ -73,7 +72,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
 
 def _explode(rows: Iterator[tuple], pattern: str, block_bytes: int) -> Iterator[dict]:
-    split = regex.compile(pattern).findall
+    split = word_splitter(pattern)
     for block in portions(rows, lambda row: len(row[1]) + 16, block_bytes):
         numbers, positions, ends = defaultdict(count().__next__), array("I"), []
         for _, text in block:

@@ -2,12 +2,16 @@
 
 import base64
 import os
+import re
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -22,6 +26,41 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The pattern matcher of tiktoken overflows its stack on a run of a million spaces.
 _LONGEST_FOR_TIKTOKEN = 300_000
+# A code point that no version of Unicode assigns.
+_NEVER_ASSIGNED = 0xFFFF
+
+
+@cache
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives the pattern's matches in a text, exactly as tiktoken finds them.
+
+    The ``regex`` module may follow a later version of Unicode than tiktoken. Characters that are
+    new in it are therefore matched as unassigned ones, and so as neither letters nor digits.
+    """
+    compiled, newer = regex.compile(pattern), _unknown_to_tiktoken()
+    as_unassigned = dict.fromkeys(map(ord, newer), _NEVER_ASSIGNED)
+    # One range for all higher planes is searched far faster than the many that are new there.
+    basic = "".join(character for character in newer if ord(character) <= 0xFFFF)
+    rare = re.compile(f"[{basic}\U00010000-\U0010ffff]")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or newer.isdisjoint(rare.findall(text)):
+            return compiled.findall(text)
+        matches = compiled.finditer(text.translate(as_unassigned))
+        return [text[match.start() : match.end()] for match in matches]
+
+    return split
+
+
+def _unknown_to_tiktoken() -> frozenset[str]:
+    """Found by an encoding whose pattern lets only unassigned characters through."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(
+        "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    assigned = regex.sub(r"\p{Cn}+", "", everything)
+    return frozenset(sieve.decode(sieve.encode_ordinary(assigned)))
 
 
 @dataclass(frozen=True)
@@ -51,7 +90,6 @@ class Vocabulary:
 
     def text_encoder(self) -> Callable[[str], list[int]]:
         """An encoder of single texts. It is costly to build, so a task should build one."""
-        split = regex.compile(self.pattern).findall
         fast = tiktoken.Encoding(
             "vocabulary", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
@@ -59,7 +97,7 @@ class Vocabulary:
         def encode(text: str) -> list[int]:
             if len(text) <= _LONGEST_FOR_TIKTOKEN:
                 return fast.encode_ordinary(text)
-            words = split(text)
+            words = word_splitter(self.pattern)(text)
             ids = {word: self.encode_word(word.encode()) for word in set(words)}
             return list(chain.from_iterable(map(ids.get, words)))
 

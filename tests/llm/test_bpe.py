@@ -1,10 +1,13 @@
 """Encoding by distinct words gives the ids of tiktoken, and decoding gives the text back."""
 
+import sys
+
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formtrace.llm import bpe
-from formtrace.llm.vocabulary import Vocabulary, with_token_counts
+from formtrace.llm.vocabulary import Vocabulary, with_token_counts, word_splitter
 from tests.llm.corpus import DOCUMENTS, in_any_order, odd_documents, prose
 
 AWKWARD = [
@@ -12,6 +15,7 @@ AWKWARD = [
     "<|endoftext|> is ordinary text\r\n",
     "é   ﷽ 👩‍👩‍👧 �",
     "a" * 5001,
+    "letters of Unicode 17: \u088f's a\ua7cf'll 1\U000323b0't",
 ]
 
 
@@ -21,6 +25,15 @@ def test_a_word_is_merged_as_by_tiktoken(vocabulary, tokenizer, word):
     assert vocabulary.encode_word(word.encode()) == tokenizer.encode_ordinary(word)
 
 
+def test_every_assigned_character_is_split_off_as_by_tiktoken(vocabulary, tokenizer):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", everything)
+    text = "".join(f"{character}'s {character}1\n" for character in assigned)
+    words = word_splitter(vocabulary.pattern)(text)
+    encoded = {word: vocabulary.encode_word(word.encode()) for word in set(words)}
+    assert [token for word in words for token in encoded[word]] == tokenizer.encode_ordinary(text)
+
+
 def assert_round_trip(spark, rows, vocabulary, tokenizer, **options):
     encoded = bpe.encode(spark.createDataFrame(rows, DOCUMENTS), vocabulary, **options)
     found = [(i, ids, bytes(data)) for i, ids, data in bpe.decode(encoded, vocabulary).collect()]
