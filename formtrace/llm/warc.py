@@ -17,6 +17,7 @@ from formtrace.llm import warc_format
 from formtrace.llm.batches import arrow_schema, map_rows, portions, rows_of
 from formtrace.llm.checkpoints import store
 from formtrace.llm.frames import digest, utf8
+from formtrace.llm.warc_format import Section
 from formtrace.operators.joins import lookup_join
 from formtrace.sources.files import Location
 
@@ -38,7 +39,7 @@ def read_warc(
     spark: SparkSession,
     path: str,
     max_record_bytes: int = 1 << 30,
-    stream_from_bytes: int = 64 << 20,
+    section_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One row per record of the ``.warc.zst`` archives at or under ``path``.
 
@@ -47,29 +48,46 @@ def read_warc(
     always describe the full body. A record that is damaged, lacks a mandatory header or has a wrong
     length or digest gives a row with its place and an ``error``, and reading goes on.
 
-    Spark fetches small archives whole. From ``stream_from_bytes`` on they are streamed, so that
-    memory does not depend on their size, which needs a file system that pyarrow can open.
+    Spark fetches archives of up to ``section_bytes`` whole. Larger ones are cut between frames into
+    sections of about that size, which are streamed and decoded by many tasks. That needs a file
+    system that pyarrow can open.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    small = files.where(f"length < {stream_from_bytes}").select("path", "content")
-    large = files.where(f"length >= {stream_from_bytes}").select("path")
+    small = files.where(f"length <= {section_bytes}").selectExpr("path", "content", "0L AS start")
+    large = _sections(files.where(f"length > {section_bytes}"), section_bytes, max_record_bytes)
     schema = arrow_schema(_RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri, content in rows_of(batches):
+        for uri, content, *offsets in rows_of(batches):
             with _open(uri) if content is None else io.BytesIO(content) as stream:
-                records = warc_format.read_archive(stream, max_record_bytes)
+                records = warc_format.read_archive(stream, max_record_bytes, Section(*offsets))
                 for some in portions(records, lambda r: 1000 + len(r.get("payload") or b"")):
                     yield pa.RecordBatch.from_pylist([r | {"archive": uri} for r in some], schema)
 
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(read, _RECORDS)
+    parts = small.unionByName(large, allowMissingColumns=True)
+    return parts.select("path", "content", *Section._fields).mapInArrow(read, _RECORDS)
 
 
-def _open(uri: str) -> pa.NativeFile:
+def _sections(files: DataFrame, size: int, max_record_bytes: int) -> DataFrame:
+    """The sections of all files, spread over the tasks."""
+
+    def cut(paths: Iterator[tuple]) -> Iterator[dict]:
+        for (uri,) in paths:
+            with _open(uri) as stream:
+                found = list(warc_format.sections(stream, size, max_record_bytes))
+            yield {"path": [uri] * len(found), **dict(zip(Section._fields, zip(*found)))}
+
+    ddl = "path string, start long, end long, dictionary_at long"
+    # A row is tiny and stands for much work, so Spark must not size the tasks by its bytes.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_rows(files.select("path"), cut, ddl).repartition(tasks, "path", "start")
+
+
+def _open(uri: str) -> io.BufferedReader:
     escaped = quote(uri.replace("s3a://", "s3://", 1), safe=":/@")
     file_system, path = pyarrow.fs.FileSystem.from_uri(escaped)
-    return file_system.open_input_stream(path, compression=None, buffer_size=1 << 20)
+    return io.BufferedReader(file_system.open_input_file(path), buffer_size=1 << 20)
 
 
 def page_id(record_id: str) -> str:

@@ -9,7 +9,8 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -29,6 +30,14 @@ class WarcError(ValueError):
     """A frame or a record is not what the format demands."""
 
 
+class Section(NamedTuple):
+    """The frames from offset ``start`` to ``end``, if it has one, and their dictionary's offset."""
+
+    start: int = 0
+    end: int | None = None
+    dictionary_at: int | None = None
+
+
 def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record with these headers, to which the block's length is added."""
     fields = (f"{name}: {value}" for name, value in headers.items())
@@ -52,28 +61,60 @@ def skip_header(size: int) -> bytes:
     return struct.pack("<II", _SKIPPABLE[0], size)
 
 
-def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
+def sections(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Section]:
+    """Parts of about ``size`` bytes that can be read on their own. No record is decompressed.
+
+    Frames are followed from the start, because a payload may hold what looks like one. The last
+    section has no end, so that its reader reports whatever could not be followed.
+    """
+    section, offset, dictionary_at = Section(), 0, None
+    with suppress(WarcError, zstandard.ZstdError):
+        while frame := _next_frame(stream, max_record_bytes):
+            if offset - section.start >= size:
+                yield section._replace(end=offset)
+                section = Section(offset, None, dictionary_at)
+            if _magic(frame) == _DICTIONARY:
+                _load_dictionary(frame, max_record_bytes)
+                dictionary_at = offset
+            offset += len(frame)
+    yield section
+
+
+def read_archive(
+    stream: BinaryIO, max_record_bytes: int, section: Section = Section()
+) -> Iterator[dict]:
     """The records with their ``offset`` and ``length``; a faulty one has an ``error`` instead.
 
     Reading goes on after a faulty record. It ends where the frames themselves cannot be followed.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    decompressor, offset = zstandard.ZstdDecompressor(), section.start
     try:
-        while frame := _next_frame(stream, max_record_bytes):
-            (magic,) = struct.unpack_from("<I", frame)
-            if magic == _COMPRESSED:
+        if section.dictionary_at is not None:
+            stream.seek(section.dictionary_at)
+            decompressor = _load_dictionary(_next_frame(stream, max_record_bytes), max_record_bytes)
+        stream.seek(offset)
+        while offset != section.end and (frame := _next_frame(stream, max_record_bytes)):
+            if _magic(frame) == _COMPRESSED:
                 place = {"offset": offset, "length": len(frame)}
                 yield place | _decode(frame, decompressor, max_record_bytes)
-            elif magic == _DICTIONARY:
-                content = frame[8:]
-                if content.startswith(zstandard.FRAME_HEADER):
-                    content = _expand(content, zstandard.ZstdDecompressor(), max_record_bytes)
-                decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+            elif _magic(frame) == _DICTIONARY:
+                decompressor = _load_dictionary(frame, max_record_bytes)
             offset += len(frame)
     except (WarcError, zstandard.ZstdError) as error:
         yield {"offset": offset, "error": f"unreadable from here on: {error}"}
 
 
+def _magic(frame: bytes) -> int:
+    return int.from_bytes(frame[:4], "little")
+
+
+def _load_dictionary(frame: bytes, limit: int) -> zstandard.ZstdDecompressor:
+    content = frame[8:]
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = _expand(content, zstandard.ZstdDecompressor(), limit)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+
+
 def _next_frame(stream: BinaryIO, limit: int) -> bytes:
     """One whole frame, found by its block headers without decompressing; nothing at the end."""
     frame = bytearray(stream.read(4))
@@ -87,7 +128,7 @@ def _next_frame(stream: BinaryIO, limit: int) -> bytes:
         frame.extend(data)
         return int.from_bytes(data[:4], "little")
 
-    magic = int.from_bytes(frame, "little")
+    magic = _magic(frame)
     if magic in _SKIPPABLE:
         take(take(4))
     elif magic == _COMPRESSED:

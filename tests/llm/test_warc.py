@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 import struct
 
 import pytest
@@ -49,7 +50,7 @@ def test_pages_make_the_round_trip_and_equal_ones_become_revisits(spark, tmp_pat
         kind = ("revisit", 3, None) if is_revisit else ("response", None, data)
         expected.append((page, *kind, len(data), hashlib.sha1(data).hexdigest(), None))
     columns = [warc.page_id("record_id"), "record_type", warc.page_id("refers_to"), "payload"]
-    records = warc.read_warc(spark, str(folder), stream_from_bytes=100_000)
+    records = warc.read_warc(spark, str(folder), section_bytes=100_000)
     found = records.selectExpr(*columns, "payload_bytes", "payload_digest", "error").collect()
     assert in_any_order(found) == in_any_order(expected)
     archives = list(folder.glob("*.warc.zst"))
@@ -100,6 +101,50 @@ def test_damaged_frames_are_reported():
     assert read(b"") == []
 
 
+def with_dictionary(bodies: list[bytes], lang: str) -> bytes:
+    """An archive of the bodies, under a dictionary learned from the language."""
+    dictionary = zstandard.train_dictionary(
+        4096, [record(prose(i, 100, lang).encode()) for i in range(200)]
+    )
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary)
+    frames = (compressor.compress(record(body)) for body in bodies)
+    return warc_format.dictionary_frame(dictionary.as_bytes()) + b"".join(frames)
+
+
+# The last three endings are deliberately corrupted for the test.
+@pytest.mark.parametrize(
+    "ending",
+    [
+        b"",
+        b"junk",
+        zstandard.compress(record())[:-9],
+        warc_format.dictionary_frame(b"words")[:-1] + b"?" + zstandard.compress(record()),
+    ],
+    ids=["intact", "junk", "cut short", "bad dictionary"],
+)
+@pytest.mark.parametrize("size", [1, 1500, 1 << 20])
+def test_sections_give_exactly_the_records_of_the_whole_archive(ending, size):
+    nested = random.Random(0).randbytes(3000) + zstandard.compress(record(prose(0, 300).encode()))
+    bodies = [prose(i, 100).encode() for i in range(20)] + [nested]
+    archive = with_dictionary(bodies, "en") + with_dictionary(bodies, "de") + ending
+    assert nested in archive
+    sections = list(warc_format.sections(io.BytesIO(archive), size, 1 << 20))
+    parts = (warc_format.read_archive(io.BytesIO(archive), 1 << 20, part) for part in sections)
+    found = [row for part in parts for row in part]
+    assert found == read(archive)
+    assert [row.get("payload") for row in found] == bodies * 2 + [None] * bool(ending)
+    assert (len(sections) > 5) == (size < len(archive))
+
+
+def test_one_large_archive_is_decoded_by_several_tasks(spark, tmp_path):
+    bodies = [prose(i, 100).encode() for i in range(300)]
+    (tmp_path / "crawl.warc.zst").write_bytes(with_dictionary(bodies, "en"))
+    records = warc.read_warc(spark, str(tmp_path), section_bytes=2000)
+    found = sorted(records.selectExpr("offset", "payload", "spark_partition_id()").collect())
+    assert [payload for _, payload, _ in found] == bodies
+    assert len({task for *_, task in found}) > 1
+
+
 def test_no_pages_give_no_records_and_an_existing_folder_is_left_alone(spark, tmp_path):
     pages, folder = spark.createDataFrame([], PAGES), str(tmp_path / "archives")
     warc.write_warc(pages, folder)
