@@ -51,6 +51,7 @@ _CHECKS = {
     "sensor_mismatch": f"sensor_type = {SENSOR_OF_FIELD}",
 }
 IS_VALID = " AND ".join(_CHECKS.values())
+IS_KEYED = "(robot_id IS NOT NULL AND run_uuid IS NOT NULL)"
 
 
 def tidy_names(raw: DataFrame) -> DataFrame:
@@ -83,10 +84,13 @@ def forming_robot(rows: DataFrame) -> DataFrame:
 
 def with_reason(raw: DataFrame) -> DataFrame:
     """The raw rows as they came, each with the ``reason`` to refuse it, or null if it is valid."""
+    return _judged(raw).selectExpr(*raw.columns, "reason")
+
+
+def _judged(raw: DataFrame) -> DataFrame:
     failures = (f"WHEN ({check}) IS NOT TRUE THEN '{name}'" for name, check in _CHECKS.items())
     judged = derive(parse(raw), reason=f"CASE {' '.join(failures)} END")
-    restored = derive(judged, field="raw_field", sensor_type="raw_sensor_type")
-    return restored.selectExpr(*raw.columns, "reason")
+    return derive(judged, field="raw_field", sensor_type="raw_sensor_type")
 
 
 def refused_rows(raw: DataFrame) -> DataFrame:
@@ -101,7 +105,19 @@ def keyed_rows(landed: DataFrame) -> DataFrame:
 
 def unkeyed_rows(landed: DataFrame) -> DataFrame:
     """The rows that name no robot or no run and so cannot enter the raw table, with ``reason``."""
-    return with_reason(landed.where("robot_id IS NULL OR run_uuid IS NULL"))
+    return with_reason(landed.where(f"NOT {IS_KEYED}"))
+
+
+def sort_out(landed: DataFrame) -> DataFrame:
+    """The ``keyed_rows``, and marked ``is_refused`` the invalid ones again and all unkeyed ones.
+
+    Each time is parsed once, for the verdict and for the column ``ts``.
+    """
+    copy = f"IF({IS_KEYED}, NULL, monotonically_increasing_id()) AS copy"
+    distinct = landed.selectExpr(*SENSOR_READINGS.names, copy).distinct()
+    marks = f"IF(reason IS NULL, array(false), IF({IS_KEYED}, array(false, true), array(true)))"
+    marked = derive(_judged(distinct), is_refused=f"explode({marks})")
+    return marked.select(*SENSOR_READINGS.names, "ts", "is_refused")
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

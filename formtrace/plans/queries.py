@@ -50,14 +50,14 @@ def _single_stage(spark: SparkSession, data_dir: str, name: str, source: DataFra
 def refresh_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the raw table from the landed readings: schema enforced, no row twice."""
     refresh = _new_refresh(spark, data_dir)
-    refresh.run_stages(stage(stages.RAW), stage(stages.UNKEYED))
+    refresh.run_stages(stage(stages.RAW))
     return Table(refresh.root, stages.RAW).read()
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean long table: valid rows, one per channel and instant, gaps carried forward."""
     refresh = _new_refresh(spark, data_dir)
-    refresh.run_stages(stage(stages.RAW), stage(stages.UNKEYED))
+    refresh.run_stages(stage(stages.RAW))
     refresh.run_stages(stage(stages.CLEAN), stage(stages.QUARANTINE))
     return Table(refresh.root, stages.CLEAN).read()
 

@@ -6,7 +6,17 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from formtrace.plans.publish import publish
-from formtrace.plans.stages import CLEAN, LANDING, RAW, WIDE, Stage, all_stages, run_downstream
+from formtrace.plans.reload import reload_raw
+from formtrace.plans.stages import (
+    CLEAN,
+    LANDING,
+    QUARANTINE,
+    RAW,
+    WIDE,
+    Stage,
+    all_stages,
+    run_downstream,
+)
 from formtrace.schema import SENSOR_READINGS
 from formtrace.session import logged_step, side_by_side
 from formtrace.sources.files import Location
@@ -58,6 +68,7 @@ class Refresh:
         self.root = Location(spark, warehouse)
         self.resume = resume
         self.fill_policy = fill_policy
+        self._has_reloaded = False
 
     def run(self) -> dict[str, bool]:
         """Run all stages and say for each table whether it was reused."""
@@ -72,6 +83,8 @@ class Refresh:
     def _run_stage(self, stage: Stage) -> bool:
         table, sources = stage.table(self.root), self._sources(stage)
         origin = self._origin(stage, sources)
+        if stage.name == QUARANTINE and self._has_reloaded and table.is_built_from(origin):
+            return False
         if self.resume and table.is_built_from(origin):
             return True
         with logged_step(self.spark, f"build {stage.name}"), schema_errors():
@@ -79,7 +92,8 @@ class Refresh:
                 self._derive(stage, table, sources, origin)
             else:
                 landed = read_landed(self.spark, self.landing, SENSOR_READINGS)
-                table.overwrite(stage.build(landed), origin)
+                reload_raw(table, stage.build(landed), origin)
+                self._has_reloaded = True
         return False
 
     def _sources(self, stage: Stage) -> list[Table]:

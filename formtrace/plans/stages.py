@@ -44,7 +44,8 @@ class Stage:
     """Table ``name`` is ``build`` applied to table ``source``.
 
     If the table ``amended_by`` exists, it is the second argument. A ``row_wise`` stage makes each
-    row from one source row, so it needs no shuffle at all.
+    row from one source row, so it needs no shuffle at all. The stage that reads the landing folder
+    also gives the rows that it refuses, which go to tables of their own.
     """
 
     name: str
@@ -87,8 +88,7 @@ def all_stages(fill_policy: str = "midpoint") -> list[Stage]:
         return Stage(TOTALS[quantity], source, build, timed, row_wise=True)
 
     return [
-        Stage(RAW, LANDING, readings.keyed_rows, partial(by_time, time=epoch_ms("time"))),
-        Stage(UNKEYED, LANDING, readings.unkeyed_rows),
+        Stage(RAW, LANDING, readings.sort_out, partial(by_time, time=epoch_ms("time"))),
         Stage(CLEAN, RAW, _clean, timed, amended_by=CORRECTIONS),
         Stage(QUARANTINE, RAW, readings.refused_rows),
         Stage(WIDE, CLEAN, partial(pivot.align_channels, policy=fill_policy), timed),

@@ -67,6 +67,12 @@ class Change:
     table: "Table"
     rows: DataFrame
     note: Note
+    # Is given the folder with the new files, before they count as the table's.
+    finish: Callable[[Location], None] = lambda folder: None
+
+    def write(self, folder: Location) -> None:
+        _write(self.rows, folder, self.note, "static")
+        self.finish(folder)
 
 
 class Table:
@@ -143,10 +149,18 @@ class Table:
 
     def overwrite(self, rows: DataFrame, built_from: str | None = None) -> "Table":
         """Create or fully replace the table. Earlier rows stay readable, also if this fails."""
+        return self.replace_by(self.replacing(rows, built_from))
+
+    def replacing(self, rows: DataFrame, built_from: str | None = None) -> Change:
+        """The change that makes ``rows`` the table's whole content."""
+        return Change(self, _gather(rows, self._layout), self._new_note(rows, built_from))
+
+    def replace_by(self, change: Change) -> "Table":
+        """Make a change that ``replacing`` describes; it is staged if there are earlier rows."""
         if not self.is_complete():
-            return self.rebuild(rows, built_from)
+            return self._write_in_place(change)
         self.settle()
-        commit([Change(self, _gather(rows, self._layout), self._new_note(rows, built_from))])
+        commit([change])
         return self
 
     def rebuild(
@@ -157,12 +171,9 @@ class Table:
         ``arranged`` is the layout that the rows come in. If it is the table's, nothing is shuffled.
         """
         note, layout = self._new_note(rows, built_from), self._layout
-        self._save(replace(note, complete=False))
         in_place = arranged and layout and arranged.columns == layout.columns
         placed = layout.place(rows) if in_place else _gather(rows, layout)
-        _write(placed, self.folder, note, "static")
-        self._save(note)
-        return self
+        return self._write_in_place(Change(self, placed, note))
 
     def copying(self, source: "Table") -> Change:
         """The change that makes this table a copy of another, layout included, without a shuffle.
@@ -251,6 +262,12 @@ class Table:
         self._save(note)
         return note
 
+    def _write_in_place(self, change: Change) -> "Table":
+        self._save(replace(change.note, complete=False))
+        change.write(self.folder)
+        self._save(change.note)
+        return self
+
     def _own_note(self) -> Note | None:
         note = self.note()
         if note is None and self.folder.exists():
@@ -293,7 +310,7 @@ def commit(changes: Sequence[Change], on_move: Callable[[], None] = lambda: None
     root = changes[0].table.root
     staging = OwnFolder(root / "_staging", "change")
     notes = {c.table.name: replace(c.note, staged=staging.name) for c in changes}
-    writes = (partial(_write, c.rows, staging / c.table.name, c.note, "static") for c in changes)
+    writes = (partial(change.write, staging / change.table.name) for change in changes)
     try:
         side_by_side(root.spark, writes)
     except Exception:

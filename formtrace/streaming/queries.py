@@ -8,7 +8,7 @@ from formtrace.operators.readings import read_valid
 from formtrace.plans.corrections import ObservationStore
 from formtrace.plans.refresh import Refresh, refresh_and_publish
 from formtrace.plans.reports import peak_report
-from formtrace.plans.stages import RAW, UNKEYED, stage
+from formtrace.plans.stages import RAW, stage
 from formtrace.plans.uploads import add_uploads
 from formtrace.schema import ROBOT_KEY
 from formtrace.sources.inputs import input_path, read_input
@@ -29,7 +29,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_feeds_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill one raw table by reload, stream and uploads, and publish what is built from it."""
     warehouse, target = scratch_folder(spark), scratch_folder(spark)
-    Refresh(spark, _landing(data_dir), warehouse.uri).run_stages(stage(RAW), stage(UNKEYED))
+    Refresh(spark, _landing(data_dir), warehouse.uri).run_stages(stage(RAW))
     ingest.RawIngest(warehouse).catch_up(input_path(data_dir, "late_readings"))
     add_uploads(read_input(spark, data_dir, "logger_files"), warehouse)
     refresh_and_publish(spark, None, warehouse.uri, target.uri)

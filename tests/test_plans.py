@@ -12,8 +12,13 @@ from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
 from formtrace.operators.runs import run_summary
 from formtrace.plans.access import serve_requests
+from formtrace.plans.refresh import Refresh
+from formtrace.plans.stages import LANDING, RAW, all_stages
 from formtrace.schema import RUN_KEY
+from formtrace.sources import tables
+from formtrace.sources.inputs import input_path
 from formtrace.sources.layouts import by_run
+from formtrace.sources.parquet import parquet_writer
 from formtrace.sources.tables import Table
 from tests.conftest import configured
 
@@ -61,6 +66,23 @@ def test_the_run_summary_needs_one_scan(spark, odd_dir):
     assert final_plan(run_summary(read_valid(spark, odd_dir))).count("FileScan") == 1
 
 
+def test_a_refresh_scans_the_landed_rows_and_the_raw_table_once(spark, odd_dir, root, monkeypatch):
+    written = []
+
+    def recording_writer(rows: DataFrame):
+        written.append(rows)
+        return parquet_writer(rows)
+
+    monkeypatch.setattr(tables, "parquet_writer", recording_writer)
+    job = Refresh(spark, input_path(odd_dir, "sensor_readings"), root.uri)
+    for source in (LANDING, RAW):
+        job.run_stages(*(stage for stage in all_stages() if stage.source == source))
+    for folder in ("/sensor_readings.parquet", f"/{RAW}/"):
+        (reader,) = (rows for rows in written if folder in " ".join(rows.inputFiles()))
+        plan = final_plan(reader)
+        assert plan.count("FileScan") == plan.count("try_cast(time") == 1
+
+
 def test_a_filter_on_the_run_reaches_the_scan(spark, odd_dir):
     one_run = align_channels(read_valid(spark, odd_dir)).where("run_uuid = 20")
     scans = one_run._jdf.queryExecution().sparkPlan().collectLeaves()

@@ -113,6 +113,29 @@ def test_nothing_is_reused_after_the_input_changed(spark, root, tmp_path):
     assert [row.run_uuid for row in Table(root, stages.CLEAN).read().collect()] == [2]
 
 
+def test_each_reload_replaces_the_raw_and_the_refused_rows(spark, root, tmp_path):
+    valid, third_robot = reading(1, 1, "x", 0, 1.0), reading(1, 3, "x", 0, 1.0)
+    timeless, no_run = ("soon", *valid[1:]), reading(None, 1, "x", 0, 1.0)
+
+    def reloaded(rows: list[tuple]) -> list[Counter]:
+        write_table(tmp_path / "landing" / "a.parquet", "sensor_readings", rows)
+        Refresh(spark, str(tmp_path / "landing"), root.uri).run_stages(stages.stage(stages.RAW))
+        assert not (root / "_staging").names()
+        names = stages.RAW, stages.QUARANTINE, stages.UNKEYED
+        return [Counter(Table(root, name).read().collect()) for name in names]
+
+    quarantined = Counter([(*third_robot, "bad_robot"), (*timeless, "bad_time")])
+    assert reloaded([valid]) == [Counter([valid]), Counter(), Counter()]
+    assert reloaded([valid, third_robot, timeless, no_run] * 2) == [
+        Counter([valid, third_robot, timeless]),
+        quarantined,
+        Counter([(*no_run, "missing_run")] * 2),
+    ]
+    Refresh(spark, None, root.uri).run_stages(stages.stage(stages.QUARANTINE))
+    assert Counter(Table(root, stages.QUARANTINE).read().collect()) == quarantined
+    assert reloaded([no_run]) == [Counter(), Counter(), Counter([(*no_run, "missing_run")])]
+
+
 def test_corrections_in_any_order_equal_a_full_refresh(spark, odd_dir, corrected_dir, root):
     Refresh(spark, input_path(odd_dir, "sensor_readings"), root.uri).run()
     untouched = Table(root, stages.CLEAN).read_run(SHARED_CLOCK).toArrow()
