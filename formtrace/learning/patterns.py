@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from formtrace.functions import aggregate, derive, double, finite, norm, over, stack
 from formtrace.operators.joins import lookup_join
-from formtrace.operators.series import StepSums, overlapping
+from formtrace.operators.ranks import with_quantiles
+from formtrace.operators.series import overlapping
 from formtrace.schema import FORCE_CHANNELS, FORCES, ROBOT_KEY, ROBOTS, of_robot
 from formtrace.signals.resample import resample
 from formtrace.sources.scratch import materialize
@@ -23,6 +24,13 @@ _GRID_MS = 500
 _PARTS = 6
 # The quartiles of the standard normal distribution separate the letters a to d.
 _BREAKPOINTS = (-0.6745, 0.0, 0.6745)
+# In strides. Any oscillation is back within a thirteenth of its cycle after one of these.
+_LAGS = range(1, 13)
+# The median of |a - 2 b + c|, and twice the mean of |a - b|, for standard normal noise.
+_MEDIAN_RESIDUAL = 0.6745 * 6**0.5
+_NOISE_SWING = 4 / np.pi**0.5
+# The least of many estimates is too low by chance, so longer lags have to win by this factor.
+_LAG_MARGIN = 1.5
 # The alphabet bounds every group by these keys: there are 4096 words.
 _SCALE = ["robot_id", "duration_ms"]
 _WORD = [*_SCALE, "word"]
@@ -41,8 +49,8 @@ def force_patterns(
     """One row per robot, duration and pattern, with how widespread it is and an example.
 
     ``shape`` is the mean standardised window and ``mean_swing`` its size in newtons. A window has
-    no pattern if it varies by less than ``min_swing`` of its level, or than twice the usual step of
-    its curve, which is what noise does. Distances between shapes are root mean squares: 0 for equal
+    no pattern if it varies by less than ``min_swing`` of its level, or than its curve's noise can
+    once it is averaged over a part. Distances between shapes are root mean squares: 0 for equal
     ones, 1.4 for unrelated ones. A word is merged into a more common one ``same_within`` of it.
 
     ``kind`` is ``recurring`` from ``recurring_share`` of the runs. It is ``rare`` up to
@@ -95,12 +103,62 @@ def force_patterns(
 
 
 def _curves(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each robot's total force on the grid; and per curve, its ``points`` and mean ``step``."""
+    """Each robot's total force on the grid; and per curve, its ``points, spacing, noise``.
+
+    ``spacing`` is the number of points per reading, or 1 if the load cell is faster than the grid.
+    """
     forces = ({"robot_id": f"{r}L", "f": norm(of_robot(FORCES, r))} for r in ROBOTS)
     curves = stack(resample(readings, FORCE_CHANNELS, _GRID_MS), ["run_uuid", "ts"], forces)
     curves = materialize(curves.where(finite("f")))
-    travels = StepSums(ROBOT_KEY, ["f"], {"travel": "abs(f - previous_f)"})(curves)
-    return curves, materialize(travels.selectExpr(*ROBOT_KEY, "points", "travel / points AS step"))
+    measured = readings.where(readings.field.isin(*FORCES)).where(finite("value"))
+    samples = aggregate(measured, ROBOT_KEY, samples=f"count(DISTINCT field, ts) / {len(FORCES)}")
+    sizes = aggregate(curves, ROBOT_KEY, points="count(*)").join(samples, [*ROBOT_KEY])
+    # Points that lie a stride apart are hardly ever interpolated from the same reading.
+    stride = "ceil(1.5 * points / samples)"
+    clocks = materialize(derive(sizes, spacing="greatest(points / samples, 1)", stride=stride))
+    facts = clocks.join(_noise(curves, clocks), [*ROBOT_KEY], "left")
+    return curves, materialize(facts.select(*ROBOT_KEY, "points", "spacing", "noise"))
+
+
+def _noise(curves: DataFrame, clocks: DataFrame) -> DataFrame:
+    """The standard deviation of a reading's ``noise``, for each curve that is long enough to tell.
+
+    A residual sets a point against the two that lie one lag before and after it. That cancels a
+    slow change at a short lag, and an oscillation at a lag of whole cycles, while noise is the same
+    at all. So the quietest lag counts, by its median residual, which ignores spikes and jumps.
+    """
+    keys = [*ROBOT_KEY, "lag"]
+    residuals = with_quantiles(_residuals(curves, clocks), keys, "residual", "at", {"median": 0.5})
+    lags = aggregate(residuals, keys, n="count(*)", median="max(median)").join(clocks, [*ROBOT_KEY])
+    # The share of the readings' variance that is left in interpolated points.
+    kept = "(2 + pow(spacing, -2)) / 3"
+    deviation = f"median / {double(_MEDIAN_RESIDUAL)} / sqrt({kept})"
+    # A lag that fits less than a third of a curve is too often quiet by chance.
+    return aggregate(
+        lags.where("lag = 1 OR 3 * n >= points"),
+        ROBOT_KEY,
+        noise=f"min(IF(lag = 1, 1, {double(_LAG_MARGIN)}) * {deviation})",
+    )
+
+
+def _residuals(curves: DataFrame, clocks: DataFrame) -> DataFrame:
+    """The absolute second difference ``residual`` around each instant ``at``, for each ``lag``."""
+    # Every stride-th point forms a strand, on a clock that ticks once per stride.
+    strands = lookup_join(curves, clocks, ROBOT_KEY).selectExpr(
+        *ROBOT_KEY, "f", "ts AS at", f"pmod(ts, stride * {_GRID_MS}) AS strand", "stride"
+    )
+    window, reach = over([*ROBOT_KEY, "strand", "chunk"], "ts"), _LAGS[-1] * _GRID_MS
+    chunks = overlapping(derive(strands, ts="(at - strand) DIV stride"), reach, reach)
+
+    def residual(lag: int) -> str:
+        is_whole = f"lead(ts, {lag}) {window} - lag(ts, {lag}) {window} = {2 * lag * _GRID_MS}"
+        difference = f"lag(f, {lag}) {window} - 2 * f + lead(f, {lag}) {window}"
+        return f"IF({is_whole}, abs({difference}), NULL)"
+
+    columns = {f"r{lag}": residual(lag) for lag in _LAGS}
+    wide = materialize(derive(chunks, **columns).where("own").select(*ROBOT_KEY, "at", *columns))
+    by_lag = ({"lag": str(lag), "residual": f"r{lag}"} for lag in _LAGS)
+    return stack(wide, [*ROBOT_KEY, "at"], by_lag).where(finite("residual"))
 
 
 def _part_lengths(facts: DataFrame) -> list[int]:
@@ -140,7 +198,8 @@ def _spell(windows: DataFrame, min_swing: float) -> DataFrame:
         f"chr(ascii('a') + {' + '.join(f'int(z{i} > {double(limit)})' for limit in _BREAKPOINTS)})"
         for i in range(_PARTS)
     )
-    varies = f"swing > greatest({double(min_swing)} * level, 2 * step)"
+    part_noise = f"noise / sqrt(greatest(part_ms / {_GRID_MS} / spacing, 1))"
+    varies = f"swing > greatest({double(min_swing)} * level, {double(_NOISE_SWING)} * {part_noise})"
     rows = derive(rows, word=f"IF({varies}, concat({', '.join(letters)}), NULL)")
     window = over([*ROBOT_KEY, "part_ms", "chunk"], "ts")
     repeats = f"word <=> lag(word) {window} AND ts - part_ms <=> lag(ts) {window}"

@@ -154,6 +154,58 @@ def test_plain_noise_has_no_rare_patterns(spark, tmp_path):
     assert found.where("kind != 'occasional'").isEmpty()
 
 
+def test_spikes_do_not_hide_a_pattern_elsewhere_in_the_run(spark, tmp_path):
+    rng, bump = random.Random(6), dict(enumerate([0, 100, 300, 300, 100, 0], 10))
+
+    def spiked(run: int, second: float) -> float:
+        return 1000 + rng.gauss(0, 1) + bump.get(int(second), 0) + 5000 * (second in (25, 31, 38))
+
+    folder = write_folder(tmp_path, sensor_readings=force_curves(4, 45, spiked))
+    found = QUERIES["discover_force_patterns"](spark, folder).where("duration_ms = 6000").collect()
+    alike = [row for row in found if np.corrcoef(row.shape, [*bump.values()])[0, 1] > 0.99]
+    assert [(row.kind, row.runs) for row in alike] == [("recurring", 4)]
+
+
+@pytest.mark.parametrize(
+    "wave, duration_ms",
+    [
+        pytest.param(lambda second: (-1) ** int(second), 6000, id="zigzag"),
+        pytest.param(lambda second: math.sin(2 * math.pi * second / 2.3), 3000, id="off_the_grid"),
+    ],
+)
+def test_an_oscillation_through_the_whole_run_is_found(spark, tmp_path, wave, duration_ms):
+    rng = random.Random(7)
+    rows = force_curves(4, 45, lambda run, second: 1000 + rng.gauss(0, 5) + 300 * wave(second))
+    found = QUERIES["discover_force_patterns"](spark, write_folder(tmp_path, sensor_readings=rows))
+    in_all = found.where(f"duration_ms = {duration_ms} AND runs = 4").collect()
+    assert in_all and all(row.kind == "recurring" and row.mean_swing > 180 for row in in_all)
+    assert sum(row.occurrences for row in in_all) >= 4 * 40
+
+
+def test_a_slow_wave_is_found_in_noise_of_its_own_size(spark, tmp_path):
+    rng = random.Random(8)
+
+    def noisy_wave(run: int, second: float) -> float:
+        return rng.gauss(1000, 100) + 140 * math.sin(2 * math.pi * second / 72)
+
+    folder = write_folder(tmp_path, sensor_readings=force_curves(6, 160, noisy_wave))
+    found = QUERIES["discover_force_patterns"](spark, folder).where("duration_ms = 72000").collect()
+    alike = [row for row in found if np.corrcoef(row.shape, [1, 2, 1, -1, -2, -1])[0, 1] > 0.85]
+    assert ("recurring", 6) in [(row.kind, row.runs) for row in alike]
+
+
+def test_the_interpolated_noise_of_a_slow_load_cell_is_no_pattern(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [
+        reading(run, 1, field, ms, value)
+        for run in range(20)
+        for ms in range(0, 200_000, 1200)
+        for field, value in zip(FORCES, (0.0, 0.0, rng.gauss(1000, 100)))
+    ]
+    found = QUERIES["discover_force_patterns"](spark, write_folder(tmp_path, sensor_readings=rows))
+    assert found.where("kind != 'occasional'").isEmpty()
+
+
 def test_a_sample_takes_whole_runs_from_every_design(spark, hundred_runs):
     register = read_input(spark, hundred_runs, "forming_runs")
     wide = spark.createDataFrame(defined(hundred_runs, "aligned_channels"))
