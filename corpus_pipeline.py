@@ -20,6 +20,7 @@ from formtrace.sources.inputs import input_path
 from formtrace.sources.scratch import scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
+# Clean documents that were held out of training have 0.7 or more, other languages about 0.3.
 MIN_FAMILIARITY = 0.5
 
 

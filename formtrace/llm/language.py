@@ -37,6 +37,11 @@ class Ngrams:
     def buckets(self) -> int:
         return 1 << self.bits
 
+    @property
+    def telling(self) -> range:
+        """The two greatest lengths. Shorter n-grams are common to most languages of a script."""
+        return range(max(self.longest - 1, 1), self.longest + 1)
+
     def of(self, texts: Sequence[bytes]) -> tuple[np.ndarray, Iterator[np.ndarray]]:
         """Sparse rows, one per text: where each begins, and for each n the columns that are set.
 
@@ -72,12 +77,16 @@ def _letters(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each language, and of each bucket within each language."""
+    """The log-probability of each language, and of each bucket within each language.
+
+    ``usual_shares`` has, for each language, the share of its telling n-grams that are common in it.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
     ngrams: Ngrams
+    usual_shares: np.ndarray
 
 
 def train_languages(
@@ -93,49 +102,55 @@ def train_languages(
         raise ValueError(f"Over {most} languages need n-grams of fewer than {ngrams.bits} bits")
 
     def count(rows: Iterator[tuple]) -> Iterator[dict]:
-        # The extra column counts documents.
-        counts = defaultdict(lambda: np.zeros(ngrams.buckets + 1, np.int64))
+        # The rows count the other n-grams and the telling ones. The extra column counts documents.
+        counts = defaultdict(lambda: np.zeros((2, ngrams.buckets + 1), np.int64))
         for portion in portions(rows, lambda row: len(row[1])):
             for language in {language for language, _ in portion}:
                 bounds, columns = ngrams.of([text for of, text in portion if of == language])
-                documents = counts[language][-1] + _has_letters(bounds).sum()
-                for found in columns:
-                    np.add.at(counts[language], found, 1)
-                counts[language][-1] = documents
-        for language, row in counts.items():
-            seen = np.flatnonzero(row)
-            yield {"lang": [language] * len(seen), "bucket": seen, "n": row[seen]}
-
-    partial_counts = map_rows(labelled, count, "lang string, bucket int, n long")
-    totals = aggregate(partial_counts, ["lang", "bucket"], n="sum(n)").toArrow()
+                documents = counts[language][0, -1] + _has_letters(bounds).sum()
+                for n, found in enumerate(columns, 1):
+                    np.add.at(counts[language][int(n in ngrams.telling)], found, 1)
+                counts[language][:, -1] = documents, 0
+        for language, (other, telling) in counts.items():
+            seen = np.flatnonzero(other + telling)
+            found = {"bucket": seen, "n": other[seen] + telling[seen], "telling": telling[seen]}
+            yield {"lang": [language] * len(seen), **found}
+
+    partial_counts = map_rows(labelled, count, "lang string, bucket int, n long, telling long")
+    sums = {"n": "sum(n)", "telling": "sum(telling)"}
+    totals = aggregate(partial_counts, ["lang", "bucket"], **sums).toArrow()
     languages = sorted(totals["lang"].unique().to_pylist())
     counts = np.zeros((len(languages), ngrams.buckets + 1))
-    rows = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type))
-    counts[rows.to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    rows = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type)).to_numpy()
+    buckets, telling = totals["bucket"].to_numpy(), totals["telling"].to_numpy()
+    counts[rows, buckets] = totals["n"].to_numpy()
     documents, frequencies = counts[:, -1], counts[:, :-1]
     # N-grams that no language has shown say nothing. Smoothed, they would favour the rarest one.
     known = np.flatnonzero(frequencies.any(axis=0))
     smoothed = frequencies[:, known] + smoothing
     weights = np.zeros(counts.shape, np.float32)
     weights[:, known] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(tuple(languages), np.log(documents / documents.sum()), weights, ngrams)
+    common = np.bincount(rows, telling * _is_common(weights[rows, buckets], ngrams))
+    usual_shares = np.maximum(common, 1) / np.bincount(rows, telling)
+    priors = np.log(documents / documents.sum())
+    return LanguageModel(tuple(languages), priors, weights, ngrams, usual_shares)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each ``text``'s likeliest language ``lang_pred``, with ``score`` and ``familiarity``.
 
     The score is the probability among the learned languages, and so can be high for a text in none
-    of them. The familiarity tells those apart: it is the share of the text's n-grams that are
-    common in the predicted language, over the share in that language's training texts. Ordinary
-    texts have about 1, and those in an unknown script about 0.
+    of them. The familiarity tells those apart: it is the share of the text's telling n-grams, by
+    default those of 3 and 4 characters, that are common in the predicted language, over the share
+    in that language's training texts. Ordinary texts have about 1, those in an unrelated language
+    of the same script a third or less, and those in an unknown script about 0.
 
     A tie goes to the first in alphabetical order. A text that is null or has no letter is ``und``
     with both at 0, as is any text if the model knows no language. Repeated rows get equal results.
     """
     names, priors, ngrams = [*model.languages, UNDETERMINED], model.log_priors, model.ngrams
-    weights = model.log_likelihoods
-    usual_shares = np.exp(weights).sum(axis=1, where=_is_common(weights, ngrams), dtype=float)
-    matrix = docs.sparkSession.sparkContext.broadcast(weights)
+    usual_shares = model.usual_shares
+    matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
 
     def predict(texts: list[bytes]) -> dict:
         best, (score, familiarity) = np.full(len(texts), len(priors)), np.zeros((2, len(texts)))
@@ -165,12 +180,13 @@ def _common_shares(
     bounds: np.ndarray,
     ngrams: Ngrams,
 ) -> np.ndarray:
-    """For each text, the share of its n-grams that are common in the language given for it."""
+    """For each text, the share of its telling n-grams that are common in its given language."""
     lengths = np.diff(bounds)
     rows = np.repeat(languages * weights.shape[1], lengths)
-    common = sum(_is_common(weights.take(rows + at), ngrams).view(np.uint8) for at in columns)
-    total = sum(np.maximum(lengths - last, 0) for last in range(ngrams.longest))
-    return np.add.reduceat(common, bounds[:-1], dtype=np.int64) / total
+    telling = (columns[n - 1] for n in ngrams.telling)
+    common = sum(_is_common(weights.take(rows + at), ngrams).view(np.uint8) for at in telling)
+    total = sum(np.maximum(lengths - n + 1, 0) for n in ngrams.telling)
+    return np.add.reduceat(common, bounds[:-1], dtype=np.int64) / np.maximum(total, 1)
 
 
 def _has_letters(bounds: np.ndarray) -> np.ndarray:

@@ -43,6 +43,19 @@ def test_each_stage_removes_its_own_cases(spark):
     assert all(row.n_chars == len(row.text) for row in rows if row.doc_id is not None)
 
 
+def test_an_unlearned_language_in_a_known_script_is_dropped(spark):
+    # Dutch and Indonesian sentences, made up for the test.
+    foreign = [
+        "De oude heren gaan in de regen naar het strand en eten daar een lange haring.",
+        "Orang tua itu datang dengan senang hati dan tinggal di sana selama tiga hari.",
+    ]
+    unseen = [prose(70, 60, lang) for lang in ("en", "de", "fr")]
+    rows = [(i, text, None, None, None) for i, text in enumerate(foreign + unseen, 70)]
+    docs = documents(spark).union(spark.createDataFrame(rows, SCHEMA))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 70")
+    assert {row.text for row in kept.collect()} == set(unseen)
+
+
 def test_the_run_packs_the_tokens_of_what_is_left(spark, tmp_path, tokenizer):
     documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
