@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from formtrace.llm.checkpoints import store
 from formtrace.llm.frames import unwrap, wrap
 from formtrace.llm.language import UNDETERMINED, identify_languages, train_languages
-from formtrace.llm.packing import pack_sequences
+from formtrace.llm.packing import pack_tokens
 from formtrace.llm.quality import judge_repetition
 from formtrace.llm.simhash import drop_near_duplicates
 from formtrace.llm.substring_dedup import remove_repeats
-from formtrace.llm.vocabulary import Vocabulary, with_token_counts
+from formtrace.llm.vocabulary import Vocabulary, with_token_ids
 from formtrace.session import logged_step
 from formtrace.sources.inputs import input_path
 from formtrace.sources.scratch import scratch_folder, scratch_scope
@@ -66,8 +66,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's tokens a place in a sequence. A null or empty text has a row without one."""
-    return pack_sequences(with_token_counts(docs.select("doc_id", "text"), Vocabulary.load()))
+    """Give each row's tokens a place in a sequence. A null or empty text has a row without one.
+
+    Each piece has its token ``ids``, so ``join_pieces`` builds the sequences from the result.
+    """
+    return pack_tokens(with_token_ids(docs.select("doc_id", "text"), Vocabulary.load()))
 
 
 STAGES = [

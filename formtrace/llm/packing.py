@@ -19,6 +19,7 @@ from formtrace.operators.ranks import ranked
 
 _PLACED = """doc_id long, token_start long, n_tokens long,
     sequence_id long, sequence_offset int, capacity int"""
+_PIECE_IDS = "slice(ids, int(token_start) + 1, int(n_tokens))"
 
 
 def training_costs(
@@ -74,6 +75,28 @@ def pack_sequences(
     return dealt.applyInArrow(pack, _PLACED).unionByName(empty, allowMissingColumns=True)
 
 
+def pack_tokens(encoded: DataFrame, costs: Mapping[int, float] | None = None) -> DataFrame:
+    """The plan of ``pack_sequences`` for a table of ``doc_id, ids``, with each piece's own ``ids``.
+
+    Every row keeps its own tokens, also if its ``doc_id`` is null or shared with other rows.
+    """
+    rows = store(
+        encoded.selectExpr(
+            "CAST(doc_id AS LONG)",
+            "ids",
+            "size(ids) AS n_tokens",
+            "monotonically_increasing_id() AS number",
+        )
+    )
+    # The rank is a unique stand-in for the id that breaks ties in the same order.
+    ranks = ranked(rows.drop("ids"), [], ["doc_id", "number"])
+    placed = pack_sequences(ranks.selectExpr("rank AS doc_id", "n_tokens"), costs)
+    places = placed.withColumnRenamed("doc_id", "rank").join(ranks.select("rank", "number"), "rank")
+    # Tokens compress too well for their stored size to tell whether they could be broadcast.
+    pieces = store(places).hint("shuffle_hash").join(rows.drop("n_tokens"), "number")
+    return derive(pieces, ids=_PIECE_IDS).select(*placed.columns, "ids")
+
+
 def fill_sequences(placed: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
     """The sequences themselves, from their plan and a table of ``doc_id, ids``.
 
@@ -85,8 +108,13 @@ def fill_sequences(placed: DataFrame, encoded: DataFrame, pad_id: int) -> DataFr
     pieces = join_null_safe(
         placed.where("n_tokens > 0"), aggregate(encoded, ["doc_id"], ids=only), ["doc_id"], "inner"
     )
+    return join_pieces(derive(pieces, ids=_PIECE_IDS), pad_id)
+
+
+def join_pieces(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences, as ``fill_sequences`` gives them, from the result of ``pack_tokens`` alone."""
     sequences = aggregate(
-        derive(pieces, ids="slice(ids, int(token_start) + 1, int(n_tokens))"),
+        pieces.where("n_tokens > 0"),
         ["sequence_id", "capacity"],
         parts="sort_array(collect_list(struct(sequence_offset, doc_id, n_tokens, ids)))",
         padding=f"array_repeat({pad_id}, int(capacity - sum(n_tokens)))",

@@ -137,3 +137,17 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.array([len(encode(text)) for text in decoded], pa.int64())
 
     return with_fields(docs, F.struct(n_tokens(F.expr(utf8())).alias("n_tokens")))
+
+
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``ids``, the tokens of each ``text``; none if it is null or empty."""
+
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = vocabulary.text_encoder()
+        for texts in batches:
+            decoded = (text.as_py().decode(errors="replace") for text in texts)
+            tokens = [np.array(encode(text), np.int32) for text in decoded]
+            yield pa.array(tokens, pa.list_(pa.int32()))
+
+    return with_fields(docs, F.struct(ids(F.expr(utf8())).alias("ids")))

@@ -1,7 +1,9 @@
 """Each stage of the pipeline catches what is planted for it, and leaves the rest alone."""
 
 import corpus_pipeline
-from tests.llm.corpus import in_unknown_script, prose
+from formtrace.llm import packing
+from formtrace.llm.vocabulary import with_token_counts
+from tests.llm.corpus import DOCUMENTS, in_any_order, in_unknown_script, odd_documents, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,3 +65,30 @@ def test_the_run_packs_the_tokens_of_what_is_left(spark, tmp_path, tokenizer):
     assert dict(packed.groupBy("doc_id").sum("n_tokens").collect()) == {
         doc_id: len(tokenizer.encode_ordinary(text)) for doc_id, text in left.items()
     }
+
+
+def test_the_sequences_can_be_built_from_the_result_alone(spark, tmp_path, tokenizer):
+    documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert "ids" in packed.columns
+    left = CLEAN | {50: prose(50, 60, "fr"), 51: prose(51, 60, "fr"), None: prose(60, 50)}
+    sequences = {row.sequence_id: row for row in packing.join_pieces(packed, pad_id=-1).collect()}
+    tokens = {doc_id: [] for doc_id in left}
+    for piece in packed.orderBy("token_start").collect():
+        input_ids = sequences[piece.sequence_id].input_ids
+        assert len(input_ids) == piece.capacity
+        tokens[piece.doc_id] += input_ids[piece.sequence_offset :][: piece.n_tokens]
+    assert {doc_id: tokenizer.decode(ids) for doc_id, ids in tokens.items()} == left
+
+
+def test_rows_with_one_id_or_none_keep_their_own_tokens(spark, vocabulary, tokenizer):
+    docs = spark.createDataFrame(odd_documents(), DOCUMENTS)
+    packed = corpus_pipeline.pack_documents(spark, docs, "")
+    encoded = [(doc_id, tokenizer.encode_ordinary(text or "")) for doc_id, text in odd_documents()]
+    assert in_any_order(packed.select("doc_id", "token_start", "ids").collect()) == in_any_order(
+        (doc_id, start, ids[start : start + 8192])
+        for doc_id, ids in encoded
+        for start in range(0, max(len(ids), 1), 8192)
+    )
+    plan = packing.pack_sequences(with_token_counts(docs, vocabulary))
+    assert in_any_order(packed.drop("ids").collect()) == in_any_order(plan.collect())
