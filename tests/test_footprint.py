@@ -9,9 +9,9 @@ import pytest
 from formtrace import settings
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
-from formtrace.plans import stages
+from formtrace.plans import corrections, stages
 from formtrace.plans.refresh import Refresh
-from formtrace.schema import FIELDS
+from formtrace.schema import FIELDS, LATE_READINGS
 from formtrace.sources import tables
 from formtrace.sources.inputs import input_path
 from formtrace.sources.lanes import in_lanes, lane_count
@@ -19,7 +19,7 @@ from formtrace.sources.layouts import by_run
 from formtrace.sources.parquet import writing
 from formtrace.sources.tables import Table
 from tests.conftest import configured
-from tests.odd_data import reading, write_folder
+from tests.odd_data import instant, reading, write_folder
 from tests.test_plans import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,3 +105,18 @@ def test_writing_respects_and_restores_the_settings_of_the_session(spark):
                 assert spark.conf.get(own) == "3m"
             assert spark.conf.get(unset, None)
         assert spark.conf.getAll == before
+
+
+def late_value(spark, value: float, arrival: int = 1):
+    row = (arrival, instant(arrival), *reading(1, 1, "x", 10, value))
+    return spark.createDataFrame([row], LATE_READINGS)
+
+
+def test_a_correction_does_not_shuffle_the_runs_that_it_keeps(spark, two_runs, root, written):
+    Refresh(spark, input_path(two_runs, "sensor_readings"), root.uri).run()
+    written.clear()
+    corrections.recompute_runs(root, late_value(spark, 5.0))
+    for name in set(stages.PROCESSED) - set(stages.RETAINED):
+        assert not further_shuffles(written[name])
+    wide = Table(root, stages.WIDE).read().select("run_uuid", "ts", "x_1")
+    assert sorted(wide.collect()) == [(1, 10, 5), (1, 20, 1), (2, 20, 1), (2, 40, 1)]
