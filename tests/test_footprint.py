@@ -17,6 +17,7 @@ from formtrace.sources.inputs import input_path
 from formtrace.sources.lanes import in_lanes, lane_count
 from formtrace.sources.layouts import by_run
 from formtrace.sources.parquet import writing
+from formtrace.sources.scratch import CHECKPOINT_DIR
 from formtrace.sources.tables import Table
 from tests.conftest import configured
 from tests.odd_data import instant, reading, write_folder
@@ -120,3 +121,12 @@ def test_a_correction_does_not_shuffle_the_runs_that_it_keeps(spark, two_runs, r
         assert not further_shuffles(written[name])
     wide = Table(root, stages.WIDE).read().select("run_uuid", "ts", "x_1")
     assert sorted(wide.collect()) == [(1, 10, 5), (1, 20, 1), (2, 20, 1), (2, 40, 1)]
+
+
+def test_a_correction_leaves_no_copy_of_the_rebuilt_runs(spark, two_runs, root):
+    Refresh(spark, input_path(two_runs, "sensor_readings"), root.uri).run()
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    assert corrections.recompute_runs(root, late_value(spark, 5.0)).collect() == [(1,)]
+    # The winners and the list of their runs.
+    assert len(set(shared.iterdir()) - before) == 2
