@@ -9,7 +9,7 @@ import pytest
 from formtrace import settings
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
-from formtrace.plans import corrections, stages
+from formtrace.plans import archive, corrections, stages
 from formtrace.plans.refresh import Refresh
 from formtrace.schema import FIELDS, LATE_READINGS
 from formtrace.sources import tables
@@ -130,3 +130,14 @@ def test_a_correction_leaves_no_copy_of_the_rebuilt_runs(spark, two_runs, root):
     assert corrections.recompute_runs(root, late_value(spark, 5.0)).collect() == [(1,)]
     # The winners and the list of their runs.
     assert len(set(shared.iterdir()) - before) == 2
+
+
+def test_old_runs_go_to_a_new_archive_without_a_shuffle(spark, two_runs, root, written):
+    Refresh(spark, input_path(two_runs, "sensor_readings"), root.uri).run()
+    written.clear()
+    archive.archive_runs(root, instant(30))
+    for name in archive.DETAIL_TABLES:
+        assert not further_shuffles(written[name] + written[f"{name}_archive"])
+    raw = Table(root, stages.RAW)
+    assert [row.run_uuid for row in archive.archive_of(raw).read().collect()] == [1] * 12
+    assert [row.run_uuid for row in raw.read().collect()] == [2] * 12
