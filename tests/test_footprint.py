@@ -141,3 +141,19 @@ def test_old_runs_go_to_a_new_archive_without_a_shuffle(spark, two_runs, root, w
     raw = Table(root, stages.RAW)
     assert [row.run_uuid for row in archive.archive_of(raw).read().collect()] == [1] * 12
     assert [row.run_uuid for row in raw.read().collect()] == [2] * 12
+
+
+def test_unseen_rows_are_added_once_without_a_second_shuffle(spark, root, written):
+    def frame(rows):
+        return spark.createDataFrame(rows, "run_uuid BIGINT, value DOUBLE")
+
+    stored, new = [(1, None), (1, float("nan")), (None, 0.0)], [(1, 2.0), (None, None)]
+    table = Table(root, "seen", by_run(spark)).overwrite(frame(stored))
+    version = table.version()
+    written.clear()
+    with configured(spark, {settings.LANE_ROWS: "2"}):
+        assert not table.extend_unseen(frame([])) and table.version() == version
+        table.extend_unseen(frame([*stored, (None, -0.0), *new, *new]))
+    found = map(tuple, table.read().collect())
+    assert sorted(map(str, found)) == sorted(map(str, stored + new))
+    assert not further_shuffles(written["seen"])
