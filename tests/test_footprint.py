@@ -19,6 +19,7 @@ from formtrace.sources.layouts import by_run
 from formtrace.sources.parquet import writing
 from formtrace.sources.scratch import CHECKPOINT_DIR
 from formtrace.sources.tables import Table
+from formtrace.sources.views import create_view
 from tests.conftest import configured
 from tests.odd_data import instant, reading, write_folder
 from tests.test_plans import final_plan
@@ -157,3 +158,11 @@ def test_unseen_rows_are_added_once_without_a_second_shuffle(spark, root, writte
     found = map(tuple, table.read().collect())
     assert sorted(map(str, found)) == sorted(map(str, stored + new))
     assert not further_shuffles(written["seen"])
+
+
+def test_a_view_reads_the_compact_files_of_rows_in_lanes(spark, root):
+    rows = spark.range(50).selectExpr("id % 5 AS run_uuid", "id AS ts")
+    table = Table(root, "compact", by_run(spark, "ts")).overwrite(in_lanes(rows))
+    create_view(table, "default")
+    assert sorted(spark.table("default.compact").collect()) == sorted(rows.collect())
+    assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
