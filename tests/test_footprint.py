@@ -166,3 +166,10 @@ def test_a_view_reads_the_compact_files_of_rows_in_lanes(spark, root):
     create_view(table, "default")
     assert sorted(spark.table("default.compact").collect()) == sorted(rows.collect())
     assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
+
+
+def test_a_resumed_stage_shuffles_its_stored_source_once(spark, two_runs, root, written):
+    Table(root, stages.CLEAN).overwrite(read_valid(spark, two_runs))
+    job, wide = Refresh(spark, None, root.uri, resume=True), stages.stage(stages.WIDE)
+    assert [job.run_stages(wide)[stages.WIDE] for _ in range(2)] == [False, True]
+    assert not further_shuffles(written[stages.WIDE])
