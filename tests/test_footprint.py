@@ -14,8 +14,8 @@ from formtrace.plans.refresh import Refresh
 from formtrace.schema import FIELDS, LATE_READINGS
 from formtrace.sources import tables
 from formtrace.sources.inputs import input_path
-from formtrace.sources.lanes import in_lanes, lane_count
-from formtrace.sources.layouts import by_run
+from formtrace.sources.lanes import LANE, PartitionLanes, in_lanes, lane_count
+from formtrace.sources.layouts import Layout, by_run
 from formtrace.sources.parquet import writing
 from formtrace.sources.scratch import CHECKPOINT_DIR
 from formtrace.sources.tables import Table
@@ -173,3 +173,14 @@ def test_a_resumed_stage_shuffles_its_stored_source_once(spark, two_runs, root,
     job, wide = Refresh(spark, None, root.uri, resume=True), stages.stage(stages.WIDE)
     assert [job.run_stages(wide)[stages.WIDE] for _ in range(2)] == [False, True]
     assert not further_shuffles(written[stages.WIDE])
+
+
+def test_small_partitions_stay_whole_and_large_ones_are_split(spark):
+    layout = Layout(1, time="ts", period_ms=10)
+    rows = spark.range(2000).selectExpr("id AS run_uuid", "IF(id < 1000, 0, id) AS ts")
+    placed = layout.place(rows)
+    with configured(spark, {settings.LANE_ROWS: "200"}):
+        dealt = PartitionLanes(placed, layout).deal(placed, ["run_uuid"]).toPandas()
+    lanes = dealt.groupby("period_id")[LANE].nunique()
+    assert len(dealt) == 2000 and dealt[LANE].value_counts().max() <= 300
+    assert lanes[0] == 5 and set(lanes.drop(0)) == {1}
