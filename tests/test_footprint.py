@@ -184,3 +184,10 @@ def test_small_partitions_stay_whole_and_large_ones_are_split(spark):
     lanes = dealt.groupby("period_id")[LANE].nunique()
     assert len(dealt) == 2000 and dealt[LANE].value_counts().max() <= 300
     assert lanes[0] == 5 and set(lanes.drop(0)) == {1}
+
+
+def test_loading_and_merging_observations_take_one_shuffle_each(spark, two_runs, root, written):
+    store = corrections.ObservationStore(root).load(read_valid(spark, two_runs))
+    store.merge(late_value(spark, 5.0))
+    assert not further_shuffles(written[corrections.OBSERVATIONS])
+    assert sorted(row.value for row in store.delays().collect()) == [1] * 23 + [5]
