@@ -191,3 +191,12 @@ def test_loading_and_merging_observations_take_one_shuffle_each(spark, two_runs,
     store.merge(late_value(spark, 5.0))
     assert not further_shuffles(written[corrections.OBSERVATIONS])
     assert sorted(row.value for row in store.delays().collect()) == [1] * 23 + [5]
+
+
+def test_the_first_value_is_stored_only_while_it_differs(spark, two_runs, root):
+    store = corrections.ObservationStore(root).load(read_valid(spark, two_runs))
+    for arrival, value, changed in [(1, 5.0, 1), (2, 1.0, 0)]:
+        store.merge(late_value(spark, value, arrival))
+        assert store.table.read().where("first_value = 1").count() == changed
+        outcomes = sorted(row.outcome for row in store.outcomes().collect())
+        assert outcomes == ["kept"] * (24 - changed) + ["updated"] * changed
