@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from formtrace import settings
+from formtrace.catalog import QUERIES
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
 from formtrace.plans import archive, corrections, stages
@@ -200,3 +201,8 @@ def test_the_first_value_is_stored_only_while_it_differs(spark, two_runs, root):
         assert store.table.read().where("first_value = 1").count() == changed
         outcomes = sorted(row.outcome for row in store.outcomes().collect())
         assert outcomes == ["kept"] * (24 - changed) + ["updated"] * changed
+
+
+def test_the_clean_table_is_written_from_the_lanes_that_clean_it(spark, two_runs, written):
+    QUERIES["clean_readings"](spark, two_runs)
+    assert not further_shuffles(written[stages.CLEAN])
