@@ -11,6 +11,7 @@ from formtrace.operators.readings import observations, valid_readings
 from formtrace.operators.series import running, with_neighbours
 from formtrace.schema import CHANNEL_KEY, READING_KEY
 from formtrace.sources.files import Location
+from formtrace.sources.lanes import LANE, alongside, in_lanes, lane_of
 from formtrace.sources.layouts import by_run
 from formtrace.sources.scratch import materialize
 from formtrace.sources.tables import Table
@@ -26,7 +27,8 @@ class ReadingHistory:
 
     def write(self, raw: DataFrame, late: DataFrame) -> "ReadingHistory":
         """Create or replace the table from the raw rows and all late ones."""
-        self.table.overwrite(versions(observations(valid_readings(raw)), valid_readings(late)))
+        observed = observations(in_lanes(valid_readings(raw)))
+        self.table.overwrite(versions(observed, valid_readings(late)))
         return self
 
     def as_known_at(self, instant: datetime, run_uuid: int | None = None) -> DataFrame:
@@ -50,10 +52,11 @@ def versions(observed: DataFrame, late: DataFrame) -> DataFrame:
     )
     deliveries = materialize(deliveries.select(*READING_KEY, "valid_from", "last.*"))
     marks = derive(deliveries.select(*READING_KEY).distinct(), amended="true")
-    observed = materialize(observed.join(marks, list(READING_KEY), "left"))
-    amended = observed.where("amended").drop("amended")
+    keys = [*READING_KEY, *lane_of(observed)]
+    observed = materialize(observed.join(alongside(marks, observed), keys, "left"))
+    amended = observed.where("amended").drop("amended", LANE)
     changes = _changes(deliveries.unionByName(amended, allowMissingColumns=True))
-    lasting = observed.where("amended IS NULL").selectExpr(*READING_KEY, "1 AS version", "value")
+    lasting = observed.where("amended IS NULL").selectExpr(*keys, "1 AS version", "value")
     return changes.unionByName(lasting, allowMissingColumns=True)
 
 

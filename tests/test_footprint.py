@@ -11,10 +11,11 @@ from formtrace.catalog import QUERIES
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
 from formtrace.plans import archive, corrections, stages
+from formtrace.plans.history import HISTORY, ReadingHistory
 from formtrace.plans.refresh import Refresh
 from formtrace.schema import FIELDS, LATE_READINGS
 from formtrace.sources import tables
-from formtrace.sources.inputs import input_path
+from formtrace.sources.inputs import input_path, read_input
 from formtrace.sources.lanes import LANE, PartitionLanes, in_lanes, lane_count
 from formtrace.sources.layouts import Layout, by_run
 from formtrace.sources.parquet import writing
@@ -206,3 +207,9 @@ def test_the_first_value_is_stored_only_while_it_differs(spark, two_runs, root):
 def test_the_clean_table_is_written_from_the_lanes_that_clean_it(spark, two_runs, written):
     QUERIES["clean_readings"](spark, two_runs)
     assert not further_shuffles(written[stages.CLEAN])
+
+
+def test_the_history_is_written_without_gathering_its_rows(spark, two_runs, root, written):
+    raw = read_input(spark, two_runs, "sensor_readings")
+    assert ReadingHistory(root).write(raw, late_value(spark, 5.0)).table.read().count() == 25
+    assert "hashpartitioning(run_bucket" not in written[HISTORY]
