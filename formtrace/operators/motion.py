@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from formtrace.functions import derive, distance, named, norm, stack
 from formtrace.operators.series import StepSums, previous, shifted, with_neighbours
 from formtrace.schema import AXES, POSITION_CHANNELS, ROBOT_KEY, ROBOTS, RUN_KEY, of_robot
+from formtrace.sources.lanes import lane_of
 
 # Column prefix of each vector quantity: vx_1 is a component of robot 1's velocity.
 QUANTITIES = {"velocity": "v", "acceleration": "a", "force": "f"}
@@ -78,12 +79,13 @@ def total_jerk(features: DataFrame) -> DataFrame:
     """``run_uuid, ts, j1, j2``: how fast each robot's acceleration vector changes, in mm/s³."""
     vectors = {robot: of_robot(AXES, robot, "a") for robot in ROBOTS}
     columns = ["ts", *(name for vector in vectors.values() for name in vector)]
-    steps = with_neighbours(features.select("run_uuid", *columns), RUN_KEY, columns, before=1)
+    keys = [*lane_of(features), *RUN_KEY]
+    steps = with_neighbours(features.select(*keys, *columns), RUN_KEY, columns, before=1)
     jerks = (
         f"{distance(vector, previous(vector))} / {step_seconds()} AS j{robot}"
         for robot, vector in vectors.items()
     )
-    return steps.selectExpr("run_uuid", "ts", *jerks)
+    return steps.selectExpr(*keys, "ts", *jerks)
 
 
 def per_robot(runs: DataFrame, *measures: str) -> DataFrame:

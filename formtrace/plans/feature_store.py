@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from formtrace.operators.motion import motion_features, with_magnitudes
 from formtrace.sources.files import Location
+from formtrace.sources.lanes import LANE, alongside, in_lanes, lane_of
 from formtrace.sources.layouts import by_run
 from formtrace.sources.tables import IncompleteTableError, Table
 
@@ -37,7 +38,8 @@ class FeatureStore:
 
     def extend(self, name: str, compute: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``compute(features)``: ``run_uuid``, ``ts`` and the new columns."""
-        self._extension(name).overwrite(compute(self.base.read()), built_from=self.base.version())
+        rows = compute(in_lanes(self.base.read()))
+        self._extension(name).overwrite(rows, built_from=self.base.version())
 
     def read(self, *extensions: str, run_uuid: int | None = None) -> DataFrame:
         """The features and the named extensions as one table, for all runs or just one."""
@@ -46,8 +48,10 @@ class FeatureStore:
             return table.read() if run_uuid is None else table.read_run(run_uuid)
 
         rows = fetch(self.base)
+        if extensions and run_uuid is None:
+            rows = in_lanes(rows)
         for table in map(self._extension, extensions):
-            rows = rows.join(fetch(table), _KEY, "left")
+            rows = rows.join(alongside(fetch(table), rows), [*_KEY, *lane_of(rows)], "left")
             if not table.is_built_from(self.base.version()):
                 raise IncompleteTableError(f"{table.name} was computed from earlier features")
-        return rows
+        return rows.drop(LANE)

@@ -11,6 +11,7 @@ from formtrace.catalog import QUERIES
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
 from formtrace.plans import archive, corrections, stages
+from formtrace.plans.feature_store import FEATURE_TABLE
 from formtrace.plans.history import HISTORY, ReadingHistory
 from formtrace.plans.refresh import Refresh
 from formtrace.schema import FIELDS, LATE_READINGS
@@ -213,3 +214,8 @@ def test_the_history_is_written_without_gathering_its_rows(spark, two_runs, root
     raw = read_input(spark, two_runs, "sensor_readings")
     assert ReadingHistory(root).write(raw, late_value(spark, 5.0)).table.read().count() == 25
     assert "hashpartitioning(run_bucket" not in written[HISTORY]
+
+
+def test_a_feature_is_added_and_joined_in_lanes(spark, two_runs, written):
+    extended = QUERIES["add_feature_to_published"](spark, two_runs)
+    assert not further_shuffles(written[f"{FEATURE_TABLE}_jerk"] + plan_of(extended))
