@@ -6,8 +6,9 @@ from formtrace.functions import derive, over
 from formtrace.operators.fill import GapFiller
 from formtrace.operators.motion import MAGNITUDES, motion_features, with_magnitudes
 from formtrace.operators.pivot import pivot_channels
-from formtrace.operators.series import chunked, with_chunk
+from formtrace.operators.series import with_chunk
 from formtrace.schema import CHANNELS, RUN_KEY
+from formtrace.sources.lanes import LANE, PartitionLanes
 from formtrace.sources.layouts import by_short_time
 from formtrace.sources.scratch import materialize
 from formtrace.streaming.job import RevisingJob
@@ -35,16 +36,23 @@ class MotionFeatures(RevisingJob):
 
         needed = chunks.where("needed")
         wide = fresh.unionByName(pivot_channels(self.readings_in(needed.where("NOT touched"))))
-        aligned = self.filler.apply(chunked(wide, RUN_KEY), needed.select(*_IN_CHUNK, "carry.*"))
-        features = with_chunk(with_magnitudes(motion_features(aligned)))
-        revised = features.join(chunks.where("rewrite"), _IN_CHUNK, "left_semi")
+        revised = with_magnitudes(motion_features(self._filled(wide, needed))).where("rewrite")
         self.table(layout=by_short_time(self.spark, "ts")).upsert(
-            revised.selectExpr("run_uuid", "ts", *CHANNELS, *MAGNITUDES), ["run_uuid", "ts"]
+            revised.selectExpr(LANE, "run_uuid", "ts", *CHANNELS, *MAGNITUDES), ["run_uuid", "ts"]
         )
         # Stored last, so that a replayed batch still sees which carries it changes.
         changed = chunks.where("changed").select(*_IN_CHUNK, "edges", "carry")
         self.run_table("chunks", "chunk").upsert(changed.join(homes, "run_uuid"), _IN_CHUNK)
 
+    def _filled(self, wide: DataFrame, chunks: DataFrame) -> DataFrame:
+        """The filled rows with ``rewrite``, in lanes that follow the partitions of the table."""
+        layout = by_short_time(self.spark, time="chunk")
+        rows = layout.place(with_chunk(wide))
+        carry = layout.place(chunks.select(*_IN_CHUNK, "carry.*", "rewrite"))
+        lanes = PartitionLanes(rows, layout)
+        rows, carry = (lanes.deal(side, _IN_CHUNK).drop(*layout.columns) for side in (rows, carry))
+        return self.filler.apply(rows, carry, "rewrite")
+
     def _chunk_states(self, edges: DataFrame, touched: DataFrame, homes: DataFrame) -> DataFrame:
         """All chunks of the touched runs with their edges, their carry and what to do with them."""
         known = self.table("chunks")

@@ -23,6 +23,7 @@ from formtrace.sources.parquet import writing
 from formtrace.sources.scratch import CHECKPOINT_DIR
 from formtrace.sources.tables import Table
 from formtrace.sources.views import create_view
+from formtrace.streaming.features import MotionFeatures
 from tests.conftest import configured
 from tests.odd_data import instant, reading, write_folder
 from tests.test_plans import final_plan
@@ -225,3 +226,8 @@ def test_filling_and_differentiating_take_one_shuffle_each(spark, two_runs, writ
     QUERIES["motion_features"](spark, two_runs)
     assert not further_shuffles(written[stages.WIDE])
     assert not further_shuffles(written[stages.FEATURES])
+
+
+def test_live_features_are_written_from_the_lanes_that_fill_them(spark, two_runs, written):
+    assert QUERIES["stream_motion_features"](spark, two_runs).count() == 4
+    assert "hashpartitioning(period_id" not in written[MotionFeatures.name]
