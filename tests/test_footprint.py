@@ -231,3 +231,8 @@ def test_filling_and_differentiating_take_one_shuffle_each(spark, two_runs, writ
 def test_live_features_are_written_from_the_lanes_that_fill_them(spark, two_runs, written):
     assert QUERIES["stream_motion_features"](spark, two_runs).count() == 4
     assert "hashpartitioning(period_id" not in written[MotionFeatures.name]
+
+
+def test_the_feature_table_takes_one_shuffle_from_the_readings(spark, two_runs, written):
+    QUERIES["feature_table_by_run"](spark, two_runs)
+    assert not further_shuffles(written[FEATURE_TABLE])
