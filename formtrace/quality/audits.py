@@ -7,6 +7,7 @@ from formtrace.functions import aggregate, derive, finite, one_of, over, stack
 from formtrace.operators.pivot import CHANNEL_NAME, CHANNEL_NUMBER
 from formtrace.operators.readings import IS_VALID, SENSOR_OF_FIELD, parse, tidy_names
 from formtrace.schema import CHANNEL_PARTS, CHANNELS, FIELDS, READING_KEY, ROBOTS, RUN_KEY
+from formtrace.sources.lanes import LANE, in_lanes
 
 _GREATEST_ID = 2**63 - 1
 
@@ -25,20 +26,21 @@ def with_limits(readings: DataFrame, sensor_channels: DataFrame) -> DataFrame:
 
 def repeated_readings(raw: DataFrame) -> DataFrame:
     """Readings that came more than once: as exact copies, in other spellings or in conflict."""
+    keys = [*READING_KEY, LANE]
     variants = aggregate(
-        parse(raw).where(IS_VALID),
-        [*READING_KEY, "value", "time", "raw_field", "raw_sensor_type"],
+        in_lanes(parse(raw).where(IS_VALID)),
+        [*keys, "value", "time", "raw_field", "raw_sensor_type"],
         copies="count(*)",
     )
     values = aggregate(
-        variants,
-        [*READING_KEY, f"IF({finite('value')}, value, NULL) AS usable"],
+        derive(variants, arrivals=f"sum(copies) {over(keys)}").where("arrivals > 1"),
+        [*keys, f"IF({finite('value')}, value, NULL) AS usable"],
         copies="sum(copies)",
         variants="count(*)",
     )
     groups = aggregate(
         values,
-        READING_KEY,
+        keys,
         row_count="sum(copies)",
         raw_variants="sum(variants)",
         finite_values="count(usable)",
@@ -46,7 +48,7 @@ def repeated_readings(raw: DataFrame) -> DataFrame:
         max_value="max(usable)",
     )
     return derive(
-        groups.where("row_count > 1"),
+        groups.drop(LANE),
         kind="""CASE WHEN raw_variants = 1 THEN 'exact'
                      WHEN finite_values > 1 THEN 'conflict' ELSE 'equivalent' END""",
     )

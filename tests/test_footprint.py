@@ -236,3 +236,7 @@ def test_live_features_are_written_from_the_lanes_that_fill_them(spark, two_runs
 def test_the_feature_table_takes_one_shuffle_from_the_readings(spark, two_runs, written):
     QUERIES["feature_table_by_run"](spark, two_runs)
     assert not further_shuffles(written[FEATURE_TABLE])
+
+
+def test_repeats_are_found_within_the_lanes(spark, two_runs):
+    assert not further_shuffles(plan_of(QUERIES["repeated_readings"](spark, two_runs)))
