@@ -9,7 +9,7 @@ import pytest
 from formtrace import settings
 from formtrace.catalog import QUERIES
 from formtrace.operators.pivot import align_channels
-from formtrace.operators.readings import clean_readings, read_valid
+from formtrace.operators.readings import clean_readings, read_valid, sort_out
 from formtrace.plans import archive, corrections, stages
 from formtrace.plans.feature_store import FEATURE_TABLE
 from formtrace.plans.history import HISTORY, ReadingHistory
@@ -240,3 +240,9 @@ def test_the_feature_table_takes_one_shuffle_from_the_readings(spark, two_runs,
 
 def test_repeats_are_found_within_the_lanes(spark, two_runs):
     assert not further_shuffles(plan_of(QUERIES["repeated_readings"](spark, two_runs)))
+
+
+def test_landed_rows_are_not_held_in_memory_before_their_shuffle(spark, two_runs):
+    plan = plan_of(sort_out(read_input(spark, two_runs, "sensor_readings")))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.partition("Exchange")[2]
