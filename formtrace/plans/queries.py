@@ -185,7 +185,7 @@ def values_at_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide table as CSV files and read them back without loss."""
     root = scratch_folder(spark)
-    csv_export.export_csv(materialize(_wide(spark, data_dir)), root)
+    csv_export.export_csv(_wide(spark, data_dir), root)
     return csv_export.read_csv(root)
 
 

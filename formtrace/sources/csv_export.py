@@ -12,6 +12,8 @@ from formtrace import settings
 from formtrace.functions import derive, iso_time
 from formtrace.schema import CHANNELS
 from formtrace.sources.files import Location
+from formtrace.sources.lanes import lane_count, lane_of
+from formtrace.sources.parquet import writing
 
 FOLDER = "features_csv"
 # Fits a spreadsheet.
@@ -31,16 +33,18 @@ def export_csv(wide: DataFrame, root: Location) -> None:
     digits = max(1, round(math.log10(settings.run_buckets(root.spark))))
     _note_file(root).write_json({"id_ending_digits": digits})
     order = ["id_ending", "run_uuid", "ts"]
-    (
+    tasks = [lane_count(wide)] if lane_of(wide) else []
+    writer = (
         derive(wide, id_ending=f"abs(run_uuid % {10**digits})")
-        .repartitionByRange(*order)
+        .repartitionByRange(*tasks, *order)
         .sortWithinPartitions(*order)
         .selectExpr("id_ending", "run_uuid", f"{iso_time('ts')} AS time", *CHANNELS)
         .write.mode("overwrite")
         .options(header=True, maxRecordsPerFile=_LINES_PER_FILE, partitionOverwriteMode="static")
         .partitionBy("id_ending")
-        .csv(folder.uri)
     )
+    with writing(wide.sparkSession):
+        writer.csv(folder.uri)
 
 
 def read_csv(root: Location, run_uuid: int | None = None) -> DataFrame:

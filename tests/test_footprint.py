@@ -246,3 +246,10 @@ def test_landed_rows_are_not_held_in_memory_before_their_shuffle(spark, two_runs
     plan = plan_of(sort_out(read_input(spark, two_runs, "sensor_readings")))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_an_export_stores_nothing_but_its_lines(spark, two_runs):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.rglob("*.parquet"))
+    assert QUERIES["export_features_csv"](spark, two_runs).count() == 4
+    assert not set(shared.rglob("*.parquet")) - before
