@@ -253,3 +253,8 @@ def test_an_export_stores_nothing_but_its_lines(spark, two_runs):
     before = set(shared.rglob("*.parquet"))
     assert QUERIES["export_features_csv"](spark, two_runs).count() == 4
     assert not set(shared.rglob("*.parquet")) - before
+
+
+def test_the_first_batch_of_raw_rows_is_shuffled_once(spark, two_runs, written):
+    QUERIES["stream_raw_ingest"](spark, two_runs)
+    assert not further_shuffles(written[stages.RAW])
