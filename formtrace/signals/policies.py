@@ -16,6 +16,7 @@ from formtrace.schema import (
     RUN_KEY,
     of_robot,
 )
+from formtrace.sources.lanes import in_lanes
 
 # The policies that leave no gap, and so give an unbroken path.
 _COMPLETE_POLICIES = ("midpoint", "carry_forward", "linear", "first_value_mean")
@@ -76,7 +77,7 @@ def fill_coverage(readings: DataFrame) -> DataFrame:
 def distance_by_policy(readings: DataFrame) -> DataFrame:
     """Each robot's path length under every policy that fills all gaps, from a single pass."""
     outputs = {f"{p}_{c}": (p, c) for p in _COMPLETE_POLICIES for c in POSITION_CHANNELS}
-    filled = GapFiller(outputs)(pivot_channels(readings, POSITION_CHANNELS))
+    filled = GapFiller(outputs)(pivot_channels(in_lanes(readings), POSITION_CHANNELS))
     points = {f"{p}_{r}": of_robot(AXES, r, f"{p}_") for p in _COMPLETE_POLICIES for r in ROBOTS}
     steps = {name: distance(point, previous(point)) for name, point in points.items()}
     return per_robot(StepSums(RUN_KEY, list(outputs), steps)(filled), *_COMPLETE_POLICIES)

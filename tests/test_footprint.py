@@ -258,3 +258,7 @@ def test_an_export_stores_nothing_but_its_lines(spark, two_runs):
 def test_the_first_batch_of_raw_rows_is_shuffled_once(spark, two_runs, written):
     QUERIES["stream_raw_ingest"](spark, two_runs)
     assert not further_shuffles(written[stages.RAW])
+
+
+def test_policies_are_compared_in_lanes(spark, as_if_huge, two_runs):
+    assert not further_shuffles(plan_of(QUERIES["distance_by_fill_policy"](spark, two_runs)))
