@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from formtrace.functions import SO_FAR, aggregate, derive, over
-from formtrace.operators.series import chunked
+from formtrace.operators.series import chunk_key, chunked
+from formtrace.sources.lanes import LANE
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Stretches:
         singles = derive(
             chunked(rows, self.keys), start_ts="ts", end_ts="ts", is_first="true", is_last="true"
         )
-        return self._join_up(singles, [*self.keys, "chunk"])
+        return self._join_up(singles, chunk_key(rows, self.keys)).drop(LANE)
 
     def across_chunks(self, pieces: DataFrame) -> DataFrame:
         """Join pieces over the seams. Only the first and last piece of each chunk have to meet."""

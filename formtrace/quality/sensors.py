@@ -9,6 +9,7 @@ from formtrace.operators.readings import SENSOR_OF_FIELD, observations
 from formtrace.operators.series import running, with_neighbours
 from formtrace.operators.stretches import Stretches
 from formtrace.schema import CHANNEL_KEY, FORCES, ROBOTS, RUN_KEY, SENSOR_KEY, SENSOR_TYPES
+from formtrace.sources.lanes import in_lanes
 
 
 def sampling_intervals(readings: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def dropouts(readings: DataFrame, min_gap_ms: int = 5000) -> DataFrame:
 def stuck_load_cells(readings: DataFrame, min_samples: int = 5) -> DataFrame:
     """Streaks of at least ``min_samples`` exactly equal observations of a force channel."""
     streaks = Stretches(CHANNEL_KEY, {"samples": "sum"}, state=["value"])
-    singles = derive(observations(readings, FORCES), samples="1")
+    singles = derive(observations(in_lanes(readings), FORCES), samples="1")
     found = streaks(singles, keep=f"samples >= {min_samples}")
     return found.select(*CHANNEL_KEY, "start_ts", "end_ts", "samples", "value")
 

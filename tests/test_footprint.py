@@ -262,3 +262,7 @@ def test_the_first_batch_of_raw_rows_is_shuffled_once(spark, two_runs, written):
 
 def test_policies_are_compared_in_lanes(spark, as_if_huge, two_runs):
     assert not further_shuffles(plan_of(QUERIES["distance_by_fill_policy"](spark, two_runs)))
+
+
+def test_streaks_are_found_in_lanes(spark, two_runs):
+    assert not further_shuffles(plan_of(QUERIES["stuck_load_cells"](spark, two_runs)))
