@@ -31,6 +31,10 @@ def _new_refresh(spark: SparkSession, data_dir: str) -> Refresh:
     return Refresh(spark, input_path(data_dir, "sensor_readings"), scratch_folder(spark).uri)
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.clean_readings(in_lanes(read_valid(spark, data_dir)))
+
+
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot.align_channels(in_lanes(read_valid(spark, data_dir)))
 
@@ -65,14 +69,12 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide table, each gap filled with the mean of the values before and after it."""
-    clean = readings.clean_readings(read_valid(spark, data_dir))
-    return _single_stage(spark, data_dir, stages.WIDE, clean)
+    return _single_stage(spark, data_dir, stages.WIDE, _clean(spark, data_dir))
 
 
 def runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each robot's start, end and runtime in each run."""
-    clean = readings.clean_readings(read_valid(spark, data_dir))
-    return _single_stage(spark, data_dir, stages.RUNTIME, clean)
+    return _single_stage(spark, data_dir, stages.RUNTIME, _clean(spark, data_dir))
 
 
 def motion_features(spark: SparkSession, data_dir: str) -> DataFrame:

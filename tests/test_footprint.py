@@ -266,3 +266,9 @@ def test_policies_are_compared_in_lanes(spark, as_if_huge, two_runs):
 
 def test_streaks_are_found_in_lanes(spark, two_runs):
     assert not further_shuffles(plan_of(QUERIES["stuck_load_cells"](spark, two_runs)))
+
+
+def test_cleaning_and_aligning_take_one_shuffle_each(spark, two_runs, written):
+    QUERIES["aligned_channels"](spark, two_runs)
+    assert not further_shuffles(written[stages.CLEAN])
+    assert not further_shuffles(written[stages.WIDE])
