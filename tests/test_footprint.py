@@ -272,3 +272,8 @@ def test_cleaning_and_aligning_take_one_shuffle_each(spark, two_runs, written):
     QUERIES["aligned_channels"](spark, two_runs)
     assert not further_shuffles(written[stages.CLEAN])
     assert not further_shuffles(written[stages.WIDE])
+
+
+def test_discovered_channels_are_pivoted_in_lanes(spark, two_runs, written):
+    QUERIES["pivot_discovered_channels"](spark, two_runs)
+    assert not further_shuffles(written["load_cell_pivot_discovered"])
