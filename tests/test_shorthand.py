@@ -8,6 +8,7 @@ import pytest
 from formtrace import settings
 from formtrace.catalog import QUERIES
 from formtrace.functions import derive, epoch_ms
+from formtrace.operators import shorthand
 from formtrace.operators.pivot import align_channels
 from formtrace.operators.readings import clean_readings, read_valid
 from formtrace.plans import stages
@@ -79,3 +80,25 @@ def test_lanes_follow_the_memory_of_a_task_unless_their_size_is_set(spark, monke
         assert settings.lane_rows(spark) == rows
     with configured(spark, {settings.LANE_ROWS: "7"}):
         assert settings.lane_rows(spark) == 7
+
+
+def test_valid_readings_leave_their_shuffle_as_they_entered_it(spark):
+    instants = (-62_167_219_200_000, -1, 0, 253_402_300_799_999)
+    rows = list(product([-(2**63)], (1, 2), FIELDS, instants, (None, float("nan"), -0.0), [True]))
+    schema = "run_uuid LONG, robot_id LONG, field STRING, ts LONG, value DOUBLE, corrects BOOLEAN"
+    readings = spark.createDataFrame(rows, schema)
+    dealt = shorthand.readings_in_lanes(readings).select(*readings.columns)
+    assert dealt.dtypes == readings.dtypes
+    assert counted(dealt.collect()) == counted(rows)
+
+
+@pytest.mark.parametrize("build", [clean_readings, align_channels])
+def test_all_branches_share_the_shuffle_of_short_readings(spark, as_if_huge, one_run, build):
+    plan = final_plan(build(shorthand.readings_in_lanes(read_valid(spark, one_run))))
+    assert plan.count("FileScan") == 1
+
+
+def test_a_resumed_stage_shuffles_short_rows(spark, one_run, root, shuffled):
+    tables.Table(root, stages.CLEAN).overwrite(clean_readings(read_valid(spark, one_run)))
+    Refresh(spark, None, root.uri, resume=True).run_stages(stages.stage(stages.WIDE))
+    assert is_short(shuffled[stages.WIDE])
