@@ -63,7 +63,7 @@ class Stage:
 
 def _clean(raw: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     valid = readings.valid_readings(conform(raw, SENSOR_READINGS, RAW))
-    return readings.clean_readings(in_lanes(readings.with_corrections(valid, corrections)))
+    return readings.clean_readings(readings_in_lanes(readings.with_corrections(valid, corrections)))
 
 
 def _laned(build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:

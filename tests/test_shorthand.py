@@ -98,6 +98,11 @@ def test_all_branches_share_the_shuffle_of_short_readings(spark, as_if_huge, one
     assert plan.count("FileScan") == 1
 
 
+def test_cleaning_shuffles_short_rows(spark, one_run, shuffled):
+    assert QUERIES["clean_readings"](spark, one_run).count() == 12
+    assert is_short(shuffled[stages.CLEAN])
+
+
 def test_a_resumed_stage_shuffles_short_rows(spark, one_run, root, shuffled):
     tables.Table(root, stages.CLEAN).overwrite(clean_readings(read_valid(spark, one_run)))
     Refresh(spark, None, root.uri, resume=True).run_stages(stages.stage(stages.WIDE))
