@@ -28,6 +28,36 @@ def readings_in_lanes(readings: DataFrame) -> DataFrame:
     return derive_once(dealt, **found).select(*readings.drop(LANE).columns, LANE)
 
 
+def shorten_raw(raw: DataFrame) -> DataFrame:
+    """Add the rest of ``SHORT_RAW`` to raw rows that have ``ts``, their parsed time or null."""
+    tail = f"octet_length(time) - {_WHOLE_SECONDS}"
+    is_plain = f"{tail} BETWEEN 1 AND 5 AND time = {_spelt('ts', tail)}"
+    numbered = derive_once(
+        raw,
+        _tail=f"IF({is_plain}, {tail}, 0)",
+        _robot=f"coalesce({_place('robot_id', ROBOTS)}, 0)",
+        _field=f"coalesce({_place('field', FIELDS)}, 0)",
+    )
+    meanings = _meanings()
+    is_usual = " AND ".join(f"{name} = {meanings[name]}" for name in _NAMES)
+    return derive(
+        _stamped(numbered, _stamp("_tail", "_robot", "_field")),
+        _time="IF(_tail = 0, time, NULL)",
+        _names=f"IF({is_usual}, NULL, struct({', '.join(_NAMES)}))",
+    ).drop("_tail", "_robot", "_field")
+
+
+def restore_raw(short: DataFrame) -> DataFrame:
+    """Add the raw columns and ``ts`` to rows that have ``SHORT_RAW``."""
+    meanings = _meanings()
+    return derive(
+        short,
+        ts=meanings["ts"],
+        time=f"coalesce(_time, {_spelt(meanings['ts'], 'int(shiftright(_stamp, 5) & 7)')})",
+        **{name: f"IF(_names IS NULL, {meanings[name]}, _names.{name})" for name in _NAMES},
+    )
+
+
 def _stamp(tail: str, robot: str, field: str) -> str:
     """``ts`` and one more byte: the length of the time's text after the seconds, robot, field."""
     return f"ts * 256 + {tail} * 32 + {robot} * 8 + {field}"
@@ -48,6 +78,10 @@ def _stamped(rows: DataFrame, stamp: str) -> DataFrame:
     return rows.selectExpr("* EXCEPT (value)", "value", f"{stamp} AS _stamp")
 
 
+def _spelt(ts: str, tail: str) -> str:
+    return f"concat(substring({iso_time(ts)}, 1, {_WHOLE_SECONDS - 1} + {tail}), 'Z')"
+
+
 def _place(value: str, options: Iterable[str | int]) -> str:
     return f"array_position({_array(options)}, {value})"
 

@@ -82,6 +82,18 @@ def test_lanes_follow_the_memory_of_a_task_unless_their_size_is_set(spark, monke
         assert settings.lane_rows(spark) == 7
 
 
+def test_raw_rows_are_restored_to_the_letter(spark, as_if_huge):
+    rows = [*ODD_ROWS, reading(None, None, "x", 0, -0.0), reading(1, 1, "fx", 0, 1.5)]
+    raw = derive(spark.createDataFrame(rows, SENSOR_READINGS), ts=epoch_ms("time"))
+    restored = shorthand.restore_raw(shorthand.shorten_raw(raw).select(*shorthand.SHORT_RAW))
+    assert counted(restored.select(*raw.columns).collect()) == counted(raw.collect())
+
+
+def test_a_reload_shuffles_short_rows(spark, one_run, shuffled):
+    assert QUERIES["refresh_raw_readings"](spark, one_run).count() == 12
+    assert is_short(shuffled[stages.RAW])
+
+
 def test_valid_readings_leave_their_shuffle_as_they_entered_it(spark):
     instants = (-62_167_219_200_000, -1, 0, 253_402_300_799_999)
     rows = list(product([-(2**63)], (1, 2), FIELDS, instants, (None, float("nan"), -0.0), [True]))
