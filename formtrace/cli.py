@@ -116,7 +116,7 @@ def _ingest(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Keep a table current as files land."""
     job = _STREAMS[args.job](Location(get_session(), args.warehouse))
-    job.start(args.landing, args.every, args.files_per_batch).awaitTermination()
+    job.run(args.landing, args.every, args.files_per_batch)
 
 
 def _query(args: Namespace) -> None:

@@ -124,3 +124,23 @@ def test_a_resumed_stage_shuffles_short_rows(spark, one_run, root, shuffled):
 def test_the_feature_table_is_built_from_short_rows(spark, one_run, shuffled):
     assert QUERIES["feature_table_by_run"](spark, one_run).count() == 2
     assert is_short(shuffled[FEATURE_TABLE])
+
+
+def test_the_raw_stream_shuffles_short_rows(spark, one_run, shuffled):
+    assert QUERIES["stream_raw_ingest"](spark, one_run).count() == 12
+    assert is_short(shuffled[stages.RAW])
+
+
+def test_short_rows_are_repeats_only_if_the_raw_rows_are(spark, root):
+    table = tables.Table(root, "seen", by_run(spark))
+    for rows in (ODD_ROWS[::3] * 2, ODD_ROWS * 2):
+        table.extend_unseen(spark.createDataFrame(rows, SENSOR_READINGS), shorthand.raw_form(spark))
+    assert counted(table.read().collect()) == counted(ODD_ROWS)
+
+
+def test_a_backlog_is_read_in_small_splits(spark, one_run, monkeypatch):
+    key, splits = "spark.sql.files.maxPartitionBytes", []
+    monkeypatch.setattr(RawIngest, "apply", lambda *_: splits.append(spark.conf.get(key, None)))
+    monkeypatch.setattr(RawIngest, "result", lambda _: None)
+    QUERIES["stream_raw_ingest"](spark, one_run)
+    assert splits == ["16m"] and spark.conf.get(key, None) is None
