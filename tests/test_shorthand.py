@@ -115,6 +115,12 @@ def test_cleaning_shuffles_short_rows(spark, one_run, shuffled):
     assert is_short(shuffled[stages.CLEAN])
 
 
+def test_the_wide_table_is_built_from_short_rows(spark, one_run):
+    wide = stages.stage(stages.WIDE).build(read_valid(spark, one_run))
+    assert is_short(shuffled_with_values(wide._jdf.queryExecution().optimizedPlan()))
+    assert sorted(wide.select("ts", "fz_1", "x_2").collect()) == [(10, 1, None), (20, 1, None)]
+
+
 def test_a_resumed_stage_shuffles_short_rows(spark, one_run, root, shuffled):
     tables.Table(root, stages.CLEAN).overwrite(clean_readings(read_valid(spark, one_run)))
     Refresh(spark, None, root.uri, resume=True).run_stages(stages.stage(stages.WIDE))
