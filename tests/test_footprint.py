@@ -113,6 +113,31 @@ def test_writing_respects_and_restores_the_settings_of_the_session(spark):
         assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("heap_mb", "split"), [(10, "1m"), (400, "8m"), (4000, "16m")])
+def test_large_splits_are_cut_to_the_heap_until_a_write_ends(spark, monkeypatch, heap_mb, split):
+    monkeypatch.setattr(settings, "heap_per_core", lambda _: heap_mb << 20)
+    key = "spark.sql.files.maxPartitionBytes"
+    with configured(spark, {key: "1g"}):
+        before = spark.conf.getAll
+        with pytest.raises(OSError, match="disk full"), writing(spark):
+            assert spark.conf.get(key) == split
+            raise OSError("disk full")
+        assert spark.conf.getAll == before
+
+
+def test_a_copy_sorts_no_more_in_one_task_than_fits(spark, root, monkeypatch):
+    rows = spark.range(0, 400_000, 1, 16).selectExpr("1L AS run_uuid", "id AS ts", "rand(1) AS x")
+    source, copy = Table(root, "source", by_run(spark, "ts")), Table(root, "copy")
+    source.rebuild(rows, arranged=by_run(spark, "ts"))
+    monkeypatch.setattr(settings, "heap_per_core", lambda _: 50 << 20)
+    one_split = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+    with configured(spark, one_split):
+        tables.commit([copy.copying(source)])
+    # All rows lie in one partition, so each file is what one task has sorted.
+    assert max(file.stat().st_size for file in Path(copy.folder.uri).rglob("*.parquet")) < 1 << 20
+    assert copy.read().count() == 400_000 and copy.read().exceptAll(source.read()).isEmpty()
+
+
 def late_value(spark, value: float, arrival: int = 1):
     row = (arrival, instant(arrival), *reading(1, 1, "x", 10, value))
     return spark.createDataFrame([row], LATE_READINGS)
